@@ -1,0 +1,195 @@
+"""Models of word use: clusters, topics, subjects and word vectors."""
+
+import math
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.clustering import LDA, KMeans
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from shelfwing.kernels import pairs
+from shelfwing.operators import tiles
+from shelfwing.operators.ranking import top_per_group, with_ordinal
+from shelfwing.operators.skew import look_up, with_parts
+from shelfwing.operators.spectral import WeightMatrix
+from shelfwing.operators.tiles import BLOCK_SIZE
+from shelfwing.operators.vectors import tfidf_unit_vectors, with_terms
+from shelfwing.workspace import broadcast_if_small, checkpoint, empty_frame
+
+SEED = 7
+TOPIC_PASSES = 12
+BOOKS_PER_TOPIC_PASS = 1_000_000
+TEST_EVERY = 5
+
+
+def _word_table(matrix: WeightMatrix, name: str, values: np.ndarray) -> DataFrame:
+    """One row of ``values`` per word of the matrix."""
+    column = pa.array(values) if values.ndim == 1 else pa.array(list(values), pa.list_(pa.float64()))
+    return matrix.vectors.sparkSession.createDataFrame(pa.table({"word": matrix.words, name: column}))
+
+
+def _ml_features(vectors: DataFrame, matrix: WeightMatrix, value: str) -> DataFrame:
+    """Each ``book`` with a sparse MLlib vector of ``value``, in an order that a rerun repeats."""
+    numbers = broadcast_if_small(_word_table(matrix, "slot", np.arange(len(matrix.words), dtype=np.int32)))
+    entries = vectors.selectExpr("book", "length", "strength", "inline(terms)").join(numbers, "word")
+    n_tasks = max(vectors.rdd.getNumPartitions(), vectors.sparkSession.sparkContext.defaultParallelism)
+    cells = entries.repartition(n_tasks, "book").groupBy("book").agg(
+        F.expr(f"sort_array(collect_list(struct(slot, double({value}) AS value))) AS cells")
+    )
+    # JSON is the one way to make a sparse MLlib vector from columns without a Python UDF.
+    sparse = f"named_struct('type', 0, 'size', {len(matrix.words)}, 'indices', cells.slot, 'values', cells.value)"
+    parsed = F.from_json(F.expr(f"to_json(struct({sparse} AS v))"), StructType([StructField("v", VectorUDT())]))
+    return checkpoint(cells.select("book", parsed.v.alias("features")).sortWithinPartitions("book"))
+
+
+def cluster_books(vectors: DataFrame, k: int = 8) -> DataFrame:
+    """k-means on word counts scaled to length 1: each book's ``cluster`` and ``distance`` to its mean."""
+    vectors = with_terms(vectors)
+    matrix = WeightMatrix(vectors)
+    if len(matrix.words) == 0:
+        return empty_frame(vectors.sparkSession, "book string, cluster int, distance double")
+    unit = "n / (length * strength)"
+    features = _ml_features(vectors, matrix, unit)
+    model = KMeans(k=k, seed=SEED, tol=0.005, maxIter=50, predictionCol="cluster").fit(features)
+    assigned = checkpoint(vectors.join(model.transform(features).select("book", "cluster"), "book"))
+
+    entries = assigned.selectExpr("book", "cluster", "length", "strength", "size(terms) AS n_terms", "inline(terms)")
+    sums = entries.groupBy("cluster", "word").agg(F.expr(f"sum({unit}) AS total"), F.expr("sum(1 / n_terms) AS books"))
+    cluster = Window.partitionBy("cluster")
+    means = sums.withColumn("mean", F.col("total") / F.round(F.sum("books").over(cluster))).select(
+        "cluster", "word", "mean", F.sum(F.col("mean") ** 2).over(cluster).alias("mean_square")
+    )
+    # The words that a book lacks add the rest of the mean's squared length.
+    lacking = "max(mean_square) - sum(mean * mean)"
+    distance = f"sqrt(sum(power({unit} - mean, 2)) + IF({lacking} > 1e-14, {lacking}, 0)) AS distance"
+    return look_up(entries, means, ["cluster", "word"]).groupBy("book", "cluster").agg(F.expr(distance))
+
+
+def learn_topics(vectors: DataFrame, k: int = 8, passes: int = TOPIC_PASSES) -> DataFrame:
+    """Latent Dirichlet allocation: each topic's words (``kind`` ``word``) and each book's topics.
+
+    A pass learns from all books, or in a very large corpus from a fresh million of them.
+    """
+    vectors = with_terms(vectors)
+    matrix = WeightMatrix(vectors)
+    if len(matrix.words) == 0:
+        return empty_frame(vectors.sparkSession, "kind string, item string, topic int, probability double")
+    features = _ml_features(vectors, matrix, "n")
+    model = LDA(
+        k=k,
+        seed=SEED,
+        maxIter=passes,
+        subsamplingRate=min(BOOKS_PER_TOPIC_PASS / features.count(), 1.0),
+        learningOffset=0.01,
+        optimizeDocConcentration=False,
+    ).fit(features)
+    topics = model.topicsMatrix().toArray()
+    words = _word_table(matrix, "mix", topics / topics.sum(axis=0)).selectExpr("'word' AS kind", "word AS item", "mix")
+    books = model.transform(features).select(F.lit("book"), "book", vector_to_array("topicDistribution"))
+    return words.union(books).selectExpr("kind", "item", "posexplode_outer(mix) AS (topic, probability)")
+
+
+def subject_roles(books: DataFrame, subjects: DataFrame) -> DataFrame:
+    """The books that have exactly one ``subject``; every fifth by name has ``role`` ``test``."""
+    given = subjects.where("subject IS NOT NULL").groupBy("book").agg(
+        F.min("subject").alias("subject"), F.max("subject").alias("other")
+    )
+    labelled = given.where("subject = other").join(books, "book", "left_semi").drop("other")
+    numbered, _ = with_ordinal(labelled, ["book"], "place")
+    return numbered.selectExpr("book", f"IF((place + 1) % {TEST_EVERY} = 0, 'test', 'train') AS role", "subject")
+
+
+def _subject_profiles(counts: DataFrame, training: DataFrame, n_training: int) -> DataFrame:
+    """Per ``word``, the ``votes`` of one ``log1p(count)`` for each subject."""
+    entries = counts.where("n > 0").join(training, "book")
+    rarity = entries.groupBy("word").agg(F.expr(f"ln({n_training + 1}L / count(*)) AS idf"))
+    weighted = look_up(entries, rarity, ["word"]).withColumn("weight", F.expr("log1p(n) * idf"))
+    norms = weighted.groupBy("book").agg(F.expr("sqrt(sum(weight * weight)) AS norm"))
+    centres = checkpoint(
+        look_up(weighted, norms, ["book"]).groupBy("subject", "word", "idf").agg(F.expr("sum(weight / norm) AS weight"))
+    )
+    lengths = centres.groupBy("subject").agg(F.expr("sqrt(sum(weight * weight)) AS norm"))
+    return look_up(centres, lengths, ["subject"]).selectExpr("word", "subject AS predicted", "weight / norm * idf AS vote")
+
+
+def predict_subjects(counts: DataFrame, subjects: DataFrame) -> DataFrame:
+    """Every book's ``role``, its ``subject`` if it has one, and the ``predicted`` subject.
+
+    A book gets the subject whose training books' mean TF-IDF vector is nearest to it by cosine
+    (Rocchio's method), which tolerates wrong labels and subjects of very different sizes. A book
+    without a known word gets the commonest subject. ``counts`` are summed tallies.
+    """
+    counts = checkpoint(counts)
+    books = counts.select("book").distinct()
+    roles = subject_roles(books, subjects)
+    training = roles.where("role = 'train'").select("book", "subject")
+    n_training, commonest = (
+        training.groupBy("subject")
+        .count()
+        .selectExpr("coalesce(sum(count), 0)", "min_by(subject, struct(-count, subject))")
+        .first()
+    )
+    votes = look_up(counts, _subject_profiles(counts, training, n_training), ["word"])
+    totals = votes.groupBy("book", "predicted").agg(F.expr("sum(log1p(n) * vote) AS total"))
+    winners = totals.groupBy("book").agg(F.expr("min_by(predicted, struct(-total, predicted)) AS predicted"))
+    return (
+        books.join(roles, "book", "left")
+        .join(winners, "book", "left")
+        .select(
+            "book",
+            F.coalesce("role", F.lit("unlabelled")).alias("role"),
+            "subject",
+            F.coalesce("predicted", F.lit(commonest)).alias("predicted"),
+        )
+    )
+
+
+class WordVectors:
+    """Word vectors by latent semantic analysis: words used in the same books get similar vectors."""
+
+    def __init__(self, vectors: DataFrame, dimensions: int = 16):
+        self.matrix = WeightMatrix(tfidf_unit_vectors(vectors, damped=True))
+        self.axes = self.matrix.leading_factors(dimensions)[1]
+
+    def words(self) -> DataFrame:
+        """Each ``word`` with its ``vector``."""
+        return _word_table(self.matrix, "vector", self.axes)
+
+    def books(self) -> DataFrame:
+        """Each ``book`` with its ``embedding``: the weighted sum of its words' vectors, of length 1."""
+        axes = self.axes
+
+        def embed(weights: np.ndarray) -> np.ndarray:
+            summed = weights @ axes
+            return summed / np.maximum(np.linalg.norm(summed, axis=1, keepdims=True), 1e-12)
+
+        return self.matrix.per_book(embed, "embedding")
+
+    def close_in_other_words(self, k: int = 5, max_overlap: float = 0.15, block_size: int = BLOCK_SIZE) -> DataFrame:
+        """Each book's ``k`` nearest by ``cosine`` of embeddings, among books that word counts miss.
+
+        ``word_overlap``, the share of two books' distinct words that both use, is at most
+        ``max_overlap``. A corpus of several blocks is cut into cells by the signs of the leading
+        coordinates, and books are compared within their cell; that can miss a neighbour.
+        """
+        books = checkpoint(self.matrix.vectors.join(self.books(), "book"))
+        n_blocks = max(books.count() // block_size, 1)
+        # The first coordinate has the same sign for all books.
+        signs = f"transform(slice(embedding, 2, {int(math.log2(n_blocks))}), value -> value > 0)"
+        cells = with_parts(books.selectExpr("*", f"xxhash64({signs}) AS cell"), ["cell"], "book", block_size)
+        placed = cells.selectExpr("* EXCEPT (part, n_parts)", "book AS skip", "part AS block", "n_parts AS reach")
+        found = tiles.map_grid(
+            placed,
+            placed,
+            partial(pairs.close_in_other_words, k=k, max_overlap=max_overlap),
+            "book_a string, book_b string, cosine double, word_overlap double",
+            (n_blocks, 4),
+            ["cell"],
+        )
+        best = top_per_group(found, "book_a", [F.desc("cosine"), "word_overlap", "book_b"], k)
+        return best.selectExpr("book_a AS book", "rank", "book_b AS neighbour", "cosine", "word_overlap")
