@@ -1,4 +1,4 @@
-"""Borůvka's spanning forest algorithm on arrays, for graphs that fit in one task."""
+"""Boruvka's spanning forest algorithm on arrays, for graphs that fit in one task."""
 
 from collections.abc import Iterator
 

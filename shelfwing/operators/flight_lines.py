@@ -5,11 +5,17 @@ from pyspark.sql import functions as F
 
 from shelfwing.functions import flights
 
+# The ways to tell from the delay field whether a flight was delayed.
+DELAY_RULES = {
+    "text": flights.delayed_as_text,
+    "number": lambda delay: flights.delayed_as_number(flights.number(delay)),
+}
 
-def classify(lines: DataFrame) -> DataFrame:
+
+def classify(lines: DataFrame, rule: str = "text") -> DataFrame:
     """Add each line's ``kind`` (header, short or flight) and its fields as written.
 
-    ``origin``, ``month`` and ``delay`` are text; ``delayed`` follows the text rule.
+    ``origin``, ``month`` and ``delay`` are text; ``delayed`` follows one of ``DELAY_RULES``.
     """
     line = F.col("line_text")
     kind = F.when(flights.is_header(line), "header").when(flights.is_short(line), "short").otherwise("flight")
@@ -19,7 +25,7 @@ def classify(lines: DataFrame) -> DataFrame:
         f"get(fields, {flights.MONTH_FIELD}) AS month",
         f"get(fields, {flights.DELAY_FIELD}) AS delay",
     )
-    return cut.withColumn("delayed", flights.delayed_as_text(F.col("delay")))
+    return cut.withColumn("delayed", DELAY_RULES[rule](F.col("delay")))
 
 
 def line_flights(lines: DataFrame) -> DataFrame:
@@ -37,9 +43,9 @@ def with_digest(lines: DataFrame) -> DataFrame:
     return lines.withColumn("digest", F.unhex(F.sha2("line_text", 256)))
 
 
-def tally_lines(lines: DataFrame) -> DataFrame:
+def tally_lines(lines: DataFrame, rule: str = "text") -> DataFrame:
     """Counts per origin and month and, in the same pass, every short line as ``reject``."""
-    keyed = classify(lines.where(~flights.is_header(F.col("line_text")))).selectExpr(
+    keyed = classify(lines.where(~flights.is_header(F.col("line_text"))), rule).selectExpr(
         "IF(kind = 'flight', origin, NULL) AS origin",
         "IF(kind = 'flight', month, NULL) AS month",
         f"IF(kind = 'short', struct({', '.join(lines.columns)}), NULL) AS reject",
@@ -106,8 +112,7 @@ def audit_files(lines: DataFrame) -> DataFrame:
 
 def compare_delay_rules(lines: DataFrame) -> DataFrame:
     """Per origin and month, the percentage delayed when the delay is read as text and as a number."""
-    by_number = flights.delayed_as_number(flights.number(F.col("delay")))
-    both = line_flights(lines).withColumn("by_number", by_number)
+    both = line_flights(lines).withColumn("by_number", DELAY_RULES["number"](F.col("delay")))
     return both.groupBy("origin", "month").agg(
         F.count("*").alias("n_flights"),
         flights.percentage(F.count_if("delayed"), F.count("*")).alias("pct_text"),

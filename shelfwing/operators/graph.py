@@ -1,7 +1,7 @@
 """The score matrix as a graph: its strongest links and its connected groups.
 
 Each tile keeps only its own spanning forest, which is fewer edges than it has books, so not even a
-large group of copies has its pairs listed. While more edges remain than one task may hold, Borůvka
+large group of copies has its pairs listed. While more edges remain than one task may hold, Boruvka
 steps in Spark merge every node with its best neighbour, at least halving the nodes each time.
 """
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwing.operators import catalog, sketches, tokens
-from shelfwing.sources import formats
+from shelfwing.sources import files, formats
 from shelfwing.sources.corpus import read_corpus_table
 from shelfwing.sources.tables import read_stop_words, read_table, spread
 from shelfwing.workspace import scratch_path
@@ -19,6 +19,14 @@ def write_forward_index(corpus: DataFrame, output: str, overwrite: bool = False)
     return formats.load(corpus.sparkSession, output, "snappy", FORWARD_RECORDS)
 
 
+def describe_corpus(corpus: DataFrame, output: str, overwrite: bool = False) -> None:
+    """Store a corpus's ``catalog``, its numbered ``lines`` and its ``forward_index`` under ``output``."""
+    files.require_free(corpus.sparkSession, output, overwrite=overwrite)
+    formats.save(catalog.file_catalog(corpus), f"{output}/catalog", "snappy", overwrite)
+    formats.save(tokens.numbered_lines(corpus), f"{output}/lines", "snappy", overwrite)
+    write_forward_index(corpus, f"{output}/forward_index", overwrite)
+
+
 def corpus_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the files with book name, matrix coordinate and size, and reveal names that clash."""
     return catalog.file_catalog(read_corpus_table(spark, data_dir))

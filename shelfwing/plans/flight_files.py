@@ -39,14 +39,14 @@ def _set_short_lines_aside(tallies: DataFrame, output: str, overwrite: bool) ->
 
 
 def publish_delay_report(
-    lines: DataFrame, output: str, by_month: bool = True, n_files: int = 1, overwrite: bool = False
+    lines: DataFrame, output: str, by_month: bool = True, n_files: int = 1, overwrite: bool = False, rule: str = "text"
 ) -> DelayReport:
     """Write the percentage of delayed flights per origin, or per origin and month, as sorted text.
 
     The lines are read once. Headers are skipped, and short lines are kept beside the output.
     """
     files.require_free(lines.sparkSession, output, rejects_path(output), overwrite=overwrite)
-    tallies = checkpoint(flight_lines.tally_lines(lines))
+    tallies = checkpoint(flight_lines.tally_lines(lines, rule))
     rates = _rates(tallies, by_month)
     write_report(rates, rates.columns[0], output, n_files, overwrite)
     return DelayReport(rates, _set_short_lines_aside(tallies, output, overwrite))
