@@ -32,11 +32,12 @@ from shelfwing.sources import files, formats
 from shelfwing.sources.corpus import as_corpus, read_corpus_folders
 from shelfwing.sources.index import index_from_lines, read_index
 from shelfwing.sources.lines import read_lines, read_numbered_lines, stream_lines
-from shelfwing.sources.tables import SCHEMAS, read_feed, spread
+from shelfwing.sources.tables import SCHEMAS, read_feed
 from shelfwing.sources.vocabulary import load_vocabulary, stop_list
 from shelfwing.streaming import books as book_streams
 from shelfwing.streaming import flights as flight_streams
 from shelfwing.streaming.runner import wait_for
+from shelfwing.workspace import spread
 
 JOB_MODULES = (
     flight_files,

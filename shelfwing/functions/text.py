@@ -13,7 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Java patterns: a line break, a split word, the gap between strip tokens, what strip deletes.
-LINE_BREAK = r"\r\n|[\n\x0B\f\r\x1C\x1D\x1E\x85\u2028\u2029]"
+# In Java, \v stands for U+000A to U+000D, U+0085, U+2028 and U+2029.
+LINE_BREAK = r"[\v\x1C\x1D\x1E]"
 WORD = r"\p{Alnum}+"
 WHITE_SPACE = r"[\t\n\x0B\f\r\x1C\x1D\x1E\x1F\x85\p{Z}]+"
 STRIPPED = r"[^abcdefghijklmnopqrstuvwxyz0123456789|]"
@@ -23,8 +24,8 @@ LOWER_TO_ASCII = "\u212a\u0130"
 
 
 def lines(text: Column | str) -> Column:
-    """The pieces between line breaks; the last is empty if the text ends with a break."""
-    return F.split(text, LINE_BREAK)
+    """The pieces between line breaks, of which CRLF is one; the last is empty after a final break."""
+    return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), LINE_BREAK)
 
 
 def words(text: Column | str) -> Column:

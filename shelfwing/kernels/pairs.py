@@ -124,19 +124,12 @@ def row_segments(tile: Tile, fields: Sequence[str]) -> Batches:
     yield pa.record_batch([tile.books["book"].take(tile.rows), first_pos, segments], names=fields)
 
 
-def listed_partners(tile: Tile, fields: Sequence[str]) -> Batches:
-    """The scores of each row with the books in its ``partners``; no other cell is computed."""
-    partners = tile.books["partners"].take(tile.rows)
-    cells = partners.value_parent_indices().to_numpy(), tile.column_of(partners.flatten())
-    return tile.describe(cells, fields, score=tile.fold_products(cells, np.add) / tile.length_products(cells))
-
-
 def largest_contributions(tile: Tile, fields: Sequence[str], threshold: Fraction) -> Batches:
     """For each pair that reaches ``threshold``, the largest ``product`` that one word adds."""
     scores = _scores_reaching(tile, threshold)
     _clear_skipped(tile, scores)
     cells = np.nonzero(scores > 0)
-    return tile.describe(cells, fields, product=tile.fold_products(cells, np.maximum) / tile.length_products(cells))
+    return tile.describe(cells, fields, product=tile.largest_products(cells))
 
 
 def close_in_other_words(tile: Tile, fields: Sequence[str], k: int, max_overlap: float) -> Batches:

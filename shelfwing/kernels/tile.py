@@ -105,22 +105,22 @@ class Tile:
         """The number of words that the two books of each cell both use."""
         return self._product(np.ones(len(self._word), np.float32))
 
-    def fold_products(self, cells: Cells, fold: np.ufunc) -> np.ndarray:
-        """For the given cells only, the two books' count products folded over all words."""
-        result = np.zeros(len(cells[0]))
+    def _length_products(self, cells: Cells) -> np.ndarray:
+        return self.length[self.rows[cells[0]]] * self.length[self.columns[cells[1]]]
+
+    def largest_products(self, cells: Cells) -> np.ndarray:
+        """For each of the cells, the most that a single word adds to its score."""
+        largest = np.zeros(len(cells[0]))
         for left, right in self._slabs(self._amount):
-            for start in range(0, len(result), PAIRS_PER_STEP):
+            for start in range(0, len(largest), PAIRS_PER_STEP):
                 step = slice(start, start + PAIRS_PER_STEP)
-                result[step] = fold(result[step], fold.reduce(left[cells[0][step]] * right[cells[1][step]], axis=1))
-        return result
-
-    def length_products(self, cells: Cells) -> np.ndarray:
-        """The denominators of the cells' scores."""
-        return self.length[self.rows[cells[0]]] * self.length[self.columns[cells[1]]]
+                products = left[cells[0][step]] * right[cells[1][step]]
+                largest[step] = np.maximum(largest[step], products.max(axis=1))
+        return largest / self._length_products(cells)
 
     def residues(self, cells: Cells) -> np.ndarray:
         """The ``division_residue`` of the cells' scores. Call ``scores`` first."""
-        return division_residue(self._dots[cells], self.length_products(cells))
+        return division_residue(self._dots[cells], self._length_products(cells))
 
     def describe(
         self, cells: Cells, fields: Sequence[str], by_name: bool = True, **measures: np.ndarray

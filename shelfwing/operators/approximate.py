@@ -14,18 +14,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwing.kernels import pairs
-from shelfwing.kernels.tile import COLUMN, ROW
 from shelfwing.operators import tiles
 from shelfwing.operators.neighbours import Matcher, nearest_books
-from shelfwing.operators.similarity import SCORES, as_fraction
-from shelfwing.operators.skew import join_in_parts, look_up
+from shelfwing.operators.similarity import SCORES, as_fraction, pair_scores, scores_involving
+from shelfwing.operators.skew import look_up
 from shelfwing.operators.tiles import BLOCK_SIZE
 from shelfwing.operators.vectors import postings, with_terms
-from shelfwing.workspace import checkpoint
+from shelfwing.workspace import checkpoint, empty_frame
 
 N_PROBES = 400
 RECALL = 0.98
 
+# The search for pairs: the size of a block of one word's list, the share of books that count as
+# dominated by one word, the most that one word is asked to add to the threshold, and the share of
+# all pairs beyond which the exact search is cheaper.
+LIST_BLOCK_SIZE = 512
+LOPSIDED_SHARE = 0.02
+MAX_CUTOFF_SHARE = 0.25
+MAX_CANDIDATE_SHARE = 0.25
+
 # Half a million pairs put the standard error of a quantile's rank under 0.1 percentage points.
 QUANTILE_PAIRS = 500_000
 MIN_GROUP_SIZE = 64
@@ -60,60 +67,77 @@ def likely_nearest_books(
     return nearest_books(vectors, k, checkpoint(heads), block_size)
 
 
-def _product_cutoff(books: tiles.Blocks, threshold: float, recall: float, n_probes: int) -> float:
+def _product_cutoff(vectors: DataFrame, threshold: float, recall: float, n_probes: int) -> float:
     """A product that one single word reaches in the share ``recall`` of the pairs over the threshold."""
-    probes = tiles.Blocks(_probes(books.vectors, n_probes).selectExpr("*", "book AS skip"))
+    probes = tiles.Blocks(_probes(vectors, n_probes).selectExpr("*", "book AS skip"))
     kernel = partial(pairs.largest_contributions, threshold=as_fraction(threshold))
-    largest = tiles.map_matches(probes, books, kernel, "product double", threshold)
+    largest = tiles.map_matches(probes, tiles.triangle_blocks(vectors), kernel, "product double", threshold)
     seen = largest.selectExpr(f"percentile_approx(product, {1 - recall})").first()[0]
     # A few probes with many lopsided pairs must not narrow the search for all other books.
-    return min(seen or math.inf, threshold / 5) * tiles.SAFETY
+    return min(seen or math.inf, threshold * MAX_CUTOFF_SHARE) * tiles.SAFETY
 
 
-def _candidates(vectors: DataFrame, cutoff: float) -> DataFrame:
-    """Pairs, possibly repeated, in which some word's weight product reaches ``cutoff``.
+def _list_heads(vectors: DataFrame, cutoff: float, max_weight: float) -> DataFrame:
+    """The postings that reach the product ``cutoff`` with some posting of their word.
 
-    The heavier posting of such a pair weighs at least the square root of the cutoff. It is joined
-    only to the bands of its word's list that lie between its own weight and the least that will do.
+    ``place`` is a posting's position in its list by weight, and ``n_partners`` the number of
+    leading postings that are heavy enough for it.
     """
-    entries = postings(vectors)
-    heavy = checkpoint(entries.where(f"weight * weight >= {cutoff!r}D"))
-    bands = f"sequence({tiles.band('weight')}, {tiles.band(f'{cutoff!r}D / weight')})"
-    left = heavy.selectExpr("word", f"explode({bands}) AS band", "book AS first", "weight AS first_weight")
-    right = entries.selectExpr("word", f"{tiles.band('weight')} AS band", "book AS second", "weight AS second_weight")
-    right = checkpoint(look_up(right, left.select("word", "band").distinct(), ["word", "band"], "left_semi"))
-    joined = join_in_parts(left, right, ["word", "band"])
-    return joined.where(f"first != second AND first_weight * second_weight >= {cutoff!r}D").selectExpr(
-        "least(first, second) AS book_a", "greatest(first, second) AS book_b"
+    lightest = cutoff / max_weight
+    entries = postings(vectors).where(F.col("weight") >= lightest).withColumn("band", F.expr(tiles.band("weight")))
+    bands = f"sequence(0, {tiles.band(f'{lightest!r}D')} + 1)"
+    heavier = "aggregate(sizes, 0L, (total, size) -> total + IF(size.band < band, size.count, 0))"
+    histograms = entries.groupBy("word", "band").count().groupBy("word")
+    lists = histograms.agg(F.expr("collect_list(struct(band, count)) AS sizes")).selectExpr(
+        "word", f"transform({bands}, band -> {heavier}) AS starts"
     )
-
-
-def _score_candidates(candidates: DataFrame, vectors: DataFrame, n_blocks: int) -> DataFrame:
-    """The true scores of the candidates. A vector goes once to each tile that has a candidate of it."""
-    tile = ["row_block", "column_block"]
-    placed = candidates.selectExpr(
-        f"pmod(xxhash64(book_a), {n_blocks}) AS row_block",
-        f"pmod(xxhash64(book_b), {n_blocks}) AS column_block",
-        f"stack(2, {ROW}, book_a, book_b, {COLUMN}, book_b, NULL) AS (side, book, partner)",
+    partner_band = tiles.band(f"{cutoff!r}D / weight")
+    heads = look_up(entries, lists, ["word"]).selectExpr(
+        "word",
+        "book",
+        "starts[band] + pmod(xxhash64(book), starts[band + 1] - starts[band]) AS place",
+        f"starts[least(greatest({partner_band} + 1, 0), size(starts) - 1)] AS n_partners",
     )
-    needed = placed.groupBy(*tile, "side", "book").agg(F.collect_set("partner").alias("partners"))
-    number = f"row_block * {n_blocks} + column_block"
-    return tiles.map_tiles(needed.join(vectors, "book"), pairs.listed_partners, SCORES, number, n_blocks**2)
+    return checkpoint(heads.where("n_partners > 0"))
 
 
 def likely_pair_scores(
-    vectors: DataFrame, threshold: float, recall: float = RECALL, n_probes: int = N_PROBES, block_size: int = BLOCK_SIZE
+    vectors: DataFrame,
+    threshold: float,
+    recall: float = RECALL,
+    n_probes: int = N_PROBES,
+    block_size: int = LIST_BLOCK_SIZE,
 ) -> DataFrame:
-    """About the share ``recall`` of the pairs that score at least ``threshold``.
+    """At least about the share ``recall`` of the pairs that score ``threshold`` or more.
 
-    Most of a high score comes from a few heavy words. Only pairs that share such a word are
-    formed, so the work follows the size of the result rather than the size of the matrix.
+    Most of a high score comes from a few heavy words. So each word's list is sorted by weight, and
+    only books that are together heavy enough in some word are compared. The few books that one word
+    dominates would draw in whole lists; they are compared with all books instead. Where heavy words
+    single out too many pairs to save work, as among many copies, the exact search is run.
     """
     if threshold <= 0:
         raise ValueError("the threshold must be above 0")
-    books = tiles.triangle_blocks(with_terms(vectors), block_size)
-    candidates = _candidates(books.vectors, _product_cutoff(books, threshold, recall, n_probes))
-    return _score_candidates(candidates, books.vectors, books.count).where(F.col("score") >= threshold)
+    vectors = with_terms(vectors)
+    peak = F.expr("array_max(terms.n) / length")
+    n_books, max_weight = vectors.agg(F.count("*"), F.percentile_approx(peak, 1 - LOPSIDED_SHARE)).first()
+    if n_books < 2:
+        return empty_frame(vectors.sparkSession, SCORES)
+    ordinary, lopsided = vectors.where(peak <= max_weight), vectors.where(peak > max_weight)
+    heads = _list_heads(ordinary, _product_cutoff(ordinary, threshold, recall, n_probes), max_weight)
+    n_heads, n_cells = heads.selectExpr("count(*)", "coalesce(sum(double(n_partners)), 0)").first()
+    if n_cells > MAX_CANDIDATE_SHARE * n_books**2:
+        return pair_scores(vectors, threshold)
+
+    placed = heads.join(vectors, "book").selectExpr(
+        "* EXCEPT (place, n_partners)",
+        f"int(place DIV {block_size}) AS block",
+        f"int(ceil(n_partners / {block_size})) AS reach",
+    )
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(int(n_heads * block_size + n_cells) // BLOCK_SIZE**2, cores)
+    kernel = partial(pairs.pairs_reaching, threshold=as_fraction(threshold))
+    found = tiles.map_triangle(placed, kernel, SCORES, n_tasks, ["word"]).distinct()
+    return found.union(scores_involving(lopsided, ordinary, threshold))
 
 
 def score_quantiles(vectors: DataFrame, percentiles: Sequence[int], n_pairs: int = QUANTILE_PAIRS) -> DataFrame:

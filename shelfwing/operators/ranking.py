@@ -9,14 +9,20 @@ from shelfwing.workspace import checkpoint
 
 
 def with_ordinal(
-    frame: DataFrame, order: Sequence[str], name: str, store: Callable[[DataFrame], DataFrame] = checkpoint
+    frame: DataFrame,
+    order: Sequence[str],
+    name: str,
+    salt: str | None = None,
+    store: Callable[[DataFrame], DataFrame] = checkpoint,
 ) -> tuple[DataFrame, int]:
-    """Number all rows from 0 by ``order``, which must tell them apart; also return their count.
+    """Number all rows from 0 by ``order``, equal rows consecutively; also return their count.
 
     The rows are sorted in ranges and stored, so the ranges cannot change when a task is retried.
-    One size per range then turns positions inside a range into positions in the whole.
+    One size per range then turns positions inside a range into positions in the whole. If many
+    rows can be equal, name a ``salt`` column that spreads them over ranges; it is dropped.
     """
-    ranges = frame.repartitionByRange(*order).sortWithinPartitions(*order)
+    salts = [salt] if salt else []
+    ranges = frame.repartitionByRange(*order, *salts).drop(*salts).sortWithinPartitions(*order)
     stored = store(ranges.selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _serial"))
     sizes = stored.groupBy("_range").agg(F.count("*"), F.min("_serial")).collect()
     shifts = [0] * (max((row[0] for row in sizes), default=0) + 1)

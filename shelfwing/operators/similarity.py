@@ -15,7 +15,7 @@ from shelfwing.functions.postings import pair_label
 from shelfwing.kernels import pairs
 from shelfwing.operators import tiles
 from shelfwing.operators.ranking import top_rows
-from shelfwing.operators.tiles import BLOCK_SIZE
+from shelfwing.operators.tiles import BLOCK_SIZE, EMITTING_BLOCK_SIZE
 from shelfwing.operators.vectors import weight_vectors, with_terms
 from shelfwing.workspace import checkpoint
 
@@ -51,21 +51,24 @@ def first_copies(vectors: DataFrame, k: int) -> DataFrame:
 
 
 def pair_scores(
-    vectors: DataFrame, threshold: float = 0, schema: str = SCORES, block_size: int = BLOCK_SIZE
+    vectors: DataFrame, threshold: float = 0, schema: str = SCORES, block_size: int | None = None
 ) -> DataFrame:
     """Every pair that shares a word and scores at least ``threshold``.
 
     ``schema`` may add ``residue double`` and ``n_shared_words bigint`` to ``SCORES``.
     """
-    kernel = partial(pairs.pairs_reaching, threshold=as_fraction(threshold))
-    return tiles.map_pairs(tiles.triangle_blocks(with_terms(vectors), block_size), kernel, schema, threshold)
+    blocks = tiles.triangle_blocks(with_terms(vectors), block_size or (BLOCK_SIZE if threshold else EMITTING_BLOCK_SIZE))
+    return tiles.map_pairs(blocks, partial(pairs.pairs_reaching, threshold=as_fraction(threshold)), schema, threshold)
 
 
-def scores_between(some: DataFrame, others: DataFrame, schema: str = SCORES, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Every pair that shares a word, with one book from each of two disjoint sets."""
+def scores_involving(some: DataFrame, others: DataFrame, threshold: float = 0, schema: str = SCORES) -> DataFrame:
+    """The ``pair_scores`` of two disjoint sets of books taken together, except those within ``others``."""
     cores = some.sparkSession.sparkContext.defaultParallelism
-    rows, columns = tiles.Blocks(with_terms(some), block_size), tiles.Blocks(with_terms(others), block_size, cores)
-    return tiles.map_matches(rows, columns, partial(pairs.pairs_reaching, threshold=Fraction(0)), schema)
+    rows = tiles.Blocks(with_terms(some), EMITTING_BLOCK_SIZE)
+    columns = tiles.Blocks(with_terms(others), EMITTING_BLOCK_SIZE, cores)
+    kernel = partial(pairs.pairs_reaching, threshold=as_fraction(threshold))
+    within = tiles.map_pairs(rows, kernel, schema, threshold)
+    return within.union(tiles.map_matches(rows, columns, kernel, schema, threshold))
 
 
 def top_pairs(vectors: DataFrame, k: int = 10, block_size: int = BLOCK_SIZE) -> DataFrame:

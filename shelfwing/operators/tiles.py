@@ -29,6 +29,8 @@ from shelfwing.operators.skew import MAX_TASKS
 
 # A full tile of 2048 x 2048 doubles takes 32 MB; a kernel holds a handful of such arrays.
 BLOCK_SIZE = 2048
+# Where most cells leave the tile, writing them is the work, and smaller tiles share it more evenly.
+EMITTING_BLOCK_SIZE = 1024
 MIN_BLOCK_SIZE = 200
 BANDS_PER_DOUBLING = 8
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from shelfwing.operators import catalog, sketches, tokens
 from shelfwing.sources import files, formats
 from shelfwing.sources.corpus import read_corpus_table
-from shelfwing.sources.tables import read_stop_words, read_table, spread
-from shelfwing.workspace import scratch_path
+from shelfwing.sources.tables import read_stop_words, read_table
+from shelfwing.workspace import scratch_path, spread
 
 FORWARD_RECORDS = "book string, first_pos bigint, terms array<struct<word: string, n: bigint>>"
 

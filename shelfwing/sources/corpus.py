@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwing.functions.paths import base_name, decoded_uri
-from shelfwing.sources.tables import read_table, spread
+from shelfwing.sources.tables import read_table
+from shelfwing.workspace import spread
 
 
 def as_corpus(book_files: DataFrame) -> DataFrame:

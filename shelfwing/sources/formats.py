@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, MapType
 
 from shelfwing.sources import files
 
@@ -17,6 +18,14 @@ FORMATS = {
     "snappy": ("parquet", "snappy"),
 }
 
+# By default Parquet takes a hundred rows before it looks at the size of a row group, and Spark
+# reads thousands at once. Rows that hold long lists need small row groups that are checked often.
+LIST_ROW_OPTIONS = {
+    "parquet.block.size": str(16 * 1024 * 1024),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "10",
+}
+
 
 def _source_and_codec(storage: str) -> tuple[str, str]:
     if storage not in FORMATS:
@@ -30,6 +39,8 @@ def save(
     """Write ``frame`` in one of ``FORMATS``, with a subfolder per value of ``folders_by``."""
     source, codec = _source_and_codec(storage)
     writer = frame.write.format(source).options(compression=codec, **files.MARK_SUCCESS)
+    if any(isinstance(field.dataType, (ArrayType, MapType)) for field in frame.schema):
+        writer = writer.options(**LIST_ROW_OPTIONS)
     writer.mode(files.save_mode(overwrite)).partitionBy(*folders_by).save(path)
 
 

@@ -35,6 +35,9 @@ SCHEMAS = {
 
 MAX_STOP_WORDS = 100_000
 
+# A stream works off a backlog in micro-batches of at most this size.
+BYTES_PER_BATCH = 256 * 1024**3
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies."""
@@ -46,11 +49,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_feed(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def read_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The Parquet files that appear at ``path`` as a stream with the columns of table ``name``."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", BYTES_PER_BATCH)
     # A file source takes a folder or a pattern, so a single file is named by a pattern.
     return reader.parquet(f"{path[:-1]}[{path[-1]}]" if files.is_file(spark, path) else path)
 
@@ -63,17 +64,4 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_stop_words(spark: SparkSession, data_dir: str, lists: Sequence[str] = ("base",)) -> list[str]:
     """The distinct words of the named lists in table ``stop_words``."""
     listed = read_table(spark, data_dir, "stop_words").where(F.col("list_name").isin(*lists))
-    entries = listed.select("word").take(MAX_STOP_WORDS)
-    if len(entries) < MAX_STOP_WORDS:
-        return sorted({entry.word for entry in entries})
     return sorted(collect_values(listed.select("word").distinct(), MAX_STOP_WORDS, "stop words"))
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal the rows of a small scan to all cores, ahead of work that is costly per row.
-
-    A scan that has more partitions than there are cores is left alone, so a large input is never
-    shuffled for this.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan

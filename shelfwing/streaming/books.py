@@ -14,10 +14,10 @@ from shelfwing.operators.vocabulary import VOCABULARY_SIZE
 from shelfwing.plans.corpus_stores import IndexStore
 from shelfwing.plans.inputs import Indexer, read_indexer
 from shelfwing.sources.corpus import as_corpus, read_corpus_table
-from shelfwing.sources.tables import read_stop_words, spread, stream_table
+from shelfwing.sources.tables import read_stop_words, stream_table
 from shelfwing.sources.versioned import KeyedTable, LogTable
 from shelfwing.streaming.runner import start, wait_for
-from shelfwing.workspace import checkpoint, scratch_path
+from shelfwing.workspace import checkpoint, scratch_path, spread
 
 
 class VocabularyStream:

@@ -2,7 +2,7 @@
 
 No record is too late for these tables, so no watermark can bound what must be remembered. Only the
 small origin-and-month counts live in Spark's state store. The ids of flights already seen are kept
-in a stored log instead, of which a batch reads just the days that it touches.
+in a stored log instead, of which a batch reads just the period that it covers.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,17 +45,6 @@ class DelayRateStream:
         ]
 
 
-def _log_unseen(seen: LogTable, flights: DataFrame) -> None:
-    """Log the flights that are new. Copies share their departure time, which narrows the search."""
-    if seen.version() == 0:
-        seen.append(flights)
-        return
-    flights = checkpoint(flights)
-    first, last = flights.selectExpr("string(min(sched_dep))", "string(max(sched_dep))").first()
-    period = F.col("sched_dep").between(F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz"))
-    seen.append_new(flights, ["flight_id"], period)
-
-
 class DailyDelayStream:
     """Delays per origin and day. Flights received over a week late are counted and listed apart."""
 
@@ -69,7 +58,7 @@ class DailyDelayStream:
 
     def apply(self, batch: DataFrame, _: int = 0) -> None:
         """Log a batch's new flights, then let both outputs catch up with the log."""
-        _log_unseen(self.seen, feed_flights(batch, "sched_dep", "received_at"))
+        self.seen.append_new(feed_flights(batch, "sched_dep", "received_at"), "flight_id", near="sched_dep")
         version = self.seen.version()
         is_late = f"received_at > sched_dep + INTERVAL {LATE_AFTER_HOURS} HOURS"
         self.late.append(self.seen.read(after=self.late.version()).where(is_late), version)
@@ -116,7 +105,8 @@ class DelaySpellStream:
 
     def apply(self, batch: DataFrame, _: int = 0) -> None:
         """Log a batch's new delayed flights, then replace the spells that they touch."""
-        _log_unseen(self.seen, feed_flights(batch.where("dep_delay > 0"), "sched_dep", "dep_delay"))
+        delayed = feed_flights(batch.where("dep_delay > 0"), "sched_dep", "dep_delay")
+        self.seen.append_new(delayed, "flight_id", near="sched_dep")
         pieces = spell_pieces(self.seen.read(after=self.spells.version()))
         touched = self._spells_near(pieces)
         self.spells.merge(join_spells(pieces.unionByName(touched)), removed=touched, version=self.seen.version())

@@ -13,8 +13,13 @@ def spark():
     settings = {
         "spark.master": "local[4]",
         "spark.driver.memory": "4g",
-        # The jobs are tiny, so the JVM's optimising compiler would cost more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Thousands of tiny jobs run fastest with a compact heap and a large cache of compiled plans.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",

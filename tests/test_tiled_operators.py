@@ -98,7 +98,7 @@ def test_matrix(vectors):
 
     hits = Counter(sorted(cells.values(), reverse=True)[::7])
     report = [(a, b, books.index(a), books.index(b), score, hits[score]) for (a, b), score in cells.items() if a > b]
-    assert_rows(matrix.pairs_behind_every_nth_score(7, pairs_per_stretch=5), [row for row in report if row[-1]])
+    assert_rows(matrix.ranked_pairs().behind_every_nth(7, pairs_per_stretch=5), [row for row in report if row[-1]])
 
 
 def test_fractions_that_round_to_one_double_still_rank_exactly(spark):

@@ -66,9 +66,10 @@ def test_matrix_reports(vectors):
         "d": [0, 0, 0, 0],
         "e": [0, 0, 0, 0],
     }
-    assert sorted(rows(matrix.sorted_scores())) == list(enumerate([0.0] * 14 + [0.1] * 4 + [0.12] * 2, 1))
-    assert sorted(rows(matrix.every_nth_score())) == [(1, 0.12), (11, 0.0)]
-    report = matrix.pairs_behind_every_nth_score().selectExpr("concat(book_a, book_b)", "n_hits")
+    ranked = matrix.ranked_pairs()
+    assert sorted(rows(ranked.ascending())) == list(enumerate([0.0] * 14 + [0.1] * 4 + [0.12] * 2, 1))
+    assert sorted(rows(ranked.every_nth())) == [(1, 0.12), (11, 0.0)]
+    report = ranked.behind_every_nth().selectExpr("concat(book_a, book_b)", "n_hits")
     assert dict(rows(report)) == dict.fromkeys(["ca", "da", "db", "dc", "ea", "eb", "ec", "ed"], 1)
 
 
