@@ -84,8 +84,10 @@ def _lines(spark: SparkSession, path: str, table: str, numbered: bool = True) ->
 
 def _corpus(spark: SparkSession, args: Namespace) -> DataFrame:
     if _is_table(args.corpus):
-        return as_corpus(spread(_table(spark, args.corpus, "book_files")))
-    return read_corpus_folders(spark, args.corpus)
+        texts = as_corpus(spread(_table(spark, args.corpus, "book_files")))
+    else:
+        texts = read_corpus_folders(spark, args.corpus)
+    return texts.withColumn("book", texts.file_path) if args.full_paths else texts
 
 
 def _stop_words(spark: SparkSession, args: Namespace) -> list[str]:
@@ -200,6 +202,7 @@ ARGUMENTS = {
     "output": dict(help="the folder to write"),
     "job": dict(choices=table_jobs(), metavar="job", help="one of the jobs listed below"),
     "data_dir": dict(help="the folder of the input tables"),
+    "--full-paths": dict(action="store_true", help="name books by path, so that equal base names stay apart"),
     "--by": dict(choices=["origin-month", "origin"], default="origin-month", help="the key of the report"),
     "--rule": dict(choices=DELAY_RULES, default="text", help="compare the delay as text or read it as a number"),
     "--files": dict(type=int, default=1, help="the number of files to write"),
@@ -245,7 +248,7 @@ def build_parser() -> ArgumentParser:
             formatter_class=RawDescriptionHelpFormatter,
         )
         subparser.set_defaults(command=command)
-        for name in names:
+        for name in (*names, "--full-paths") if "corpus" in names else names:
             subparser.add_argument(name, **ARGUMENTS[name])
         if command is run:
             subparser.epilog = "jobs:\n" + "\n".join(f"  {name}: {job.__doc__}" for name, job in table_jobs().items())

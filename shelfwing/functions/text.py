@@ -13,11 +13,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Java patterns: a line break, a split word, the gap between strip tokens, what strip deletes.
-# In Java, \v stands for U+000A to U+000D, U+0085, U+2028 and U+2029.
+# In Java, \v stands for U+000A to U+000D, U+0085, U+2028 and U+2029. Java tests a
+# spelled-out class faster than one made of ranges.
 LINE_BREAK = r"[\v\x1C\x1D\x1E]"
 WORD = r"\p{Alnum}+"
 WHITE_SPACE = r"[\t\n\x0B\f\r\x1C\x1D\x1E\x1F\x85\p{Z}]+"
-STRIPPED = r"[^abcdefghijklmnopqrstuvwxyz0123456789|]"
+STRIPPED = r"[^abcdefghijklmnopqrstuvwxyz0123456789| ]"
 
 # The Kelvin sign and the dotted capital I: not ASCII, but their lower case is.
 LOWER_TO_ASCII = "\u212a\u0130"
@@ -35,14 +36,10 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
 
 
-def spaced_pieces(text: Column | str) -> Column:
-    """The pieces between white space; only the first and the last can be empty."""
-    return F.split(text, WHITE_SPACE)
-
-
-def stripped(token: Column | str) -> Column:
-    """The token in lower case, reduced to ``a-z``, ``0-9`` and ``|``."""
-    return F.regexp_replace(F.lower(token), STRIPPED, "")
+def stripped_tokens(text: Column | str) -> Column:
+    """The runs between white space, lower-cased and reduced to ``a-z``, ``0-9`` and ``|``; null if none."""
+    single_spaced = F.array_join(F.array_remove(F.split(text, WHITE_SPACE), ""), " ")
+    return F.split(F.regexp_replace(F.lower(F.nullif(single_spaced, F.lit(""))), STRIPPED, ""), " ")
 
 
 def is_listed(word: Column, word_list: Iterable[str]) -> Column:

@@ -105,7 +105,7 @@ def subject_roles(books: DataFrame, subjects: DataFrame) -> DataFrame:
 
 
 def _subject_profiles(counts: DataFrame, training: DataFrame, n_training: int) -> DataFrame:
-    """Per ``word``, the ``votes`` of one ``log1p(count)`` for each subject."""
+    """The ``vote`` that a ``word`` casts for each ``predicted`` subject, per unit of ``log1p(count)``."""
     entries = counts.where("n > 0").join(training, "book")
     rarity = entries.groupBy("word").agg(F.expr(f"ln({n_training + 1}L / count(*)) AS idf"))
     weighted = look_up(entries, rarity, ["word"]).withColumn("weight", F.expr("log1p(n) * idf"))
@@ -114,7 +114,8 @@ def _subject_profiles(counts: DataFrame, training: DataFrame, n_training: int) -
         look_up(weighted, norms, ["book"]).groupBy("subject", "word", "idf").agg(F.expr("sum(weight / norm) AS weight"))
     )
     lengths = centres.groupBy("subject").agg(F.expr("sqrt(sum(weight * weight)) AS norm"))
-    return look_up(centres, lengths, ["subject"]).selectExpr("word", "subject AS predicted", "weight / norm * idf AS vote")
+    scaled = look_up(centres, lengths, ["subject"])
+    return scaled.selectExpr("word", "subject AS predicted", "weight / norm * idf AS vote")
 
 
 def predict_subjects(counts: DataFrame, subjects: DataFrame) -> DataFrame:

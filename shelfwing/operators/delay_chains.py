@@ -21,7 +21,7 @@ def _inherits(earlier: str, later: str) -> str:
     )
 
 
-def _trace_slices(feed: DataFrame, n_slices: int | None) -> DataFrame:
+def _trace_slices(feed: DataFrame, n_slices: int) -> DataFrame:
     """Follow chains inside each slice of the aircraft-and-time order and count alike flights.
 
     ``root`` is the origin of a flight's chain as far as the slice shows. Rows keep their ``slice``
@@ -29,10 +29,9 @@ def _trace_slices(feed: DataFrame, n_slices: int | None) -> DataFrame:
     """
     order = ["tail_num", "sched_dep", "flight_id"]
     flights = feed_flights(feed, "tail_num", "sched_dep", "dest")
-    ranged = flights.repartitionByRange(n_slices, *order) if n_slices else flights.repartitionByRange(*order)
-    legs = ranged.selectExpr(
-        *order, "origin", "delayed", "spark_partition_id() AS slice", "struct(tail_num, sched_dep, origin, dest, delayed) AS leg"
-    )
+    sliced = flights.repartitionByRange(n_slices, *order).withColumn("slice", F.spark_partition_id())
+    leg = F.struct("tail_num", "sched_dep", "origin", "dest", "delayed")
+    legs = sliced.repartitionById(n_slices, "slice").withColumn("leg", leg)
     in_slice = Window.partitionBy("slice").orderBy(*order)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, 0)
     linked = legs.select(
@@ -91,9 +90,10 @@ def knock_on_counts(feed: DataFrame, n_slices: int | None = None) -> DataFrame:
     all inheriting flights of the chains that start at an origin.
 
     Flights are cut into equal slices of the aircraft-and-time order instead of being grouped by
-    aircraft, so a placeholder tail number with millions of flights is shared by many tasks.
+    aircraft, so a placeholder tail number with millions of flights is shared by many tasks. By
+    default there is one slice per shuffle partition.
     """
-    traced = _trace_slices(feed, n_slices)
+    traced = _trace_slices(feed, n_slices or int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     counts = ["n_delayed", "n_inherited", "n_passed_on"]
     inside = traced.selectExpr(
         "stack(2, origin, IF(delayed, n, 0), IF(inherits, n, 0), 0L, root, 0L, 0L, IF(inherits, n, 0))"
@@ -114,7 +114,7 @@ def _merged(spells: DataFrame, number: str) -> DataFrame:
 def spell_pieces(delayed_flights: DataFrame, gap_minutes: int = SPELL_GAP_MINUTES) -> DataFrame:
     """Delayed flights summed per origin and clock period of one gap, within which no spell can end."""
     singles = delayed_flights.selectExpr(
-        "origin", "sched_dep AS first_dep", "sched_dep AS last_dep", "1L AS n_delayed", "bigint(dep_delay) AS delay_minutes"
+        "origin", "sched_dep AS first_dep", "sched_dep AS last_dep", "1 AS n_delayed", "dep_delay AS delay_minutes"
     )
     return _merged(singles, f"(first_dep - TIMESTAMP_NTZ '0001-01-01 00:00:00') DIV INTERVAL {gap_minutes} MINUTES")
 

@@ -94,10 +94,21 @@ def carriers_against_origins(feed: DataFrame) -> DataFrame:
     return totals.selectExpr("*", "try_divide(n_delayed, expected_delayed) AS ratio")
 
 
+def restated_rates(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The origins and months whose counts differ between two states of a feed, with both states."""
+
+    def rates(feed: DataFrame, prefix: str) -> DataFrame:
+        names = (f"{prefix}_{name}" for name in ("flights", "delayed", "pct"))
+        return with_percentage(monthly_counts(feed)).toDF("origin", "month", *names)
+
+    both = rates(before, "old").join(rates(after, "new"), ["origin", "month"], "full")
+    counted = both.fillna(0, ["old_flights", "old_delayed", "new_flights", "new_delayed"])
+    return counted.where("old_flights != new_flights OR old_delayed != new_delayed")
+
+
 def delay_quantiles(feed: DataFrame) -> DataFrame:
     """Estimated median, 90th and 99th percentile of the known delays, per origin and month."""
     flights = feed_flights(feed.where("dep_delay IS NOT NULL"), "month(sched_dep) AS month", "dep_delay")
-    sketched = flights.groupBy("origin", "month").agg(
-        F.count("*").alias("n_flights"), F.percentile_approx("dep_delay", [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("p")
-    )
+    quantiles = F.percentile_approx("dep_delay", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
+    sketched = flights.groupBy("origin", "month").agg(F.count("*").alias("n_flights"), quantiles.alias("p"))
     return sketched.selectExpr("origin", "month", "n_flights", "p[0] AS p50", "p[1] AS p90", "p[2] AS p99")

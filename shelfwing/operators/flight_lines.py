@@ -74,7 +74,8 @@ def _typed(lines: DataFrame) -> DataFrame:
 def typed_flights(lines: DataFrame) -> DataFrame:
     """The flights with a readable month and a readable or missing delay, as typed columns."""
     origin = F.when(~flights.is_missing(F.col("origin")), F.col("origin"))
-    return _typed(lines).where("reason IS NULL").select("file_name", "line_no", "month", origin.alias("origin"), "dep_delay")
+    readable = _typed(lines).where("reason IS NULL")
+    return readable.select("file_name", "line_no", "month", origin.alias("origin"), "dep_delay")
 
 
 def unreadable_lines(lines: DataFrame) -> DataFrame:

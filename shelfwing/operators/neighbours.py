@@ -74,7 +74,8 @@ def explain_matches(matches: DataFrame, vectors: DataFrame, n_words: int = 5) ->
     own = matches.select("book", "neighbour").join(vectors, "book")
     words = own.selectExpr("book", "neighbour", "length", "inline(terms)")
     theirs = postings(vectors).selectExpr("book AS neighbour", "word", "n AS their_n", "weight AS their_weight")
-    shared = words.join(theirs, ["neighbour", "word"]).selectExpr(
+    # Spark underestimates exploded frames, and would broadcast these without the hint.
+    shared = words.join(theirs.hint("merge"), ["neighbour", "word"]).selectExpr(
         "book", "neighbour", "word", "double(n) * their_n AS counts", "n / length * their_weight AS product"
     )
     shares = shared.withColumn("share", F.col("counts") / F.sum("counts").over(Window.partitionBy("book")))

@@ -82,3 +82,13 @@ def books_with_all_terms(
     return look_up(parsed, answers, ["search"], "left").selectExpr(
         "request_id", "n_terms", "n_unknown", "coalesce(n_books, 0) AS n_books"
     )
+
+
+def unindexed_search_words(requests: DataFrame, statistics: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The words that are searched for and occur in books but are not in the vocabulary.
+
+    ``statistics`` has each corpus word's ``n_books``; ``n_requests`` counts the requests with it.
+    """
+    words = requests.select("request_id", F.explode(text.words("search_text")).alias("word"))
+    demand = words.groupBy("word").agg(F.count_distinct("request_id").alias("n_requests"))
+    return demand.join(statistics.select("word", "n_books"), "word").join(vocabulary, "word", "left_anti")

@@ -57,7 +57,8 @@ def pair_scores(
 
     ``schema`` may add ``residue double`` and ``n_shared_words bigint`` to ``SCORES``.
     """
-    blocks = tiles.triangle_blocks(with_terms(vectors), block_size or (BLOCK_SIZE if threshold else EMITTING_BLOCK_SIZE))
+    block_size = block_size or (BLOCK_SIZE if threshold else EMITTING_BLOCK_SIZE)
+    blocks = tiles.triangle_blocks(with_terms(vectors), block_size)
     return tiles.map_pairs(blocks, partial(pairs.pairs_reaching, threshold=as_fraction(threshold)), schema, threshold)
 
 

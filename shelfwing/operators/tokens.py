@@ -21,8 +21,8 @@ STOP_MODES = ("first_per_line", "all")
 
 def numbered_lines(texts: DataFrame, key: str = "file_path") -> DataFrame:
     """Each text's ``line`` and ``line_no`` from 1. A break at the very end starts no further line."""
-    pieces = texts.select(key, text.lines("text").alias("lines"))
-    lines = pieces.selectExpr(key, "size(lines) AS n_pieces", "posexplode_outer(lines) AS (place, line)")
+    pieces = texts.select(key, text.lines("text").alias("lines")).withColumn("n_pieces", F.size("lines"))
+    lines = pieces.selectExpr(key, "n_pieces", "posexplode_outer(lines) AS (place, line)")
     kept = lines.where("line != '' OR place + 1 < n_pieces")
     return kept.selectExpr(key, "bigint(place) + 1 AS line_no", "line")
 
@@ -40,8 +40,8 @@ def split_tokens(texts: DataFrame, stop_words: Collection[str], key: str = "file
 
 def strip_tokens(texts: DataFrame, key: str = "file_path") -> DataFrame:
     """Every strip token's ``word``, possibly empty, with its ``pos`` in the text from 1."""
-    pieces = texts.select(key, F.posexplode(F.array_remove(text.spaced_pieces("text"), "")).alias("place", "token"))
-    return pieces.select(key, F.expr("bigint(place) + 1 AS pos"), text.stripped("token").alias("word"))
+    tokens = texts.select(key, F.posexplode(text.stripped_tokens("text")).alias("place", "word"))
+    return tokens.selectExpr(key, "bigint(place) + 1 AS pos", "word")
 
 
 def split_tallies(
@@ -60,18 +60,17 @@ def split_tallies(
         kept = words.withColumn("word", F.when(~is_stop, F.col("word")))
         return kept.selectExpr(key, "word", "int(word IS NOT NULL) AS n")
     lines = texts.select(key, F.explode_outer(text.lines("text")).alias("line"))
+    cut = lines.select(key, text.words("line").alias("words")).withColumn("n_words", F.size("words"))
     # A line's words are followed by its distinct words, of which the stop words count minus one.
-    entries = lines.select(key, text.words("line").alias("words")).selectExpr(
-        key, "size(words) AS n_words", "posexplode_outer(concat(words, array_distinct(words))) AS (place, word)"
-    )
+    entries = cut.selectExpr(key, "n_words", "posexplode_outer(concat(words, array_distinct(words))) AS (place, word)")
     counted = entries.where(F.expr("place IS NULL OR place < n_words") | is_stop)
     return counted.selectExpr(key, "word", "CASE WHEN place < n_words THEN 1 WHEN place >= 0 THEN -1 ELSE 0 END AS n")
 
 
 def strip_tallies(texts: DataFrame, key: str = "book") -> DataFrame:
     """Tallies of strip tokens. Stop words, numbers and the empty word all count."""
-    tokens = texts.select(key, F.explode_outer(F.array_remove(text.spaced_pieces("text"), "")).alias("token"))
-    return tokens.select(key, text.stripped("token").alias("word"), F.expr("int(token IS NOT NULL) AS n"))
+    tokens = texts.select(key, F.explode_outer(text.stripped_tokens("text")).alias("word"))
+    return tokens.selectExpr(key, "word", "int(word IS NOT NULL) AS n")
 
 
 def summed(tallies: DataFrame, key: str = "book") -> DataFrame:

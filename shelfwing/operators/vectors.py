@@ -36,11 +36,11 @@ def gather_terms(tallies: DataFrame, key: str = "book") -> DataFrame:
 
 
 def term_vectors(tallies: DataFrame, vocabulary: DataFrame, key: str = "book") -> DataFrame:
-    """One vector per document, empty ones included, over a vocabulary of distinct words.
+    """One vector per document, empty ones included, over the ``word``s of a vocabulary.
 
     Other words only add to the length, so they are pooled before anything is shuffled.
     """
-    known = vocabulary.selectExpr("word AS term")
+    known = vocabulary.selectExpr("word AS term").distinct()
     pooled = tallies.join(known, F.expr("word = term"), "left").selectExpr(key, "term AS word", "n")
     return gather_terms(pooled, key)
 

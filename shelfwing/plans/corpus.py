@@ -87,4 +87,5 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the most used content words, whose long posting lists drive the cost of similarity."""
     stop_words = read_stop_words(spark, data_dir)
-    return sketches.frequent_words(tokens.split_tallies(read_corpus_table(spark, data_dir), stop_words, stop_mode="all"))
+    occurrences = tokens.split_tallies(read_corpus_table(spark, data_dir), stop_words, stop_mode="all")
+    return sketches.frequent_words(occurrences)

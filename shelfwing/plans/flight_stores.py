@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwing.operators.changes import effective_changes
-from shelfwing.operators.delays import added_counts, delay_counts, with_percentage
+from shelfwing.operators.delays import added_counts, delay_counts, restated_rates, with_percentage
 from shelfwing.operators.flight_lines import line_flights, with_digest
 from shelfwing.operators.ranking import with_ordinal
 from shelfwing.sources.tables import read_table
@@ -87,7 +87,8 @@ class FlightStore:
     def flights(self) -> DataFrame:
         """The current flights, with ``status`` ``kept``, ``updated`` or ``inserted``."""
         status = "CASE WHEN correction_id IS NULL THEN 'kept' WHEN in_feed THEN 'updated' ELSE 'inserted' END AS status"
-        return self.table.read().where("NOT is_delete").selectExpr("flight_id", "sched_dep", "origin", "dep_delay", status)
+        current = self.table.read().where("NOT is_delete")
+        return current.selectExpr("flight_id", "sched_dep", "origin", "dep_delay", status)
 
 
 def delay_counts_incremental(spark: SparkSession, data_dir: str, n_deliveries: int = 3) -> DataFrame:
@@ -103,3 +104,8 @@ def flight_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     store.load(read_table(spark, data_dir, "flights"))
     store.correct(read_table(spark, data_dir, "flight_corrections"))
     return store.flights()
+
+
+def delay_rates_restated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the origin-and-month figures that late corrections change, before and after."""
+    return restated_rates(read_table(spark, data_dir, "flights"), flight_corrections_merge(spark, data_dir))

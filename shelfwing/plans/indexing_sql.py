@@ -1,6 +1,6 @@
 """The results of ``indexing`` in DuckDB SQL."""
 
-from shelfwing.plans.inputs_sql import BASE_STOP_WORDS, INDEXED_BOOKS
+from shelfwing.plans.inputs_sql import BASE_STOP_WORDS, INDEXED_BOOKS, SELF_INDEXED_BOOKS, SPLIT_TOKENS
 
 RECORD_ENTRIES = """
 records AS MATERIALIZED (SELECT row_number() OVER () AS record_no, * FROM index_rows),
@@ -15,6 +15,11 @@ entries AS (
 
 INDEX_POSTINGS = f"WITH {INDEXED_BOOKS} SELECT word, book, n / length AS weight FROM postings"
 
+POSTINGS_OF_OWN_WORDS = f"""
+WITH {SELF_INDEXED_BOOKS}, {SPLIT_TOKENS}
+SELECT word, book, n / sum(n) OVER (PARTITION BY book) AS weight FROM split_counts
+QUALIFY word IN (SELECT word FROM own)"""
+
 DOCUMENT_POSTINGS = f"""
 WITH {BASE_STOP_WORDS},
 counts AS (
@@ -40,7 +45,8 @@ SELECT *,
     (SELECT count(*) FROM judged WHERE index_dir = i.index_dir AND is_valid) AS n_valid,
     (SELECT count(*) FROM judged WHERE index_dir = i.index_dir AND NOT is_valid) AS n_invalid,
     (SELECT count(DISTINCT book) FROM judged WHERE index_dir = i.index_dir AND is_valid) AS n_books,
-    (SELECT count(*) - count(DISTINCT (word, book)) FROM judged WHERE index_dir = i.index_dir AND is_valid) AS n_repeated,
+    (SELECT count(*) - count(DISTINCT (word, book)) FROM judged WHERE index_dir = i.index_dir AND is_valid)
+        AS n_repeated,
     (SELECT count(*) FROM (
         SELECT book FROM judged WHERE index_dir = i.index_dir AND is_valid GROUP BY book HAVING sum(weight) > 1.000001
     )) AS n_overweight_books

@@ -66,7 +66,8 @@ def similarity_spanning_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def folder_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the mean score between the files of every two folders, and within each folder."""
     vectors = read_indexer(spark, data_dir).vectors(read_corpus_table(spark, data_dir), "file_path")
-    return similarity.collection_scores(vectors, folder("file_path")).toDF("folder_a", "folder_b", "n_pairs", "mean_score")
+    means = similarity.collection_scores(vectors, folder("file_path"))
+    return means.toDF("folder_a", "folder_b", "n_pairs", "mean_score")
 
 
 def related_words(spark: SparkSession, data_dir: str) -> DataFrame:

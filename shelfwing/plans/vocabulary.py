@@ -5,9 +5,10 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwing.operators import tokens
+from shelfwing.operators.search import unindexed_search_words
 from shelfwing.operators.vectors import coverage
 from shelfwing.operators.vocabulary import VOCABULARY_SIZE, top_words, vocabulary_changes, word_statistics
-from shelfwing.plans.inputs import indexed_books
+from shelfwing.plans.inputs import indexed_books, read_indexer
 from shelfwing.sources import files
 from shelfwing.sources.corpus import read_corpus_table
 from shelfwing.sources.tables import read_stop_words, read_table
@@ -57,3 +58,11 @@ def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     statistics = checkpoint(_statistics(read_corpus_table(spark, data_dir)).select("word", "peak"))
     in_use = listed_words(read_table(spark, data_dir, "vocabulary_lines"))
     return vocabulary_changes(in_use, top_words(statistics, read_stop_words(spark, data_dir)), statistics)
+
+
+def vocabulary_search_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the words that readers search for and books contain, but that the vocabulary leaves out."""
+    indexer = read_indexer(spark, data_dir)
+    tallies = tokens.split_tallies(read_corpus_table(spark, data_dir), indexer.stop_words, stop_mode="all")
+    requests = read_table(spark, data_dir, "search_requests")
+    return unindexed_search_words(requests, word_statistics(tokens.summed(tallies)), indexer.vocabulary)

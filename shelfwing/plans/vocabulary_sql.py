@@ -1,6 +1,7 @@
 """The results of ``vocabulary`` in DuckDB SQL."""
 
 from shelfwing.plans.inputs_sql import GIVEN_VOCABULARY, INDEXED_BOOKS, SELF_INDEXED_BOOKS
+from shelfwing.plans.matching_sql import REQUEST_WORDS
 
 TOP_WORDS = f"WITH {SELF_INDEXED_BOOKS} SELECT * FROM own"
 
@@ -25,3 +26,8 @@ SELECT word,
             ELSE 'dropped' END AS status,
        coalesce((SELECT max(n) FROM strip_counts WHERE word = words.word), 0) AS peak
 FROM words"""
+
+UNINDEXED_SEARCH_WORDS = f"""
+WITH {INDEXED_BOOKS}, {REQUEST_WORDS}
+SELECT word, count(DISTINCT request_id) AS n_requests, count(DISTINCT book) AS n_books
+FROM asked JOIN split_counts USING (word) WHERE word NOT IN (FROM given) AND word NOT IN (FROM stops) GROUP BY word"""

@@ -77,8 +77,8 @@ class MatchStream:
         """Append the matches of the updates that have none stored yet."""
         once = latest_changes(updates.where("NOT is_delete"), "update_id", ["changed_at"])
         texts = checkpoint(as_corpus(once.join(self.matches.read(), "update_id", "left_anti")))
-        vectors = self.indexer.vectors(spread(texts), "update_id")
-        queries = vectors.join(texts.selectExpr("update_id", "book AS own_book", "string(update_id) AS book"), "update_id")
+        names = texts.selectExpr("update_id", "book AS own_book", "string(update_id) AS book")
+        queries = self.indexer.vectors(spread(texts), "update_id").join(names, "update_id")
         self.matches.append(self.matcher.match(queries, skip="own_book").selectExpr("bigint(query) AS update_id", "*"))
 
     def start(self, updates: DataFrame, interval: str | None = None) -> list[StreamingQuery]:

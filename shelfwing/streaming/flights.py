@@ -15,7 +15,7 @@ from shelfwing.operators.flight_lines import line_flights, short_lines
 from shelfwing.sources.tables import stream_table
 from shelfwing.sources.versioned import KeyedTable, LogTable
 from shelfwing.streaming.runner import start, wait_for
-from shelfwing.workspace import checkpoint, scratch_path
+from shelfwing.workspace import scratch_path
 
 LATE_AFTER_HOURS = 168
 
@@ -92,7 +92,8 @@ class DelaySpellStream:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self.seen = LogTable(spark, f"{path}/seen", "flight_id bigint, origin string, sched_dep timestamp_ntz, dep_delay int")
+        flight = "flight_id bigint, origin string, sched_dep timestamp_ntz, dep_delay int"
+        self.seen = LogTable(spark, f"{path}/seen", flight)
         self.spells = KeyedTable(spark, f"{path}/spells", SPELLS, ["origin", "first_dep"])
 
     def _spells_near(self, pieces: DataFrame) -> DataFrame:

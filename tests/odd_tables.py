@@ -2,34 +2,26 @@
 
 import math
 import random
+import re
 from datetime import datetime, timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-TEXT, LONG, INT, TIME, FLAG = pa.string(), pa.int64(), pa.int32(), pa.timestamp("us"), pa.bool_()
-POSTINGS = pa.list_(pa.struct({"book": TEXT, "weight": pa.float64()}))
+from shelfwing.sources.tables import SCHEMAS
 
+POSTINGS = pa.list_(pa.struct({"book": pa.string(), "weight": pa.float64()}))
+ARROW_TYPES = {
+    "string": pa.string(),
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "timestamp_ntz": pa.timestamp("us"),
+    "boolean": pa.bool_(),
+    "array": POSTINGS,
+}
 ARROW_SCHEMAS = {
-    name: pa.schema(columns)
-    for name, columns in {
-        "flights": dict(
-            flight_id=LONG, sched_dep=TIME, received_at=TIME, carrier=TEXT, tail_num=TEXT, origin=TEXT, dest=TEXT, dep_delay=INT
-        ),
-        "flight_lines": dict(file_name=TEXT, line_no=LONG, line_text=TEXT),
-        "flight_corrections": dict(
-            correction_id=LONG, flight_id=LONG, issued_at=TIME, is_delete=FLAG, sched_dep=TIME, origin=TEXT, dep_delay=INT
-        ),
-        "book_files": dict(file_path=TEXT, file_text=TEXT),
-        "book_updates": dict(update_id=LONG, file_path=TEXT, changed_at=TIME, is_delete=FLAG, file_text=TEXT),
-        "book_subjects": dict(book=TEXT, subject=TEXT),
-        "documents": dict(doc_id=LONG, text=TEXT),
-        "stop_words": dict(word=TEXT, list_name=TEXT),
-        "vocabulary_lines": dict(line_no=LONG, line_text=TEXT),
-        "index_lines": dict(index_dir=TEXT, line_no=LONG, line_text=TEXT),
-        "index_rows": dict(index_dir=TEXT, written_at=TIME, word=TEXT, postings=POSTINGS),
-        "search_requests": dict(request_id=LONG, search_text=TEXT),
-    }.items()
+    name: pa.schema({column: ARROW_TYPES[kind] for column, kind in re.findall(r"(\w+) (\w+)", schema)})
+    for name, schema in SCHEMAS.items()
 }
 
 # In Chicago, the zone of the test session, the clocks skip 02:00 to 03:00 on this day.
@@ -54,7 +46,8 @@ def flight_line(month, delay, origin, number=0, width=29):
 
 
 def _flight_lines():
-    delays = ["15", "-5", "NA", "", "0", "00", "0.0", "+5", " 5", "5 ", "\t5", "na", "1e3", "2.50", "5.", "\u0665", "7\n"]
+    delays = ["15", "-5", "NA", "", "0", "00", "0.0", "+5", " 5", "5 ", "\t5"]
+    delays += ["na", "1e3", "2.50", "5.", "\u0665", "7\n"]
     months = ["1", "01", "12", "13", "0", "NA", "", " 1", "001"]
     origins = ["IAH", "iah", " IAH", '"ORD"', "", "NA", "A\tB\\t", "\u00c5RE", "\ufeffX"]
     first = [
@@ -71,7 +64,8 @@ def _flight_lines():
         flight_line("5", "9", "X month 4"),
         flight_line("4 month 5", "0", "X"),
     ]
-    contents = {"b.csv": first, "a.csv": first[1:4] * 2, "c.csv": ["", "cut,off"], "d.csv": first[3:9], "B.csv": first[:2]}
+    contents = {"b.csv": first, "a.csv": first[1:4] * 2, "c.csv": ["", "cut,off"], "d.csv": first[3:9]}
+    contents["B.csv"] = first[:2]
     return [(name, number, line) for name, lines in contents.items() for number, line in enumerate(lines, 1)]
 
 
@@ -211,6 +205,11 @@ def _index_rows():
     return rows + rows[:2]
 
 
+def _vocabulary_lines():
+    odd_lines = ["('cat', 1)", "(u'', 1)", "('Pad', 1)", "", 'u"o\'k"', r"'v\xe9lo'"]
+    return list(enumerate([f"(u'{word}', 3)" for word in WORDS] + odd_lines, 1))
+
+
 def _requests():
     texts = ["cat", "CAT, cat!", "dog cat", "cat dog zzz", "the", "unused", "unused cat", "zzz", "", None, "bee elk 42"]
     requests = list(enumerate([*texts, " ".join(WORDS), "\u212a caf\u00e9"]))
@@ -225,7 +224,8 @@ TABLES = {
     "book_updates": _book_updates(),
     "book_subjects": [
         *((f"copy {number}.txt", "insects") for number in range(13)),
-        *((book, "pets") for book in ("10.txt", "10.txt", "9.txt", "\uff5e.txt", "empty.txt", "pipe.txt", "absent.txt")),
+        *((book, "pets") for book in ("10.txt", "10.txt", "9.txt", "\uff5e.txt", "empty.txt", "pipe.txt")),
+        ("absent.txt", "pets"),
         ("pipe.txt", "fish"),
         ("9.txt", None),
         ("null.txt", None),
@@ -237,11 +237,7 @@ TABLES = {
         ("and", "extra"),
         ("owl", "other"),
     ],
-    "vocabulary_lines": list(
-        enumerate(
-            [*(f"(u'{word}', 3)" for word in WORDS), "('cat', 1)", "(u'', 1)", "('Pad', 1)", "", 'u"o\'k"', r"'v\xe9lo'"], 1
-        )
-    ),
+    "vocabulary_lines": _vocabulary_lines(),
     "index_lines": [(name, number, line) for name in ("/x/1", "") for number, line in enumerate(INDEX_LINES, 1)],
     "index_rows": _index_rows(),
     "search_requests": _requests(),

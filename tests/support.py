@@ -1,6 +1,8 @@
 """Helpers that build small inputs and compare results."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -67,7 +69,7 @@ def corpus_of(spark, texts):
 
 def indexer_of(spark, words, stop_words=(), stop_mode="first_per_line"):
     """An indexer for a list of vocabulary words."""
-    vocabulary = spark.createDataFrame(pa.table({"word": pa.array(sorted(set(words)), pa.string())}))
+    vocabulary = spark.createDataFrame(pa.table({"word": pa.array(words, pa.string())}))
     return Indexer(vocabulary, stop_words, stop_mode)
 
 
@@ -79,3 +81,10 @@ def data_files(folder):
 def written_lines(folder):
     """The lines of all text files that Spark wrote, in file order."""
     return [line for path in data_files(folder) for line in path.read_text().split("\n")[:-1]]
+
+
+def plan_of(frame):
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()

@@ -13,7 +13,7 @@ from shelfwing.plans import flight_files, flight_files_sql, indexing, scoring
 from shelfwing.plans.vocabulary import build_vocabulary
 from shelfwing.sources import formats
 from shelfwing.sources.corpus import read_corpus_folders
-from shelfwing.sources.index import read_index, write_index
+from shelfwing.sources.index import index_from_lines, read_index, write_index
 from shelfwing.sources.lines import read_numbered_lines
 from shelfwing.sources.rejects import rejects_path
 from shelfwing.sources.scores import read_scores
@@ -82,9 +82,11 @@ def test_a_list_that_spans_records_still_pairs_all_its_books(spark, tmp_path, en
     scoring.score_index(index, f"{tmp_path}/scores", storage)
     assert_rows(read_scores(spark, f"{tmp_path}/scores", storage), LABELLED_SCORES)
 
-    for path in (max(data_files(tmp_path / name), key=lambda path: path.stat().st_size) for name in ("index", "scores")):
+    for name in ("index", "scores"):
+        path = max(data_files(tmp_path / name), key=lambda file: file.stat().st_size)
         if storage == "text":
-            assert all(line.startswith("(u'") and len(ast.literal_eval(line)) == 2 for line in path.read_text().splitlines())
+            lines = path.read_text().splitlines()
+            assert all(line.startswith("(u'") and len(ast.literal_eval(line)) == 2 for line in lines)
         elif storage == "avro":
             assert path.read_bytes().startswith(b"Obj\x01")
         else:
@@ -94,7 +96,8 @@ def test_a_list_that_spans_records_still_pairs_all_its_books(spark, tmp_path, en
 
 def test_a_text_index_has_one_line_per_word(spark, tmp_path, entries):
     write_index(entries, f"{tmp_path}/index", "text")
-    assert sorted(written_lines(tmp_path))[1:] == [r"(u'dog', {u'10': 0.6666666666666666, u'it\'s \\ \xb0': 0.3333333333333333})"]
+    _, dog = sorted(written_lines(tmp_path))
+    assert dog == r"(u'dog', {u'10': 0.6666666666666666, u'it\'s \\ \xb0': 0.3333333333333333})"
 
 
 @pytest.mark.parametrize("storage", ["avro", "snappy"])
@@ -115,7 +118,8 @@ def test_text_indexes_are_imported_and_scored_as_python_reads_them(spark, data_d
     expected = [(index_dir, a, b, f"{a}:{b}", score) for (index_dir, a, b), score in scores.items()]
     assert_rows(scoring.similarity_job_text(spark, data_dir), expected)
 
-    scored = scoring.score_index(scoring.index_from_lines(read_table(spark, data_dir, "index_lines")), f"{tmp_path}/s", "text")
+    index = index_from_lines(read_table(spark, data_dir, "index_lines"))
+    scored = scoring.score_index(index, f"{tmp_path}/scores", "text")
     assert scored.n_malformed_lines == len(lines) - len(records)
     assert_rows(spark.read.parquet(rejects_path(scored.path)), [line for line in lines if line[:2] not in records])
     stored = read_scores(spark, scored.path, "text", by_index=True)
@@ -130,7 +134,8 @@ def test_all_formats_agree(spark, odd_dir):
         "similarity": (len(scores), float(sum(scores))),
     }
     result = scoring.storage_format_comparison(spark, odd_dir).toArrow()
-    assert_rows(result.drop("n_bytes"), [(name, storage, *totals[name]) for name in totals for storage in formats.FORMATS])
+    expected = [(name, storage, *totals[name]) for name in totals for storage in formats.FORMATS]
+    assert_rows(result.drop("n_bytes"), expected)
     assert min(result["n_bytes"].to_pylist()) > 0
 
 

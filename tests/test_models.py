@@ -175,6 +175,7 @@ def test_predictions_ignore_the_outcomes_that_they_predict(spark, odd_dir):
 
 
 def test_delay_risk_without_anything_to_learn_from(spark):
-    feed = frame_of(spark, "flights", [(1, at(), at(), None, None, "A", None, 5), (2, at(9000), at(), *[None] * 2, "B", None, 0)])
+    flights = [(1, at(), at(), None, None, "A", None, 5), (2, at(9000), at(), None, None, "B", None, 0)]
+    feed = frame_of(spark, "flights", flights)
     assert rows(delay_models.delay_risk(feed, 2008)) == [(2, False, 1.0)]
     assert_rows(delay_models.delay_risk(feed, 2000), [(1, True, 0.5), (2, False, 0.5)])

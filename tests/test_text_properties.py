@@ -14,9 +14,8 @@ from tests import brute_force
 from tests.odd_tables import POSTINGS
 from tests.support import assert_rows, corpus_of, frame_of, rows
 
-AWKWARD = "aAbB19|'\"\\ ,:{}\t\r\n" + "".join(
-    map(chr, [0x00, 0x0B, 0x0C, 0x1C, 0x1F, 0x7F, 0x85, 0xA0, 0xDF, 0x130, 0x180E, 0x200B, 0x2028, 0x212A, 0xFEFF, 0x1F408])
-)
+RARE = [0x00, 0x0B, 0x0C, 0x1C, 0x1F, 0x7F, 0x85, 0xA0, 0xDF, 0x130, 0x180E, 0x200B, 0x2028, 0x212A, 0xFEFF, 0x1F408]
+AWKWARD = "aAbB19|'\"\\ ,:{}\t\r\n" + "".join(map(chr, RARE))
 TEXTS = st.text(AWKWARD) | st.text()
 CORPORA = st.lists(TEXTS, min_size=30, max_size=30).map(lambda texts: {str(n): text for n, text in enumerate(texts)})
 WEIGHTS = st.floats(allow_nan=False, allow_infinity=False)

@@ -24,7 +24,7 @@ from shelfwing.sources.tables import read_table
 from shelfwing.workspace import checkpoint
 from tests import brute_force
 from tests.odd_tables import at
-from tests.support import assert_matches_sql, assert_rows, corpus_of, frame_of, indexer_of, rows, table_rows
+from tests.support import assert_matches_sql, assert_rows, corpus_of, frame_of, indexer_of, plan_of, rows, table_rows
 
 TEXTS, VOCABULARY = brute_force.uneven_corpus()
 WEIGHTS = brute_force.weights_of(brute_force.split_counts(TEXTS), VOCABULARY)
@@ -62,7 +62,8 @@ def test_top_pairs(vectors, k):
 
 @pytest.mark.parametrize("k", [1, 4, 30])
 def test_nearest_books(vectors, k):
-    assert sorted(rows(neighbours.nearest_books(vectors, k, block_size=BLOCK))) == sorted(brute_force.nearest(SCORES, k))
+    found = neighbours.nearest_books(vectors, k, block_size=BLOCK)
+    assert sorted(rows(found)) == sorted(brute_force.nearest(SCORES, k))
 
 
 @pytest.mark.parametrize("edges_per_task", [0, 100, 10_000])
@@ -120,7 +121,8 @@ def test_a_vocabulary_wider_than_one_slab(spark):
     words = [f"w{number}" for number in range(2 * WORDS_PER_SLAB + 5)]
     texts = {"a": " ".join(words), "b": " ".join(words + words[::3]), "c": " ".join(words[::2])}
     scores = brute_force.pair_scores(brute_force.weights_of(brute_force.split_counts(texts), set(words)))
-    assert_rows(similarity.pair_scores(indexer_of(spark, words).vectors(corpus_of(spark, texts))), scored(scores, scores))
+    vectors = indexer_of(spark, words).vectors(corpus_of(spark, texts))
+    assert_rows(similarity.pair_scores(vectors), scored(scores, scores))
 
 
 def test_stored_indexes_in_blocks_layers_and_parts(spark, odd_dir):
@@ -135,7 +137,7 @@ def test_a_sparse_index_is_scored_by_a_join(spark):
     lists.append(("dense", {f"b{number}": number / 8 for number in range(8)}))
     records = frame_of(spark, "index_rows", [(name, at(), "w", list(listed.items())) for name, listed in lists])
     scores = index_scores.index_scores(records, block_size=4)
-    assert "SortMergeJoin" in scores._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan_of(scores)
     assert_rows(scores, [(*pair, score) for pair, score in brute_force.list_scores(lists).items()])
 
 
@@ -144,8 +146,8 @@ def assert_best_values(frame, scores, k):
     found = rows(frame)
     assert len({(query, match) for query, _, match, _ in found}) == len(found)
     assert [value for *_, value in found] == pytest.approx([scores[query][match] for query, _, match, _ in found])
-    best = {query: sorted((float(value) for value in scores[query].values() if value > 0), reverse=True) for query in scores}
-    expected = {(query, rank): value for query in best for rank, value in enumerate(best[query][:k], 1)}
+    best = {query: sorted(map(float, scores[query].values()), reverse=True)[:k] for query in scores}
+    expected = {(query, rank): value for query in best for rank, value in enumerate(best[query], 1) if value > 0}
     assert {(query, rank): value for query, rank, _, value in found} == pytest.approx(expected)
 
 
@@ -167,7 +169,8 @@ def test_tfidf_cosine_neighbours(spark, data_dir):
     books, _, matrix = brute_force.as_matrix(brute_force.table_weights(data_dir))
     matrix *= np.log(len(books) / (matrix > 0).sum(axis=0))
     matrix /= np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-300)
-    assert_best_values(matching.tfidf_cosine_neighbours(spark, data_dir), against_the_others(books, matrix @ matrix.T), 5)
+    cosines = against_the_others(books, matrix @ matrix.T)
+    assert_best_values(matching.tfidf_cosine_neighbours(spark, data_dir), cosines, 5)
 
 
 def test_archive_best_matches(spark, data_dir):
@@ -201,11 +204,12 @@ def test_long_word_lists_continue_in_further_records(spark, odd_dir):
 
 @pytest.mark.parametrize("n_slices", [7, 150])
 def test_chains_run_on_across_slices(spark, odd_dir, n_slices):
-    assert_matches_sql(knock_on_counts(read_table(spark, odd_dir, "flights"), n_slices), flight_feed_sql.KNOCK_ON_COUNTS, odd_dir)
+    counts = knock_on_counts(read_table(spark, odd_dir, "flights"), n_slices)
+    assert_matches_sql(counts, flight_feed_sql.KNOCK_ON_COUNTS, odd_dir)
 
 
 def test_one_chain_through_all_slices(spark):
-    legs = [(number, at(number), at(number), "A", "N1", f"P{number % 3}", f"P{(number + 1) % 3}", 9) for number in range(60)]
+    legs = [(hour, at(hour), at(hour), "A", "N1", f"P{hour % 3}", f"P{(hour + 1) % 3}", 9) for hour in range(60)]
     counts = knock_on_counts(frame_of(spark, "flights", legs), n_slices=9)
     assert_rows(counts, [("P0", 20, 19, 59), ("P1", 20, 20, 0), ("P2", 20, 20, 0)])
 

@@ -20,7 +20,7 @@ TEXTS = {
     "e": "",
 }
 STOP_WORDS = ["the", "and", "don", "t"]
-VOCABULARY = ["cat", "dog", "fish", "the", "absent"]
+VOCABULARY = ["cat", "dog", "fish", "the", "absent", "dog"]
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +29,8 @@ def vectors(spark):
 
 
 def lines_of(spark, flights):
-    return frame_of(spark, "flight_lines", [("f", number, flight_line(*fields)) for number, fields in enumerate(flights)])
+    lines = [("file", number, flight_line(*fields)) for number, fields in enumerate(flights, 1)]
+    return frame_of(spark, "flight_lines", lines)
 
 
 def test_a_line_keeps_its_second_stop_word(vectors):
@@ -53,7 +54,8 @@ def test_all_stop_word_occurrences_can_be_removed(spark):
 
 
 def test_scores_are_the_nearest_doubles(vectors):
-    assert dict(rows(with_pair_label(pair_scores(vectors)).select("pair", "score"))) == {"a:b": 0.1, "a:c": 0.12, "b:c": 0.1}
+    labelled = with_pair_label(pair_scores(vectors)).select("pair", "score")
+    assert dict(rows(labelled)) == {"a:b": 0.1, "a:c": 0.12, "b:c": 0.1}
     assert rows(top_pairs(vectors, 2)) == [(1, "a", "c", 0.12), (2, "a", "b", 0.1)]
 
 
