@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CELLS_PER_SLICE = 4_000_000
+CELLS_PER_SLICE = 1_000_000
 VALUES_PER_SHARD = 131_072
 
 SHARDS = "shard int, payload binary"
@@ -46,3 +46,11 @@ def add_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = batch["shard"][0].as_py()
         total = total + sum(np.frombuffer(payload.as_buffer()) for payload in batch["payload"])
     yield _shard(number, total)
+
+
+def assemble_shards(shards: pa.Table, shape: tuple[int, int]) -> np.ndarray:
+    """The matrix that the shards add up to."""
+    flat = np.zeros(shape[0] * shape[1])
+    for number, payload in zip(shards["shard"].to_pylist(), shards["payload"]):
+        flat[number * VALUES_PER_SHARD : (number + 1) * VALUES_PER_SHARD] += np.frombuffer(payload.as_buffer())
+    return flat.reshape(shape)

@@ -5,93 +5,84 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import LDA, KMeans
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from shelfwing.kernels import pairs
+from shelfwing.kernels import fitting, pairs
 from shelfwing.operators import tiles
 from shelfwing.operators.ranking import top_per_group, with_ordinal
 from shelfwing.operators.skew import look_up, with_parts
-from shelfwing.operators.spectral import WeightMatrix
+from shelfwing.operators.spectral import MAX_PASSES, WeightMatrix
 from shelfwing.operators.tiles import BLOCK_SIZE
 from shelfwing.operators.vectors import tfidf_unit_vectors, with_terms
-from shelfwing.workspace import broadcast_if_small, checkpoint, empty_frame
+from shelfwing.workspace import checkpoint, empty_frame
 
 SEED = 7
-TOPIC_PASSES = 12
-BOOKS_PER_TOPIC_PASS = 1_000_000
 TEST_EVERY = 5
 
+# Clustering ends when at most this share of the books would change cluster.
+SETTLED_SHARE = 0.01
+
+# Topics first drift apart slowly; after that, fitting ends once a pass gains under 1% in perplexity.
+MIN_TOPIC_PASSES = 6
+SETTLED_GAIN = 0.01
+TOPIC_SMOOTHING = 1e-3
+
 
 def _word_table(matrix: WeightMatrix, name: str, values: np.ndarray) -> DataFrame:
     """One row of ``values`` per word of the matrix."""
-    column = pa.array(values) if values.ndim == 1 else pa.array(list(values), pa.list_(pa.float64()))
+    column = pa.array(list(values), pa.list_(pa.float64()))
     return matrix.vectors.sparkSession.createDataFrame(pa.table({"word": matrix.words, name: column}))
 
 
-def _ml_features(vectors: DataFrame, matrix: WeightMatrix, value: str) -> DataFrame:
-    """Each ``book`` with a sparse MLlib vector of ``value``, in an order that a rerun repeats."""
-    numbers = broadcast_if_small(_word_table(matrix, "slot", np.arange(len(matrix.words), dtype=np.int32)))
-    entries = vectors.selectExpr("book", "length", "strength", "inline(terms)").join(numbers, "word")
-    n_tasks = max(vectors.rdd.getNumPartitions(), vectors.sparkSession.sparkContext.defaultParallelism)
-    cells = entries.repartition(n_tasks, "book").groupBy("book").agg(
-        F.expr(f"sort_array(collect_list(struct(slot, double({value}) AS value))) AS cells")
-    )
-    # JSON is the one way to make a sparse MLlib vector from columns without a Python UDF.
-    sparse = f"named_struct('type', 0, 'size', {len(matrix.words)}, 'indices', cells.slot, 'values', cells.value)"
-    parsed = F.from_json(F.expr(f"to_json(struct({sparse} AS v))"), StructType([StructField("v", VectorUDT())]))
-    return checkpoint(cells.select("book", parsed.v.alias("features")).sortWithinPartitions("book"))
-
-
 def cluster_books(vectors: DataFrame, k: int = 8) -> DataFrame:
-    """k-means on word counts scaled to length 1: each book's ``cluster`` and ``distance`` to its mean."""
-    vectors = with_terms(vectors)
-    matrix = WeightMatrix(vectors)
-    if len(matrix.words) == 0:
-        return empty_frame(vectors.sparkSession, "book string, cluster int, distance double")
-    unit = "n / (length * strength)"
-    features = _ml_features(vectors, matrix, unit)
-    model = KMeans(k=k, seed=SEED, tol=0.005, maxIter=50, predictionCol="cluster").fit(features)
-    assigned = checkpoint(vectors.join(model.transform(features).select("book", "cluster"), "book"))
-
-    entries = assigned.selectExpr("book", "cluster", "length", "strength", "size(terms) AS n_terms", "inline(terms)")
-    sums = entries.groupBy("cluster", "word").agg(F.expr(f"sum({unit}) AS total"), F.expr("sum(1 / n_terms) AS books"))
-    cluster = Window.partitionBy("cluster")
-    means = sums.withColumn("mean", F.col("total") / F.round(F.sum("books").over(cluster))).select(
-        "cluster", "word", "mean", F.sum(F.col("mean") ** 2).over(cluster).alias("mean_square")
-    )
-    # The words that a book lacks add the rest of the mean's squared length.
-    lacking = "max(mean_square) - sum(mean * mean)"
-    distance = f"sqrt(sum(power({unit} - mean, 2)) + IF({lacking} > 1e-14, {lacking}, 0)) AS distance"
-    return look_up(entries, means, ["cluster", "word"]).groupBy("book", "cluster").agg(F.expr(distance))
-
-
-def learn_topics(vectors: DataFrame, k: int = 8, passes: int = TOPIC_PASSES) -> DataFrame:
-    """Latent Dirichlet allocation: each topic's words (``kind`` ``word``) and each book's topics.
+    """k-means on word counts scaled to length 1: each book's ``cluster`` and ``distance`` to its mean.
 
-    A pass learns from all books, or in a very large corpus from a fresh million of them.
+    Every pass reads all books and returns only sums per word and cluster. All books start in one
+    cluster, and an empty cluster takes a random half of the cluster that is spread most widely.
+    """
+    matrix = WeightMatrix(with_terms(vectors))
+    n_words = len(matrix.words)
+    if n_words == 0:
+        return empty_frame(vectors.sparkSession, "book string, cluster int, distance double")
+    random = np.random.default_rng(SEED)
+    previous = centres = np.zeros((n_words, k))
+    for number in range(MAX_PASSES):
+        totals = matrix.total(partial(fitting.cluster_sums, centres=centres, previous=previous), (n_words + 2, k))
+        sums, sizes, moved = totals[:-2], totals[-2], totals[-1]
+        if number > 0 and moved.sum() <= SETTLED_SHARE * sizes.sum():
+            break
+        means = sums / np.maximum(sizes, 1)
+        widest = np.argmax(sizes * (1 - (means**2).sum(axis=0)))
+        splits = means[:, [widest]] + 1e-6 * random.standard_normal((n_words, k))
+        previous, centres = centres, np.where(sizes > 0, means, splits)
+    fitted = matrix.per_book(partial(fitting.cluster_and_distance, centres=previous, means=means), "fit")
+    return fitted.selectExpr("book", "int(fit[0]) AS cluster", "fit[1] AS distance")
+
+
+def learn_topics(vectors: DataFrame, k: int = 8) -> DataFrame:
+    """Each topic's words (``kind`` ``word``) and each book's mix of topics (``kind`` ``book``).
+
+    The model is probabilistic latent semantic analysis, fitted by expectation maximisation. A pass
+    reads all books, fits their mixes inside the tasks and returns only counts per word and topic.
     """
-    vectors = with_terms(vectors)
-    matrix = WeightMatrix(vectors)
-    if len(matrix.words) == 0:
+    counts = WeightMatrix(with_terms(vectors).withColumn("length", F.lit(1)))
+    n_words = len(counts.words)
+    if n_words == 0:
         return empty_frame(vectors.sparkSession, "kind string, item string, topic int, probability double")
-    features = _ml_features(vectors, matrix, "n")
-    model = LDA(
-        k=k,
-        seed=SEED,
-        maxIter=passes,
-        subsamplingRate=min(BOOKS_PER_TOPIC_PASS / features.count(), 1.0),
-        learningOffset=0.01,
-        optimizeDocConcentration=False,
-    ).fit(features)
-    topics = model.topicsMatrix().toArray()
-    words = _word_table(matrix, "mix", topics / topics.sum(axis=0)).selectExpr("'word' AS kind", "word AS item", "mix")
-    books = model.transform(features).select(F.lit("book"), "book", vector_to_array("topicDistribution"))
-    return words.union(books).selectExpr("kind", "item", "posexplode_outer(mix) AS (topic, probability)")
+    topics = counts.column_sums[:, None] * np.random.default_rng(SEED).gamma(4, size=(n_words, k))
+    topics /= topics.sum(axis=0)
+    fit = -math.inf
+    for number in range(1, MAX_PASSES + 1):
+        totals = counts.total(partial(fitting.topic_counts, topics=topics), (n_words, k + 1))
+        topics = totals[:, :k] + TOPIC_SMOOTHING
+        topics /= topics.sum(axis=0)
+        last_fit, fit = fit, totals[:, k].sum() / counts.column_sums.sum()
+        if number >= MIN_TOPIC_PASSES and fit - last_fit < SETTLED_GAIN:
+            break
+    words = _word_table(counts, "mix", topics).selectExpr("'word' AS kind", "word AS item", "mix")
+    books = counts.per_book(partial(fitting.topic_mixes, topics=topics), "mix").selectExpr("'book'", "book", "mix")
+    return words.union(books).selectExpr("kind", "item", "posexplode(mix) AS (topic, probability)")
 
 
 def subject_roles(books: DataFrame, subjects: DataFrame) -> DataFrame:

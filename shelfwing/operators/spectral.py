@@ -5,6 +5,7 @@ and its random walk both follow from the word-by-word matrix ``W' W``, which tas
 over the books. The work is linear in the corpus, and only vocabulary-sized sums are collected.
 """
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -12,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwing.kernels.weights import SHARDS, add_shards, sum_into_shards, weight_slices
+from shelfwing.kernels.weights import SHARDS, add_shards, assemble_shards, sum_into_shards, weight_slices
 from shelfwing.operators.vectors import postings, with_terms
 from shelfwing.workspace import checkpoint
 
@@ -21,6 +22,7 @@ from shelfwing.workspace import checkpoint
 MAX_MODEL_WORDS = 250_000
 MAX_DIRECT_WORDS = 2048
 MAX_PASSES = 200
+MAX_COLLECTED_VALUES = 2_000_000
 
 DAMPING = 0.85
 MIN_SINGULAR_RATIO = 1e-5
@@ -31,6 +33,7 @@ class WeightMatrix:
 
     def __init__(self, vectors: DataFrame):
         self.vectors = vectors.select("book", "length", "terms")
+        self._n_tasks = self.vectors.rdd.getNumPartitions()
         totals = postings(vectors).groupBy("word").agg(F.sum("weight").alias("total"))
         columns = totals.limit(MAX_MODEL_WORDS + 1).toArrow().sort_by("word")
         if columns.num_rows > MAX_MODEL_WORDS:
@@ -38,16 +41,20 @@ class WeightMatrix:
         self.words = columns["word"].combine_chunks()
         self.column_sums = columns["total"].to_numpy()
 
-    def total(self, statistic: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-        """The sum of ``statistic`` over slices of ``W``'s rows. It returns one row per word."""
+    def total(self, statistic: Callable[[np.ndarray], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
+        """The sum of ``statistic``, a matrix of the given shape, over slices of ``W``'s rows.
+
+        Tasks sum their own slices. Unless all their sums together are small, further tasks add them up.
+        """
         words = self.words
 
         def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return sum_into_shards(statistic(weights) for _, weights in weight_slices(batches, words))
 
-        shards = self.vectors.mapInArrow(partial_sums, SHARDS).groupBy("shard").applyInArrow(add_shards, SHARDS)
-        payloads = shards.toArrow().sort_by("shard")["payload"].to_pylist()
-        return np.frombuffer(b"".join(payloads)).reshape(len(words), -1)
+        shards = self.vectors.mapInArrow(partial_sums, SHARDS)
+        if self._n_tasks * math.prod(shape) > MAX_COLLECTED_VALUES:
+            shards = shards.groupBy("shard").applyInArrow(add_shards, SHARDS)
+        return assemble_shards(shards.toArrow(), shape)
 
     def per_book(self, function: Callable[[np.ndarray], np.ndarray], name: str) -> DataFrame:
         """Each ``book`` with its row of ``function(W)`` as an array."""
@@ -63,10 +70,11 @@ class WeightMatrix:
 
     def leading_factors(self, k: int, max_direct_words: int = MAX_DIRECT_WORDS) -> tuple[np.ndarray, np.ndarray]:
         """Up to ``k`` singular values, descending, and their unit word vectors as columns."""
-        if len(self.words) == 0:
+        n_words = len(self.words)
+        if n_words == 0:
             return np.zeros(0), np.zeros((0, 0))
-        if len(self.words) <= max_direct_words:
-            squares, axes = np.linalg.eigh(self.total(lambda weights: weights.T @ weights))
+        if n_words <= max_direct_words:
+            squares, axes = np.linalg.eigh(self.total(lambda weights: weights.T @ weights, (n_words, n_words)))
         else:
             squares, axes = self._iterate_subspace(k)
         values, axes = np.sqrt(np.maximum(squares[::-1][:k], 0)), axes[:, ::-1][:, :k]
@@ -79,7 +87,7 @@ class WeightMatrix:
         image = np.random.default_rng(0).standard_normal((len(self.words), 3 * k))
         for _ in range(MAX_PASSES):
             basis = np.linalg.qr(image)[0]
-            image = self.total(lambda weights, basis=basis: weights.T @ (weights @ basis))
+            image = self.total(lambda weights, basis=basis: weights.T @ (weights @ basis), basis.shape)
             squares, rotation = np.linalg.eigh(basis.T @ image)
             errors = np.linalg.norm(image @ rotation - basis @ rotation * squares, axis=0)
             if (errors <= tolerance * np.maximum(squares, MIN_SINGULAR_RATIO**2 * squares[-1]))[-k:].all():
@@ -138,12 +146,13 @@ def centrality(vectors: DataFrame, damping: float = DAMPING, max_direct_words: i
     if n_words == 0:
         flow = np.zeros((0, 1))
     elif n_words <= max_direct_words:
-        sums = matrix.total(lambda weights: through_books(weights, np.c_[weights, np.ones(len(weights))]))
+        shape = (n_words, n_words + 1)
+        sums = matrix.total(lambda weights: through_books(weights, np.c_[weights, np.ones(len(weights))]), shape)
         flow = np.linalg.solve(np.eye(n_words) - damping * sums[:, :-1], sums[:, -1:])
     else:
         flow = _conjugate_gradient(
-            lambda z: z - damping * matrix.total(lambda weights: through_books(weights, weights @ z)),
-            matrix.total(lambda weights: through_books(weights, np.ones(1))),
+            lambda z: z - damping * matrix.total(lambda weights: through_books(weights, weights @ z), z.shape),
+            matrix.total(lambda weights: through_books(weights, np.ones(1)), (n_words, 1)),
         )
 
     def rank(weights: np.ndarray) -> np.ndarray:

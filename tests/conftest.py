@@ -35,6 +35,11 @@ def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def tiny_sample_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def large_sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")

@@ -13,7 +13,9 @@ from shelfwing.plans.inputs import indexed_books
 from shelfwing.sources.tables import read_table
 from tests import brute_force
 from tests.odd_tables import at
-from tests.support import assert_rows, corpus_of, frame_of, rows, table_rows
+from tests.support import assert_rows, corpus_of, frame_of, indexer_of, rows, table_rows
+
+all_sizes = pytest.mark.parametrize("data_dir", ["tiny_sample_dir", "sample_dir", "odd_dir"], indirect=True)
 
 
 def weight_matrix(data_dir):
@@ -47,6 +49,12 @@ def test_centrality_is_the_limit_of_the_walk(spark, data_dir):
     assert_rows(learning.book_centrality(spark, data_dir), walked_centrality(data_dir))
 
 
+def test_sums_that_are_added_up_by_tasks(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(spectral, "MAX_COLLECTED_VALUES", 0)
+    assert_rows(spectral.centrality(indexed_books(spark, sample_dir).repartition(3)), walked_centrality(sample_dir))
+
+
+@all_sizes
 def test_latent_factors_are_singular_vectors(spark, data_dir):
     assert_leading_factors(learning.latent_factors(spark, data_dir), data_dir, 10)
 
@@ -56,6 +64,7 @@ def test_a_large_vocabulary_is_handled_by_iteration(spark, sample_dir, odd_dir):
     assert_leading_factors(spectral.latent_factors(indexed_books(spark, sample_dir), 10, 0), sample_dir, 10)
 
 
+@all_sizes
 def test_clusters_are_tight_and_stable(spark, data_dir):
     books, _, points = weight_matrix(data_dir)
     points /= np.linalg.norm(points, axis=1, keepdims=True)
@@ -68,6 +77,13 @@ def test_clusters_are_tight_and_stable(spark, data_dir):
     assert (distances**2).sum() <= 0.95 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
+def test_fewer_different_books_than_clusters(spark):
+    vectors = indexer_of(spark, ["cat", "dog"]).vectors(corpus_of(spark, {"a": "cat", "b": "cat cat", "c": "dog"}))
+    (_, a, *_), (_, b, *_), (_, c, *_) = found = sorted(rows(book_models.cluster_books(vectors)))
+    assert a == b != c and {distance for *_, distance in found} == {0}
+
+
+@all_sizes
 def test_topics_explain_the_words_better_than_plain_frequencies(spark, data_dir):
     books, words, _ = weight_matrix(data_dir)
     all_counts = brute_force.split_counts(brute_force.table_texts(data_dir), brute_force.table_stop_words(data_dir))
@@ -90,9 +106,8 @@ def labels_of(data_dir):
     return sorted(books), {book: min(given[book]) for book in sorted(given) if len(given[book]) == 1}
 
 
-@pytest.mark.parametrize("folder", ["large_sample_dir", "odd_dir"])
-def test_subjects_are_predicted_for_held_out_books(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
+@pytest.mark.parametrize("data_dir", ["large_sample_dir", "odd_dir"], indirect=True)
+def test_subjects_are_predicted_for_held_out_books(spark, data_dir):
     books, labels = labels_of(data_dir)
     roles = {book: "train" if number % 5 else "test" for number, book in enumerate(labels, 1)}
     found = sorted(rows(learning.book_subject_model(spark, data_dir)))
