@@ -118,6 +118,14 @@ def deliver_flights(spark: SparkSession, args: Namespace) -> None:
     flight_stores.DelayCountStore(spark, args.store).deliver(lines)
 
 
+def correct_flights(spark: SparkSession, args: Namespace) -> None:
+    """Merge late corrections into the stored flight table, which is first loaded if it is new."""
+    store = flight_stores.FlightStore(spark, args.store)
+    if store.table.version() == 0:
+        store.load(_table(spark, args.flight_table, "flights"))
+    store.correct(_table(spark, args.corrections, "flight_corrections"))
+
+
 def describe_corpus(spark: SparkSession, args: Namespace) -> None:
     """Write a corpus's file catalog, numbered lines and forward index."""
     corpus.describe_corpus(_corpus(spark, args), args.output, args.overwrite)
@@ -128,6 +136,11 @@ def build_vocabulary(spark: SparkSession, args: Namespace) -> None:
     vocabulary.build_vocabulary(_corpus(spark, args), _stop_words(spark, args), args.output, args.size, args.overwrite)
 
 
+def import_vocabulary(spark: SparkSession, args: Namespace) -> None:
+    """Store a vocabulary file as a table of distinct words."""
+    vocabulary.import_vocabulary(_lines(spark, args.vocabulary, "vocabulary_lines"), args.output, args.overwrite)
+
+
 def build_index(spark: SparkSession, args: Namespace) -> None:
     """Store the inverted index of a corpus for a given vocabulary."""
     indexing.build_index(_corpus(spark, args), _indexer(spark, args), args.output, args.format, args.overwrite)
@@ -154,6 +167,22 @@ def index_and_score(spark: SparkSession, args: Namespace) -> None:
     print(f"scores: {scored.path}")
 
 
+def _update(store: corpus_stores.IndexStore | corpus_stores.ScoreStore, spark: SparkSession, args: Namespace) -> None:
+    if store.table.version() == 0:
+        store.load(_corpus(spark, args))
+    store.update(_table(spark, args.updates, "book_updates"))
+
+
+def update_index(spark: SparkSession, args: Namespace) -> None:
+    """Merge file updates into a stored index, which is first built from the corpus if it is new."""
+    _update(corpus_stores.IndexStore(spark, args.store, _indexer(spark, args)), spark, args)
+
+
+def update_scores(spark: SparkSession, args: Namespace) -> None:
+    """Merge file updates into stored scores, which are first built from the corpus if they are new."""
+    _update(corpus_stores.ScoreStore(spark, args.store, _indexer(spark, args)), spark, args)
+
+
 def compare_formats(spark: SparkSession, args: Namespace) -> None:
     """Store index and scores in all four formats, and show their sizes."""
     scoring.compare_formats(_corpus(spark, args), _indexer(spark, args), args.output, args.overwrite).show()
@@ -186,6 +215,18 @@ def follow_updates(spark: SparkSession, args: Namespace) -> None:
     wait_for(job.start(read_feed(spark, args.feed, "book_updates"), args.every))
 
 
+def follow_books(spark: SparkSession, args: Namespace) -> None:
+    """Keep a vocabulary current while Parquet files of books arrive."""
+    job = book_streams.VocabularyStream(spark, args.store, _stop_words(spark, args), args.size)
+    wait_for(job.start(read_feed(spark, args.feed, "book_files"), args.every))
+
+
+def follow_matches(spark: SparkSession, args: Namespace) -> None:
+    """Match the texts in arriving Parquet files of book updates against a corpus."""
+    job = book_streams.MatchStream(spark, args.store, _corpus(spark, args), _indexer(spark, args))
+    wait_for(job.start(read_feed(spark, args.feed, "book_updates"), args.every))
+
+
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run a job over a folder of tables, and store its result as Parquet."""
     files.require_free(spark, args.output, overwrite=args.overwrite)
@@ -194,6 +235,9 @@ def run(spark: SparkSession, args: Namespace) -> None:
 
 ARGUMENTS = {
     "flights": dict(help="comma-separated flight files"),
+    "flight_table": dict(help="a Parquet table of typed flights"),
+    "corrections": dict(help="a Parquet table of flight corrections"),
+    "updates": dict(help="a Parquet table of added, changed and deleted files"),
     "corpus": dict(help="a folder of text files"),
     "vocabulary": dict(help="a vocabulary file with lines such as (u'cat', 3)"),
     "index": dict(help="a stored inverted index"),
@@ -221,17 +265,23 @@ COMMANDS = {
     delay_report: ("flights", "output", "--by", "--rule", "--files", "--overwrite"),
     load_flights: ("flights", "store"),
     deliver_flights: ("flights", "store"),
+    correct_flights: ("flight_table", "corrections", "store"),
     describe_corpus: ("corpus", "output", "--overwrite"),
     build_vocabulary: ("corpus", "output", "--size", *STOP_OPTIONS, "--overwrite"),
+    import_vocabulary: ("vocabulary", "output", "--overwrite"),
     build_index: ("corpus", "vocabulary", "output", "--format", *INDEXER_OPTIONS, "--overwrite"),
     import_index: ("index", "output", "--overwrite"),
     score_index: ("index", "output", "--format", "--overwrite"),
     index_and_score: ("corpus", "vocabulary", "output", "--format", *INDEXER_OPTIONS),
+    update_index: ("corpus", "vocabulary", "updates", "store", *INDEXER_OPTIONS),
+    update_scores: ("corpus", "vocabulary", "updates", "store", *INDEXER_OPTIONS),
     compare_formats: ("corpus", "vocabulary", "output", *INDEXER_OPTIONS, "--overwrite"),
     pair_report: ("corpus", "output", "--size", *STOP_OPTIONS, "--overwrite"),
     follow_flight_lines: ("feed", "store", "--every"),
     follow_flights: ("feed", "store", "--every"),
     follow_updates: ("feed", "vocabulary", "store", *INDEXER_OPTIONS, "--every"),
+    follow_books: ("feed", "store", "--size", *STOP_OPTIONS, "--every"),
+    follow_matches: ("feed", "corpus", "vocabulary", "store", *INDEXER_OPTIONS, "--every"),
     run: ("job", "data_dir", "output", "--overwrite"),
 }
 

@@ -75,7 +75,7 @@ class Blocks:
     def placed(self, reach: str | int) -> DataFrame:
         """The vectors with their ``block`` and the given ``reach``."""
         start, end = self._stronger_than(band("strength")), self._stronger_than(band("strength") + " + 1")
-        block = f"int(({start} + pmod(xxhash64(book), {end} - {start})) DIV {self._size})"
+        block = f"int(({start} + pmod(xxhash64(book), greatest({end} - {start}, 1))) DIV {self._size})"
         return self.vectors.selectExpr("*", f"{block} AS block", f"{reach} AS reach")
 
 

@@ -34,7 +34,7 @@ class DelayCountStore:
     def _load(self, lines: DataFrame, new_files: DataFrame) -> None:
         flights = line_flights(lines.join(broadcast_if_small(new_files), "file_name", "left_semi"))
         distinct = with_digest(flights).select(self.flights.columns).distinct()
-        self.flights.append_new(distinct, "digest")
+        self.flights.append(self.flights.unseen(distinct, "digest"))
         added = delay_counts(self.flights.read(after=self.counts.version()), *self.counts.key)
         self.counts.replace(added_counts(self.counts.read().union(added), *self.counts.key), self.flights.version())
         self.files.append(new_files)

@@ -9,10 +9,11 @@ from shelfwing.operators.search import unindexed_search_words
 from shelfwing.operators.vectors import coverage
 from shelfwing.operators.vocabulary import VOCABULARY_SIZE, top_words, vocabulary_changes, word_statistics
 from shelfwing.plans.inputs import indexed_books, read_indexer
-from shelfwing.sources import files
+from shelfwing.sources import files, formats
 from shelfwing.sources.corpus import read_corpus_table
+from shelfwing.sources.rejects import rejects_path, set_aside
 from shelfwing.sources.tables import read_stop_words, read_table
-from shelfwing.sources.vocabulary import listed_words, warn_of_wordless_lines, write_vocabulary
+from shelfwing.sources.vocabulary import listed_words, wordless_lines, write_vocabulary
 from shelfwing.workspace import checkpoint, scratch_path
 
 
@@ -30,6 +31,15 @@ def build_vocabulary(
     return vocabulary
 
 
+def import_vocabulary(lines: DataFrame, output: str, overwrite: bool = False) -> DataFrame:
+    """Store a vocabulary file as a table of distinct words. Lines without a word are kept beside it."""
+    files.require_free(lines.sparkSession, output, rejects_path(output), overwrite=overwrite)
+    words = listed_words(lines)
+    formats.save(words, output, "snappy", overwrite)
+    set_aside(wordless_lines(lines), "vocabulary lines without a word", rejects_path(output), overwrite)
+    return formats.load(lines.sparkSession, output, "snappy", words.schema)
+
+
 def vocabulary_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the corpus's top 1000 words and write them as a vocabulary file."""
     corpus = read_corpus_table(spark, data_dir)
@@ -38,9 +48,7 @@ def vocabulary_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vocabulary_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read a vocabulary file into a table of distinct words, and report the lines without one."""
-    lines = read_table(spark, data_dir, "vocabulary_lines")
-    warn_of_wordless_lines(lines)
-    return listed_words(lines)
+    return import_vocabulary(read_table(spark, data_dir, "vocabulary_lines"), scratch_path(spark, "vocabulary"))
 
 
 def content_word_peaks(spark: SparkSession, data_dir: str) -> DataFrame:

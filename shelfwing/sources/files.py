@@ -1,6 +1,7 @@
 """Folder operations through Hadoop's file system API, so any path that Spark reads will do."""
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
 from itertools import count
 
 from pyspark.sql import SparkSession
@@ -53,6 +54,21 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def find_files(spark: SparkSession, root: str, name: str, excluded: re.Pattern) -> Iterator[str]:
+    """The URIs of the visible files under ``root`` that match the glob ``name`` or lie in a folder that does."""
+    file_system, level = hadoop_path(spark, root)
+    while file_system.globStatus(level.suffix("/*")):
+        for match in file_system.globStatus(level.suffix(f"/{name}")):
+            if excluded.fullmatch(match.getPath().getName()):
+                continue
+            found = file_system.listFiles(match.getPath(), True)
+            while found.hasNext():
+                location = found.next().getPath()
+                if not location.getName().startswith(".") and not excluded.fullmatch(location.getName()):
+                    yield location.toUri().toString()
+        level = level.suffix("/*")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     file_system, location = hadoop_path(spark, path)

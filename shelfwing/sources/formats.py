@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, MapType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from shelfwing.sources import files
 
@@ -44,6 +44,6 @@ def save(
     writer.mode(files.save_mode(overwrite)).partitionBy(*folders_by).save(path)
 
 
-def load(spark: SparkSession, path: str, storage: str, schema: str | None = None) -> DataFrame:
+def load(spark: SparkSession, path: str, storage: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a folder in one of ``FORMATS``; without ``schema``, the files' own is used."""
     return spark.read.load(path, format=_source_and_codec(storage)[0], schema=schema)

@@ -27,6 +27,6 @@ def set_aside(lines: DataFrame, what: str, path: str, overwrite: bool = False) -
     """
     formats.save(lines, path, "snappy", overwrite)
     total = "coalesce(sum(n_copies), 0)" if "n_copies" in lines.columns else "count(*)"
-    count = lines.sparkSession.read.schema(lines.schema).parquet(path).selectExpr(total).first()[0]
+    count = formats.load(lines.sparkSession, path, "snappy", lines.schema).selectExpr(total).first()[0]
     report_rejects(count, what, path)
     return count

@@ -39,7 +39,7 @@ def wordless_lines(lines: DataFrame) -> DataFrame:
     return _with_word(lines).where("word IS NULL").drop("word")
 
 
-def warn_of_wordless_lines(lines: DataFrame) -> None:
+def _warn_of_wordless_lines(lines: DataFrame) -> None:
     """Log the numbers of the first few ``wordless_lines``."""
     first = wordless_lines(lines).select("line_no").orderBy("line_no").take(LINES_IN_WARNING + 1)
     if first:
@@ -52,7 +52,7 @@ def load_vocabulary(lines: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) ->
 
     The result is marked for broadcast only if the file measures at most ``broadcast_bytes``.
     """
-    warn_of_wordless_lines(lines)
+    _warn_of_wordless_lines(lines)
     size = lines.selectExpr(f"coalesce(sum(octet_length(line_text) + {BYTES_PER_ENTRY}), 0)").first()[0]
     words = listed_words(lines).select("word")
     return F.broadcast(words) if size <= broadcast_bytes else words

@@ -17,7 +17,7 @@ from shelfwing.sources.corpus import as_corpus, read_corpus_table
 from shelfwing.sources.tables import read_stop_words, stream_table
 from shelfwing.sources.versioned import KeyedTable, LogTable
 from shelfwing.streaming.runner import start, wait_for
-from shelfwing.workspace import checkpoint, scratch_path, spread
+from shelfwing.workspace import broadcast_if_small, checkpoint, scratch_path, spread
 
 
 class VocabularyStream:
@@ -38,14 +38,14 @@ class VocabularyStream:
             counts = term_counts(strip_tallies(as_corpus(spread(book_files))))
             self.counts.append(content_terms(counts, self.stop_words), batch_no)
         touched = self.counts.read(after=self.vocabulary.version()).select("book").distinct()
-        totals = summed(self.counts.read().join(touched, "book", "left_semi"))
+        totals = summed(self.counts.read().join(broadcast_if_small(touched), "book", "left_semi"))
         candidates = totals.selectExpr("word", "n AS peak").union(self.vocabulary.read().select("word", "peak"))
         peaks = candidates.groupBy("word").agg(F.max("peak").alias("peak"))
         self.vocabulary.replace(top_rows(peaks, [F.desc("peak"), "word"], self.size), batch_no)
 
     def start(self, book_files: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Follow a stream of ``file_path`` and ``file_text``."""
-        return [start(book_files, self.apply, f"{self.path}/progress", interval)]
+        return [start(book_files, self.apply, f"{self.path}/progress", interval, compact=[self.counts])]
 
 
 class IndexStream:
@@ -76,14 +76,14 @@ class MatchStream:
     def apply(self, updates: DataFrame, _: int = 0) -> None:
         """Append the matches of the updates that have none stored yet."""
         once = latest_changes(updates.where("NOT is_delete"), "update_id", ["changed_at"])
-        texts = checkpoint(as_corpus(once.join(self.matches.read(), "update_id", "left_anti")))
+        texts = checkpoint(as_corpus(self.matches.unseen(once, "update_id")))
         names = texts.selectExpr("update_id", "book AS own_book", "string(update_id) AS book")
         queries = self.indexer.vectors(spread(texts), "update_id").join(names, "update_id")
         self.matches.append(self.matcher.match(queries, skip="own_book").selectExpr("bigint(query) AS update_id", "*"))
 
     def start(self, updates: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Follow a stream of file updates."""
-        return [start(updates, self.apply, f"{self.path}/progress", interval)]
+        return [start(updates, self.apply, f"{self.path}/progress", interval, compact=[self.matches])]
 
 
 def stream_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

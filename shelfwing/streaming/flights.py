@@ -39,9 +39,10 @@ class DelayRateStream:
     def start(self, lines: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Follow a stream of flight lines."""
         counts = delay_counts(line_flights(lines), "origin", "month")
+        short, progress = short_lines(lines), f"{self.path}/progress"
         return [
-            start(counts, self._store_rates, f"{self.path}/progress/report", interval, "update", [self.report]),
-            start(short_lines(lines), self._store_short_lines, f"{self.path}/progress/short_lines", interval),
+            start(counts, self._store_rates, f"{progress}/report", interval, "update", compact=[self.report]),
+            start(short, self._store_short_lines, f"{progress}/short_lines", interval, compact=[self.short_lines]),
         ]
 
 
@@ -58,7 +59,8 @@ class DailyDelayStream:
 
     def apply(self, batch: DataFrame, _: int = 0) -> None:
         """Log a batch's new flights, then let both outputs catch up with the log."""
-        self.seen.append_new(feed_flights(batch, "sched_dep", "received_at"), "flight_id", near="sched_dep")
+        flights = feed_flights(batch, "sched_dep", "received_at")
+        self.seen.append(self.seen.unseen(flights, "flight_id", near="sched_dep"))
         version = self.seen.version()
         is_late = f"received_at > sched_dep + INTERVAL {LATE_AFTER_HOURS} HOURS"
         self.late.append(self.seen.read(after=self.late.version()).where(is_late), version)
@@ -81,7 +83,7 @@ class DailyDelayStream:
 
     def start(self, feed: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Follow a stream of typed flights."""
-        return [start(feed, self.apply, f"{self.path}/progress", interval, compact=[self.daily])]
+        return [start(feed, self.apply, f"{self.path}/progress", interval, compact=[self.seen, self.late, self.daily])]
 
 
 class DelaySpellStream:
@@ -107,14 +109,14 @@ class DelaySpellStream:
     def apply(self, batch: DataFrame, _: int = 0) -> None:
         """Log a batch's new delayed flights, then replace the spells that they touch."""
         delayed = feed_flights(batch.where("dep_delay > 0"), "sched_dep", "dep_delay")
-        self.seen.append_new(delayed, "flight_id", near="sched_dep")
+        self.seen.append(self.seen.unseen(delayed, "flight_id", near="sched_dep"))
         pieces = spell_pieces(self.seen.read(after=self.spells.version()))
         touched = self._spells_near(pieces)
         self.spells.merge(join_spells(pieces.unionByName(touched)), removed=touched, version=self.seen.version())
 
     def start(self, feed: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Follow a stream of typed flights."""
-        return [start(feed, self.apply, f"{self.path}/progress", interval, compact=[self.spells])]
+        return [start(feed, self.apply, f"{self.path}/progress", interval, compact=[self.seen, self.spells])]
 
 
 def stream_delay_rates(spark: SparkSession, data_dir: str) -> DataFrame:

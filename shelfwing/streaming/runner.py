@@ -5,9 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfwing.sources.versioned import KeyedTable
+from shelfwing.sources.versioned import KeyedTable, LogTable
 
-# Readers of a keyed table resolve all changes since its last snapshot, so these are folded now and then.
+# Every batch adds a folder to a table, and readers must open them all, so they are folded now and then.
 BATCHES_PER_COMPACTION = 50
 
 
@@ -17,12 +17,13 @@ def start(
     progress_path: str,
     interval: str | None = None,
     output_mode: str = "append",
-    compact: Sequence[KeyedTable] = (),
+    compact: Sequence[KeyedTable | LogTable] = (),
 ) -> StreamingQuery:
     """Call ``apply`` with each micro-batch and its number from 1; a restart may repeat the last.
 
     With an ``interval`` such as ``"1 minute"`` the query runs until it is stopped. Without one it
-    works through what has arrived and ends, which suits a scheduler.
+    works through what has arrived and ends, which suits a scheduler. ``compact`` names the tables
+    that ``apply`` writes.
     """
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:

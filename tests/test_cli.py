@@ -1,4 +1,4 @@
-"""Every command runs from real folders to real outputs."""
+"""The commands run from real folders to real outputs."""
 
 import pyarrow.parquet as pq
 import pytest
@@ -60,6 +60,8 @@ def test_flight_stores(run, spark, tmp_path):
 def test_from_books_to_scores_step_by_step(run, tmp_path):
     run("build-vocabulary @books @vocabulary --size 2")
     assert written_lines(tmp_path / "vocabulary") == ["(u'dog', 2)", "(u'cat', 1)"]
+    run("import-vocabulary @vocabulary @listed")
+    assert stored(tmp_path / "listed", "word", "first_line_no") == [("cat", 2), ("dog", 1)]
     run("build-index @books @vocabulary @index --format text --stop-mode all --extra-stop-word zzz")
     run("score-index @index @scores --format text")
     assert written_lines(tmp_path / "scores") == ["(u'a.txt:b.txt', 0.3333333333333333)"]
@@ -92,6 +94,17 @@ def test_commands_over_tables(run, odd_dir, tmp_path):
     assert ("10.txt",) in stored(tmp_path / "index/postings", "book")
 
 
+def test_commands_that_update_stores(run, odd_dir, tmp_path):
+    run(f"correct-flights {odd_dir}/flights.parquet {odd_dir}/flight_corrections.parquet @corrected")
+    assert ("NEW",) in rows(pq.read_table(data_files(tmp_path / "corrected"), columns=["origin"]))
+    run(f"update-index @books @words.txt {odd_dir}/book_updates.parquet @index")
+    assert {("a.txt",), ("10.txt",)} <= set(stored(tmp_path / "index/postings", "book"))
+    run(f"follow-books {odd_dir}/book_files.parquet @top --size 1")
+    assert stored(tmp_path / "top/vocabulary", "word") == [("filler",)]
+    run(f"follow-matches {odd_dir}/book_updates.parquet @books @words.txt @matched")
+    assert (1, "a.txt") in stored(tmp_path / "matched/matches", "update_id", "book")
+
+
 def test_every_table_job_says_what_it_is_for():
     assert all(job.__doc__ for job in cli.table_jobs().values())
     assert {"nearest_books", "stream_vocabulary", "delay_rollup"} <= cli.table_jobs().keys()

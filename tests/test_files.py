@@ -47,6 +47,10 @@ def test_folders_keep_empty_files_and_unusual_names(spark, tmp_path):
     contents = {
         "plain.txt": "one\r\ntwo\n",
         "empty.txt": "",
+        "_first.txt": "underscore",
+        "deep/er/still/_a+b 100% \N{DEGREE SIGN}?.gz": "not compressed",
+        "_drafts/_empty.txt": "",
+        "_drafts/one.txt": "draft",
         "deep/er/plain.txt": "\N{BYTE ORDER MARK}same name",
         "new scans/a+b 100%, it's %20.txt": "text",
         "new scans/c+d [1] #?.txt": "",
@@ -58,7 +62,8 @@ def test_folders_keep_empty_files_and_unusual_names(spark, tmp_path):
         (tmp_path / name).write_bytes(text.encode())
     # A made-up file that is not valid UTF-8.
     (tmp_path / "latin.txt").write_bytes(b"caf\xe9 ok")
-    (tmp_path / "_SUCCESS").touch()
+    for name in ("_SUCCESS", ".hidden", "_drafts/_SUCCESS", "_drafts/.hidden"):
+        (tmp_path / name).touch()
     contents["latin.txt"] = "caf\N{REPLACEMENT CHARACTER} ok"
     expected = [(f"file:{tmp_path}/{name}", name.split("/")[-1], text) for name, text in contents.items()]
     assert_rows(read_corpus_folders(spark, str(tmp_path)).select("file_path", "book", "text"), expected)

@@ -68,7 +68,8 @@ def test_log_table(spark, tmp_path):
     log.append(spark.range(2))
     with stopped_while_writing("log"):
         log.append(spark.range(9))
-    log.append_new(spark.range(4), "id")
+    log.compact()
+    log.append(log.unseen(spark.range(4), "id"))
     for _ in range(2):
         assert (log.version(), log.read().count(), sorted(rows(log.read(after=1)))) == (2, 4, [(2,), (3,)])
         log.compact()
