@@ -1,8 +1,8 @@
 """The score matrix as a graph: its strongest links and its connected groups.
 
-Each tile keeps only its own spanning forest, which is fewer edges than it has books, so not even a
-large group of copies has its pairs listed. While more edges remain than one task may hold, Boruvka
-steps in Spark merge every node with its best neighbour, at least halving the nodes each time.
+In a large corpus a group of copies is stood for by two of its books, and each tile keeps only its
+own spanning forest, which has fewer edges than books. While more edges remain than one task may
+hold, Boruvka steps in Spark merge every node with its best neighbour, at least halving the nodes.
 """
 
 from collections.abc import Iterator
@@ -15,19 +15,40 @@ from pyspark.sql.types import StructField, StructType
 from shelfwing.kernels import pairs
 from shelfwing.kernels.forest import finish_forest
 from shelfwing.operators import tiles
-from shelfwing.operators.similarity import EXACT_SCORES, as_fraction
+from shelfwing.operators.copies import middle_copies
+from shelfwing.operators.ranking import top_per_group
+from shelfwing.operators.similarity import EXACT_SCORES, as_fraction, best_first
 from shelfwing.operators.skew import look_up
 from shelfwing.operators.tiles import BLOCK_SIZE
 from shelfwing.operators.vectors import with_terms
-from shelfwing.workspace import checkpoint, write_scratch
+from shelfwing.workspace import broadcast_if_small, checkpoint, write_scratch
 
 EDGES_PER_TASK = 250_000
 
 
+def _links_of_copies(spare: DataFrame, links: DataFrame) -> DataFrame:
+    """Link each spare copy to the best partner of its ``last`` copy.
+
+    Ties go by name, so all copies but the first are leaves of the forest, on the same partner.
+    """
+    both_ways = links.selectExpr("stack(2, book_a, book_b, book_b, book_a) AS (book_a, book_b)", "score", "residue")
+    of_lasts = both_ways.join(spare.selectExpr("last AS book_a").distinct(), "book_a", "left_semi")
+    best = top_per_group(of_lasts, "book_a", best_first(), 1).withColumnRenamed("book_a", "last")
+    leaves = look_up(spare, best, ["last"])
+    return leaves.selectExpr("least(book, book_b)", "greatest(book, book_b)", "score", "residue")
+
+
 def _tile_forests(vectors: DataFrame, threshold: float, block_size: int) -> DataFrame:
     """Edges between nodes ``u`` and ``v``; of two edges, the one with the smaller ``link`` is better."""
     kernel = partial(pairs.strongest_links, threshold=as_fraction(threshold))
-    links = tiles.map_pairs(tiles.triangle_blocks(with_terms(vectors), block_size), kernel, EXACT_SCORES, threshold)
+    blocks = tiles.triangle_blocks(with_terms(vectors), block_size)
+    if blocks.total <= block_size:
+        links = tiles.map_pairs(blocks, kernel, EXACT_SCORES, threshold)
+    else:
+        spare = middle_copies(blocks.vectors)
+        blocks = tiles.triangle_blocks(blocks.vectors.join(broadcast_if_small(spare), "book", "left_anti"), block_size)
+        links = write_scratch(tiles.map_pairs(blocks, kernel, EXACT_SCORES, threshold))
+        links = links.union(_links_of_copies(spare, links))
     return links.selectExpr(
         "book_a AS u", "book_b AS v", "struct(-score AS cost, -residue AS fine_cost, book_a, book_b) AS link"
     )

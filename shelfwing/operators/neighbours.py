@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfwing.kernels import pairs
 from shelfwing.operators import tiles
+from shelfwing.operators.copies import first_copies
 from shelfwing.operators.ranking import top_per_group
-from shelfwing.operators.similarity import EXACT_SCORES, best_first, first_copies
+from shelfwing.operators.similarity import EXACT_SCORES, best_first
 from shelfwing.operators.tiles import BLOCK_SIZE
 from shelfwing.operators.vectors import postings, with_terms
 from shelfwing.workspace import checkpoint

@@ -8,12 +8,13 @@ books need not score 1, and short repetitive books score high. In every result `
 from fractions import Fraction
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwing.functions.postings import pair_label
 from shelfwing.kernels import pairs
 from shelfwing.operators import tiles
+from shelfwing.operators.copies import first_copies
 from shelfwing.operators.ranking import top_rows
 from shelfwing.operators.tiles import BLOCK_SIZE, EMITTING_BLOCK_SIZE
 from shelfwing.operators.vectors import weight_vectors, with_terms
@@ -41,15 +42,6 @@ def with_pair_label(scores: DataFrame) -> DataFrame:
     return scores.select(*others, pair_label(F.col("book_a"), F.col("book_b")).alias("pair"), "score")
 
 
-def first_copies(vectors: DataFrame, k: int) -> DataFrame:
-    """Of books with identical vectors, the first ``k`` by name.
-
-    Copies score alike and ties go by name, so later copies cannot enter a list of the best ``k``.
-    """
-    copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("terms"), "length", "terms").orderBy("book"))
-    return checkpoint(vectors.withColumn("copy_no", copy_no).where(f"copy_no <= {k}").drop("copy_no"))
-
-
 def pair_scores(
     vectors: DataFrame, threshold: float = 0, schema: str = SCORES, block_size: int | None = None
 ) -> DataFrame:
