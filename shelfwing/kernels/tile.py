@@ -65,26 +65,27 @@ class Tile:
         """The column in which each named book stands; -1 if in none."""
         return pc.index_in(names, self.books["book"].take(self.columns)).fill_null(-1).to_numpy()
 
-    def _slabs(self, amounts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Dense row and column matrices over the words that both sides use, a few at a time."""
+    def _common_words(self) -> np.ndarray:
+        """For each word, whether it can add to a cell: whether a row and a different column hold it."""
         n_words = self._word.max(initial=-1) + 1
-        sides = []
-        common = np.ones(n_words, bool)
-        for positions in (self.rows,) if self.on_diagonal else (self.rows, self.columns):
-            line = np.full(len(self.length), -1)
-            line[positions] = np.arange(len(positions))
-            own = line[self._owner] >= 0
-            common &= np.bincount(self._word[own], minlength=n_words) > self.on_diagonal
-            sides.append((len(positions), line[self._owner[own]], self._word[own], amounts[own]))
-        slot = np.where(common, np.cumsum(common) - 1, -1)
+        holders = np.bincount(self._word, minlength=n_words)
+        if self.on_diagonal:
+            return holders > 1
+        in_rows = np.bincount(self._word[self.values("side")[self._owner] == ROW], minlength=n_words)
+        return (in_rows > 0) & (in_rows < holders)
+
+    def _slabs(self, amounts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Dense matrices of the rows and of the columns, over ``WORDS_PER_SLAB`` common words at a time."""
+        common = self._common_words()
+        slot = np.where(common, np.cumsum(common) - 1, -1)[self._word]
+        # Rows come first in a slab and columns last, each in name order.
+        line = np.argsort(np.argsort(self.values("side"), kind="stable"))[self._owner]
         for start in range(0, common.sum(), WORDS_PER_SLAB):
             width = min(WORDS_PER_SLAB, common.sum() - start)
-            matrices = []
-            for height, line, word, amount in sides:
-                inside = (slot[word] >= start) & (slot[word] < start + width)
-                matrices.append(np.zeros((height, width), amounts.dtype))
-                matrices[-1][line[inside], slot[word[inside]] - start] = amount[inside]
-            yield matrices[0], matrices[-1]
+            inside = (slot >= start) & (slot < start + width)
+            slab = np.zeros((len(self.length), width), amounts.dtype)
+            slab[line[inside], slot[inside] - start] = amounts[inside]
+            yield slab[: len(self.rows)], slab[-len(self.columns) :]
 
     def _product(self, amounts: np.ndarray) -> np.ndarray:
         total = np.zeros((len(self.rows), len(self.columns)), amounts.dtype)

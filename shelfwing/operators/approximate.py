@@ -20,7 +20,7 @@ from shelfwing.operators.similarity import SCORES, as_fraction, pair_scores, sco
 from shelfwing.operators.skew import look_up
 from shelfwing.operators.tiles import BLOCK_SIZE
 from shelfwing.operators.vectors import postings, with_terms
-from shelfwing.workspace import checkpoint, empty_frame
+from shelfwing.workspace import checkpoint, core_count, empty_frame
 
 N_PROBES = 400
 RECALL = 0.98
@@ -133,7 +133,7 @@ def likely_pair_scores(
         f"int(place DIV {block_size}) AS block",
         f"int(ceil(n_partners / {block_size})) AS reach",
     )
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    cores = core_count(vectors)
     n_tasks = max(int(n_heads * block_size + n_cells) // BLOCK_SIZE**2, cores)
     kernel = partial(pairs.pairs_reaching, threshold=as_fraction(threshold))
     found = tiles.map_triangle(placed, kernel, SCORES, n_tasks, ["word"]).distinct()
@@ -150,7 +150,7 @@ def score_quantiles(vectors: DataFrame, percentiles: Sequence[int], n_pairs: int
     group_size = min(max(2 * n_pairs // n_books, MIN_GROUP_SIZE), BLOCK_SIZE)
     n_groups = max(n_books // group_size, 1)
     placed = vectors.selectExpr("*", f"pmod(xxhash64(book), {n_groups}) AS lot", "0 AS block", "1 AS reach")
-    n_tasks = max(n_books // (10 * BLOCK_SIZE), min(n_groups, vectors.sparkSession.sparkContext.defaultParallelism))
+    n_tasks = max(n_books // (10 * BLOCK_SIZE), min(n_groups, core_count(vectors)))
     scores = tiles.map_triangle(placed, pairs.every_pair, "score double", n_tasks, ["lot"])
     estimates = scores.select(
         F.lit(list(percentiles)).alias("percentile"),

@@ -1,4 +1,4 @@
-"""Runs of delayed flights: chains along an aircraft, and spells at an airport."""
+"""Knock-on delays: chains of delayed flights along one aircraft's day."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,9 +7,6 @@ from shelfwing.operators.delays import feed_flights
 from shelfwing.workspace import checkpoint
 
 MAX_TURNAROUND_HOURS = 12
-SPELL_GAP_MINUTES = 60
-
-SPELLS = "origin string, first_dep timestamp_ntz, last_dep timestamp_ntz, n_delayed bigint, delay_minutes bigint"
 
 
 def _inherits(earlier: str, later: str) -> str:
@@ -99,33 +96,3 @@ def knock_on_counts(feed: DataFrame, n_slices: int | None = None) -> DataFrame:
         "stack(2, origin, IF(delayed, n, 0), IF(inherits, n, 0), 0L, root, 0L, 0L, IF(inherits, n, 0))"
     ).toDF("origin", *counts)
     return inside.union(_cut_corrections(traced)).groupBy("origin").agg(*(F.sum(name).alias(name) for name in counts))
-
-
-def _merged(spells: DataFrame, number: str) -> DataFrame:
-    merged = spells.groupBy("origin", F.expr(number).alias("number")).agg(
-        F.min("first_dep").alias("first_dep"),
-        F.max("last_dep").alias("last_dep"),
-        F.sum("n_delayed").alias("n_delayed"),
-        F.sum("delay_minutes").alias("delay_minutes"),
-    )
-    return merged.drop("number")
-
-
-def spell_pieces(delayed_flights: DataFrame, gap_minutes: int = SPELL_GAP_MINUTES) -> DataFrame:
-    """Delayed flights summed per origin and clock period of one gap, within which no spell can end."""
-    singles = delayed_flights.selectExpr(
-        "origin", "sched_dep AS first_dep", "sched_dep AS last_dep", "1 AS n_delayed", "dep_delay AS delay_minutes"
-    )
-    return _merged(singles, f"(first_dep - TIMESTAMP_NTZ '0001-01-01 00:00:00') DIV INTERVAL {gap_minutes} MINUTES")
-
-
-def join_spells(pieces: DataFrame, gap_minutes: int = SPELL_GAP_MINUTES) -> DataFrame:
-    """Join an origin's pieces or spells that overlap or lie at most ``gap_minutes`` apart.
-
-    An origin has at most one piece per period, so the calendar bounds the window, not the traffic.
-    """
-    in_time = Window.partitionBy("origin").orderBy("first_dep", "last_dep")
-    reached = F.max("last_dep").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    starts = F.expr(f"first_dep > reached + INTERVAL {gap_minutes} MINUTES")
-    numbered = pieces.withColumn("reached", reached).withColumn("spell_no", F.count_if(starts).over(in_time))
-    return _merged(numbered, "spell_no")

@@ -12,7 +12,7 @@ from shelfwing.operators.ranking import top_per_group
 from shelfwing.operators.similarity import EXACT_SCORES, best_first
 from shelfwing.operators.tiles import BLOCK_SIZE
 from shelfwing.operators.vectors import postings, with_terms
-from shelfwing.workspace import checkpoint
+from shelfwing.workspace import checkpoint, core_count
 
 
 class Matcher:
@@ -39,7 +39,7 @@ class Matcher:
         Ties go to the earlier name. ``skip`` is a query column that names a book to pass over.
         """
         kernel = partial(pairs.best_matches, k=self.k)
-        cores = queries.sparkSession.sparkContext.defaultParallelism
+        cores = core_count(queries)
         queries = with_terms(queries).selectExpr(
             "book", "length", "terms", "strength", f"string({skip or 'NULL'}) AS skip"
         )

@@ -18,7 +18,7 @@ from shelfwing.operators.copies import first_copies
 from shelfwing.operators.ranking import top_rows
 from shelfwing.operators.tiles import BLOCK_SIZE, EMITTING_BLOCK_SIZE
 from shelfwing.operators.vectors import weight_vectors, with_terms
-from shelfwing.workspace import checkpoint
+from shelfwing.workspace import checkpoint, core_count
 
 SCORES = "book_a string, book_b string, score double"
 
@@ -56,7 +56,7 @@ def pair_scores(
 
 def scores_involving(some: DataFrame, others: DataFrame, threshold: float = 0, schema: str = SCORES) -> DataFrame:
     """The ``pair_scores`` of two disjoint sets of books taken together, except those within ``others``."""
-    cores = some.sparkSession.sparkContext.defaultParallelism
+    cores = core_count(some)
     rows = tiles.Blocks(with_terms(some), EMITTING_BLOCK_SIZE)
     columns = tiles.Blocks(with_terms(others), EMITTING_BLOCK_SIZE, cores)
     kernel = partial(pairs.pairs_reaching, threshold=as_fraction(threshold))

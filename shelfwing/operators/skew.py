@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwing.workspace import broadcast_if_small, checkpoint
+from shelfwing.workspace import broadcast_if_small, checkpoint, core_count
 
 ROWS_PER_PART = 1024
 PAIRS_PER_TASK = 5_000_000
@@ -47,7 +47,7 @@ def join_in_parts(left: DataFrame, right: DataFrame, key: Sequence[str], limit:
 
     sizes = checkpoint(counted(left, "_n_left").join(counted(right, "_n_right"), list(key)))
     n_pairs = sizes.selectExpr("sum(double(_n_left) * _n_right)").first()[0] or 0
-    cores = left.sparkSession.sparkContext.defaultParallelism
+    cores = core_count(left)
     n_tasks = min(max(math.ceil(n_pairs / PAIRS_PER_TASK), cores), MAX_TASKS)
     large = broadcast_if_small(sizes.where(f"greatest(_n_left, _n_right) > {limit}"))
     parts_key = [*key, "_left", "_right"]

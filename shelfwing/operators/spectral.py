@@ -68,6 +68,11 @@ class WeightMatrix:
 
         return self.vectors.mapInArrow(rows, f"book string, {name} array<double>")
 
+    def per_word(self, values: np.ndarray, name: str) -> DataFrame:
+        """Each ``word`` with its row of ``values`` as an array."""
+        column = pa.array(list(values), pa.list_(pa.float64()))
+        return self.vectors.sparkSession.createDataFrame(pa.table({"word": self.words, name: column}))
+
     def leading_factors(self, k: int, max_direct_words: int = MAX_DIRECT_WORDS) -> tuple[np.ndarray, np.ndarray]:
         """Up to ``k`` singular values, descending, and their unit word vectors as columns."""
         n_words = len(self.words)

@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 from shelfwing.kernels.tile import BOTH, COLUMN, ROW, Kernel, Tile
 from shelfwing.operators.ranking import bigint_array
 from shelfwing.operators.skew import MAX_TASKS
+from shelfwing.workspace import core_count
 
 # A full tile of 2048 x 2048 doubles takes 32 MB; a kernel holds a handful of such arrays.
 BLOCK_SIZE = 2048
@@ -142,7 +143,7 @@ def map_grid(
 
 def triangle_blocks(vectors: DataFrame, block_size: int = BLOCK_SIZE) -> Blocks:
     """Blocks for ``map_pairs``: on a small corpus, enough for about one tile per core."""
-    return Blocks(vectors, block_size, math.isqrt(2 * vectors.sparkSession.sparkContext.defaultParallelism))
+    return Blocks(vectors, block_size, math.isqrt(2 * core_count(vectors)))
 
 
 def map_pairs(blocks: Blocks, kernel: Kernel, schema: str, min_score: float = 0) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwing.operators import book_models, spectral
+from shelfwing.operators import clusters, spectral
+from shelfwing.operators.subjects import predict_subjects
 from shelfwing.operators.tokens import split_tallies, summed
 from shelfwing.operators.vectors import own_vocabulary_vectors
+from shelfwing.operators.word_vectors import WordVectors
 from shelfwing.plans.inputs import indexed_books
 from shelfwing.sources.corpus import read_corpus_table
 from shelfwing.sources.tables import read_stop_words, read_table
@@ -23,18 +25,18 @@ def latent_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def book_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide the books into eight clusters of similar word use."""
-    return book_models.cluster_books(indexed_books(spark, data_dir), 8)
+    return clusters.cluster_books(indexed_books(spark, data_dir), 8)
 
 
 def book_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn eight topics, with each topic's words and each book's mix of topics."""
-    return book_models.learn_topics(indexed_books(spark, data_dir), 8)
+    return clusters.learn_topics(indexed_books(spark, data_dir), 8)
 
 
 def book_subject_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn subjects from the words of catalogued books, and propose one for every book."""
     counts = summed(split_tallies(read_corpus_table(spark, data_dir)))
-    return book_models.predict_subjects(counts, read_table(spark, data_dir, "book_subjects"))
+    return predict_subjects(counts, read_table(spark, data_dir, "book_subjects"))
 
 
 def semantic_nearest_books(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,4 +44,4 @@ def semantic_nearest_books(spark: SparkSession, data_dir: str) -> DataFrame:
     stop_words = read_stop_words(spark, data_dir)
     tallies = split_tallies(read_corpus_table(spark, data_dir), stop_words, stop_mode="all")
     _, vectors = own_vocabulary_vectors(tallies, stop_words, by="n_books")
-    return book_models.WordVectors(checkpoint(vectors)).close_in_other_words()
+    return WordVectors(checkpoint(vectors)).close_in_other_words()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfwing.operators.delay_chains import SPELL_GAP_MINUTES, SPELLS, join_spells, spell_pieces
+from shelfwing.operators.delay_spells import SPELL_GAP_MINUTES, SPELLS, join_spells, spell_pieces
 from shelfwing.operators.delays import delay_counts, feed_flights, with_percentage
 from shelfwing.operators.flight_lines import line_flights, short_lines
 from shelfwing.sources.tables import stream_table

@@ -56,13 +56,18 @@ def write_scratch(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def core_count(frame: DataFrame) -> int:
+    """How many tasks the frame's session can run at once."""
+    return frame.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal the rows of a small scan to all cores, ahead of work that is costly per row.
 
     A scan that has more partitions than there are cores is left alone, so a large input is never
     shuffled for this.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
+    cores = core_count(scan)
     return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
 
 

@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwing.operators import book_models, delay_models, spectral
+from shelfwing.operators import clusters, delay_models, spectral
+from shelfwing.operators.subjects import predict_subjects
 from shelfwing.operators.tokens import split_tallies, summed
+from shelfwing.operators.word_vectors import WordVectors
 from shelfwing.plans import flight_feed, learning
 from shelfwing.plans.inputs import indexed_books
 from shelfwing.sources.tables import read_table
@@ -68,18 +70,20 @@ def test_a_large_vocabulary_is_handled_by_iteration(spark, sample_dir, odd_dir):
 def test_clusters_are_tight_and_stable(spark, data_dir):
     books, _, points = weight_matrix(data_dir)
     points /= np.linalg.norm(points, axis=1, keepdims=True)
-    names, clusters, distances = map(np.array, zip(*sorted(rows(learning.book_clusters(spark, data_dir)))))
-    assert names.tolist() == books and set(clusters) == set(range(8))
-    means = np.array([points[clusters == cluster].mean(axis=0) for cluster in range(8)])
+    names, assigned, distances = map(np.array, zip(*sorted(rows(learning.book_clusters(spark, data_dir)))))
+    used, assigned = np.unique(assigned, return_inverse=True)
+    assert names.tolist() == books and set(used) <= set(range(8))
+    assert len(used) == min(8, len(np.unique(points, axis=0)))
+    means = np.array([points[assigned == cluster].mean(axis=0) for cluster in range(len(used))])
     to_means = np.linalg.norm(points[:, None] - means, axis=2)
-    assert distances == pytest.approx(to_means[np.arange(len(books)), clusters], abs=1e-9)
+    assert distances == pytest.approx(to_means[np.arange(len(books)), assigned], abs=1e-9)
     assert (distances <= to_means.min(axis=1) + 1e-9).mean() >= 0.95
     assert (distances**2).sum() <= 0.95 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
 def test_fewer_different_books_than_clusters(spark):
     vectors = indexer_of(spark, ["cat", "dog"]).vectors(corpus_of(spark, {"a": "cat", "b": "cat cat", "c": "dog"}))
-    (_, a, *_), (_, b, *_), (_, c, *_) = found = sorted(rows(book_models.cluster_books(vectors)))
+    (_, a, *_), (_, b, *_), (_, c, *_) = found = sorted(rows(clusters.cluster_books(vectors)))
     assert a == b != c and {distance for *_, distance in found} == {0}
 
 
@@ -120,7 +124,7 @@ def test_subjects_are_predicted_for_held_out_books(spark, data_dir):
 def test_a_held_out_label_is_not_learned(spark):
     counts = summed(split_tallies(corpus_of(spark, {"a": "cat", "b": "cat", "c": "cat", "d": "owl", "e": "owl ship"})))
     subjects = frame_of(spark, "book_subjects", zip("abcde", ["pets", "pets", "pets", "birds", "ships"]))
-    assert ("e", "test", "ships", "birds") in rows(book_models.predict_subjects(counts, subjects))
+    assert ("e", "test", "ships", "birds") in rows(predict_subjects(counts, subjects))
 
 
 def test_semantic_neighbours_share_a_subject_but_few_words(spark, large_sample_dir):
@@ -133,7 +137,7 @@ def test_semantic_neighbours_share_a_subject_but_few_words(spark, large_sample_d
 
 def test_semantic_neighbours_within_cells(spark, large_sample_dir):
     books, labels = labels_of(large_sample_dir)
-    model = book_models.WordVectors(indexed_books(spark, large_sample_dir))
+    model = WordVectors(indexed_books(spark, large_sample_dir))
     assert {len(vector) for _, vector in rows(model.words())} == {16}
     found = rows(model.close_in_other_words(k=1, block_size=200))
     assert len({row[0] for row in found}) == len(found) >= 0.9 * len(books)

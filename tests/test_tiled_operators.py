@@ -127,7 +127,7 @@ def test_a_vocabulary_wider_than_one_slab(spark):
 
 def test_stored_indexes_in_blocks_layers_and_parts(spark, odd_dir):
     records = read_table(spark, odd_dir, "index_rows")
-    scores = similarity.with_pair_label(index_scores.index_scores(records, block_size=2, lists_per_layer=2))
+    scores = similarity.with_pair_label(index_scores.index_scores(records, block_size=2, terms_per_vector=1))
     assert_matches_sql(scores, scoring_sql.RECORD_SCORES, odd_dir)
     assert_matches_sql(index_scores.posting_pairs(records, rows_per_part=2), scoring_sql.POSTING_PAIRS, odd_dir)
 
@@ -162,7 +162,7 @@ def test_related_words(spark, data_dir):
 
 def test_related_words_in_layers(vectors):
     _, words, matrix = brute_force.as_matrix(WEIGHTS)
-    assert_best_values(index_scores.related_words(vectors, 3, 9), against_the_others(words, matrix.T @ matrix), 3)
+    assert_best_values(index_scores.related_words(vectors, 3, 2), against_the_others(words, matrix.T @ matrix), 3)
 
 
 def test_tfidf_cosine_neighbours(spark, data_dir):
