@@ -1,4 +1,4 @@
-"""The command line: ``python -m shelfwing <job> ...``.
+"""The command line: ``python -m shelfwing <command> ...``.
 
 An input whose name ends in ``.parquet`` is read as a table; any other as text files in folders.
 """
@@ -258,6 +258,7 @@ ARGUMENTS = {
     "--every": dict(metavar="INTERVAL", help="keep running, e.g. '1 minute'; the default is to catch up and end"),
     "--overwrite": dict(action="store_true", help="replace the output if it exists"),
 }
+INPUT_PATHS = ("flights", "corpus", "vocabulary", "index", "data_dir", "stop_words")
 STOP_OPTIONS = ("--stop-words", "--extra-stop-word")
 INDEXER_OPTIONS = (*STOP_OPTIONS, "--stop-mode")
 
@@ -305,12 +306,21 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
+def run_command(spark: SparkSession, args: Namespace) -> None:
+    """Run a parsed command line, unless replacing its output would destroy one of its inputs."""
+    if getattr(args, "overwrite", False):
+        for path in filter(None, (getattr(args, name, None) for name in INPUT_PATHS)):
+            if files.contains(spark, args.output, path):
+                raise FileExistsError(f"{args.output} holds the input {path} and cannot be replaced")
+    args.command(spark, args)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command in a session of its own."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     with spark_session(f"shelfwing {args.command.__name__}") as spark:
         try:
-            args.command(spark, args)
+            run_command(spark, args)
         except FileExistsError as error:
             raise SystemExit(f"shelfwing: {error}") from error

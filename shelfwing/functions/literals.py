@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # Java patterns for the parts of a line. Possessive loops keep long lines off the regex stack.
 _ESCAPE = r"\\(?:x\p{XDigit}{2}|u\p{XDigit}{4}|U00(?:0\p{XDigit}|10)\p{XDigit}{4}|[^xuU])"
-_STRING = rf"""[uU]?(?:'(?:[^'\\\n]++|{_ESCAPE})*+'|"(?:[^"\\\n]++|{_ESCAPE})*+")"""
+_STRING = rf"""[uU]?(?:'(?:[^'\\\r\n]++|{_ESCAPE})*+'|"(?:[^"\\\r\n]++|{_ESCAPE})*+")"""
 _NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _ENTRY = rf"{_STRING}\s*+:\s*+{_NUMBER}"
 _OPENING = rf"\A\s*+\(\s*+({_STRING})\s*+,\s*+"
@@ -24,7 +24,7 @@ SCORE_LINE = rf"{_OPENING}({_NUMBER}){_CLOSING}"
 
 _SURROGATE_PAIR = r"\\u[dD][89abAB]\p{XDigit}{2}\\u[dD][c-fC-F]\p{XDigit}{2}"
 _PIECE = rf"[^\\]+|{_SURROGATE_PAIR}|\\[0-7]{{1,3}}|{_ESCAPE}"
-_NEEDS_ESCAPE = r"[\P{Print}'\\]"
+_PLAIN_RUN = r"[\p{Print}&&[^'\\]]++"
 
 # The escapes of one letter and the characters that they stand for.
 SHORT_ESCAPES = {
@@ -41,11 +41,12 @@ SHORT_ESCAPES = {
 }
 
 
-def _escaped(character: Column) -> Column:
-    code = F.ascii(character)
+def _escaped(piece: Column) -> Column:
+    """One run of plain text as it is, or one other character as an escape."""
+    code = F.ascii(piece)
     return (
-        F.when(character.isin("\\", "'"), F.concat(F.lit("\\"), character))
-        .when(code.between(0x20, 0x7E), character)
+        F.when(piece.isin("\\", "'"), F.concat(F.lit("\\"), piece))
+        .when(code.between(0x20, 0x7E), piece)
         .when(code <= 0xFF, F.format_string(r"\x%02x", code))
         .when(code <= 0xFFFF, F.format_string(r"\u%04x", code))
         .otherwise(F.format_string(r"\U%08x", code))
@@ -69,9 +70,8 @@ def _unescaped(piece: Column) -> Column:
 
 def escape(text: Column) -> Column:
     """The text in printable ASCII, ready to stand between single quotes."""
-    characters = F.regexp_extract_all(text, F.lit("(?s)."), 0)
-    rewritten = F.array_join(F.transform(characters, _escaped), "")
-    return F.when(text.rlike(_NEEDS_ESCAPE), rewritten).otherwise(text)
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s){_PLAIN_RUN}|."), 0)
+    return F.when(text.rlike(rf"\A{_PLAIN_RUN}\z"), text).otherwise(F.array_join(F.transform(pieces, _escaped), ""))
 
 
 def quote(text: Column) -> Column:

@@ -35,20 +35,20 @@ SELECT word, doc_id, n, weight FROM counts JOIN chosen USING (word)"""
 
 INDEX_AUDIT = f"""
 WITH {RECORD_ENTRIES},
-judged AS (SELECT *, coalesce(book IS NOT NULL AND weight > 0 AND weight <= 1, false) AS is_valid FROM listed),
+checked AS (SELECT *, coalesce(book IS NOT NULL AND weight > 0 AND weight <= 1, false) AS is_valid FROM listed),
 indexes AS (
     SELECT index_dir, count(*) AS n_rows, count(DISTINCT word) AS n_words,
            count(*) FILTER (coalesce(len(postings), 0) = 0) AS n_empty_rows
     FROM index_rows GROUP BY index_dir
 )
 SELECT *,
-    (SELECT count(*) FROM judged WHERE index_dir = i.index_dir AND is_valid) AS n_valid,
-    (SELECT count(*) FROM judged WHERE index_dir = i.index_dir AND NOT is_valid) AS n_invalid,
-    (SELECT count(DISTINCT book) FROM judged WHERE index_dir = i.index_dir AND is_valid) AS n_books,
-    (SELECT count(*) - count(DISTINCT (word, book)) FROM judged WHERE index_dir = i.index_dir AND is_valid)
+    (SELECT count(*) FROM checked WHERE index_dir = i.index_dir AND is_valid) AS n_valid,
+    (SELECT count(*) FROM checked WHERE index_dir = i.index_dir AND NOT is_valid) AS n_invalid,
+    (SELECT count(DISTINCT book) FROM checked WHERE index_dir = i.index_dir AND is_valid) AS n_books,
+    (SELECT count(*) - count(DISTINCT (word, book)) FROM checked WHERE index_dir = i.index_dir AND is_valid)
         AS n_repeated,
     (SELECT count(*) FROM (
-        SELECT book FROM judged WHERE index_dir = i.index_dir AND is_valid GROUP BY book HAVING sum(weight) > 1.000001
+        SELECT book FROM checked WHERE index_dir = i.index_dir AND is_valid GROUP BY book HAVING sum(weight) > 1.000001
     )) AS n_overweight_books
 FROM indexes i"""
 

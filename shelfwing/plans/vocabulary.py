@@ -1,4 +1,4 @@
-"""Jobs that build, load and review a vocabulary."""
+"""Jobs that build, load and assess a vocabulary."""
 
 from collections.abc import Collection
 

@@ -31,6 +31,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def contains(spark: SparkSession, folder: str, path: str) -> bool:
+    """Whether ``path`` is ``folder`` or lies below it."""
+
+    def qualified(name: str) -> str:
+        file_system, location = hadoop_path(spark, name)
+        return file_system.makeQualified(location).toString().rstrip("/") + "/"
+
+    return qualified(path).startswith(qualified(folder))
+
+
 def is_finished(spark: SparkSession, path: str) -> bool:
     """Whether the Spark job that wrote the folder ran to its end."""
     return exists(spark, f"{path}/{SUCCESS_MARKER}")

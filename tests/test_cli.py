@@ -26,8 +26,7 @@ def run(spark, tmp_path):
         (tmp_path / name).write_text(text)
 
     def run_line(line):
-        args = cli.build_parser().parse_args(line.replace("@", f"{tmp_path}/").split())
-        args.command(spark, args)
+        cli.run_command(spark, cli.build_parser().parse_args(line.replace("@", f"{tmp_path}/").split()))
 
     return run_line
 
@@ -46,6 +45,12 @@ def test_delay_report(run, tmp_path, capsys):
     assert written_lines(tmp_path / "out") == ["IAH\t100.0"]
 
 
+def test_an_output_never_replaces_an_input(run, tmp_path):
+    with pytest.raises(FileExistsError, match="holds the input"):
+        run("delay-report @flights/1.csv @books/../flights --overwrite")
+    assert (tmp_path / "flights/1.csv").exists()
+
+
 def test_flight_stores(run, spark, tmp_path):
     run("load-flights @flights @loaded")
     assert stored(tmp_path / "loaded/flights", "line_no", "dep_delay") == [(2, 5.0), (3, 7.0)]

@@ -75,16 +75,17 @@ def test_log_table(spark, tmp_path):
         log.compact()
 
 
-def test_index_and_score_resumes_at_the_stage_that_was_stopped(spark, odd_dir, indexer, tmp_path):
+@pytest.mark.parametrize("storage", ["text", "snappy"])
+def test_index_and_score_resumes_at_the_stage_that_was_stopped(spark, odd_dir, indexer, tmp_path, storage):
     for stage in ("index", "scores"):
         with stopped_while_writing(stage):
-            scoring.index_and_score(read_corpus_table(spark, odd_dir), indexer, str(tmp_path), "snappy")
+            scoring.index_and_score(read_corpus_table(spark, odd_dir), indexer, str(tmp_path), storage)
     # The corpus is not needed any more, since the finished index is used as it is.
-    scored = scoring.index_and_score(corpus_of(spark, {}), indexer, str(tmp_path), "snappy")
-    stored = read_scores(spark, scored.path, "snappy")
+    scored = scoring.index_and_score(corpus_of(spark, {}), indexer, str(tmp_path), storage)
+    stored = read_scores(spark, scored.path, storage)
     assert_matches_sql(stored, f"SELECT pair, score FROM ({scoring_sql.CORPUS_SCORES})", odd_dir)
     written = data_files(tmp_path)
-    again = scoring.index_and_score(corpus_of(spark, {}), indexer, str(tmp_path), "snappy")
+    again = scoring.index_and_score(corpus_of(spark, {}), indexer, str(tmp_path), storage)
     assert_matches_sql(again.scores, scoring_sql.CORPUS_SCORES, odd_dir)
     assert data_files(tmp_path) == written
 
