@@ -141,9 +141,14 @@ def map_grid(
     return map_tiles(copies, kernel, schema, number, shape[0] * (shape[1] - first_column), group)
 
 
+def blocks_to_fill_cores(vectors: DataFrame) -> int:
+    """The number of blocks whose triangle has about one tile per core."""
+    return math.isqrt(2 * core_count(vectors))
+
+
 def triangle_blocks(vectors: DataFrame, block_size: int = BLOCK_SIZE) -> Blocks:
-    """Blocks for ``map_pairs``: on a small corpus, enough for about one tile per core."""
-    return Blocks(vectors, block_size, math.isqrt(2 * core_count(vectors)))
+    """Blocks for ``map_pairs``."""
+    return Blocks(vectors, block_size, blocks_to_fill_cores(vectors))
 
 
 def map_pairs(blocks: Blocks, kernel: Kernel, schema: str, min_score: float = 0) -> DataFrame:

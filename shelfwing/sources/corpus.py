@@ -48,6 +48,8 @@ def read_corpus_folders(spark: SparkSession, *paths: str) -> DataFrame:
     source passes over two more kinds, which are added here: empty files, and names that start with
     an underscore, which tasks read through Arrow's file systems.
     """
+    for path in paths:
+        files.require_listable(spark, path)
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
     scanned = set(scan.inputFiles())
     contents = scan.select(decoded_uri("_metadata.file_path").alias("file_path"), "content")

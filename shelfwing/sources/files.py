@@ -3,6 +3,7 @@
 import re
 from collections.abc import Callable, Iterator
 from itertools import count
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -79,6 +80,15 @@ def find_files(spark: SparkSession, root: str, name: str, excluded: re.Pattern)
         level = level.suffix("/*")
 
 
+def require_listable(spark: SparkSession, path: str) -> None:
+    """Fail if Java would silently pass over local files because its locale cannot spell their names."""
+    file_system, location = hadoop_path(spark, path)
+    encoding = spark.sparkContext._jvm.System.getProperty("sun.jnu.encoding")
+    if file_system.getScheme() == "file" and encoding != "UTF-8":
+        if not all(str(found).isascii() for found in Path(location.toUri().getPath()).rglob("*")):
+            raise RuntimeError(f"{path} holds names outside ASCII; start Spark with LC_ALL=C.UTF-8 to read them")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     file_system, location = hadoop_path(spark, path)

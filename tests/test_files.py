@@ -69,6 +69,17 @@ def test_folders_keep_empty_files_and_unusual_names(spark, tmp_path):
     assert_rows(read_corpus_folders(spark, str(tmp_path)).select("file_path", "book", "text"), expected)
 
 
+def test_names_that_the_locale_hides_are_an_error(spark, tmp_path):
+    (tmp_path / "\N{DEGREE SIGN}.txt").write_text("text")
+    system = spark.sparkContext._jvm.System
+    encoding = system.setProperty("sun.jnu.encoding", "ANSI_X3.4-1968")
+    try:
+        with pytest.raises(RuntimeError, match="outside ASCII"):
+            read_corpus_folders(spark, str(tmp_path))
+    finally:
+        system.setProperty("sun.jnu.encoding", encoding)
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     lines = {"a b.txt": [f"line {number}" * (number % 4) for number in range(1, 300)], "c.txt": ["", "last"]}
     for name, texts in lines.items():
