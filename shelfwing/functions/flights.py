@@ -18,9 +18,14 @@ NUMBER = r"\A *[+-]?\d+(\.\d+)? *\z"
 MONTH_NUMBER = r"\A(0?[1-9]|1[012])\z"
 
 
-def fields(line: Column) -> Column:
-    """The fields up to the origin, followed by the rest of the line in one piece."""
-    return F.split(line, ",", ORIGIN_FIELD + 2)
+def through_field(line: Column, position: int) -> Column:
+    """The line up to the end of a field; all of it if it has no later field."""
+    return F.substring_index(line, ",", position + 1)
+
+
+def field_from_end(line: Column, distance: int = 0) -> Column:
+    """The last field, or one before it. Cutting out a few fields is cheaper than splitting a line."""
+    return F.substring_index(F.substring_index(line, ",", -1 - distance), ",", 1)
 
 
 def width(line: Column) -> Column:
@@ -30,12 +35,12 @@ def width(line: Column) -> Column:
 
 def is_header(line: Column) -> Column:
     """Whether the line names the columns. Headers also turn up in the middle of a file."""
-    return F.substring_index(line, ",", 1) == HEADER_MARK
+    return through_field(line, 0) == HEADER_MARK
 
 
 def is_short(line: Column) -> Column:
     """Whether the line ends before the origin field."""
-    return F.octet_length(F.substring_index(line, ",", ORIGIN_FIELD)) == F.octet_length(line)
+    return F.octet_length(through_field(line, ORIGIN_FIELD - 1)) == F.octet_length(line)
 
 
 def is_missing(field: Column) -> Column:

@@ -55,6 +55,7 @@ class Tile:
         self._owner = terms.value_parent_indices().to_numpy()
         self._word = entries.field("word").dictionary_encode().indices.to_numpy()
         self._amount = entries.field("n").to_numpy().astype(np.float64)
+        self._is_whole = pa.types.is_integer(entries.field("n").type)
         self._dots = None
 
     def values(self, name: str) -> np.ndarray:
@@ -99,8 +100,11 @@ class Tile:
         Counts are multiplied before lengths divide them, so a score does not depend on the order
         of summing and is the double nearest to the exact fraction.
         """
-        self._dots = self._product(self._amount)
-        return self._dots / np.outer(self.length[self.rows], self.length[self.columns])
+        # No dot product exceeds the largest sum of squares, and up to 2**24 single precision is exact.
+        is_small = self._is_whole and np.bincount(self._owner, self._amount**2).max(initial=0) <= 2**24
+        self._dots = self._product(self._amount.astype(np.float32) if is_small else self._amount)
+        lengths = np.outer(self.length[self.rows], self.length[self.columns])
+        return np.divide(self._dots, lengths, out=lengths)
 
     def shared_words(self) -> np.ndarray:
         """The number of words that the two books of each cell both use."""
@@ -121,7 +125,7 @@ class Tile:
 
     def residues(self, cells: Cells) -> np.ndarray:
         """The ``division_residue`` of the cells' scores. Call ``scores`` first."""
-        return division_residue(self._dots[cells], self._length_products(cells))
+        return division_residue(self._dots[cells].astype(np.float64), self._length_products(cells))
 
     def describe(
         self, cells: Cells, fields: Sequence[str], by_name: bool = True, **measures: np.ndarray

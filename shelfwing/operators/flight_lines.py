@@ -13,17 +13,18 @@ DELAY_RULES = {
 
 
 def classify(lines: DataFrame, rule: str = "text") -> DataFrame:
-    """Add each line's ``kind`` (header, short or flight) and its fields as written.
+    """Add each line's ``kind`` (header, short or flight) and, for a flight, its fields as written.
 
     ``origin``, ``month`` and ``delay`` are text; ``delayed`` follows one of ``DELAY_RULES``.
     """
     line = F.col("line_text")
     kind = F.when(flights.is_header(line), "header").when(flights.is_short(line), "short").otherwise("flight")
-    cut = lines.select("*", kind.alias("kind"), flights.fields(line).alias("fields")).selectExpr(
-        "* EXCEPT (fields)",
-        f"get(fields, {flights.ORIGIN_FIELD}) AS origin",
-        f"get(fields, {flights.MONTH_FIELD}) AS month",
-        f"get(fields, {flights.DELAY_FIELD}) AS delay",
+    cut = lines.withColumn("head", flights.through_field(line, flights.ORIGIN_FIELD)).select(
+        *lines.columns,
+        kind.alias("kind"),
+        flights.field_from_end(F.col("head")).alias("origin"),
+        flights.field_from_end(flights.through_field(line, flights.MONTH_FIELD)).alias("month"),
+        flights.field_from_end(F.col("head"), flights.ORIGIN_FIELD - flights.DELAY_FIELD).alias("delay"),
     )
     return cut.withColumn("delayed", DELAY_RULES[rule](F.col("delay")))
 

@@ -111,6 +111,12 @@ def test_fractions_that_round_to_one_double_still_rank_exactly(spark):
     assert rows(similarity.top_pairs(vectors, 1).drop("score")) == [(1, "b", "q")]
 
 
+@pytest.mark.parametrize("n", [4095, 4097])
+def test_scores_are_exact_on_both_sides_of_the_single_precision_limit(spark, n):
+    tallies = spark.createDataFrame([("a", "w", n), ("a", None, 7), ("b", "w", n)], "book string, word string, n int")
+    assert rows(similarity.pair_scores(checkpoint(gather_terms(tallies)))) == [("a", "b", n / (n + 7))]
+
+
 def test_division_residue_is_the_rounding_error():
     numerators, denominators = np.random.default_rng(1).integers(1, 2**53, (2, 500)).tolist()
     expected = [float(Fraction(a, b) - Fraction(a / b)) for a, b in zip(numerators, denominators)]
