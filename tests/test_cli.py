@@ -83,6 +83,8 @@ def test_index_and_score(run, spark, capsys):
 def test_corpus_reports(run, tmp_path):
     run("describe-corpus @books @about")
     assert stored(tmp_path / "about/catalog", "book", "n_chars") == [("a.txt", 19), ("b.txt", 15), ("empty.txt", 0)]
+    run("build-index @books @words.txt @by_path --full-paths")
+    assert stored(tmp_path / "by_path", "word", "postings")[0] == ("cat", [(f"file:{tmp_path}/books/a.txt", 1 / 3)])
     run("pair-report @books @out")
     assert stored(tmp_path / "out/pairs", "book_a", "book_b", "score") == [("b.txt", "a.txt", 0.1)]
     assert stored(tmp_path / "out/matrix", "scores") == [([0.0, 0.0],), ([0.1, 0.0],), ([0.1, 0.0],)]

@@ -70,6 +70,17 @@ def test_too_many_values_are_refused_not_cut(spark):
         workspace.collect_values(spark.range(6), 5, "things")
 
 
+@pytest.mark.parametrize("job", [matrix.scores_sorted, matching.similarity_groups], ids=lambda job: job.__name__)
+def test_results_survive_the_loss_of_everything_that_executors_hold(spark, odd_dir, job):
+    result = job(spark, odd_dir)
+    before = rows(result)
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_rows(result, before)
+
+
 def cluster_session(settings):
     """A stand-in for a session on a cluster."""
     folders = [None]
