@@ -1,11 +1,11 @@
 """The score matrix as a graph: its strongest links and its connected groups.
 
-In a large corpus a group of copies is stood for by two of its books, and each tile keeps only its
+In a large corpus only two books of each group of copies are compared, and each tile keeps only its
 own spanning forest, which has fewer edges than books. While more edges remain than one task may
 hold, Boruvka steps in Spark merge every node with its best neighbour, at least halving the nodes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -25,6 +25,9 @@ from shelfwing.workspace import broadcast_if_small, checkpoint, write_scratch
 
 EDGES_PER_TASK = 250_000
 
+# Up to this many blocks, scoring all tiles is cheaper than finding the largest group first.
+BLOCKS_IN_ONE_PASS = 6
+
 
 def _links_of_copies(spare: DataFrame, links: DataFrame) -> DataFrame:
     """Link each spare copy to the best partner of its ``last`` copy.
@@ -38,20 +41,15 @@ def _links_of_copies(spare: DataFrame, links: DataFrame) -> DataFrame:
     return leaves.selectExpr("least(book, book_b)", "greatest(book, book_b)", "score", "residue")
 
 
-def _tile_forests(vectors: DataFrame, threshold: float, block_size: int) -> DataFrame:
-    """Edges between nodes ``u`` and ``v``; of two edges, the one with the smaller ``link`` is better."""
-    kernel = partial(pairs.strongest_links, threshold=as_fraction(threshold))
+def _links(vectors: DataFrame, block_size: int, search: Callable[[tiles.Blocks], DataFrame]) -> DataFrame:
+    """The links that ``search`` finds. In a corpus of several blocks it is spared most copies."""
     blocks = tiles.triangle_blocks(with_terms(vectors), block_size)
     if blocks.total <= block_size:
-        links = tiles.map_pairs(blocks, kernel, EXACT_SCORES, threshold)
-    else:
-        spare = middle_copies(blocks.vectors)
-        blocks = tiles.triangle_blocks(blocks.vectors.join(broadcast_if_small(spare), "book", "left_anti"), block_size)
-        links = write_scratch(tiles.map_pairs(blocks, kernel, EXACT_SCORES, threshold))
-        links = links.union(_links_of_copies(spare, links))
-    return links.selectExpr(
-        "book_a AS u", "book_b AS v", "struct(-score AS cost, -residue AS fine_cost, book_a, book_b) AS link"
-    )
+        return search(blocks)
+    spare = middle_copies(blocks.vectors)
+    others = blocks.vectors.join(broadcast_if_small(spare), "book", "left_anti")
+    links = write_scratch(search(tiles.triangle_blocks(others, block_size)))
+    return links.union(_links_of_copies(spare, links))
 
 
 def _roots(choices: DataFrame) -> DataFrame:
@@ -68,9 +66,11 @@ def _roots(choices: DataFrame) -> DataFrame:
             return pointers
 
 
-def _merge_steps(edges: DataFrame, edges_per_task: int) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """For each step, the links that it adds to the forest and the ``root`` it gives each ``node``."""
-    edges = write_scratch(edges)
+def _merge_steps(links: DataFrame, edges_per_task: int) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """For each step, every ``link`` that it adds to the forest and the ``root`` it gives each ``node``."""
+    # An edge joins the nodes u and v, which stand for ever larger trees. The smaller link is the better.
+    link = "struct(-score AS cost, -residue AS fine_cost, book_a, book_b) AS link"
+    edges = write_scratch(links.selectExpr("book_a AS u", "book_b AS v", link))
     while edges.count() > edges_per_task:
         both_ways = edges.selectExpr("stack(2, u, v, v, u) AS (u, v)", "link")
         best = both_ways.groupBy("u").agg(F.expr("min(struct(link, v)) AS best"))
@@ -87,6 +87,32 @@ def _merge_steps(edges: DataFrame, edges_per_task: int) -> Iterator[tuple[DataFr
     yield rest.select("link"), rest.selectExpr("stack(2, u, v) AS node", "root").distinct()
 
 
+def _members(books: DataFrame, links: DataFrame, edges_per_task: int) -> DataFrame:
+    """Each ``book`` with a ``node`` that it shares with exactly the books that links connect it to."""
+    members = books.selectExpr("book", "book AS node")
+    for _, roots in _merge_steps(links, edges_per_task):
+        members = look_up(members, roots, ["node"], "left").selectExpr("book", "coalesce(root, node) AS node")
+    return checkpoint(members)
+
+
+def _connecting_links(blocks: tiles.Blocks, threshold: float, block_size: int, edges_per_task: int) -> DataFrame:
+    """Enough of the pairs that reach ``threshold`` to connect every group.
+
+    In a large corpus most books belong to one group, and links to the strongest block show most
+    of it. Pairs inside that part can connect nothing new, so they are not scored.
+    """
+    kernel = partial(pairs.strongest_links, threshold=as_fraction(threshold))
+    if blocks.total <= BLOCKS_IN_ONE_PASS * block_size:
+        return tiles.map_pairs(blocks, kernel, EXACT_SCORES, threshold)
+    with_strongest = blocks.placed(f"least({blocks.reach(threshold)}, IF(block = 0, {blocks.count}, 1))")
+    first = write_scratch(tiles.map_triangle(with_strongest, kernel, EXACT_SCORES, 2 * blocks.count))
+    members = _members(blocks.vectors, first, edges_per_task)
+    largest = members.groupBy("node").count().agg(F.max_by("node", "count")).first()[0]
+    books = checkpoint(blocks.vectors.join(members, "book"))
+    inside, outside = books.where(F.col("node") == largest), books.where(F.col("node") != largest)
+    return first.union(tiles.map_pairs_involving(outside, inside, kernel, EXACT_SCORES, threshold, block_size))
+
+
 def spanning_forest(
     vectors: DataFrame, block_size: int = BLOCK_SIZE, edges_per_task: int = EDGES_PER_TASK
 ) -> DataFrame:
@@ -94,9 +120,10 @@ def spanning_forest(
 
     Cutting it at any score gives the single-link clusters for that threshold.
     """
-    steps = _merge_steps(_tile_forests(vectors, 0, block_size), edges_per_task)
-    links = reduce(DataFrame.union, (added for added, _ in steps))
-    return links.selectExpr("link.book_a", "link.book_b", "-link.cost AS score")
+    kernel = partial(pairs.strongest_links, threshold=as_fraction(0))
+    links = _links(vectors, block_size, lambda blocks: tiles.map_pairs(blocks, kernel, EXACT_SCORES))
+    forest = reduce(DataFrame.union, (added for added, _ in _merge_steps(links, edges_per_task)))
+    return forest.selectExpr("link.book_a", "link.book_b", "-link.cost AS score")
 
 
 def connected_groups(
@@ -106,9 +133,7 @@ def connected_groups(
 
     ``group_name`` is the group's first book and ``group_size`` counts its books.
     """
-    members = vectors.selectExpr("book", "book AS node")
-    for _, roots in _merge_steps(_tile_forests(vectors, threshold, block_size), edges_per_task):
-        members = look_up(members, roots, ["node"], "left").selectExpr("book", "coalesce(root, node) AS node")
-    members = checkpoint(members)
+    links = _links(vectors, block_size, lambda blocks: _connecting_links(blocks, threshold, block_size, edges_per_task))
+    members = _members(vectors, links, edges_per_task)
     groups = members.groupBy("node").agg(F.min("book").alias("group_name"), F.count("*").alias("group_size"))
     return look_up(members, groups, ["node"]).select("book", "group_name", "group_size")

@@ -18,7 +18,7 @@ from shelfwing.operators.copies import first_copies
 from shelfwing.operators.ranking import top_rows
 from shelfwing.operators.tiles import BLOCK_SIZE, EMITTING_BLOCK_SIZE
 from shelfwing.operators.vectors import weight_vectors, with_terms
-from shelfwing.workspace import checkpoint, core_count
+from shelfwing.workspace import checkpoint
 
 SCORES = "book_a string, book_b string, score double"
 
@@ -56,12 +56,9 @@ def pair_scores(
 
 def scores_involving(some: DataFrame, others: DataFrame, threshold: float = 0, schema: str = SCORES) -> DataFrame:
     """The ``pair_scores`` of two disjoint sets of books taken together, except those within ``others``."""
-    cores = core_count(some)
-    rows = tiles.Blocks(with_terms(some), EMITTING_BLOCK_SIZE)
-    columns = tiles.Blocks(with_terms(others), EMITTING_BLOCK_SIZE, cores)
     kernel = partial(pairs.pairs_reaching, threshold=as_fraction(threshold))
-    within = tiles.map_pairs(rows, kernel, schema, threshold)
-    return within.union(tiles.map_matches(rows, columns, kernel, schema, threshold))
+    some, others = with_terms(some), with_terms(others)
+    return tiles.map_pairs_involving(some, others, kernel, schema, threshold, EMITTING_BLOCK_SIZE)
 
 
 def top_pairs(vectors: DataFrame, k: int = 10, block_size: int = BLOCK_SIZE) -> DataFrame:

@@ -162,3 +162,11 @@ def map_matches(
     """Run ``kernel`` on the tiles that hold every row and column that can score ``min_score``."""
     left, right = rows.placed(columns.reach(min_score)), columns.placed(rows.reach(min_score))
     return map_grid(left, right, kernel, schema, (rows.count, columns.count), first_column=first_column)
+
+
+def map_pairs_involving(
+    some: DataFrame, others: DataFrame, kernel: Kernel, schema: str, min_score: float, block_size: int
+) -> DataFrame:
+    """Like ``map_pairs`` over two disjoint sets of books, but without the pairs within ``others``."""
+    rows, columns = Blocks(some, block_size), Blocks(others, block_size, core_count(others))
+    return map_pairs(rows, kernel, schema, min_score).union(map_matches(rows, columns, kernel, schema, min_score))

@@ -79,6 +79,13 @@ def test_spanning_forest_of_the_tables(spark, data_dir):
     assert_rows(matching.similarity_spanning_forest(spark, data_dir), scored(forest, scores))
 
 
+@pytest.mark.parametrize("threshold", [0.001, 0.03])
+def test_groups_in_a_corpus_of_many_blocks(vectors, threshold):
+    _, groups = brute_force.kruskal(WEIGHTS, [pair for pair in SCORES if SCORES[pair] >= Fraction(str(threshold))])
+    expected = [(book, min(group), len(group)) for book, group in groups.items()]
+    assert_rows(graph.connected_groups(vectors, threshold, block_size=5), expected)
+
+
 def test_groups_follow_long_chains(spark):
     names = random.Random(2).sample(range(100, 1000), 40)
     texts = {str(name): f"w{place} w{place + 1}" for place, name in enumerate(names) if place != 25} | {"alone": ""}
