@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwing.operators.flight_lines import DELAY_RULES
+from shelfwing.operators.flight_lines import DELAY_RULES, audit_files
 from shelfwing.operators.tokens import STOP_MODES
 from shelfwing.operators.vocabulary import VOCABULARY_SIZE
 from shelfwing.plans import (
@@ -107,6 +107,13 @@ def delay_report(spark: SparkSession, args: Namespace) -> None:
     print(f"short lines set aside: {report.n_short_lines}")
 
 
+def audit_flights(spark: SparkSession, args: Namespace) -> None:
+    """Store, per flight file, its numbers of headers, broken lines, unreadable delays and resent lines."""
+    files.require_free(spark, args.output, overwrite=args.overwrite)
+    audit = audit_files(_lines(spark, args.flights, "flight_lines", numbered=False))
+    formats.save(audit, args.output, "snappy", args.overwrite)
+
+
 def load_flights(spark: SparkSession, args: Namespace) -> None:
     """Load flight lines into a typed table, and quarantine those that cannot be read."""
     flight_files.load_flight_lines(_lines(spark, args.flights, "flight_lines"), args.store)
@@ -264,6 +271,7 @@ INDEXER_OPTIONS = (*STOP_OPTIONS, "--stop-mode")
 
 COMMANDS = {
     delay_report: ("flights", "output", "--by", "--rule", "--files", "--overwrite"),
+    audit_flights: ("flights", "output", "--overwrite"),
     load_flights: ("flights", "store"),
     deliver_flights: ("flights", "store"),
     correct_flights: ("flight_table", "corrections", "store"),

@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 LINE_BREAK = r"[\v\x1C\x1D\x1E]"
 WORD = r"\p{Alnum}+"
 WHITE_SPACE = r"[\t\n\x0B\f\r\x1C\x1D\x1E\x1F\x85\p{Z}]+"
-STRIPPED = r"[^abcdefghijklmnopqrstuvwxyz0123456789| ]"
+STRIPPED = r"[^ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789| ]"
 
-# The Kelvin sign and the dotted capital I: not ASCII, but their lower case is.
-LOWER_TO_ASCII = "\u212a\u0130"
+# The only letters outside ASCII whose lower case holds an ASCII letter, with that letter.
+LOWER_TO_ASCII = {"\N{KELVIN SIGN}": "k", "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}": "i"}
+
+# To lower-case this letter Java rescans the word around it, which is very slow in a huge word.
+SIGMA = "\N{GREEK CAPITAL LETTER SIGMA}"
 
 
 def lines(text: Column | str) -> Column:
@@ -31,15 +34,17 @@ def lines(text: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """The lower-cased runs of ASCII letters and digits, in order."""
-    for letter in LOWER_TO_ASCII:
+    for letter in (*LOWER_TO_ASCII, SIGMA):
         text = F.replace(text, F.lit(letter), F.lit(" "))
     return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
 
 
 def stripped_tokens(text: Column | str) -> Column:
     """The runs between white space, lower-cased and reduced to ``a-z``, ``0-9`` and ``|``; null if none."""
+    for letter, lower_case in LOWER_TO_ASCII.items():
+        text = F.replace(text, F.lit(letter), F.lit(lower_case))
     single_spaced = F.array_join(F.array_remove(F.split(text, WHITE_SPACE), ""), " ")
-    return F.split(F.regexp_replace(F.lower(F.nullif(single_spaced, F.lit(""))), STRIPPED, ""), " ")
+    return F.split(F.lower(F.regexp_replace(F.nullif(single_spaced, F.lit("")), STRIPPED, "")), " ")
 
 
 def is_listed(word: Column, word_list: Iterable[str]) -> Column:

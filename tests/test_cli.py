@@ -52,6 +52,8 @@ def test_an_output_never_replaces_an_input(run, tmp_path):
 
 
 def test_flight_stores(run, spark, tmp_path):
+    run("audit-flights @flights @audit")
+    assert stored(tmp_path / "audit", "n_headers", "n_short", "n_flights") == [(1, 1, 2)]
     run("load-flights @flights @loaded")
     assert stored(tmp_path / "loaded/flights", "line_no", "dep_delay") == [(2, 5.0), (3, 7.0)]
     run("deliver-flights @flights @counts")

@@ -55,6 +55,13 @@ def test_every_character_is_cut_as_python_cuts_it(spark):
     assert [word for _, _, word in sorted(rows(tokens.strip_tokens(corpus)))] == stripped
 
 
+def test_one_huge_line_and_one_huge_word_are_cut_in_linear_time(spark):
+    line = " ".join(map(str, range(100_000))) + " the" * 100_000
+    corpus = corpus_of(spark, {"line": line, "word": "a\N{GREEK CAPITAL LETTER SIGMA}" * 100_000})
+    assert_rows(tokens.document_lengths(tokens.split_tallies(corpus, ["the"])), [("line", 199_999), ("word", 100_000)])
+    assert_rows(tokens.document_lengths(tokens.strip_tallies(corpus)), [("line", 200_000), ("word", 1)])
+
+
 def parsed(spark, lines):
     records = stored_index.parse_lines(frame_of(spark, "index_lines", [("", *line) for line in enumerate(lines)]))
     found = sorted(rows(records.select("line_no", "word", "postings")))
