@@ -3,7 +3,7 @@
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwing.functions.flights import percentage
@@ -65,7 +65,7 @@ def monthly_forecast(feed: DataFrame, year: int) -> DataFrame:
     history = added_counts(past.union(calendar), "origin", "month")
     overall = past.selectExpr("coalesce(sum(n_delayed) / sum(n_flights), 0)").first()[0]
 
-    def shrunk_excess(expected_rate, group: str):
+    def shrunk_excess(expected_rate: Column, group: str) -> Column:
         within = Window.partitionBy(group)
         excess = F.sum(F.col("n_delayed") - F.col("n_flights") * expected_rate).over(within)
         return excess / (F.sum("n_flights").over(within) + PRIOR_FLIGHTS)
