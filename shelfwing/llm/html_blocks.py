@@ -19,6 +19,8 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 UNSEEN_TAGS = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
+# Elements that only wrap others, whose items count as siblings of the paragraphs around them.
+WRAPPER_TAGS = frozenset("blockquote dl figure hgroup ol table tbody tfoot thead tr ul".split())
 # The open elements that a start tag ends, besides a paragraph.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 ENDS["tr"] = {"tr", "td", "th"}
@@ -57,7 +59,8 @@ class _Element(NamedTuple):
     hidden: bool
     in_link: bool
     block_depth: int
-    lineage: tuple[int, int, int]
+    ancestors: tuple[int, int]
+    ancestors_of_children: tuple[int, int]
 
 
 def _zone(tag: str, attributes: dict, outer: int) -> int:
@@ -86,14 +89,14 @@ class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__()
         self.blocks = []
-        self._open = [_Element("", UNMARKED, False, False, 0, (0, 0, 0))]
+        self._open = [_Element("", UNMARKED, False, False, 0, (0, 0), (0, 0))]
         self._depths = defaultdict(list)
         self._texts, self._link_chars, self._n_elements = [], 0, 0
 
     def end_block(self):
         if text := " ".join("".join(self._texts).split()):
             holder = self._open[self._open[-1].block_depth]
-            self.blocks.append(Block(text, self._link_chars, holder.tag, holder.zone, *holder.lineage[1:]))
+            self.blocks.append(Block(text, self._link_chars, holder.tag, holder.zone, *holder.ancestors))
         self._texts, self._link_chars = [], 0
 
     def _close_from(self, depth: int):
@@ -115,12 +118,12 @@ class _BlockReader(HTMLParser):
         hidden = outer.hidden or tag in UNSEEN_TAGS or "hidden" in attributes
         hidden = hidden or bool(attributes.get("style") and _HIDDEN_STYLE.search(attributes["style"]))
         in_link = outer.in_link or (tag == "a" and "href" in attributes)
-        if is_block:
+        zone, block_depth = (_zone(tag, attributes, outer.zone), depth) if is_block else (outer.zone, outer.block_depth)
+        above = below = outer.ancestors_of_children
+        if is_block and tag not in WRAPPER_TAGS:
             self._n_elements += 1
-            lineage = (self._n_elements, *outer.lineage[:2])
-            self._open.append(_Element(tag, _zone(tag, attributes, outer.zone), hidden, in_link, depth, lineage))
-        else:
-            self._open.append(_Element(tag, outer.zone, hidden, in_link, outer.block_depth, outer.lineage))
+            below = (self._n_elements, above[0])
+        self._open.append(_Element(tag, zone, hidden, in_link, block_depth, above, below))
         self._depths[tag].append(depth)
 
     def handle_endtag(self, tag):
