@@ -25,6 +25,11 @@ class RunRule:
     min_lines: int = 3
     min_chars: int = 100
 
+    @property
+    def reach(self) -> int:
+        """The most lines in one match. Two are needed to span the blank lines between them."""
+        return max(self.min_lines, 2)
+
     def holds(self, lines: Column) -> Column:
         """Whether some consecutive hashed lines are a run."""
         n_chars = F.aggregate(lines, F.lit(0), lambda total, line: total + line.chars)
@@ -61,19 +66,19 @@ def _fingerprints(winnowed: DataFrame, rule: RunRule) -> DataFrame:
     lines = F.col("lines")
 
     def described(position: Column) -> Column:
-        at = F.least(position, F.lit(rule.min_lines - 1))
-        around = F.slice(lines, position - at + 1, at + rule.min_lines)
+        at = F.least(position, F.lit(rule.reach - 1))
+        around = F.slice(lines, position - at + 1, at + rule.reach)
         return F.struct(lines[position].hash.alias("fingerprint"), around.alias("around"), at.alias("at"))
 
     return winnowed.select("doc_key", F.inline(F.transform("positions", described)))
 
 
 def _extensions(fingerprints: DataFrame, rule: RunRule) -> DataFrame:
-    """The runs of up to ``min_lines`` lines that contain each fingerprint."""
+    """The runs of up to ``reach`` lines that contain each fingerprint."""
     at, run = F.col("at"), F.col("run")
     spans = [
         F.when(at >= back, F.slice("around", at - back + 1, size))
-        for size in range(1, rule.min_lines + 1)
+        for size in range(1, rule.reach + 1)
         for back in range(size)
     ]
     runs = F.filter(F.array_compact(F.array(*spans)), rule.holds)
