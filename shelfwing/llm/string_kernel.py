@@ -15,7 +15,7 @@ from shelfwing.llm.batches import cuts_by_size, ranges, run_starts
 
 DECAY = 0.7
 MAX_GAP = 2
-DEGREE = 3
+DEGREE = 4
 
 # A subsequence is sorted as one integer: 46 bits of hash, 16 for the word and 2 for the gap.
 _WORD_BITS, _GAP_BITS = 16, 2
@@ -69,6 +69,10 @@ class Landmarks:
         """All of ``kernel_rows`` as one matrix."""
         return np.concatenate([np.zeros((0, len(self)), np.float32), *self.kernel_rows(words)])
 
+    def nearness(self, words: Sequence[str]) -> np.ndarray:
+        """The kernel of each word with its nearest landmark."""
+        return np.concatenate([np.zeros(0), *(rows.max(axis=1, initial=0) for rows in self.kernel_rows(words))])
+
     def whitening(self) -> np.ndarray:
         """The Nyström map: times it, kernel rows become vectors whose dot products approximate the kernel."""
         values, vectors = np.linalg.eigh(self.kernel(self.words).astype(np.float64))

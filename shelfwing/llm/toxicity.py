@@ -2,8 +2,9 @@
 
 The kernel of two sentences sums the subsequence kernel over their words. A Nyström map on landmark words
 turns sentences into short vectors, on which the machine is trained. Its decision is again a sum over
-words, so scoring compares each distinct word of a batch with the landmarks once. A document is judged by
-its worst passages, so clean text around an insult does not dilute it.
+words, so scoring compares each distinct word of a batch with the landmarks once. Each word's margin counts
+as evidence up to a limit, so that neither one odd word nor many faint likenesses convict. A document is
+judged by its worst passages, so clean text around an insult does not dilute it.
 """
 
 from collections.abc import Iterator
@@ -20,22 +21,40 @@ from shelfwing.llm.documents import DOC_KEY, doc_id, doc_key, join_findings, tra
 from shelfwing.llm.linear_models import fit_linear, logistic_loss, sigmoid, squared_hinge_loss
 from shelfwing.llm.sentences import split_sentences
 from shelfwing.llm.string_kernel import Landmarks
+from shelfwing.operators.ranking import top_per_group
 from shelfwing.operators.skew import look_up
 from shelfwing.workspace import checkpoint, core_count
 
 THRESHOLD = 0.3
 
 SAMPLE_PER_LABEL = 3000
-N_LANDMARKS = 256
-VOTES_PER_DOCUMENT = 3
 SENTENCES_PER_DOCUMENT = 4
 
+N_LANDMARKS = 256
+LOOK_ALIKE_SHARE = 0.25
+MAX_LANDMARK_LENGTH = 64
+
+# A word can be voted an insult if it is so many times commoner in toxic documents, and if that is
+# so many nats likelier than chance.
+MIN_ODDS_RATIO = 5
+MIN_SURPRISE = 6
+VOTES_PER_DOCUMENT = 8
+
+# The margins between which a word's evidence grows from nothing to its limit.
+EVIDENCE_MARGINS = (-0.5, 1.0)
+
 # The lengths, in sentences, of the passages over which evidence is added up.
 PASSAGES = (1, 8, 32)
 
+# In texts of fewer words, the same evidence counts for more.
+SHORT_TEXT_WORDS = 200
+
 SVM_RIDGE = 1e-4
 CALIBRATION_RIDGE = 1e-4
 
+# Before calibration a text is taken to be clean, and every kind of evidence to count against it.
+UNCALIBRATED = np.array([-5.0, *[1.0] * (len(PASSAGES) + 1)])
+
 SCORE_BYTES = 6 * 1024**2
 EMBED_BYTES = 128 * 1024
 
@@ -50,16 +69,17 @@ class ToxicityModel:
     calibration: np.ndarray
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
-        """For each text a 1, and for each of ``PASSAGES`` how far its worst one exceeds the clean margin."""
+        """For each text: a 1, the evidence in its worst passage of each length, and that for its size."""
         parsed = split_sentences(texts)
-        of_words = np.concatenate([rows @ self.coefficients for rows in self.landmarks.kernel_rows(parsed.words)])
-        margins = run_sums(of_words.astype(np.float64)[parsed.tokens], parsed.token_offsets) + self.bias
-        running = np.append(0, np.cumsum(np.maximum(margins - max(self.bias, -1) / 2, 0)))
+        sums = np.concatenate([rows @ self.coefficients for rows in self.landmarks.kernel_rows(parsed.words)])
+        of_words = np.clip(sums.astype(np.float64) + self.bias, *EVIDENCE_MARGINS) - EVIDENCE_MARGINS[0]
+        running = np.append(0, np.cumsum(run_sums(of_words[parsed.tokens], parsed.token_offsets)))
         starts, stops = parsed.sentence_offsets[:-1], np.arange(1, len(running))
         earliest = np.repeat(starts, np.diff(parsed.sentence_offsets))
         passages = (running[stops] - running[np.maximum(stops - size, earliest)] for size in PASSAGES)
-        worst = [np.log1p(np.maximum.reduceat(sums, starts)) for sums in passages]
-        return np.column_stack([np.ones(len(texts)), *worst])
+        worst = [np.maximum.reduceat(totals, starts) for totals in passages]
+        n_words = np.minimum(np.diff(parsed.token_offsets[parsed.sentence_offsets]), SHORT_TEXT_WORDS)
+        return np.column_stack([np.ones(len(texts)), *np.log1p([*worst, worst[-1] * SHORT_TEXT_WORDS / n_words])])
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """How likely each text is to be toxic."""
@@ -84,31 +104,48 @@ def _word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield chunk.select(["doc_id", "toxic"]).append_column("words", lists)
 
 
-def _choose_landmarks(sample: DataFrame, n_landmarks: int) -> Landmarks:
-    """The words that toxic documents vote for, each for those that set it apart best.
+def _telling_words(words: DataFrame, counts: DataFrame, toxic_share: float, limit: int) -> Landmarks:
+    """The words that toxic documents vote for, each for the significant ones that set it apart best.
 
     Ranking the words themselves would let one much-copied toxic text fill all places with its own.
     """
-    lists = sample.mapInArrow(_word_lists, "doc_id bigint, toxic boolean, words array<string>")
-    words = lists.selectExpr("doc_id", "toxic", "explode(array_distinct(words)) AS word").where("word != ''")
-    odds = words.groupBy("word").agg(F.expr("count_if(toxic) / (count_if(NOT toxic) + 1) AS odds"))
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("odds"), "word"))
-    placed = words.where("toxic").join(odds, "word").withColumn("place", place)
-    votes = placed.where(F.col("place") <= VOTES_PER_DOCUMENT).groupBy("word", "odds").count()
-    chosen = votes.orderBy(F.desc("odds"), F.desc("count"), "word").limit(n_landmarks)
+
+    def surprise(count: str, share: float) -> str:
+        return f"coalesce({count} * ln(try_divide({count}, {share}D * (n_toxic + n_clean))), 0)"
+
+    telling = counts.withColumn("odds", F.expr("n_toxic / (n_clean + 1)")).where(
+        f"odds * {1 - toxic_share}D >= {MIN_ODDS_RATIO * toxic_share}D "
+        f"AND {surprise('n_toxic', toxic_share)} + {surprise('n_clean', 1 - toxic_share)} >= {MIN_SURPRISE}"
+    )
+    ballots = words.where("toxic").join(telling, "word")
+    votes = top_per_group(ballots, "doc_id", [F.desc("odds"), "word"], VOTES_PER_DOCUMENT)
+    chosen = votes.select("word", "odds").distinct().orderBy(F.desc("odds"), "word").limit(limit)
     return Landmarks([row.word for row in chosen.collect()])
 
 
-def _labelled_sentences(batches: Iterator[pa.RecordBatch], landmarks: Landmarks) -> Iterator[pa.RecordBatch]:
-    """The kernel rows of each document's sentences that come closest to a landmark.
+def _look_alikes(counts: DataFrame, insults: Landmarks, limit: int) -> list[str]:
+    """The common clean words that are spelt most like an insult. As landmarks they can be excused."""
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            confusion = batch["n_clean"].to_numpy() * insults.nearness(batch["word"].to_pylist()) ** 2
+            yield pa.record_batch({"word": batch["word"], "confusion": confusion})
+
+    others = counts.where(~F.col("word").isin(*insults.words)).mapInArrow(weigh, "word string, confusion double")
+    return [row.word for row in others.where("confusion > 0").orderBy(F.desc("confusion"), "word").take(limit)]
+
+
+def _labelled_sentences(
+    batches: Iterator[pa.RecordBatch], insults: Landmarks, landmarks: Landmarks
+) -> Iterator[pa.RecordBatch]:
+    """The kernel rows of each document's sentences that come closest to an insult.
 
     In a clean document these are the hardest clean examples. In a toxic one they are labelled toxic if
-    they hold a landmark; its other sentences may be harmless and are left out.
+    they hold an insult; its other sentences may be harmless and are left out.
     """
     for chunk in text_chunks(batches, limit=EMBED_BYTES):
         parsed = split_sentences(chunk["text"])
-        nearness = np.concatenate([rows.max(axis=1, initial=0) for rows in landmarks.kernel_rows(parsed.words)])
-        closeness = np.maximum.reduceat(nearness[parsed.tokens], parsed.token_offsets[:-1])
+        closeness = np.maximum.reduceat(insults.nearness(parsed.words)[parsed.tokens], parsed.token_offsets[:-1])
         owners = np.repeat(np.arange(len(chunk)), np.diff(parsed.sentence_offsets))
         places = np.arange(len(owners)) - parsed.sentence_offsets[owners]
         chosen = np.lexsort([-closeness, owners])[places < SENTENCES_PER_DOCUMENT]
@@ -124,6 +161,25 @@ def _labelled_evidence(batches: Iterator[pa.RecordBatch], model: ToxicityModel)
         yield pa.record_batch({"toxic": chunk["toxic"], "vector": _matrix_rows(model.evidence(chunk["text"]))})
 
 
+def _fit_machine(sample: DataFrame, toxic_share: float, n_landmarks: int) -> ToxicityModel:
+    lists = sample.mapInArrow(_word_lists, "doc_id bigint, toxic boolean, words array<string>")
+    words = lists.selectExpr("doc_id", "toxic", "explode(array_distinct(words)) AS word")
+    words = words.where(F.length("word").between(1, MAX_LANDMARK_LENGTH))
+    counts = words.groupBy("word").agg(F.expr("count_if(toxic) AS n_toxic"), F.expr("count_if(NOT toxic) AS n_clean"))
+    counts = checkpoint(counts)
+    n_look_alikes = int(LOOK_ALIKE_SHARE * n_landmarks)
+    insults = _telling_words(words, counts, toxic_share, n_landmarks - n_look_alikes)
+    landmarks = Landmarks([*insults.words, *_look_alikes(counts, insults, n_look_alikes)])
+    if not landmarks:
+        return ToxicityModel(landmarks, np.zeros(0, np.float32), -1.0, UNCALIBRATED)
+
+    embed = partial(_labelled_sentences, insults=insults, landmarks=landmarks)
+    rows, toxic = _collect_examples(sample, embed, len(landmarks))
+    whitening = landmarks.whitening()
+    weights = fit_linear(np.column_stack([np.ones(len(rows)), rows @ whitening]), toxic, squared_hinge_loss, SVM_RIDGE)
+    return ToxicityModel(landmarks, (whitening @ weights[1:]).astype(np.float32), float(weights[0]), UNCALIBRATED)
+
+
 def train_toxicity(
     documents: DataFrame, labels: DataFrame, max_per_label: int = SAMPLE_PER_LABEL, n_landmarks: int = N_LANDMARKS
 ) -> ToxicityModel:
@@ -142,17 +198,11 @@ def train_toxicity(
     sample = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     sample = checkpoint(sample.repartition(min(core_count(sample), max_per_label)))
 
-    landmarks = _choose_landmarks(sample, n_landmarks)
-    rows, toxic = _collect_examples(sample, partial(_labelled_sentences, landmarks=landmarks), len(landmarks))
-    whitening = landmarks.whitening()
-    weights = fit_linear(np.column_stack([np.ones(len(rows)), rows @ whitening]), toxic, squared_hinge_loss, SVM_RIDGE)
-    # Before calibration a text is taken to be clean, and every kind of evidence to count against it.
-    prior = np.array([-5.0, *[1.0] * len(PASSAGES)])
-    machine = ToxicityModel(landmarks, (whitening @ weights[1:]).astype(np.float32), float(weights[0]), prior)
-
-    evidence, toxic = _collect_examples(sample, partial(_labelled_evidence, model=machine), len(prior))
-    stands_for = np.array([max(totals[label] / max_per_label, 1) for label in toxic.tolist()])
-    calibration = fit_linear(evidence, toxic, logistic_loss, CALIBRATION_RIDGE, prior, stands_for)
+    sampled = {label: min(total, max_per_label) for label, total in totals.items()}
+    machine = _fit_machine(sample, sampled.get(True, 0) / max(sum(sampled.values()), 1), n_landmarks)
+    evidence, toxic = _collect_examples(sample, partial(_labelled_evidence, model=machine), len(UNCALIBRATED))
+    stands_for = np.array([totals[label] / sampled[label] for label in toxic.tolist()])
+    calibration = fit_linear(evidence, toxic, logistic_loss, CALIBRATION_RIDGE, UNCALIBRATED, stands_for)
     return replace(machine, calibration=calibration)
 
 
