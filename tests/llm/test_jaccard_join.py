@@ -49,8 +49,8 @@ def odd_documents():
     chain = [" ".join(prose(2, 400).split()[start : start + 100]) for start in range(0, 200, 8)]
     exactly_at_threshold = ["a b c d e f g h", "a b c d e f g h i"]
     long_text = prose(3, 60_000)
-    others = [None, "", " \n", "One two", "one\tTWO ", "one two three", long_text, edited(long_text, 1, 50), prose(4, 30)]
-    texts = crowd + chain + exactly_at_threshold + others
+    others = [None, "", " \n", "One two", "one\tTWO ", "one two three", prose(4, 30)]
+    texts = crowd + chain + exactly_at_threshold + [long_text, edited(long_text, 1, 50)] + others
     random.Random(5).shuffle(texts)
     return [*enumerate(texts), *[(500, prose(6, 20))] * 3, (500, prose(7, 20)), (None, "a b c d e f g h")]
 

@@ -51,7 +51,8 @@ def test_a_match_is_extended_both_ways_but_a_short_line_alone_stays(spark):
 
 def test_odd_rows(spark):
     run, numbers = "x\ny\nz", "\n".join(map(str, range(40_000)))
-    documents = [(None, run), (1, None), (2, ""), (3, run), (3, run), *[(4, "p\nq\nr")] * 2, (5, f"{numbers}\n{numbers}")]
+    documents = [(None, run), (1, None), (2, ""), (3, run), (3, run), *[(4, "p\nq\nr")] * 2]
+    documents.append((5, f"{numbers}\n{numbers}"))
     expected = [(None, run, []), (1, None, []), (2, "", []), *[(3, "", [0, 1, 2]), (4, "p\nq\nr", [])] * 2]
     assert_rows(deduplicated(spark, documents), [*expected, (5, numbers, list(range(40_000, 80_000)))])
 

@@ -85,7 +85,12 @@ def test_held_out_labels_do_not_reach_the_model(spark, tmp_path, labelled):
 
 @pytest.mark.parametrize(
     "words",
-    [("NITWIT!", "dimwit%%%"), ("n.i.t.w.i.t", "block*head"), ("n i t w i t", "d i m w i t"), ("blockxhead", "numbskulll")],
+    [
+        ("NITWIT!", "dimwit%%%"),
+        ("n.i.t.w.i.t", "block*head"),
+        ("n i t w i t", "d i m w i t"),
+        ("blockxhead", "numbskulll"),
+    ],
 )
 def test_disguised_insults_are_caught(model, words):
     assert model.probabilities(pa.array([paragraph(1000, *words)]))[0] >= THRESHOLD
@@ -93,7 +98,8 @@ def test_disguised_insults_are_caught(model, words):
 
 def test_odd_rows_and_an_insult_at_the_end_of_a_long_text(spark, model):
     clean = " ".join(paragraph(seed) for seed in range(1000, 1500))
-    kept = [(1, None), (2, ""), (3, "... 123"), (None, paragraph(2000)), (4, clean), (5, "a" * 200_000), (6, "x"), (6, "x")]
+    kept = [(1, None), (2, ""), (3, "... 123"), (None, paragraph(2000)), (4, clean), (5, "a" * 200_000)]
+    kept += [(6, "x")] * 2
     documents = table_of(spark, "documents", kept + [(None, paragraph(7, *INSULTS)), (4, clean + " nitwit, dimwit")])
     assert_rows(drop_toxic(documents, model).select("doc_id", "text"), kept)
 
