@@ -12,7 +12,7 @@ from shelfwing.operators.ranking import top_per_group
 from shelfwing.operators.similarity import EXACT_SCORES, best_first
 from shelfwing.operators.tiles import BLOCK_SIZE
 from shelfwing.operators.vectors import postings, with_terms
-from shelfwing.workspace import checkpoint, core_count
+from shelfwing.workspace import checkpoint, core_count, write_scratch
 
 
 class Matcher:
@@ -30,6 +30,10 @@ class Matcher:
         if self.books.count > 1:
             self.books = tiles.Blocks(first_copies(self.books.vectors, k + 1), block_size)
 
+    def store_by_strength(self) -> None:
+        """Keep the books in a sorted table, so that each of many batches reads only those it can reach."""
+        self.books = tiles.Blocks(write_scratch(self.books.vectors.orderBy("strength")), self.block_size)
+
     def _ranked(self, found: DataFrame) -> DataFrame:
         return top_per_group(found, "book_a", best_first(), self.k)
 
@@ -44,7 +48,8 @@ class Matcher:
             "book", "length", "terms", "strength", f"string({skip or 'NULL'}) AS skip"
         )
         rows = tiles.Blocks(queries.withColumn("floor", F.lit(0.0)), self.block_size, cores)
-        strongest = self.books.placed(rows.count).where("block = 0")
+        weakest, _ = self.books.strength_limits(0)
+        strongest = self.books.placed(rows.count).where(f"block = 0 AND strength >= {weakest}D")
         found = self._ranked(tiles.map_grid(rows.placed(1), strongest, kernel, EXACT_SCORES, (rows.count, 1)))
         if self.books.count > 1:
             found = checkpoint(found)

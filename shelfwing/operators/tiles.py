@@ -15,6 +15,7 @@ leading blocks on the other side that it has to meet.
 """
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
@@ -26,7 +27,7 @@ from pyspark.sql.types import StructType
 from shelfwing.kernels.tile import BOTH, COLUMN, ROW, Kernel, Tile
 from shelfwing.operators.ranking import bigint_array
 from shelfwing.operators.skew import MAX_TASKS
-from shelfwing.workspace import core_count
+from shelfwing.workspace import broadcast_if_small, checkpoint, core_count
 
 # A full tile of 2048 x 2048 doubles takes 32 MB; a kernel holds a handful of such arrays.
 BLOCK_SIZE = 2048
@@ -34,6 +35,8 @@ BLOCK_SIZE = 2048
 EMITTING_BLOCK_SIZE = 1024
 MIN_BLOCK_SIZE = 200
 BANDS_PER_DOUBLING = 8
+# The first and the last band also hold all strengths beyond this and below its inverse.
+MAX_STRENGTH = 1e15
 
 # Keeps rounding errors in strengths from skipping a pair that just reaches its bound.
 SAFETY = 1 - 1e-9
@@ -41,7 +44,8 @@ SAFETY = 1 - 1e-9
 
 def band(strength: str) -> str:
     """SQL for the band of a strength or weight: about 800 steps, the strongest lowest."""
-    return f"int(floor(-{BANDS_PER_DOUBLING} * log2(least(greatest({strength}, 1e-15), 1e15))))"
+    limited = f"least(greatest({strength}, {1 / MAX_STRENGTH}D), {MAX_STRENGTH}D)"
+    return f"int(floor(-{BANDS_PER_DOUBLING} * log2({limited})))"
 
 
 class Blocks:
@@ -73,6 +77,12 @@ class Blocks:
         weakest = band(f"{min_score * SAFETY!r}D / greatest(strength, 1e-300)")
         return f"int(ceil({self._stronger_than(weakest + ' + 1')} / {self._size}))"
 
+    def strength_limits(self, block: int) -> tuple[float, float]:
+        """Bounds on the strengths from the first block to this one, as plain filters for a sorted table."""
+        last_band = self._first_band + bisect_left(self._starts, (block + 1) * self._size)
+        low, high = (2 ** (-number / BANDS_PER_DOUBLING) for number in (last_band + 1, self._first_band - 1))
+        return low if low > 1 / MAX_STRENGTH else 0.0, high if high < MAX_STRENGTH else math.inf
+
     def placed(self, reach: str | int) -> DataFrame:
         """The vectors with their ``block`` and the given ``reach``."""
         start, end = self._stronger_than(band("strength")), self._stronger_than(band("strength") + " + 1")
@@ -141,6 +151,26 @@ def map_grid(
     return map_tiles(copies, kernel, schema, number, shape[0] * (shape[1] - first_column), group)
 
 
+def map_groups(
+    rows: DataFrame, columns: DataFrame, group: str, kernel: Kernel, schema: str, block_size: int
+) -> DataFrame:
+    """Run ``kernel`` on the rows against the columns of each ``group``, however uneven. Both are read twice."""
+
+    def counted(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy(group).agg(F.expr(f"int(ceil(count(*) / {block_size})) AS {name}"))
+
+    shapes = checkpoint(counted(rows, "height").join(counted(columns, "width"), group))
+    tallest, n_tiles = shapes.selectExpr("coalesce(max(height), 1)", "coalesce(sum(height * width), 1)").first()
+    shapes = broadcast_if_small(shapes)
+
+    def placed(side: DataFrame, own: str, other: str) -> DataFrame:
+        block = f"int(pmod(xxhash64(book), {own})) AS block"
+        return side.join(shapes, group).selectExpr("* EXCEPT (height, width)", block, f"{other} AS reach")
+
+    left, right = placed(rows, "height", "width"), placed(columns, "width", "height")
+    return map_grid(left, right, kernel, schema, (tallest, math.ceil(n_tiles / tallest)), [group])
+
+
 def blocks_to_fill_cores(vectors: DataFrame) -> int:
     """The number of blocks whose triangle has about one tile per core."""
     return math.isqrt(2 * core_count(vectors))
@@ -161,6 +191,7 @@ def map_matches(
 ) -> DataFrame:
     """Run ``kernel`` on the tiles that hold every row and column that can score ``min_score``."""
     left, right = rows.placed(columns.reach(min_score)), columns.placed(rows.reach(min_score))
+    right = right.where(F.col("strength") >= min_score / rows.strength_limits(0)[1])
     return map_grid(left, right, kernel, schema, (rows.count, columns.count), first_column=first_column)
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwing.functions.flights import MONTH_FIELD, through_field
 from shelfwing.operators.changes import effective_changes
 from shelfwing.operators.delays import added_counts, delay_counts, restated_rates, with_percentage
 from shelfwing.operators.flight_lines import line_flights, with_digest
@@ -11,18 +12,23 @@ from shelfwing.sources.tables import read_table
 from shelfwing.sources.versioned import KeyedTable, LogTable
 from shelfwing.workspace import broadcast_if_small, checkpoint, scratch_path
 
+# So many that nearly every month has a bucket of its own.
+PERIOD_BUCKETS = 1024
+
 
 class DelayCountStore:
     """Delay counts per origin and month over all delivered files, each distinct line counted once.
 
     A delivery first adds its unseen lines to ``flights``, then ``counts`` catches up with that log,
     and last the files are recorded in ``files``. Each step can be repeated without effect, so after
-    a stop it is enough to deliver the files again, in any grouping.
+    a stop it is enough to deliver the files again, in any grouping. The log is filed by the year and
+    month that start each line, so a delivery is compared only with the stored lines of its own months.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         key = ["origin", "month"]
-        self.flights = LogTable(spark, f"{path}/flights", "digest binary, origin string, month string, delayed boolean")
+        flight = "digest binary, period string, origin string, month string, delayed boolean"
+        self.flights = LogTable(spark, f"{path}/flights", flight, "period", PERIOD_BUCKETS)
         self.counts = KeyedTable(
             spark, f"{path}/counts", "origin string, month string, n_flights bigint, n_delayed bigint", key
         )
@@ -33,7 +39,8 @@ class DelayCountStore:
 
     def _load(self, lines: DataFrame, new_files: DataFrame) -> None:
         flights = line_flights(lines.join(broadcast_if_small(new_files), "file_name", "left_semi"))
-        distinct = with_digest(flights).select(self.flights.columns).distinct()
+        dated = flights.withColumn("period", through_field(F.col("line_text"), MONTH_FIELD))
+        distinct = with_digest(dated).select(self.flights.columns).distinct()
         self.flights.append(self.flights.unseen(distinct, "digest"))
         added = delay_counts(self.flights.read(after=self.counts.version()), *self.counts.key)
         self.counts.replace(added_counts(self.counts.read().union(added), *self.counts.key), self.flights.version())

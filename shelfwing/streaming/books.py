@@ -15,7 +15,7 @@ from shelfwing.plans.corpus_stores import IndexStore
 from shelfwing.plans.inputs import Indexer, read_indexer
 from shelfwing.sources.corpus import as_corpus, read_corpus_table
 from shelfwing.sources.tables import read_stop_words, stream_table
-from shelfwing.sources.versioned import KeyedTable, LogTable
+from shelfwing.sources.versioned import N_BUCKETS, KeyedTable, LogTable
 from shelfwing.streaming.runner import start, wait_for
 from shelfwing.workspace import broadcast_if_small, checkpoint, scratch_path, spread
 
@@ -24,12 +24,19 @@ class VocabularyStream:
     """The top words by peak over a stream of files, in which a book's files may arrive far apart.
 
     Peaks only rise, so the new top words are among the old ones and the words of the books that a
-    batch touches. Only those books' counts are summed again.
+    batch touches. Only those books' counts are summed again, read from their own of ``n_buckets`` buckets.
     """
 
-    def __init__(self, spark: SparkSession, path: str, stop_words: Collection[str], size: int = VOCABULARY_SIZE):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        stop_words: Collection[str],
+        size: int = VOCABULARY_SIZE,
+        n_buckets: int = N_BUCKETS,
+    ):
         self.path, self.stop_words, self.size = path, stop_words, size
-        self.counts = LogTable(spark, f"{path}/counts", "book string, word string, n bigint")
+        self.counts = LogTable(spark, f"{path}/counts", "book string, word string, n bigint", "book", n_buckets)
         self.vocabulary = KeyedTable(spark, f"{path}/vocabulary", "rank int, word string, peak bigint", ["word"])
 
     def apply(self, book_files: DataFrame, batch_no: int) -> None:
@@ -38,7 +45,7 @@ class VocabularyStream:
             counts = term_counts(strip_tallies(as_corpus(spread(book_files))))
             self.counts.append(content_terms(counts, self.stop_words), batch_no)
         touched = self.counts.read(after=self.vocabulary.version()).select("book").distinct()
-        totals = summed(self.counts.read().join(broadcast_if_small(touched), "book", "left_semi"))
+        totals = summed(self.counts.read(touching=touched).join(broadcast_if_small(touched), "book", "left_semi"))
         candidates = totals.selectExpr("word", "n AS peak").union(self.vocabulary.read().select("word", "peak"))
         peaks = candidates.groupBy("word").agg(F.max("peak").alias("peak"))
         self.vocabulary.replace(top_rows(peaks, [F.desc("peak"), "word"], self.size), batch_no)
@@ -51,9 +58,9 @@ class VocabularyStream:
 class IndexStream:
     """An ``IndexStore`` that is fed by a stream of file updates, which may arrive out of order."""
 
-    def __init__(self, spark: SparkSession, path: str, indexer: Indexer):
+    def __init__(self, spark: SparkSession, path: str, indexer: Indexer, n_buckets: int = N_BUCKETS):
         self.path = path
-        self.store = IndexStore(spark, path, indexer)
+        self.store = IndexStore(spark, path, indexer, n_buckets)
 
     def apply(self, updates: DataFrame, _: int = 0) -> None:
         """Merge a batch of updates into the index."""
@@ -71,6 +78,7 @@ class MatchStream:
     def __init__(self, spark: SparkSession, path: str, corpus: DataFrame, indexer: Indexer, k: int = 3):
         self.path, self.indexer = path, indexer
         self.matcher = Matcher(indexer.vectors(corpus), k)
+        self.matcher.store_by_strength()
         self.matches = LogTable(spark, f"{path}/matches", "update_id bigint, rank int, book string, score double")
 
     def apply(self, updates: DataFrame, _: int = 0) -> None:

@@ -15,7 +15,7 @@ from shelfwing.operators.flight_lines import line_flights, short_lines
 from shelfwing.sources.tables import stream_table
 from shelfwing.sources.versioned import KeyedTable, LogTable
 from shelfwing.streaming.runner import start, wait_for
-from shelfwing.workspace import scratch_path
+from shelfwing.workspace import checkpoint, scratch_path
 
 LATE_AFTER_HOURS = 168
 
@@ -96,21 +96,24 @@ class DelaySpellStream:
         self.path = path
         flight = "flight_id bigint, origin string, sched_dep timestamp_ntz, dep_delay int"
         self.seen = LogTable(spark, f"{path}/seen", flight)
-        self.spells = KeyedTable(spark, f"{path}/spells", SPELLS, ["origin", "first_dep"])
+        self.spells = KeyedTable(spark, f"{path}/spells", SPELLS, ["origin", "first_dep"], bucket_by="origin")
 
     def _spells_near(self, pieces: DataFrame) -> DataFrame:
         """The stored spells that come within one gap of a day on which their origin has a piece."""
         days = pieces.selectExpr("origin", "stack(2, to_date(first_dep), to_date(last_dep)) AS day").distinct()
         gap = f"INTERVAL {SPELL_GAP_MINUTES} MINUTES"
         reached = f"explode(sequence(to_date(first_dep - {gap}), to_date(last_dep + {gap}))) AS day"
-        spells = self.spells.read().selectExpr("*", reached)
+        bounds = pieces.selectExpr(f"string(min(first_dep) - {gap})", f"string(max(last_dep) + {gap})").first()
+        earliest, latest = (F.lit(bound).cast("timestamp_ntz") for bound in bounds)
+        in_period = (F.col("last_dep") >= earliest) & (F.col("first_dep") <= latest)
+        spells = self.spells.read(touching=pieces).where(in_period).selectExpr("*", reached)
         return spells.join(days, ["origin", "day"], "left_semi").drop("day").distinct()
 
     def apply(self, batch: DataFrame, _: int = 0) -> None:
         """Log a batch's new delayed flights, then replace the spells that they touch."""
         delayed = feed_flights(batch.where("dep_delay > 0"), "sched_dep", "dep_delay")
         self.seen.append(self.seen.unseen(delayed, "flight_id", near="sched_dep"))
-        pieces = spell_pieces(self.seen.read(after=self.spells.version()))
+        pieces = checkpoint(spell_pieces(self.seen.read(after=self.spells.version())))
         touched = self._spells_near(pieces)
         self.spells.merge(join_spells(pieces.unionByName(touched)), removed=touched, version=self.seen.version())
 
