@@ -2,7 +2,9 @@
 
 import numpy as np
 
-MIX_STEPS = 20
+# A book's mix has settled once no other can raise the likelihood of its words by over this share each.
+MIX_TOLERANCE = 0.01
+MAX_MIX_STEPS = 10_000
 
 
 def _unit_rows(weights: np.ndarray) -> np.ndarray:
@@ -30,11 +32,17 @@ def cluster_and_distance(weights: np.ndarray, centres: np.ndarray, means: np.nda
 
 def topic_mixes(counts: np.ndarray, topics: np.ndarray) -> np.ndarray:
     """Each book's most likely mix of the given topics."""
-    mixes = np.ones((len(counts), topics.shape[1]))
-    for _ in range(MIX_STEPS):
-        mixes *= (counts / (mixes @ topics.T)) @ topics
-        mixes /= mixes.sum(axis=1, keepdims=True)
-    return mixes
+    mixes = np.full((len(counts), topics.shape[1]), 1 / topics.shape[1])
+    unsettled, shares = np.arange(len(counts)), counts / counts.sum(axis=1, keepdims=True)
+    for _ in range(MAX_MIX_STEPS):
+        growth = (shares / (mixes[unsettled] @ topics.T)) @ topics
+        mixes[unsettled] *= growth
+        # The likelihood is concave, so the largest growth of a topic bounds all that is left to gain.
+        gaining = growth.max(axis=1) > 1 + MIX_TOLERANCE
+        if not gaining.any():
+            return mixes
+        unsettled, shares = unsettled[gaining], shares[gaining]
+    raise RuntimeError(f"the topic mixes did not converge in {MAX_MIX_STEPS} steps")
 
 
 def topic_counts(counts: np.ndarray, topics: np.ndarray) -> np.ndarray:

@@ -44,6 +44,8 @@ def cluster_books(vectors: DataFrame, k: int = 8) -> DataFrame:
         widest = np.argmax(sizes * (1 - (means**2).sum(axis=0)))
         splits = means[:, [widest]] + 1e-6 * random.standard_normal((n_words, k))
         previous, centres = centres, np.where(sizes > 0, means, splits)
+    else:
+        raise RuntimeError(f"the clusters did not converge in {MAX_PASSES} passes")
     fitted = matrix.per_book(partial(fitting.cluster_and_distance, centres=previous, means=means), "fit")
     return fitted.selectExpr("book", "int(fit[0]) AS cluster", "fit[1] AS distance")
 
@@ -68,6 +70,8 @@ def learn_topics(vectors: DataFrame, k: int = 8) -> DataFrame:
         last_fit, fit = fit, totals[:, k].sum() / counts.column_sums.sum()
         if number >= MIN_TOPIC_PASSES and fit - last_fit < SETTLED_GAIN:
             break
+    else:
+        raise RuntimeError(f"the topics did not converge in {MAX_PASSES} passes")
     words = counts.per_word(topics, "mix").selectExpr("'word' AS kind", "word AS item", "mix")
     books = counts.per_book(partial(fitting.topic_mixes, topics=topics), "mix").selectExpr("'book'", "book", "mix")
     return words.union(books).selectExpr("kind", "item", "posexplode(mix) AS (topic, probability)")
