@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from shelfwing.kernels import pairs
 from shelfwing.operators import tiles
+from shelfwing.operators.copies import copied_books, pairs_of_copies
 from shelfwing.operators.neighbours import Matcher, nearest_books
-from shelfwing.operators.similarity import SCORES, as_fraction, pair_scores, scores_involving
+from shelfwing.operators.similarity import SCORES, as_fraction, scores_involving
 from shelfwing.operators.skew import look_up
 from shelfwing.operators.tiles import BLOCK_SIZE
 from shelfwing.operators.vectors import postings, with_terms
@@ -26,19 +27,18 @@ N_PROBES = 400
 RECALL = 0.98
 
 # The search for pairs: the size of a block of one word's list, the share of books that count as
-# dominated by one word, the most that one word is asked to add to the threshold, and the share of
-# all pairs beyond which the exact search is cheaper.
+# dominated by one word, and the most that one word is asked to add to the threshold.
 LIST_BLOCK_SIZE = 512
 LOPSIDED_SHARE = 0.02
 MAX_CUTOFF_SHARE = 0.25
-MAX_CANDIDATE_SHARE = 0.25
 
 # Half a million pairs put the standard error of a quantile's rank under 0.1 percentage points.
 QUANTILE_PAIRS = 500_000
 MIN_GROUP_SIZE = 64
 
 
-def _probes(vectors: DataFrame, n_probes: int) -> DataFrame:
+def probe_books(vectors: DataFrame, n_probes: int) -> DataFrame:
+    """A repeatable random sample of books, on which a search measures its own recall."""
     return checkpoint(vectors.orderBy(F.xxhash64("book", F.lit("probe")), "book").limit(n_probes))
 
 
@@ -50,26 +50,31 @@ def _standings(vectors: DataFrame) -> DataFrame:
     return checkpoint(look_up(entries, places, ["word", "band"]).groupBy("book").agg(F.min("place").alias("standing")))
 
 
-def likely_nearest_books(
-    vectors: DataFrame, k: int = 10, recall: float = RECALL, n_probes: int = N_PROBES, block_size: int = BLOCK_SIZE
-) -> DataFrame:
-    """About the share ``recall`` of ``nearest_books``.
+def likely_neighbours(vectors: DataFrame, k: int, recall: float, n_probes: int, block_size: int) -> DataFrame:
+    """The books among which the share ``recall`` of all ``k`` nearest neighbours lie.
 
-    A high dot product needs a heavy weight, so neighbours come from the heads of the posting
-    lists. Books are compared with those heads only, whose number depends on the vocabulary and the
-    depth that the probes call for, not on the size of the corpus.
+    A high dot product needs a heavy weight, so these are the heads of the posting lists. Their number
+    depends on the vocabulary and the depth that the probes call for, not on the size of the corpus.
     """
-    vectors = with_terms(vectors)
     standings = _standings(vectors)
-    found = Matcher(vectors, k, block_size).match(_probes(vectors, n_probes), skip="book")
+    found = Matcher(vectors, k, block_size).match(probe_books(vectors, n_probes), skip="book")
     depth = standings.join(found, "book").selectExpr(f"percentile_approx(standing, {recall})").first()[0]
-    heads = vectors if depth is None else vectors.join(standings.where(f"standing <= {depth}"), "book", "left_semi")
-    return nearest_books(vectors, k, checkpoint(heads), block_size)
+    if depth is None:
+        return vectors
+    return checkpoint(vectors.join(standings.where(f"standing <= {depth}"), "book", "left_semi"))
+
+
+def likely_nearest_books(
+    vectors: DataFrame, k: int = 10, recall: float = RECALL, n_probes: int = N_PROBES, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """About the share ``recall`` of ``nearest_books``, from comparing with ``likely_neighbours`` only."""
+    vectors = with_terms(vectors)
+    return nearest_books(vectors, k, likely_neighbours(vectors, k, recall, n_probes, block_size), block_size)
 
 
 def _product_cutoff(vectors: DataFrame, threshold: float, recall: float, n_probes: int) -> float:
     """A product that one single word reaches in the share ``recall`` of the pairs over the threshold."""
-    probes = tiles.Blocks(_probes(vectors, n_probes).selectExpr("*", "book AS skip"))
+    probes = tiles.Blocks(probe_books(vectors, n_probes).selectExpr("*", "book AS skip"))
     kernel = partial(pairs.largest_contributions, threshold=as_fraction(threshold))
     largest = tiles.map_matches(probes, tiles.triangle_blocks(vectors), kernel, "product double", threshold)
     seen = largest.selectExpr(f"percentile_approx(product, {1 - recall})").first()[0]
@@ -101,23 +106,7 @@ def _list_heads(vectors: DataFrame, cutoff: float, max_weight: float) -> DataFra
     return checkpoint(heads.where("n_partners > 0"))
 
 
-def likely_pair_scores(
-    vectors: DataFrame,
-    threshold: float,
-    recall: float = RECALL,
-    n_probes: int = N_PROBES,
-    block_size: int = LIST_BLOCK_SIZE,
-) -> DataFrame:
-    """At least about the share ``recall`` of the pairs that score ``threshold`` or more.
-
-    Most of a high score comes from a few heavy words. So each word's list is sorted by weight, and
-    only books that are together heavy enough in some word are compared. The few books that one word
-    dominates would draw in whole lists; they are compared with all books instead. Where heavy words
-    single out too many pairs to save work, as among many copies, the exact search is run.
-    """
-    if threshold <= 0:
-        raise ValueError("the threshold must be above 0")
-    vectors = with_terms(vectors)
+def _heavy_word_pairs(vectors: DataFrame, threshold: float, recall: float, n_probes: int, block_size: int) -> DataFrame:
     peak = F.expr("array_max(terms.n) / length")
     n_books, max_weight = vectors.agg(F.count("*"), F.percentile_approx(peak, 1 - LOPSIDED_SHARE)).first()
     if n_books < 2:
@@ -125,9 +114,6 @@ def likely_pair_scores(
     ordinary, lopsided = vectors.where(peak <= max_weight), vectors.where(peak > max_weight)
     heads = _list_heads(ordinary, _product_cutoff(ordinary, threshold, recall, n_probes), max_weight)
     n_heads, n_cells = heads.selectExpr("count(*)", "coalesce(sum(double(n_partners)), 0)").first()
-    if n_cells > MAX_CANDIDATE_SHARE * n_books**2:
-        return pair_scores(vectors, threshold)
-
     placed = heads.join(vectors, "book").selectExpr(
         "* EXCEPT (place, n_partners)",
         f"int(place DIV {block_size}) AS block",
@@ -140,6 +126,31 @@ def likely_pair_scores(
     return found.union(scores_involving(lopsided, ordinary, threshold))
 
 
+def likely_pair_scores(
+    vectors: DataFrame,
+    threshold: float,
+    recall: float = RECALL,
+    n_probes: int = N_PROBES,
+    block_size: int = LIST_BLOCK_SIZE,
+) -> DataFrame:
+    """At least about the share ``recall`` of the pairs that score ``threshold`` or more.
+
+    Most of a high score comes from a few heavy words. So each word's list is sorted by weight, and
+    only books that are together heavy enough in some word are compared. The few books that one word
+    dominates would draw in whole lists; they are compared with all books instead. Of each group
+    of copies only the first is searched, and the others inherit its pairs.
+    """
+    if threshold <= 0:
+        raise ValueError("the threshold must be above 0")
+    vectors = with_terms(vectors)
+    copies = copied_books(vectors)
+    firsts = checkpoint(look_up(vectors, copies.where("book != first").select("book"), ["book"], "left_anti"))
+    own_score = "aggregate(terms, 0D, (total, term) -> total + power(term.n, 2)) / power(length, 2) AS score"
+    with_itself = firsts.selectExpr("book AS book_a", "book AS book_b", own_score).where(F.col("score") >= threshold)
+    found = _heavy_word_pairs(firsts, threshold, recall, n_probes, block_size)
+    return pairs_of_copies(found.union(with_itself), copies)
+
+
 def score_quantiles(vectors: DataFrame, percentiles: Sequence[int], n_pairs: int = QUANTILE_PAIRS) -> DataFrame:
     """Estimated percentiles of the scores of all pairs, zeros included.
 

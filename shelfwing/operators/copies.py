@@ -1,27 +1,47 @@
 """Books with identical vectors. They score alike, so searches compare only a few of each kind."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwing.operators.ranking import top_per_group
-from shelfwing.operators.skew import look_up
+from shelfwing.operators.skew import join_in_parts, look_up, pairs_in_parts
 from shelfwing.workspace import checkpoint
 
 FINGERPRINT = "unhex(sha2(to_json(struct(length, terms.word, terms.n)), 256)) AS fingerprint"
 
 
-def first_copies(vectors: DataFrame, k: int) -> DataFrame:
-    """The vectors with only the first ``k`` copies of each, by name.
+def first_copies(vectors: DataFrame, k: int, within: Sequence[str] = ()) -> DataFrame:
+    """The vectors with only the first ``k`` copies of each, by name, among those equal in ``within``.
 
     Ties go by name, so later copies cannot enter a list of the best ``k``.
     """
-    first = top_per_group(vectors.selectExpr("*", FINGERPRINT), "fingerprint", ["book"], k)
+    first = top_per_group(vectors.selectExpr("*", FINGERPRINT), ["fingerprint", *within], ["book"], k)
     return checkpoint(first.drop("fingerprint", "rank"))
 
 
-def middle_copies(vectors: DataFrame) -> DataFrame:
-    """Each ``book`` that is neither the first nor the last of its copies, with the ``last``."""
+def copied_books(vectors: DataFrame) -> DataFrame:
+    """Each ``book`` that has copies, with the ``first`` and the ``last`` of them."""
     books = checkpoint(vectors.selectExpr("book", FINGERPRINT))
     kinds = books.groupBy("fingerprint").agg(F.min("book").alias("first"), F.max("book").alias("last"))
-    copies = look_up(books, kinds.where("first < last"), ["fingerprint"])
-    return checkpoint(copies.where("first < book AND book < last").select("book", "last"))
+    return checkpoint(look_up(books, kinds.where("first < last"), ["fingerprint"]).drop("fingerprint"))
+
+
+def middle_copies(vectors: DataFrame) -> DataFrame:
+    """Each ``book`` that is neither the first nor the last of its copies, with the ``last``."""
+    return copied_books(vectors).where("first < book AND book < last").select("book", "last")
+
+
+def pairs_of_copies(scores: DataFrame, copies: DataFrame) -> DataFrame:
+    """Scores between first copies, extended to all ``copies``. A book with itself stands for its own copies."""
+    scores = checkpoint(scores)
+    own = scores.where("book_a = book_b").selectExpr("book_a AS first", "score")
+    within = pairs_in_parts(look_up(copies, own, ["first"]), ["first", "score"], "book").select("a", "b", "score")
+    between = scores.where("book_a != book_b")
+    for side in ("book_a", "book_b"):
+        later = copies.where("book != first").selectExpr(f"first AS {side}", "book")
+        added = join_in_parts(between, later, [side]).withColumn(side, F.col("book")).drop("book")
+        between = between.unionByName(checkpoint(added))
+    ordered = between.selectExpr("least(book_a, book_b) AS book_a", "greatest(book_a, book_b) AS book_b", "score")
+    return ordered.union(within)

@@ -46,7 +46,7 @@ def top_rows(frame: DataFrame, order: Sequence[Column | str], k: int) -> DataFra
     return first.withColumn("rank", F.row_number().over(Window.partitionBy(F.spark_partition_id()).orderBy(*order)))
 
 
-def top_per_group(frame: DataFrame, group: str, order: Sequence[Column | str], k: int) -> DataFrame:
+def top_per_group(frame: DataFrame, group: str | list[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """Each group's first ``k`` rows, with their ``rank`` from 1.
 
     Spark applies the limit before the shuffle too, so a large group arrives already cut down.

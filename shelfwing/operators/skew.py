@@ -35,6 +35,34 @@ def with_parts(rows: DataFrame, key: Sequence[str], member: str, limit: int) ->
     return sized.selectExpr("*", f"int(pmod(xxhash64({member}), n_parts)) AS part")
 
 
+def _tasks_for(n_pairs: float | None, rows: DataFrame) -> int:
+    return min(max(math.ceil((n_pairs or 0) / PAIRS_PER_TASK), core_count(rows)), MAX_TASKS)
+
+
+def pairs_in_parts(rows: DataFrame, key: Sequence[str], member: str, limit: int = ROWS_PER_PART) -> DataFrame:
+    """The key with every two of its distinct ``member`` values, ``a`` before ``b``, each pair made once.
+
+    A key's members are cut into parts of about ``limit``. A part pairs with itself and with each later part,
+    in as many tasks as the size of the result calls for. ``rows`` is read twice.
+    """
+    gathered = with_parts(rows, key, member, limit).groupBy(*key, "part", "n_parts")
+    parts = checkpoint(gathered.agg(F.sort_array(F.collect_list(member)).alias("members")))
+    n_tasks = _tasks_for(parts.selectExpr("sum(power(size(members), 2) * n_parts / 2)").first()[0], rows)
+    own = parts.repartition(n_tasks, *key, "part").selectExpr(*key, "members", "posexplode(members) AS (place, a)")
+    within = own.selectExpr(*key, "a", "explode(slice(members, place + 2, size(members))) AS b")
+
+    meeting = [*key, "earlier", "later"]
+    earlier = parts.where("part < n_parts - 1").selectExpr(
+        *key, "members", "part AS earlier", "explode(sequence(part + 1, n_parts - 1)) AS later"
+    )
+    later = parts.where("part > 0").selectExpr(
+        *key, "members AS others", "explode(sequence(0, part - 1)) AS earlier", "part AS later"
+    )
+    met = earlier.repartition(n_tasks, *meeting).hint("merge").join(later.repartition(n_tasks, *meeting), meeting)
+    across = met.selectExpr("*", "explode(members) AS one").selectExpr("*", "explode(others) AS other")
+    return within.union(across.selectExpr(*key, "least(one, other)", "greatest(one, other)"))
+
+
 def join_in_parts(left: DataFrame, right: DataFrame, key: Sequence[str], limit: int = ROWS_PER_PART) -> DataFrame:
     """An inner join in which a key may have many rows on both sides. Both sides are read twice.
 
@@ -46,9 +74,7 @@ def join_in_parts(left: DataFrame, right: DataFrame, key: Sequence[str], limit:
         return side.groupBy(*key).agg(F.count("*").alias(name))
 
     sizes = checkpoint(counted(left, "_n_left").join(counted(right, "_n_right"), list(key)))
-    n_pairs = sizes.selectExpr("sum(double(_n_left) * _n_right)").first()[0] or 0
-    cores = core_count(left)
-    n_tasks = min(max(math.ceil(n_pairs / PAIRS_PER_TASK), cores), MAX_TASKS)
+    n_tasks = _tasks_for(sizes.selectExpr("sum(double(_n_left) * _n_right)").first()[0], left)
     large = broadcast_if_small(sizes.where(f"greatest(_n_left, _n_right) > {limit}"))
     parts_key = [*key, "_left", "_right"]
 

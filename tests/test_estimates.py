@@ -6,10 +6,15 @@ import numpy as np
 import pytest
 
 from shelfwing.operators import approximate
+from shelfwing.operators.tokens import split_tallies
+from shelfwing.operators.vectors import own_vocabulary_vectors, with_terms
 from shelfwing.plans import corpus, flight_feed, matching
 from shelfwing.plans.inputs import indexed_books
+from shelfwing.sources.tables import read_table
+from shelfwing.sources.vocabulary import stop_list
+from shelfwing.workspace import checkpoint, spread
 from tests import brute_force
-from tests.support import corpus_of, indexer_of, rows, table_rows
+from tests.support import assert_rows, corpus_of, indexer_of, rows, table_rows
 
 
 def score_matrix(data_dir):
@@ -69,6 +74,21 @@ def test_neighbours_are_found_for_books_that_were_not_probed(large):
     assert_finds_neighbours(approximate.likely_nearest_books(vectors, n_probes=100, block_size=300), place, scores)
 
 
+def test_most_books_of_a_large_corpus_are_nobodys_candidate(spark, large_sample_dir):
+    documents = read_table(spark, large_sample_dir, "documents").selectExpr("string(doc_id) AS book", "text")
+    _, vectors = own_vocabulary_vectors(split_tallies(spread(documents), stop_list(spark)), stop_list(spark))
+    vectors = with_terms(checkpoint(vectors))
+    assert approximate.likely_neighbours(vectors, 10, approximate.RECALL, 100, 2048).count() < 0.5 * vectors.count()
+
+
+def test_copies_inherit_the_pairs_of_their_first(spark):
+    texts = {f"{text} {number}": text for text in ("cat", "cat dog", "owl") for number in range(4)} | {"one": "dog"}
+    scores = brute_force.pair_scores(brute_force.weights_of(brute_force.split_counts(texts), {"cat", "dog", "owl"}))
+    vectors = indexer_of(spark, ["cat", "dog", "owl"]).vectors(corpus_of(spark, texts))
+    expected = [(*pair, float(score)) for pair, score in scores.items() if score]
+    assert_rows(approximate.likely_pair_scores(vectors, 0.004), expected)
+
+
 def test_pairs_are_found_among_books_that_were_not_probed(large):
     vectors, place, scores = large
     assert_finds_pairs(approximate.likely_pair_scores(vectors, 0.004, n_probes=100, block_size=300), place, scores)
@@ -81,7 +101,8 @@ def test_quantiles_from_a_part_of_the_pairs(large):
 
 def test_probes_widen_the_search_when_no_single_word_is_heavy(spark):
     words = [f"w{number}" for number in range(200)]
-    vectors = indexer_of(spark, words).vectors(corpus_of(spark, {f"copy {n}": " ".join(words) for n in range(12)}))
+    texts = {f"book {number}": " ".join(words) + " pad" * (number // 2) for number in range(12)}
+    vectors = indexer_of(spark, words).vectors(corpus_of(spark, texts))
     assert approximate.likely_pair_scores(vectors, 0.004, n_probes=3).count() == 66
 
 
