@@ -46,11 +46,11 @@ def term_vectors(tallies: DataFrame, vocabulary: DataFrame, key: str = "book") -
 
 
 def own_vocabulary_vectors(
-    tallies: DataFrame, stop_words: Collection[str], size: int = VOCABULARY_SIZE, key: str = "book", by: str = "peak"
+    tallies: DataFrame, stop_words: Collection[str], size: int = VOCABULARY_SIZE, key: str = "book"
 ) -> tuple[DataFrame, DataFrame]:
     """The corpus's own top words and its vectors over them. The texts are tokenised once."""
     counts = checkpoint(summed(tallies, key))
-    vocabulary = checkpoint(top_words(word_statistics(counts), stop_words, size, by))
+    vocabulary = checkpoint(top_words(word_statistics(counts), stop_words, size))
     return vocabulary, term_vectors(counts, broadcast_if_small(vocabulary), key)
 
 

@@ -1,66 +1,81 @@
-"""Word vectors, and the likeness between books that they show where shared words do not."""
+"""Word vectors by latent semantic analysis: words used in the same books get similar vectors.
 
-import math
-from functools import partial
+The factors come from a randomised range finder (Halko, Martinsson and Tropp, 2011) whose products are
+joins and sums. Both the books' and the words' vectors stay in DataFrames, so the vocabulary has no limit;
+only a matrix of a few dozen rows and columns is collected.
+"""
+
+from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwing.kernels import pairs
-from shelfwing.operators import tiles
-from shelfwing.operators.ranking import top_per_group
-from shelfwing.operators.skew import with_parts
-from shelfwing.operators.spectral import WeightMatrix
-from shelfwing.operators.tiles import BLOCK_SIZE
+from shelfwing.operators.skew import look_up
 from shelfwing.operators.vectors import tfidf_unit_vectors
 from shelfwing.workspace import checkpoint
 
-# An average cell holds up to two blocks of books.
-TILES_PER_CELL = 4
+DIMENSIONS = 16
+SPARE_DIMENSIONS = 8
+POWER_STEPS = 3
+
+MIN_VARIANCE_RATIO = 1e-10
+
+
+def _weighted_sum(width: int) -> Column:
+    """The sum of a group's ``vector``s, each times its ``n``."""
+    return F.expr(f"array({', '.join(f'sum(n * vector[{at}])' for at in range(width))}) AS vector")
+
+
+def _orthonormal(words: DataFrame, width: int, wanted: int) -> tuple[DataFrame, int]:
+    """The words' coordinates on up to ``wanted`` principal axes, scaled to length 1, and their number."""
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((width, width))
+        for batch in batches:
+            rows = batch["vector"].flatten().to_numpy().reshape(len(batch), width)
+            total += rows.T @ rows
+        yield pa.record_batch({"cell": np.arange(width**2), "value": total.ravel()})
+
+    words = checkpoint(words)
+    cells = words.select("vector").mapInArrow(products, "cell bigint, value double").groupBy("cell").sum("value")
+    gram = np.zeros(width**2)
+    for cell, value in cells.collect():
+        gram[cell] = value
+    variances, axes = np.linalg.eigh(gram.reshape(width, width))
+    kept = np.flatnonzero(variances >= MIN_VARIANCE_RATIO * variances[-1])[::-1][:wanted]
+    scaled = axes[:, kept] / np.sqrt(np.maximum(variances[kept], np.finfo(float).tiny))
+
+    def rotate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rotated = batch["vector"].flatten().to_numpy().reshape(len(batch), width) @ scaled
+            vectors = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * len(kept), rotated.ravel())
+            yield pa.record_batch({"word": batch["word"], "vector": vectors})
+
+    return words.mapInArrow(rotate, "word string, vector array<double>"), len(kept)
 
 
 class WordVectors:
-    """Word vectors by latent semantic analysis: words used in the same books get similar vectors."""
+    """``words``, each ``word`` with its ``vector``, learnt from term vectors of any vocabulary."""
 
-    def __init__(self, vectors: DataFrame, dimensions: int = 16):
-        self.matrix = WeightMatrix(tfidf_unit_vectors(vectors, damped=True))
-        self.axes = self.matrix.leading_factors(dimensions)[1]
+    def __init__(self, vectors: DataFrame, dimensions: int = DIMENSIONS):
+        self._books = tfidf_unit_vectors(vectors, damped=True)
+        self._width = dimensions + SPARE_DIMENSIONS
+        noise = f"transform(sequence(1, {self._width}), at -> xxhash64(book, at) / {2**63}D) AS vector"
+        books = self._books.selectExpr("terms", noise)
+        for step in range(POWER_STEPS + 1):
+            books = self._summed() if step else books
+            words = books.selectExpr("vector", "inline(terms)").groupBy("word").agg(_weighted_sum(self._width))
+            wanted = dimensions if step == POWER_STEPS else self._width
+            self.words, self._width = _orthonormal(words, self._width, wanted)
 
-    def words(self) -> DataFrame:
-        """Each ``word`` with its ``vector``."""
-        return self.matrix.per_word(self.axes, "vector")
+    def _summed(self) -> DataFrame:
+        entries = look_up(self._books.selectExpr("book", "inline(terms)"), self.words, ["word"])
+        return self._books.join(entries.groupBy("book").agg(_weighted_sum(self._width)), "book")
 
     def books(self) -> DataFrame:
-        """Each ``book`` with its ``embedding``: the weighted sum of its words' vectors, of length 1."""
-        axes = self.axes
-
-        def embed(weights: np.ndarray) -> np.ndarray:
-            summed = weights @ axes
-            return summed / np.maximum(np.linalg.norm(summed, axis=1, keepdims=True), 1e-12)
-
-        return self.matrix.per_book(embed, "embedding")
-
-    def close_in_other_words(self, k: int = 5, max_overlap: float = 0.15, block_size: int = BLOCK_SIZE) -> DataFrame:
-        """Each book's ``k`` nearest by ``cosine`` of embeddings, among books that word counts miss.
-
-        ``word_overlap``, the share of two books' distinct words that both use, is at most
-        ``max_overlap``. A corpus of several blocks is cut into cells by the signs of the leading
-        coordinates, and books are compared within their cell; that can miss a neighbour.
-        """
-        books = checkpoint(self.matrix.vectors.join(self.books(), "book"))
-        n_signs = int(math.log2(max(books.count() // block_size, 1)))
-        # The first coordinate has the same sign for all books.
-        signs = f"transform(slice(embedding, 2, {n_signs}), value -> value > 0)"
-        cells = with_parts(books.selectExpr("*", f"xxhash64({signs}) AS cell"), ["cell"], "book", block_size)
-        placed = cells.selectExpr("* EXCEPT (part, n_parts)", "book AS skip", "part AS block", "n_parts AS reach")
-        found = tiles.map_grid(
-            placed,
-            placed,
-            partial(pairs.close_in_other_words, k=k, max_overlap=max_overlap),
-            "book_a string, book_b string, cosine double, word_overlap double",
-            (TILES_PER_CELL, 2**n_signs),
-            ["cell"],
-        )
-        best = top_per_group(found, "book_a", [F.desc("cosine"), "word_overlap", "book_b"], k)
-        return best.selectExpr("book_a AS book", "rank", "book_b AS neighbour", "cosine", "word_overlap")
+        """The checkpointed term vectors with each book's ``embedding``: its words' weighted sum, of length 1."""
+        norm = F.expr("greatest(sqrt(aggregate(vector, 0D, (total, x) -> total + x * x)), 1e-12)")
+        unit = "zip_with(vector, array_repeat(norm, size(vector)), (x, norm) -> x / norm) AS embedding"
+        return checkpoint(self._summed().withColumn("norm", norm).selectExpr("* EXCEPT (vector, norm)", unit))

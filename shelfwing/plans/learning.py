@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwing.operators import clusters, spectral
+from shelfwing.operators.embedding_search import EmbeddingSearch
 from shelfwing.operators.subjects import predict_subjects
-from shelfwing.operators.tokens import split_tallies, summed
-from shelfwing.operators.vectors import own_vocabulary_vectors
+from shelfwing.operators.tokens import content_terms, split_tallies, summed
+from shelfwing.operators.vectors import gather_terms
 from shelfwing.operators.word_vectors import WordVectors
 from shelfwing.plans.inputs import indexed_books
 from shelfwing.sources.corpus import read_corpus_table
@@ -40,8 +41,7 @@ def book_subject_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def semantic_nearest_books(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn vectors for the most used content words, and find similar books that share few of them."""
-    stop_words = read_stop_words(spark, data_dir)
-    tallies = split_tallies(read_corpus_table(spark, data_dir), stop_words, stop_mode="all")
-    _, vectors = own_vocabulary_vectors(tallies, stop_words, by="n_books")
-    return WordVectors(checkpoint(vectors)).close_in_other_words()
+    """Learn vectors for all content words, and find similar books that share few of them."""
+    tallies = split_tallies(read_corpus_table(spark, data_dir))
+    vectors = checkpoint(gather_terms(content_terms(tallies, read_stop_words(spark, data_dir))))
+    return EmbeddingSearch(WordVectors(vectors).books()).neighbours()

@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwing.kernels import fitting
 from shelfwing.operators import clusters, delay_models, spectral
+from shelfwing.operators.embedding_search import EmbeddingSearch
 from shelfwing.operators.subjects import predict_subjects
 from shelfwing.operators.tokens import split_tallies, summed
 from shelfwing.operators.word_vectors import WordVectors
@@ -135,13 +137,36 @@ def test_semantic_neighbours_share_a_subject_but_few_words(spark, large_sample_d
     assert np.mean([labels[a] == labels[b] for a, _, b, *_ in found if a in labels and b in labels]) >= 0.7
 
 
-def test_semantic_neighbours_within_cells(spark, large_sample_dir):
-    books, labels = labels_of(large_sample_dir)
-    model = WordVectors(indexed_books(spark, large_sample_dir))
-    assert {len(vector) for _, vector in rows(model.words())} == {16}
-    found = rows(model.close_in_other_words(k=1, block_size=200))
-    assert len({row[0] for row in found}) == len(found) >= 0.9 * len(books)
-    assert np.mean([labels[a] == labels[b] for a, _, b, *_ in found if a in labels and b in labels]) >= 0.7
+def test_semantic_neighbours_in_many_cells_reach_their_recall(spark, large_sample_dir):
+    vectors = indexed_books(spark, large_sample_dir)
+    model = WordVectors(vectors)
+    learnt = dict(rows(model.words))
+    assert learnt.keys() == set(weight_matrix(large_sample_dir)[1]) and {*map(len, learnt.values())} == {16}
+    books = model.books()
+    search = EmbeddingSearch(books, n_probes=100, books_per_cell=10)
+    assert len(search.centres) > 90 and search.n_searched < len(search.centres) / 3
+
+    names, embeddings, words = zip(*sorted(rows(books.select("book", "embedding", "terms.word"))))
+    cosines, words = np.array(embeddings) @ np.array(embeddings).T, [set(own) for own in words]
+    cosines[np.array([[len(a & b) > 0.15 * len(a | b) for b in words] for a in words])] = 0
+    fifth_best = dict(zip(names, np.sort(cosines, axis=1)[:, -5]))
+    hits = sum(cosine >= fifth_best[book] - 1e-9 for book, _, _, cosine, _ in rows(search.neighbours()))
+    assert hits >= 0.9 * 5 * len(names)
+
+
+@pytest.mark.parametrize("fit", [clusters.cluster_books, clusters.learn_topics])
+def test_a_fit_that_does_not_converge_raises(spark, odd_dir, monkeypatch, fit):
+    monkeypatch.setattr(clusters, "MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        fit(indexed_books(spark, odd_dir))
+
+
+def test_topic_mixes_converge_or_raise(monkeypatch):
+    counts, topics = np.array([[26.0, 74.0]]), np.array([[0.9, 0.1], [0.1, 0.9]])
+    assert fitting.topic_mixes(counts, topics)[0] == pytest.approx([0.2, 0.8], abs=0.01)
+    monkeypatch.setattr(fitting, "MAX_MIX_STEPS", 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        fitting.topic_mixes(counts, topics)
 
 
 def test_semantic_neighbours_of_odd_books(spark, odd_dir):
