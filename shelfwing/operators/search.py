@@ -6,14 +6,14 @@ terms are one *search*, which is answered once however popular it is.
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwing.functions import text
-from shelfwing.operators.neighbours import Matcher
-from shelfwing.operators.ranking import with_ordinal
+from shelfwing.operators.copies import first_copies
+from shelfwing.operators.ranking import top_per_group, with_ordinal
 from shelfwing.operators.skew import look_up
-from shelfwing.operators.tiles import BLOCK_SIZE
+from shelfwing.operators.tiles import SAFETY, band
 from shelfwing.operators.vectors import with_terms
 from shelfwing.workspace import checkpoint
 
@@ -42,18 +42,41 @@ def _searches(parsed: DataFrame) -> DataFrame:
     return parsed.where("n_terms > 0").select("search", "n_terms").distinct()
 
 
-def ranked_books(
-    requests: DataFrame, vectors: DataFrame, vocabulary: DataFrame, k: int = 10, block_size: int = BLOCK_SIZE
-) -> DataFrame:
+def search_candidates(terms: DataFrame, index: DataFrame, k: int) -> DataFrame:
+    """For each ``search`` in ``terms``, every ``book`` that can be among its best ``k``, from the postings.
+
+    The ``k`` heaviest postings of its words give a search a floor that its k-th score cannot be under. The
+    floor is shared out among the words, and a book that reaches it must reach the share of one of them.
+    So only the heads of the lists are read, which are no longer in a large corpus than in a small one.
+    """
+    heads = checkpoint(top_per_group(index, "word", [F.desc("weight"), "book"], k).select("word", "book", "weight"))
+    sums = look_up(terms, heads, ["word"]).groupBy("search", "book").agg(F.sum("weight").alias("floor"))
+    floors = top_per_group(sums, "search", [F.desc("floor"), "book"], k).where(f"rank = {k}").select("search", "floor")
+    ends = heads.groupBy("word").agg(F.max("weight").alias("heaviest"), F.min("weight").alias("kth"))
+    share = F.col("kth") / F.sum("kth").over(Window.partitionBy("search"))
+    floored = look_up(terms, ends, ["word"]).join(floors, "search", "left").fillna({"floor": 0.0})
+    cuts = floored.withColumn("lightest", F.col("floor") * share * SAFETY).where("lightest <= heaviest")
+    bands = f"explode(sequence({band('heaviest')}, {band('lightest')})) AS band"
+    banded = index.selectExpr("word", "book", "weight", f"{band('weight')} AS band")
+    met = look_up(banded, cuts.selectExpr("search", "word", "lightest", bands), ["word", "band"])
+    return met.where("weight >= lightest").select("search", "book").distinct()
+
+
+def ranked_books(requests: DataFrame, vectors: DataFrame, vocabulary: DataFrame, k: int = 10) -> DataFrame:
     """Each request's ``k`` books with the highest sum of weights for its terms."""
     parsed = _parsed_requests(requests, vocabulary)
-    queries = _searches(parsed).selectExpr(
-        "search AS book",
-        "1L AS length",
-        "transform(split(search, ' '), word -> struct(word AS word, 1L AS n)) AS terms",
-        "sqrt(n_terms) AS strength",
+    words = "explode(split(search, ' ')) AS word"
+    books = first_copies(with_terms(vectors), k)
+    index = books.selectExpr("book", "length", "inline(terms)").withColumn("weight", F.expr("n / length"))
+    candidates = search_candidates(_searches(parsed).selectExpr("search", words), index, k)
+    # Spark underestimates exploded frames, and would broadcast the postings without the hint.
+    found = candidates.selectExpr("*", words).join(index.hint("merge"), ["book", "word"])
+    scores = found.groupBy("search", "book", "length").agg(
+        F.expr("sum(n) / length AS score"),
+        # With 25 decimals, the quotient still tells apart fractions that round to the same double.
+        F.expr("CAST(sum(n) AS decimal(13)) / CAST(length AS decimal(24)) AS finer"),
     )
-    answers = Matcher(vectors, k, block_size).match(queries).withColumnRenamed("query", "search")
+    answers = top_per_group(scores, "search", [F.desc("score"), F.desc("finer"), "book"], k)
     return look_up(parsed, answers, ["search"]).select("request_id", "rank", "book", "score")
 
 
