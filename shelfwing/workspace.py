@@ -1,5 +1,7 @@
 """Intermediate results that survive the loss of an executor, and size checks on small data."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
@@ -16,15 +18,17 @@ _RUN_FOLDER = f"shelfwing-{uuid.uuid4().hex}"
 def shared_folder(spark: SparkSession) -> str:
     """The application's folder under ``spark.checkpoint.dir``, which all executors can reach.
 
-    Only a session on a single machine may leave the setting out; it gets a temporary folder.
+    Only a session on a single machine may leave the setting out; it gets a temporary folder,
+    which is removed when the program ends.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if not folder:
-            if not context.master.startswith("local"):
+            if context.master.partition("[")[0] != "local":
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="shelfwing-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
