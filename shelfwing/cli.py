@@ -7,10 +7,15 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwing.operators import neighbours, similarity
+from shelfwing.operators.catalog import WORDS_PER_RECORD
 from shelfwing.operators.flight_lines import DELAY_RULES, audit_files
+from shelfwing.operators.matrix import SCORES_PER_RECORD
+from shelfwing.operators.phrases import phrase_books
 from shelfwing.operators.tokens import STOP_MODES
 from shelfwing.operators.vocabulary import VOCABULARY_SIZE
 from shelfwing.plans import (
@@ -26,14 +31,14 @@ from shelfwing.plans import (
     scoring,
     vocabulary,
 )
-from shelfwing.plans.inputs import Indexer
+from shelfwing.plans.inputs import Indexer, self_indexed
 from shelfwing.session import spark_session
 from shelfwing.sources import files, formats
 from shelfwing.sources.corpus import as_corpus, read_corpus_folders
-from shelfwing.sources.index import index_from_lines, read_index
+from shelfwing.sources.index import POSTINGS_PER_RECORD, index_from_lines, read_index
 from shelfwing.sources.lines import read_lines, read_numbered_lines, stream_lines
 from shelfwing.sources.tables import SCHEMAS, read_feed
-from shelfwing.sources.vocabulary import load_vocabulary, stop_list
+from shelfwing.sources.vocabulary import stop_list
 from shelfwing.streaming import books as book_streams
 from shelfwing.streaming import flights as flight_streams
 from shelfwing.streaming.runner import wait_for
@@ -82,11 +87,15 @@ def _lines(spark: SparkSession, path: str, table: str, numbered: bool = True) ->
     return read_numbered_lines(spark, path) if numbered else read_lines(spark, path)
 
 
+def _books(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    parts = [as_corpus(spread(_table(spark, path, "book_files"))) for path in paths if _is_table(path)]
+    if folders := [path for path in paths if not _is_table(path)]:
+        parts.append(read_corpus_folders(spark, *folders))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _corpus(spark: SparkSession, args: Namespace) -> DataFrame:
-    if _is_table(args.corpus):
-        texts = as_corpus(spread(_table(spark, args.corpus, "book_files")))
-    else:
-        texts = read_corpus_folders(spark, args.corpus)
+    texts = _books(spark, [args.corpus])
     return texts.withColumn("book", texts.file_path) if args.full_paths else texts
 
 
@@ -95,8 +104,8 @@ def _stop_words(spark: SparkSession, args: Namespace) -> list[str]:
 
 
 def _indexer(spark: SparkSession, args: Namespace) -> Indexer:
-    words = load_vocabulary(_lines(spark, args.vocabulary, "vocabulary_lines"))
-    return Indexer(words, _stop_words(spark, args), args.stop_mode)
+    lines = _lines(spark, args.vocabulary, "vocabulary_lines")
+    return Indexer.from_lines(lines, _stop_words(spark, args), args.stop_mode)
 
 
 def delay_report(spark: SparkSession, args: Namespace) -> None:
@@ -107,6 +116,12 @@ def delay_report(spark: SparkSession, args: Namespace) -> None:
     print(f"short lines set aside: {report.n_short_lines}")
 
 
+def delay_causes(spark: SparkSession, args: Namespace) -> None:
+    """Store how each origin's delay minutes divide among the five recorded causes."""
+    lines = _lines(spark, args.flights, "flight_lines", numbered=False)
+    flight_files.publish_cause_report(lines, args.output, args.overwrite)
+
+
 def audit_flights(spark: SparkSession, args: Namespace) -> None:
     """Store, per flight file, its numbers of headers, broken lines, unreadable delays and resent lines."""
     files.require_free(spark, args.output, overwrite=args.overwrite)
@@ -133,9 +148,14 @@ def correct_flights(spark: SparkSession, args: Namespace) -> None:
     store.correct(_table(spark, args.corrections, "flight_corrections"))
 
 
+def load_corpus(spark: SparkSession, args: Namespace) -> None:
+    """Store a folder of plain and gzip-compressed books as a table, and quarantine unreadable files."""
+    corpus.load_corpus(spark, args.folder, args.output, args.overwrite)
+
+
 def describe_corpus(spark: SparkSession, args: Namespace) -> None:
     """Write a corpus's file catalog, numbered lines and forward index."""
-    corpus.describe_corpus(_corpus(spark, args), args.output, args.overwrite)
+    corpus.describe_corpus(_corpus(spark, args), args.output, args.overwrite, args.words_per_record)
 
 
 def build_vocabulary(spark: SparkSession, args: Namespace) -> None:
@@ -150,7 +170,8 @@ def import_vocabulary(spark: SparkSession, args: Namespace) -> None:
 
 def build_index(spark: SparkSession, args: Namespace) -> None:
     """Store the inverted index of a corpus for a given vocabulary."""
-    indexing.build_index(_corpus(spark, args), _indexer(spark, args), args.output, args.format, args.overwrite)
+    texts, indexer = _corpus(spark, args), _indexer(spark, args)
+    indexing.build_index(texts, indexer, args.output, args.format, args.overwrite, args.postings_per_record)
 
 
 def import_index(spark: SparkSession, args: Namespace) -> None:
@@ -170,7 +191,8 @@ def score_index(spark: SparkSession, args: Namespace) -> None:
 
 def index_and_score(spark: SparkSession, args: Namespace) -> None:
     """Store a corpus's index and then its scores. Run it again to resume after a stop."""
-    scored = scoring.index_and_score(_corpus(spark, args), _indexer(spark, args), args.output, args.format)
+    texts, indexer = _corpus(spark, args), _indexer(spark, args)
+    scored = scoring.index_and_score(texts, indexer, args.output, args.format, args.postings_per_record)
     print(f"scores: {scored.path}")
 
 
@@ -192,16 +214,51 @@ def update_scores(spark: SparkSession, args: Namespace) -> None:
 
 def compare_formats(spark: SparkSession, args: Namespace) -> None:
     """Store index and scores in all four formats, and show their sizes."""
-    scoring.compare_formats(_corpus(spark, args), _indexer(spark, args), args.output, args.overwrite).show()
+    texts, indexer = _corpus(spark, args), _indexer(spark, args)
+    scoring.compare_formats(texts, indexer, args.output, args.overwrite, args.postings_per_record).show()
 
 
 def pair_report(spark: SparkSession, args: Namespace) -> None:
     """Store a corpus's dense index, score matrix, sorted scores and the pairs behind every tenth score."""
     texts, stop_words = _corpus(spark, args), _stop_words(spark, args)
-    pairs = matrix.report_corpus(texts, stop_words, args.output, args.size, overwrite=args.overwrite)
+    pairs = matrix.report_corpus(
+        texts, stop_words, args.output, args.size, overwrite=args.overwrite, scores_per_record=args.scores_per_record
+    )
     formats.save(pairs, f"{args.output}/pairs", "snappy", args.overwrite)
 
 
+def top_pairs(spark: SparkSession, args: Namespace) -> None:
+    """Store the most similar pairs of a corpus, over its own vocabulary."""
+    files.require_free(spark, args.output, overwrite=args.overwrite)
+    _, vectors = self_indexed(_corpus(spark, args), _stop_words(spark, args), args.size)
+    formats.save(similarity.top_pairs(vectors, args.best), args.output, "snappy", args.overwrite)
+
+
+def folder_pairs(spark: SparkSession, args: Namespace) -> None:
+    """Store the most similar pairs of every folder, each taken as a corpus with its own vocabulary."""
+    texts, stop_words = _books(spark, args.folders), _stop_words(spark, args)
+    matrix.report_folder_pairs(texts, stop_words, args.output, args.size, args.best, args.overwrite)
+
+
+def nearest_books(spark: SparkSession, args: Namespace) -> None:
+    """Store every book's most similar books."""
+    files.require_free(spark, args.output, overwrite=args.overwrite)
+    vectors = _indexer(spark, args).vectors(_corpus(spark, args))
+    formats.save(neighbours.nearest_books(vectors, args.best), args.output, "snappy", args.overwrite)
+
+
+def index_positions(spark: SparkSession, args: Namespace) -> None:
+    """Store every word's files and positions, for phrase search."""
+    matching.build_position_index(_corpus(spark, args), args.output, args.overwrite)
+
+
+def search_phrases(spark: SparkSession, args: Namespace) -> None:
+    """Answer search requests as exact phrases from stored positions."""
+    files.require_free(spark, args.output, overwrite=args.overwrite)
+    requests, index = _table(spark, args.requests, "search_requests"), formats.load(spark, args.positions, "snappy")
+    formats.save(phrase_books(requests, index, args.best), args.output, "snappy", args.overwrite)
+
+
 def follow_flight_lines(spark: SparkSession, args: Namespace) -> None:
     """Keep the origin-and-month report current while files of flight lines arrive."""
     lines = read_feed(spark, args.feed, "flight_lines") if _is_table(args.feed) else stream_lines(spark, args.feed)
@@ -245,7 +302,11 @@ ARGUMENTS = {
     "flight_table": dict(help="a Parquet table of typed flights"),
     "corrections": dict(help="a Parquet table of flight corrections"),
     "updates": dict(help="a Parquet table of added, changed and deleted files"),
-    "corpus": dict(help="a folder of text files"),
+    "corpus": dict(help="a folder of text files, or a table of them"),
+    "folder": dict(help="a folder of text files"),
+    "folders": dict(nargs="+", help="folders of text files, or tables of them"),
+    "positions": dict(help="the output of index-positions"),
+    "requests": dict(help="a Parquet table of request_id and search_text"),
     "vocabulary": dict(help="a vocabulary file with lines such as (u'cat', 3)"),
     "index": dict(help="a stored inverted index"),
     "feed": dict(help="the folder in which new files appear"),
@@ -259,33 +320,45 @@ ARGUMENTS = {
     "--files": dict(type=int, default=1, help="the number of files to write"),
     "--format": dict(choices=formats.FORMATS, default="snappy", help="parquet is uncompressed Parquet"),
     "--size": dict(type=int, default=VOCABULARY_SIZE, help="the number of vocabulary words"),
+    "--best": dict(type=int, default=10, help="the length of each ranking"),
+    "--postings-per-record": dict(type=int, default=POSTINGS_PER_RECORD, help="a longer list is stored in parts"),
+    "--words-per-record": dict(type=int, default=WORDS_PER_RECORD, help="a longer word list is stored in parts"),
+    "--scores-per-record": dict(type=int, default=SCORES_PER_RECORD, help="a longer matrix row is stored in parts"),
     "--stop-words": dict(metavar="FILE", help="one stop word per line; the default is Spark's English list"),
     "--extra-stop-word": dict(metavar="WORD", action="append", default=[], help="may be given several times"),
     "--stop-mode": dict(choices=STOP_MODES, default="first_per_line", help="which stop word occurrences to remove"),
     "--every": dict(metavar="INTERVAL", help="keep running, e.g. '1 minute'; the default is to catch up and end"),
     "--overwrite": dict(action="store_true", help="replace the output if it exists"),
 }
-INPUT_PATHS = ("flights", "corpus", "vocabulary", "index", "data_dir", "stop_words")
+INPUT_PATHS = ("flights", "corpus", "folder", "vocabulary", "index", "positions", "requests", "data_dir", "stop_words")
 STOP_OPTIONS = ("--stop-words", "--extra-stop-word")
 INDEXER_OPTIONS = (*STOP_OPTIONS, "--stop-mode")
+STORED_INDEX_OPTIONS = (*INDEXER_OPTIONS, "--postings-per-record")
 
 COMMANDS = {
     delay_report: ("flights", "output", "--by", "--rule", "--files", "--overwrite"),
+    delay_causes: ("flights", "output", "--overwrite"),
     audit_flights: ("flights", "output", "--overwrite"),
     load_flights: ("flights", "store"),
     deliver_flights: ("flights", "store"),
     correct_flights: ("flight_table", "corrections", "store"),
-    describe_corpus: ("corpus", "output", "--overwrite"),
+    load_corpus: ("folder", "output", "--overwrite"),
+    describe_corpus: ("corpus", "output", "--words-per-record", "--overwrite"),
     build_vocabulary: ("corpus", "output", "--size", *STOP_OPTIONS, "--overwrite"),
     import_vocabulary: ("vocabulary", "output", "--overwrite"),
-    build_index: ("corpus", "vocabulary", "output", "--format", *INDEXER_OPTIONS, "--overwrite"),
+    build_index: ("corpus", "vocabulary", "output", "--format", *STORED_INDEX_OPTIONS, "--overwrite"),
     import_index: ("index", "output", "--overwrite"),
     score_index: ("index", "output", "--format", "--overwrite"),
-    index_and_score: ("corpus", "vocabulary", "output", "--format", *INDEXER_OPTIONS),
+    index_and_score: ("corpus", "vocabulary", "output", "--format", *STORED_INDEX_OPTIONS),
     update_index: ("corpus", "vocabulary", "updates", "store", *INDEXER_OPTIONS),
     update_scores: ("corpus", "vocabulary", "updates", "store", *INDEXER_OPTIONS),
-    compare_formats: ("corpus", "vocabulary", "output", *INDEXER_OPTIONS, "--overwrite"),
-    pair_report: ("corpus", "output", "--size", *STOP_OPTIONS, "--overwrite"),
+    compare_formats: ("corpus", "vocabulary", "output", *STORED_INDEX_OPTIONS, "--overwrite"),
+    pair_report: ("corpus", "output", "--size", *STOP_OPTIONS, "--scores-per-record", "--overwrite"),
+    top_pairs: ("corpus", "output", "--best", "--size", *STOP_OPTIONS, "--overwrite"),
+    folder_pairs: ("folders", "output", "--best", "--size", *STOP_OPTIONS, "--overwrite"),
+    nearest_books: ("corpus", "vocabulary", "output", "--best", *INDEXER_OPTIONS, "--overwrite"),
+    index_positions: ("corpus", "output", "--overwrite"),
+    search_phrases: ("positions", "requests", "output", "--best", "--overwrite"),
     follow_flight_lines: ("feed", "store", "--every"),
     follow_flights: ("feed", "store", "--every"),
     follow_updates: ("feed", "vocabulary", "store", *INDEXER_OPTIONS, "--every"),
@@ -317,7 +390,7 @@ def build_parser() -> ArgumentParser:
 def run_command(spark: SparkSession, args: Namespace) -> None:
     """Run a parsed command line, unless replacing its output would destroy one of its inputs."""
     if getattr(args, "overwrite", False):
-        for path in filter(None, (getattr(args, name, None) for name in INPUT_PATHS)):
+        for path in filter(None, [*(getattr(args, name, None) for name in INPUT_PATHS), *getattr(args, "folders", ())]):
             if files.contains(spark, args.output, path):
                 raise FileExistsError(f"{args.output} holds the input {path} and cannot be replaced")
     args.command(spark, args)

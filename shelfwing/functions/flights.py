@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 MONTH_FIELD = 1
 DELAY_FIELD = 15
 ORIGIN_FIELD = 16
+CAUSE_FIELDS = {"carrier": 24, "weather": 25, "traffic": 26, "security": 27, "aircraft": 28}
 FULL_WIDTH = 29
 HEADER_MARK = "Year"
 MISSING = "NA"
 
 NUMBER = r"\A *[+-]?\d+(\.\d+)? *\z"
+MINUTES = r"\A\d{1,9}\z"
 MONTH_NUMBER = r"\A(0?[1-9]|1[012])\z"
 
 
@@ -53,6 +55,11 @@ def number(field: Column) -> Column:
     return F.when(field.rlike(NUMBER), field.try_cast("double"))
 
 
+def minutes(field: Column) -> Column:
+    """The minutes that one to nine digits stand for; otherwise 0."""
+    return F.when(field.rlike(MINUTES), field.try_cast("bigint")).otherwise(0)
+
+
 def month_number(field: Column) -> Column:
     """The month 1 to 12 that one or two digits stand for; otherwise null."""
     return F.when(field.rlike(MONTH_NUMBER), field.try_cast("int"))
@@ -66,9 +73,9 @@ def delayed_as_text(delay: Column) -> Column:
     return (delay != MISSING) & (delay > "0")
 
 
-def delayed_as_number(minutes: Column) -> Column:
+def delayed_as_number(delay: Column) -> Column:
     """Whether the delay is above 0. A flight with an unknown delay is not delayed."""
-    return F.coalesce(minutes > 0, F.lit(False))
+    return F.coalesce(delay > 0, F.lit(False))
 
 
 def month_label(origin: Column | str, month: Column | str) -> Column:

@@ -4,6 +4,7 @@ r"""The text form of vocabularies, indexes and scores: one Python-style tuple pe
 
     (u'cat', 3)
     (u'cat', {u'a.txt': 0.4, u'caf\xe9.txt': 2.5E-5})
+    (u'the', {u'a.txt': 0.2})  # part 2 of 3
     (u'a.txt:b.txt', 0.1)
 
 Lines are matched against patterns and are never evaluated.
@@ -13,17 +14,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Java patterns for the parts of a line. Possessive loops keep long lines off the regex stack.
-_ESCAPE = r"\\(?:x\p{XDigit}{2}|u\p{XDigit}{4}|U00(?:0\p{XDigit}|10)\p{XDigit}{4}|[^xuU])"
+_ESCAPE = r"\\(?:x\p{XDigit}{2}|u\p{XDigit}{4}|U00(?:0\p{XDigit}|10)\p{XDigit}{4}|N\{[-\p{Alnum} ]++\}|[^xuUN])"
 _STRING = rf"""[uU]?(?:'(?:[^'\\\r\n]++|{_ESCAPE})*+'|"(?:[^"\\\r\n]++|{_ESCAPE})*+")"""
 _NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _ENTRY = rf"{_STRING}\s*+:\s*+{_NUMBER}"
 _OPENING = rf"\A\s*+\(\s*+({_STRING})\s*+,\s*+"
-_CLOSING = r"\s*+,?\s*+\)\s*+\z"
-INDEX_LINE = rf"{_OPENING}\{{\s*+(?:{_ENTRY}\s*+(?:,\s*+|(?=\}})))*+\}}{_CLOSING}"
-SCORE_LINE = rf"{_OPENING}({_NUMBER}){_CLOSING}"
+_CLOSING = r"\s*+,?\s*+\)\s*+"
+_PART = r" part (\d{1,9}) of (\d{1,9})\z"
+INDEX_LINE = rf"{_OPENING}\{{\s*+(?:{_ENTRY}\s*+(?:,\s*+|(?=\}})))*+\}}{_CLOSING}(?:#{_PART}|\z)"
+SCORE_LINE = rf"{_OPENING}({_NUMBER}|NaN){_CLOSING}\z"
 
 _SURROGATE_PAIR = r"\\u[dD][89abAB]\p{XDigit}{2}\\u[dD][c-fC-F]\p{XDigit}{2}"
 _PIECE = rf"[^\\]+|{_SURROGATE_PAIR}|\\[0-7]{{1,3}}|{_ESCAPE}"
+_IDEOGRAPH_CODE = r"(?<=\ACJK UNIFIED IDEOGRAPH-)\p{XDigit}{4,5}\z"
 _PLAIN_RUN = r"[\p{Print}&&[^'\\]]++"
 
 # The escapes of one letter and the characters that they stand for.
@@ -53,14 +56,22 @@ def _escaped(piece: Column) -> Column:
     )
 
 
+def _named_code(piece: Column) -> Column:
+    """The code point, in hex, of an escape that gives a character's Unicode name; null if there is none."""
+    name = F.upper(F.substr(piece, F.lit(4), F.length(piece) - 4))
+    known = F.try_reflect(F.lit("java.lang.Character"), F.lit("codePointOf"), name)
+    return F.coalesce(F.hex(known.cast("int")), F.regexp_substr(name, F.lit(_IDEOGRAPH_CODE)))
+
+
 def _unescaped(piece: Column) -> Column:
     """One escape or one run of plain text, decoded. Unknown escapes stay as they are."""
     is_octal = piece.rlike(r"\A\\[0-7]")
     digits = F.regexp_replace(piece, r"\\[xuU]?", "")
-    code = F.lpad(F.when(is_octal, F.conv(digits, 8, 16)).otherwise(digits), 8, "0")
+    in_hex = F.when(is_octal, F.conv(digits, 8, 16)).when(piece.startswith(r"\N"), _named_code(piece))
+    code = F.lpad(in_hex.otherwise(digits), 8, "0")
     short = F.map_from_arrays(F.lit(list(SHORT_ESCAPES)), F.lit(list(SHORT_ESCAPES.values())))
     return (
-        F.when(~piece.rlike(r"\A\\[0-7xuU]"), F.coalesce(F.try_element_at(short, piece), piece))
+        F.when(~piece.rlike(r"\A\\[0-7xuUN]"), F.coalesce(F.try_element_at(short, piece), piece))
         .when(piece.rlike(_SURROGATE_PAIR), F.decode(F.unhex(code), "UTF-16BE"))
         .when(code.rlike(r"(?i)\A0000d[89a-f]"), F.lit("\ufffd"))
         # A leading byte order mark fixes the byte order and lets U+FEFF itself be decoded.
@@ -88,19 +99,40 @@ def unquote(literal: Column) -> Column:
     return F.when(literal.contains("\\"), decoded).otherwise(body)
 
 
+def number(value: Column) -> Column:
+    """A double with all digits needed to read it back. Infinity has no literal but one that overflows."""
+    return F.replace(value.cast("string"), F.lit("Infinity"), F.lit("1e999"))
+
+
 def pair_line(name: Column, value: Column) -> Column:
-    """A line ``(u'name', value)``. Doubles are written with all digits needed to read them back."""
+    """A line ``(u'name', value)``."""
     return F.concat(F.lit("("), quote(name), F.lit(", "), value.cast("string"), F.lit(")"))
 
 
 def index_line(word: Column, postings: Column) -> Column:
     """The line of one word, given its list of ``(book, weight)``."""
-    entries = F.transform(
-        postings, lambda entry: F.concat(quote(entry.book), F.lit(": "), entry.weight.cast("string"))
-    )
+    entries = F.transform(postings, lambda entry: F.concat(quote(entry.book), F.lit(": "), number(entry.weight)))
     return pair_line(word, F.concat(F.lit("{"), F.array_join(entries, ", "), F.lit("}")))
 
 
+def part_mark(part: Column, n_parts: Column) -> Column:
+    """The comment that ends the line of a list that spans several; empty for a whole list."""
+    return F.when(n_parts > 1, F.format_string("  # part %d of %d", part, n_parts)).otherwise("")
+
+
+def marked_part(line: Column) -> tuple[Column, Column]:
+    """Which part of its word's list a well-formed index line is, from 1, and of how many."""
+    comment = F.substring_index(F.right(line, F.lit(40)), "#", -1)
+    return tuple(F.coalesce(F.regexp_extract(comment, _PART, group).try_cast("int"), F.lit(1)) for group in (1, 2))
+
+
+def is_index_line(line: Column) -> Column:
+    """Whether a line is a well-formed index line, in which every named character exists."""
+    escapes = F.regexp_extract_all(line, F.lit(_ESCAPE), 0)
+    known = F.forall(escapes, lambda piece: ~piece.startswith(r"\N") | _named_code(piece).isNotNull())
+    return line.rlike(INDEX_LINE) & (~line.contains(r"\N") | known)
+
+
 def leading_text(line: Column) -> Column:
     """The first member of a well-formed line: an index line's word or a score line's pair."""
     return unquote(F.regexp_extract(line, _OPENING, 1))

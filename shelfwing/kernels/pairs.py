@@ -44,7 +44,7 @@ def _clear_skipped(tile: Tile, scores: np.ndarray) -> None:
 
 def _best_first(tile: Tile, scores: np.ndarray, cells: Cells) -> Cells:
     """The cells by exact score descending, then by the earlier and the later name."""
-    a, b = tile.rows[cells[0]], tile.columns[cells[1]]
+    a, b = tile.name_places[tile.rows[cells[0]]], tile.name_places[tile.columns[cells[1]]]
     return _subset(cells, np.lexsort((np.maximum(a, b), np.minimum(a, b), -tile.residues(cells), -scores[cells])))
 
 
@@ -100,7 +100,8 @@ def strongest_links(tile: Tile, fields: Sequence[str], threshold: Fraction) -> B
     Any other pair is the weakest link of a cycle, so it is in no larger graph's forest either.
     """
     scores = _scores_reaching(tile, threshold)
-    component = np.arange(len(tile.length))
+    component = tile.name_places
+    scores[component[tile.rows, None] == component[tile.columns]] = 0
     while scores.any():
         of_row, of_column = component[tile.rows], component[tile.columns]
         best = np.full(len(component), np.finfo(np.float64).tiny)
@@ -112,16 +113,41 @@ def strongest_links(tile: Tile, fields: Sequence[str], threshold: Fraction) -> B
         scores[component[tile.rows, None] == component[tile.columns]] = 0
 
 
-def row_segments(tile: Tile, fields: Sequence[str]) -> Batches:
-    """Each row's scores as one list in name order, without the book's score against itself."""
+def path_widths(tile: Tile, fields: Sequence[str]) -> Batches:
+    """For each book of a diagonal tile, the weakest score on its best chain of pairs to one central book."""
     scores = tile.scores()
-    ordinal = tile.values("ord")
-    others = ordinal[tile.rows, None] != ordinal[tile.columns]
-    offsets = np.concatenate(([0], np.cumsum(others.sum(axis=1))))
-    first = ordinal[tile.columns[0]]
-    first_pos = first - (ordinal[tile.rows] < first)
-    segments = pa.ListArray.from_arrays(offsets, scores[others])
-    yield pa.record_batch([tile.books["book"].take(tile.rows), first_pos, segments], names=fields)
+    scores += scores.T
+    widths, is_open = np.zeros(len(scores)), np.ones(len(scores), bool)
+    widths[np.median(scores, axis=1).argmax()] = np.inf
+    while is_open.any():
+        book = np.where(is_open, widths, -1).argmax()
+        is_open[book] = False
+        widths = np.maximum(widths, np.minimum(scores[book], widths[book]))
+    yield pa.record_batch([tile.books["book"], widths], names=fields)
+
+
+def _lists(values: np.ndarray, wanted: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(wanted.sum(axis=1)))), values)
+
+
+def row_segments(tile: Tile, fields: Sequence[str]) -> Batches:
+    """Each book's ``scores`` against the other side in name order, itself left out, from ``first_pos`` of its row.
+
+    ``residues``, if asked for, belong to the scores against later books, which end the list.
+    """
+    scores, ordinal = tile.scores(), tile.values("ord")
+    views = [(tile.rows, tile.columns, scores), (tile.columns, tile.rows, scores.T)]
+    for own, others, values in [(tile.rows, tile.columns, scores + scores.T)] if tile.on_diagonal else views:
+        different, later = own[:, None] != others, own[:, None] < others
+        segments = {
+            "book": tile.books["book"].take(own),
+            "ord": ordinal[own],
+            "first_pos": ordinal[others[0]] - (own < others[0]),
+            "scores": _lists(values[different], different),
+        }
+        if "residues" in fields:
+            segments["residues"] = _lists(tile.residues(np.nonzero(later)), later)
+        yield pa.record_batch({field: segments[field] for field in fields})
 
 
 def largest_contributions(tile: Tile, fields: Sequence[str], threshold: Fraction) -> Batches:

@@ -1,6 +1,7 @@
 """One tile of a score matrix: a block of books as its rows and a block as its columns."""
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +59,12 @@ class Tile:
         self._is_whole = pa.types.is_integer(entries.field("n").type)
         self._dots = None
 
+    @cached_property
+    def name_places(self) -> np.ndarray:
+        """For each position, the first with the same name: a book can be both a row and a column."""
+        names = self.books["book"].dictionary_encode().indices.to_numpy()
+        return np.searchsorted(names, names)
+
     def values(self, name: str) -> np.ndarray:
         """One column of the books, by position."""
         return self.books[name].to_numpy(zero_copy_only=False)
@@ -94,6 +101,21 @@ class Tile:
             total += left @ right.T
         return np.triu(total, 1) if self.on_diagonal else total
 
+    def _double_product(self) -> np.ndarray:
+        """The product of the amounts. An infinite one must not meet the zeros of books without its word."""
+        infinite = np.unique(self._word[np.isinf(self._amount)])
+        if not len(infinite):
+            return self._product(self._amount)
+        total = self._product(np.where(np.isin(self._word, infinite), 0, self._amount))
+        for word in infinite:
+            amounts = np.full(len(self.length), np.nan)
+            amounts[self._owner[self._word == word]] = self._amount[self._word == word]
+            in_rows, in_columns = ~np.isnan(amounts[self.rows]), ~np.isnan(amounts[self.columns])
+            with np.errstate(invalid="ignore"):
+                products = np.outer(amounts[self.rows[in_rows]], amounts[self.columns[in_columns]])
+                total[np.ix_(in_rows, in_columns)] += products
+        return np.triu(total, 1) if self.on_diagonal else total
+
     def scores(self) -> np.ndarray:
         """The score of every cell. A diagonal tile is filled above its diagonal only.
 
@@ -102,7 +124,7 @@ class Tile:
         """
         # No dot product exceeds the largest sum of squares, and up to 2**24 single precision is exact.
         is_small = self._is_whole and np.bincount(self._owner, self._amount**2).max(initial=0) <= 2**24
-        self._dots = self._product(self._amount.astype(np.float32) if is_small else self._amount)
+        self._dots = self._product(self._amount.astype(np.float32)) if is_small else self._double_product()
         lengths = np.outer(self.length[self.rows], self.length[self.columns])
         return np.divide(self._dots, lengths, out=lengths)
 

@@ -112,6 +112,26 @@ def audit_files(lines: DataFrame) -> DataFrame:
     )
 
 
+def minutes_by_cause(lines: DataFrame) -> DataFrame:
+    """Per origin and ``cause``: the flights that it delayed, its ``minutes``, and their share of all causes'.
+
+    Headers and lines without all fields are skipped. Causes become rows only after the lines are summed.
+    """
+    line, causes = F.col("line_text"), flights.CAUSE_FIELDS
+    complete = lines.where(~flights.is_header(line) & (flights.width(line) >= flights.FULL_WIDTH))
+    fields = complete.select(F.split(line, ",", flights.FULL_WIDTH + 1).alias("fields"))
+    parsed = fields.select(
+        fields.fields[flights.ORIGIN_FIELD].alias("origin"),
+        *(flights.minutes(fields.fields[position]).alias(cause) for cause, position in causes.items()),
+    )
+    sums = (f"struct('{name}' AS cause, count_if({name} > 0) AS n_flights, sum({name}) AS minutes)" for name in causes)
+    origins = parsed.groupBy("origin").agg(
+        F.expr(f"array({', '.join(sums)}) AS causes"), F.expr(f"sum({' + '.join(causes)}) AS total")
+    )
+    rows = origins.selectExpr("origin", "total", "inline(causes)")
+    return rows.withColumn("pct_minutes", flights.percentage("minutes", "total")).drop("total")
+
+
 def compare_delay_rules(lines: DataFrame) -> DataFrame:
     """Per origin and month, the percentage delayed when the delay is read as text and as a number."""
     both = line_flights(lines).withColumn("by_number", DELAY_RULES["number"](F.col("delay")))

@@ -113,6 +113,28 @@ def _connecting_links(blocks: tiles.Blocks, threshold: float, block_size: int, e
     return first.union(tiles.map_pairs_involving(outside, inside, kernel, EXACT_SCORES, threshold, block_size))
 
 
+def _forest_links(blocks: tiles.Blocks, block_size: int) -> DataFrame:
+    """Pairs among which the whole maximum spanning forest lies.
+
+    In a large corpus all books first meet the strongest block, which chains each to one central book. The
+    weakest score on its chain is a book's floor. A pair under the floors of both its books would be the
+    weakest link of a cycle, so a book goes on only to the blocks in which it can reach its floor.
+    """
+    kernel = partial(pairs.strongest_links, threshold=as_fraction(0))
+    if blocks.total <= BLOCKS_IN_ONE_PASS * block_size:
+        return tiles.map_pairs(blocks, kernel, EXACT_SCORES)
+    with_strongest = blocks.placed(f"IF(block = 0, {blocks.count}, 1)")
+    first = write_scratch(tiles.map_triangle(with_strongest, kernel, EXACT_SCORES, 2 * blocks.count))
+    widths = tiles.map_triangle(blocks.placed(1).where("block = 0"), pairs.path_widths, "via string, width double", 1)
+    steps = first.selectExpr("stack(2, book_a, book_b, book_b, book_a) AS (book, via)", "score")
+    floors = look_up(steps, widths, ["via"]).groupBy("book").agg(F.expr("max(least(score, width)) AS floor"))
+    # Measured in units of its own floor, every book needs a score of 1.
+    floored = blocks.vectors.join(floors, "book", "left")
+    scaled = floored.withColumn("strength", F.expr("strength / greatest(floor, 1e-100)"))
+    rows = tiles.Blocks(checkpoint(scaled), block_size)
+    return first.union(tiles.map_matches(rows, blocks, kernel, EXACT_SCORES, min_score=1, first_column=1)).distinct()
+
+
 def spanning_forest(
     vectors: DataFrame, block_size: int = BLOCK_SIZE, edges_per_task: int = EDGES_PER_TASK
 ) -> DataFrame:
@@ -120,8 +142,7 @@ def spanning_forest(
 
     Cutting it at any score gives the single-link clusters for that threshold.
     """
-    kernel = partial(pairs.strongest_links, threshold=as_fraction(0))
-    links = _links(vectors, block_size, lambda blocks: tiles.map_pairs(blocks, kernel, EXACT_SCORES))
+    links = _links(vectors, block_size, lambda blocks: _forest_links(blocks, block_size))
     forest = reduce(DataFrame.union, (added for added, _ in _merge_steps(links, edges_per_task)))
     return forest.selectExpr("link.book_a", "link.book_b", "-link.cost AS score")
 

@@ -1,7 +1,8 @@
 """Parsing, cleaning, checking and merging index records.
 
 A record frame has a ``word`` and its ``postings``, a list of ``(book, weight)``. Records of several
-indexes are told apart by ``index_dir``.
+indexes are told apart by ``index_dir``. A record is number ``part`` of ``n_parts`` of its word's list, counted
+from 1; without those columns, every record is a whole list.
 """
 
 from pyspark.sql import DataFrame
@@ -18,15 +19,15 @@ MAX_WEIGHT_SUM = 1.000001
 def parse_lines(lines: DataFrame) -> DataFrame:
     """The records in the well-formed ``line_text``s, each book once. Other columns stay."""
     line = F.col("line_text")
-    parsed = lines.where(line.rlike(literals.INDEX_LINE)).withColumns(
-        {"word": literals.leading_text(line), "postings": literals.index_entries(line)}
-    )
+    fields = (literals.leading_text(line), literals.index_entries(line), *literals.marked_part(line))
+    well_formed = lines.where(literals.is_index_line(line))
+    parsed = well_formed.withColumns(dict(zip(("word", "postings", "part", "n_parts"), fields)))
     return parsed.drop("line_text").withColumn("postings", last_per_book(F.col("postings")))
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The lines that ``parse_lines`` leaves out: blank, cut, or with a weight that is no number."""
-    return lines.where(~F.col("line_text").rlike(literals.INDEX_LINE))
+    return lines.where(~literals.is_index_line(F.col("line_text")))
 
 
 def clean_records(records: DataFrame) -> DataFrame:
@@ -45,7 +46,8 @@ def gather_postings(postings: DataFrame, postings_per_record: int) -> DataFrame:
     """One record per word, or several for a word with more than ``postings_per_record`` books."""
     entry = F.struct("book", *(name for name in postings.columns if name not in ("word", "book")))
     parts = with_parts(postings, ["word"], "book", postings_per_record)
-    return parts.groupBy("word", "part").agg(F.sort_array(F.collect_list(entry)).alias("postings")).drop("part")
+    records = parts.groupBy("word", "part", "n_parts").agg(F.sort_array(F.collect_list(entry)).alias("postings"))
+    return records.selectExpr("word", "postings", "part + 1 AS part", "n_parts")
 
 
 def audit_indexes(records: DataFrame) -> DataFrame:

@@ -1,30 +1,71 @@
-"""Jobs that take a corpus apart: its files, lines, tokens and word counts."""
+"""Jobs that load a corpus and take it apart: its files, lines, tokens and word counts."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwing.functions.paths import base_name
 from shelfwing.operators import catalog, sketches, tokens
 from shelfwing.sources import files, formats
 from shelfwing.sources.corpus import read_corpus_table
+from shelfwing.sources.folders import read_folders
+from shelfwing.sources.rejects import rejects_path, set_aside
 from shelfwing.sources.tables import read_stop_words, read_table
-from shelfwing.workspace import scratch_path, spread
+from shelfwing.workspace import checkpoint, scratch_path, spread
 
 FORWARD_RECORDS = "book string, first_pos bigint, terms array<struct<word: string, n: bigint>>"
 
 
-def write_forward_index(corpus: DataFrame, output: str, overwrite: bool = False) -> DataFrame:
-    """Store each book's ordered list of strip tokens and their counts, and return the records."""
-    records = catalog.forward_records(tokens.term_counts(tokens.strip_tallies(corpus)))
+@dataclass(frozen=True)
+class LoadedCorpus:
+    """The stored ``books`` of a load, and its ``quarantine`` of ``file_path`` and ``reason``."""
+
+    books: DataFrame
+    quarantine: DataFrame
+
+
+def load_corpus(
+    spark: SparkSession, folder: str, output: str, overwrite: bool = False, skip_bookkeeping: bool = True
+) -> LoadedCorpus:
+    """Store the plain and gzip-compressed books under ``folder`` as a table that the other jobs can read.
+
+    It has ``file_path`` (with the folder as ``/``), ``book``, ``status`` and ``file_text``. Files that cannot be
+    read, and Spark's bookkeeping files unless they are wanted, are listed beside it with the reason.
+    """
+    files.require_free(spark, output, rejects_path(output), overwrite=overwrite)
+    found = read_folders(spark, folder, skip_bookkeeping=skip_bookkeeping)
+    found = checkpoint(found.selectExpr("inner_path AS file_path", "status", "file_text", "reason"))
+    books = found.select("file_path", base_name("file_path").alias("book"), "status", "file_text")
+    others = found.where("file_text IS NULL").selectExpr("file_path", "coalesce(reason, 'bookkeeping') AS reason")
+    formats.save(books.where("file_text IS NOT NULL"), output, "snappy", overwrite)
+    set_aside(others, "files that were not read", rejects_path(output), overwrite)
+    return LoadedCorpus(
+        formats.load(spark, output, "snappy", books.schema),
+        formats.load(spark, rejects_path(output), "snappy", others.schema),
+    )
+
+
+def write_forward_index(
+    corpus: DataFrame, output: str, overwrite: bool = False, words_per_record: int = catalog.WORDS_PER_RECORD
+) -> DataFrame:
+    """Store each book's ordered list of strip tokens and their counts, and return the records.
+
+    A list of more than ``words_per_record`` words continues in further records, from their ``first_pos``.
+    """
+    records = catalog.forward_records(tokens.term_counts(tokens.strip_tallies(corpus)), words_per_record)
     formats.save(records, output, "snappy", overwrite)
     return formats.load(corpus.sparkSession, output, "snappy", FORWARD_RECORDS)
 
 
-def describe_corpus(corpus: DataFrame, output: str, overwrite: bool = False) -> None:
+def describe_corpus(
+    corpus: DataFrame, output: str, overwrite: bool = False, words_per_record: int = catalog.WORDS_PER_RECORD
+) -> None:
     """Store a corpus's ``catalog``, its numbered ``lines`` and its ``forward_index`` under ``output``."""
     files.require_free(corpus.sparkSession, output, overwrite=overwrite)
     formats.save(catalog.file_catalog(corpus), f"{output}/catalog", "snappy", overwrite)
     formats.save(tokens.numbered_lines(corpus), f"{output}/lines", "snappy", overwrite)
-    write_forward_index(corpus, f"{output}/forward_index", overwrite)
+    write_forward_index(corpus, f"{output}/forward_index", overwrite, words_per_record)
 
 
 def corpus_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

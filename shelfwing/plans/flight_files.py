@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfwing.functions.flights import month_label
 from shelfwing.operators import flight_lines
 from shelfwing.operators.delays import added_counts, with_percentage
-from shelfwing.sources import files
+from shelfwing.sources import files, formats
 from shelfwing.sources.rejects import rejects_path, report_rejects, set_aside
 from shelfwing.sources.reports import read_report, write_report
 from shelfwing.sources.tables import read_table
@@ -64,6 +64,14 @@ def publish_delay_report_copies(
     return DelayReport(rates, _set_short_lines_aside(tallies, output, overwrite))
 
 
+def publish_cause_report(lines: DataFrame, output: str, overwrite: bool = False) -> DataFrame:
+    """Store, as Parquet, how each origin's delay minutes divide among the five causes, and return that."""
+    files.require_free(lines.sparkSession, output, overwrite=overwrite)
+    report = flight_lines.minutes_by_cause(lines)
+    formats.save(report, output, "snappy", overwrite)
+    return formats.load(lines.sparkSession, output, "snappy", report.schema)
+
+
 def load_flight_lines(lines: DataFrame, output: str) -> DataFrame:
     """Load numbered lines into a typed table, quarantine the unreadable ones, and return the table.
 

@@ -10,17 +10,26 @@ from shelfwing.operators.vectors import own_vocabulary_vectors, term_vectors
 from shelfwing.operators.vocabulary import VOCABULARY_SIZE
 from shelfwing.sources.corpus import read_corpus_table
 from shelfwing.sources.tables import read_stop_words, read_table
-from shelfwing.sources.vocabulary import load_vocabulary
+from shelfwing.sources.vocabulary import load_vocabulary, wordless_lines
 from shelfwing.workspace import checkpoint
 
 
 @dataclass(frozen=True)
 class Indexer:
-    """How the index jobs turn texts into vectors: split words, stop words and a given vocabulary."""
+    """How the index jobs turn texts into vectors: split words, stop words and a given vocabulary.
+
+    ``wordless`` holds the lines of the vocabulary's file that name no word, if it comes from one.
+    """
 
     vocabulary: DataFrame
     stop_words: Collection[str] = ()
     stop_mode: str = "first_per_line"
+    wordless: DataFrame | None = None
+
+    @classmethod
+    def from_lines(cls, lines: DataFrame, stop_words: Collection[str], stop_mode: str = "first_per_line") -> "Indexer":
+        """The indexer for the numbered lines of a vocabulary file."""
+        return cls(load_vocabulary(lines), stop_words, stop_mode, wordless_lines(lines))
 
     def vectors(self, texts: DataFrame, key: str = "book") -> DataFrame:
         """The checkpointed term vector of every document in ``texts``."""
@@ -30,7 +39,7 @@ class Indexer:
 
 def read_indexer(spark: SparkSession, data_dir: str) -> Indexer:
     """The indexer for the vocabulary in ``vocabulary_lines`` and the base stop words."""
-    return Indexer(load_vocabulary(read_table(spark, data_dir, "vocabulary_lines")), read_stop_words(spark, data_dir))
+    return Indexer.from_lines(read_table(spark, data_dir, "vocabulary_lines"), read_stop_words(spark, data_dir))
 
 
 def indexed_books(spark: SparkSession, data_dir: str) -> DataFrame:

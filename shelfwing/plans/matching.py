@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwing.functions.paths import folder
-from shelfwing.operators import approximate, graph, index_scores, neighbours, search, similarity
+from shelfwing.operators import approximate, graph, index_scores, neighbours, phrases, search, similarity
 from shelfwing.operators.stored_index import greatest_weights
 from shelfwing.operators.vectors import tfidf_unit_vectors, weight_vectors
 from shelfwing.plans.inputs import indexed_books, read_indexer
+from shelfwing.sources import files, formats
 from shelfwing.sources.corpus import read_corpus_table
 from shelfwing.sources.tables import read_table
+from shelfwing.workspace import scratch_path
 
 # Two books count as similar from this score on.
 SIMILAR = 0.004
@@ -23,6 +25,14 @@ def match_archive(vectors: DataFrame, records: DataFrame, vocabulary: DataFrame,
     return matches.selectExpr("query AS book", "rank", "book[0] AS index_dir", "book[1] AS archived_book", "score")
 
 
+def build_position_index(corpus: DataFrame, output: str, overwrite: bool = False) -> DataFrame:
+    """Store every word's files and positions as Parquet, each file sorted by word, and return that."""
+    files.require_free(corpus.sparkSession, output, overwrite=overwrite)
+    positions = phrases.word_positions(corpus)
+    formats.save(positions.sortWithinPartitions("word"), output, "snappy", overwrite)
+    return formats.load(corpus.sparkSession, output, "snappy", positions.schema)
+
+
 def nearest_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every book its ten most similar books."""
     return neighbours.nearest_books(indexed_books(spark, data_dir), 10)
@@ -89,6 +99,12 @@ def search_all_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.books_with_all_terms(read_table(spark, data_dir, "search_requests"), vectors, indexer.vocabulary)
 
 
+def search_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the positions of all words, and answer every search request from them as an exact phrase."""
+    index = build_position_index(read_corpus_table(spark, data_dir), scratch_path(spark, "positions"))
+    return phrases.phrase_books(read_table(spark, data_dir, "search_requests"), index, 10)
+
+
 def approx_nearest_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find nearly all of each book's ten most similar books, without scoring every pair."""
     return approximate.likely_nearest_books(indexed_books(spark, data_dir), 10)

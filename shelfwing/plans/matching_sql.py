@@ -1,6 +1,6 @@
 """The results of ``matching`` in DuckDB SQL, where rounding cannot decide a rank."""
 
-from shelfwing.plans.inputs_sql import INDEXED_BOOKS, SCORES, SPLIT_POSTINGS
+from shelfwing.plans.inputs_sql import BOOK_NAME, INDEXED_BOOKS, SCORES, SPLIT_POSTINGS
 
 NEIGHBOURS = f"""
 {INDEXED_BOOKS}, {SCORES},
@@ -65,3 +65,21 @@ sizes AS (
 held AS (SELECT request_id, book, count(*) AS n_terms FROM asked JOIN postings USING (word) GROUP BY ALL)
 SELECT request_id, n_terms, n_unknown, count(book) AS n_books
 FROM sizes LEFT JOIN held USING (request_id, n_terms) GROUP BY ALL"""
+
+PHRASE_SEARCH_RESULTS = f"""
+WITH requests AS (
+    SELECT DISTINCT request_id, [lower(word) FOR word IN regexp_extract_all(search_text, '[A-Za-z0-9]+')] AS words
+    FROM search_requests
+), asked AS (
+    SELECT request_id, len(words) AS n_words, generate_subscripts(words, 1) AS place, unnest(words) AS word
+    FROM requests
+), written AS (
+    SELECT file_path, {BOOK_NAME} AS book, generate_subscripts(words, 1) AS pos, lower(unnest(words)) AS word
+    FROM (SELECT file_path, regexp_extract_all(file_text, '[A-Za-z0-9]+') AS words FROM book_files)
+), matches AS (
+    SELECT request_id, book FROM asked JOIN written USING (word)
+    GROUP BY request_id, n_words, book, file_path, pos - place HAVING count(*) = n_words
+)
+SELECT request_id, (row_number() OVER (PARTITION BY request_id ORDER BY count(*) DESC, book))::INT AS rank, book,
+       count(*) AS n_matches, count(*) OVER (PARTITION BY request_id) AS n_books
+FROM matches GROUP BY request_id, book QUALIFY rank <= 10"""

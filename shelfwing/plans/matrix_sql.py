@@ -1,6 +1,6 @@
 """The results of ``matrix`` in DuckDB SQL."""
 
-from shelfwing.plans.inputs_sql import SCORES, SELF_INDEXED_BOOKS
+from shelfwing.plans.inputs_sql import BASE_STOP_WORDS, BOOK_NAME, SCORES, SELF_INDEXED_BOOKS, STRIP_TOKENS
 
 MATRIX = f"""
 {SELF_INDEXED_BOOKS}, {SCORES},
@@ -36,3 +36,25 @@ TOP_PAIRS = f"""
 WITH {SELF_INDEXED_BOOKS}, {SCORES}
 SELECT (row_number() OVER (ORDER BY score DESC, book_a, book_b))::INT AS rank, book_a, book_b, score
 FROM scores WHERE book_a < book_b QUALIFY rank <= 10"""
+
+TOP_PAIRS_BY_FOLDER = f"""
+WITH texts AS (
+    SELECT array_to_string(string_split(file_path, '/')[:-2], '/') AS part, {BOOK_NAME} AS book, file_text AS text
+    FROM book_files
+), {BASE_STOP_WORDS}, {STRIP_TOKENS},
+counts AS (
+    SELECT coalesce(part, '') AS folder, book, word, count(*) AS n, sum(n) OVER (PARTITION BY folder, book) AS length
+    FROM strip_tokens GROUP BY folder, book, word
+),
+own AS (
+    SELECT folder, word FROM counts WHERE word NOT IN (FROM stops) AND NOT regexp_full_match(word, '[0-9]+')
+    GROUP BY folder, word QUALIFY row_number() OVER (PARTITION BY folder ORDER BY max(n) DESC, word) <= 1000
+),
+postings AS (FROM counts JOIN own USING (folder, word)),
+scores AS (
+    SELECT a.folder, a.book AS book_a, b.book AS book_b, sum(a.n * b.n) / any_value(a.length * b.length) AS score
+    FROM postings a JOIN postings b ON a.folder = b.folder AND a.word = b.word AND a.book < b.book GROUP BY ALL
+)
+SELECT folder, (row_number() OVER (PARTITION BY folder ORDER BY score DESC, book_a, book_b))::INT AS rank,
+       book_a, book_b, score
+FROM scores QUALIFY rank <= 10"""

@@ -1,21 +1,15 @@
 """A corpus as one row per file: ``file_path``, ``book`` (its base name) and ``text``."""
 
-import re
-from collections.abc import Iterable, Iterator
-from urllib.parse import quote
+import logging
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfwing.functions.paths import base_name, decoded_uri
-from shelfwing.sources import files
+from shelfwing.functions.paths import base_name
+from shelfwing.sources.folders import read_folders
 from shelfwing.sources.tables import read_table
-from shelfwing.workspace import spread
+from shelfwing.workspace import checkpoint, spread
 
-# The names that Hadoop and Spark give to their own markers and unfinished output.
-BOOKKEEPING = re.compile(r"_(SUCCESS|temporary|spark_metadata|started_\d+|committed_\d+)")
+logger = logging.getLogger(__name__)
 
 
 def as_corpus(book_files: DataFrame) -> DataFrame:
@@ -28,34 +22,13 @@ def read_corpus_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_corpus(spread(read_table(spark, data_dir, "book_files")))
 
 
-def _listing(spark: SparkSession, uris: Iterable[str]) -> DataFrame:
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
-    return listed.withColumn("file_path", decoded_uri(F.regexp_replace("uri", r"\A(\w+):///", "$1:/")))
-
-
-def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for listed in batch.to_pylist():
-            file_system, path = FileSystem.from_uri(quote(re.sub(r"\As3a:", "s3:", listed["uri"]), safe="%:/@"))
-            with file_system.open_input_file(path) as file:
-                yield pa.record_batch({"file_path": [listed["file_path"]], "content": [file.read()]})
-
-
 def read_corpus_folders(spark: SparkSession, *paths: str) -> DataFrame:
-    """The corpus made of the UTF-8 files in and below the given folders.
+    """The corpus made of the plain and gzip-compressed files in and below the given folders, read once.
 
-    Hidden files, whose names start with a dot, and ``BOOKKEEPING`` files are left out. Spark's file
-    source passes over two more kinds, which are added here: empty files, and names that start with
-    an underscore, which tasks read through Arrow's file systems.
+    An unreadable file has null text, and Spark's bookkeeping files are left out. A warning counts both.
     """
-    for path in paths:
-        files.require_listable(spark, path)
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
-    scanned = set(scan.inputFiles())
-    contents = scan.select(decoded_uri("_metadata.file_path").alias("file_path"), "content")
-    empty = _listing(spark, scanned).join(contents, "file_path", "left_anti")
-    contents = contents.union(empty.selectExpr("file_path", "X''"))
-    underscored = {uri for path in paths for uri in files.find_files(spark, path, "_*", BOOKKEEPING)} - scanned
-    if underscored:
-        contents = contents.union(_listing(spark, underscored).mapInArrow(_fetch, "file_path string, content binary"))
-    return as_corpus(contents.selectExpr("file_path", "make_valid_utf8(string(content)) AS file_text"))
+    found = checkpoint(read_folders(spark, *paths))
+    n_skipped, n_unreadable = found.selectExpr("count_if(status = 'skipped')", "count(reason)").first()
+    if n_skipped or n_unreadable:
+        logger.warning("bookkeeping files skipped: %d; unreadable files taken as empty: %d", n_skipped, n_unreadable)
+    return as_corpus(found.where("status != 'skipped'").select("file_path", "file_text"))

@@ -1,9 +1,6 @@
 """Folder operations through Hadoop's file system API, so any path that Spark reads will do."""
 
-import re
-from collections.abc import Callable, Iterator
 from itertools import count
-from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -32,14 +29,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def contains(spark: SparkSession, folder: str, path: str) -> bool:
-    """Whether ``path`` is ``folder`` or lies below it."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its scheme, without a final slash."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.makeQualified(location).toString().rstrip("/")
 
-    def qualified(name: str) -> str:
-        file_system, location = hadoop_path(spark, name)
-        return file_system.makeQualified(location).toString().rstrip("/") + "/"
 
-    return qualified(path).startswith(qualified(folder))
+def contains(spark: SparkSession, folder: str, path: str) -> bool:
+    """Whether ``path`` is ``folder`` or lies below it."""
+    return f"{qualified(spark, path)}/".startswith(f"{qualified(spark, folder)}/")
 
 
 def is_finished(spark: SparkSession, path: str) -> bool:
@@ -47,13 +45,13 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{SUCCESS_MARKER}")
 
 
-def find_attempt(spark: SparkSession, folder: str, finished: Callable[[SparkSession, str], bool]) -> tuple[str, bool]:
+def find_attempt(spark: SparkSession, folder: str) -> tuple[str, bool]:
     """The path of a finished attempt in ``folder`` and true, or else a path for a new one and false."""
     for number in count(1):
         path = f"{folder}/attempt-{number}"
         if not exists(spark, path):
             return path, False
-        if finished(spark, path):
+        if is_finished(spark, path):
             return path, True
 
 
@@ -65,36 +63,6 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def find_files(spark: SparkSession, root: str, name: str, excluded: re.Pattern) -> Iterator[str]:
-    """The URIs of the visible files under ``root`` that match the glob ``name`` or lie in a folder that does."""
-    file_system, level = hadoop_path(spark, root)
-    while file_system.globStatus(level.suffix("/*")):
-        for match in file_system.globStatus(level.suffix(f"/{name}")):
-            if excluded.fullmatch(match.getPath().getName()):
-                continue
-            found = file_system.listFiles(match.getPath(), True)
-            while found.hasNext():
-                location = found.next().getPath()
-                if not location.getName().startswith(".") and not excluded.fullmatch(location.getName()):
-                    yield location.toUri().toString()
-        level = level.suffix("/*")
-
-
-def require_listable(spark: SparkSession, path: str) -> None:
-    """Fail if Java would silently pass over local files because its locale cannot spell their names."""
-    file_system, location = hadoop_path(spark, path)
-    encoding = spark.sparkContext._jvm.System.getProperty("sun.jnu.encoding")
-    if file_system.getScheme() == "file" and encoding != "UTF-8":
-        if not all(str(found).isascii() for found in Path(location.toUri().getPath()).rglob("*")):
-            raise RuntimeError(f"{path} holds names outside ASCII; start Spark with LC_ALL=C.UTF-8 to read them")
-
-
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
-    file_system, location = hadoop_path(spark, path)
-    file_system.create(location).close()
-
-
 def folder_bytes(spark: SparkSession, path: str) -> int:
     """The size of a folder's files, checksums excepted."""
     file_system, location = hadoop_path(spark, path)

@@ -15,8 +15,7 @@ from shelfwing.workspace import BROADCAST_BYTES, collect_values
 
 logger = logging.getLogger(__name__)
 
-# How many line numbers a warning names, and the memory that a broadcast word takes beyond its text.
-LINES_IN_WARNING = 20
+# The memory that a broadcast word takes beyond its text.
 BYTES_PER_ENTRY = 64
 
 
@@ -39,21 +38,15 @@ def wordless_lines(lines: DataFrame) -> DataFrame:
     return _with_word(lines).where("word IS NULL").drop("word")
 
 
-def _warn_of_wordless_lines(lines: DataFrame) -> None:
-    """Log the numbers of the first few ``wordless_lines``."""
-    first = wordless_lines(lines).select("line_no").orderBy("line_no").take(LINES_IN_WARNING + 1)
-    if first:
-        numbers = ", ".join(str(row.line_no) for row in first[:LINES_IN_WARNING])
-        logger.warning("vocabulary lines without a word: %s%s", numbers, " and more" * (len(first) > LINES_IN_WARNING))
-
-
 def load_vocabulary(lines: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """The words of a vocabulary file, ready for joins, after a warning about lines without one.
+    """The words of a vocabulary file, ready for joins, after a warning that counts the lines without one.
 
     The result is marked for broadcast only if the file measures at most ``broadcast_bytes``.
     """
-    _warn_of_wordless_lines(lines)
-    size = lines.selectExpr(f"coalesce(sum(octet_length(line_text) + {BYTES_PER_ENTRY}), 0)").first()[0]
+    total_bytes = f"coalesce(sum(octet_length(line_text) + {BYTES_PER_ENTRY}), 0)"
+    size, n_wordless = _with_word(lines).selectExpr(total_bytes, "count_if(word IS NULL)").first()
+    if n_wordless:
+        logger.warning("vocabulary lines without a word: %d", n_wordless)
     words = listed_words(lines).select("word")
     return F.broadcast(words) if size <= broadcast_bytes else words
 

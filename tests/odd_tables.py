@@ -172,6 +172,11 @@ INDEX_LINES = [
     r"""(u'', {u'x\': 1, "y}.txt': 0.5, u'back\\slash\\': 0., u'a.txt': -1.5})""",
     r"(u'caf\xe9', {u'\u0436\U0001f408\t\101\0\ufeff.txt': 0.25, u'\\u0041': 0.125, u'': 3})",
     "  ( U\"a:b\" , { 'a' : 1 , 'b:c' :+2 , 'a:b':3, 'c':4, 'u': 5, '\u00e9 ': 6, } , ) ",
+    r"(u'\N{BULLET}', {u'\N{latin small letter e with acute}': 0.5, u'\\N{BULLET}\N{CJK UNIFIED IDEOGRAPH-4E2D}': 1})",
+    r"(u'owl', {u'\N{NO SUCH CHARACTER}': 0.1, u'c.txt': 0.2})",
+    r"(u'owl', {u'\N': 0.1, u'c.txt': 0.2})",
+    "(u'huge', {u'a.txt': 1e999, u'd.txt': 0.5})",
+    "(u'owl # part 1 of 2', {u'a.txt': 0.5, u'# part 1 of 2': 0.5})",
     "(u'owl', {})",
     "(u'owl', {u'solo.txt': 1.0})",
     "(u'owl', {u'a.txt': None, u'c.txt': 0.2})",
@@ -212,6 +217,7 @@ def _vocabulary_lines():
 
 def _requests():
     texts = ["cat", "CAT, cat!", "dog cat", "cat dog zzz", "the", "unused", "unused cat", "zzz", "", None, "bee elk 42"]
+    texts += ["the the", "THE cat -- and the", "dog the cat sat", "1st the", "pad pad pad", "bee elk cat"]
     requests = list(enumerate([*texts, " ".join(WORDS), "\u212a caf\u00e9"]))
     return requests + requests[:3]
 

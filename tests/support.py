@@ -43,8 +43,8 @@ def assert_rows(frame, expected):
 def assert_matches_sql(frame, sql, data_dir):
     """The frame has the columns, types and rows that DuckDB computes from the same tables."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.read_parquet(table_path(data_dir, name)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(path)).create_view(path.stem)
         result = database.sql(sql)
         names = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
         types = [names.get(str(kind), str(kind).lower()) for kind in result.types]

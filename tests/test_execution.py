@@ -105,6 +105,9 @@ def test_a_cluster_must_name_its_shared_folder():
         matching.approx_nearest_books,
         learning.book_centrality,
         learning.book_topics,
+        learning.semantic_nearest_books,
+        matching.search_phrases,
+        matrix.folder_top_pairs,
     ],
     ids=lambda job: job.__name__,
 )

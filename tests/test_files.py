@@ -1,15 +1,19 @@
 """Reading and writing real files."""
 
 import ast
+import gzip
 import logging
+import shutil
 from itertools import groupby
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from shelfwing.operators.index_scores import index_scores
 from shelfwing.operators.vectors import postings
 from shelfwing.plans import flight_files, flight_files_sql, indexing, scoring
+from shelfwing.plans.inputs import Indexer
 from shelfwing.plans.vocabulary import build_vocabulary
 from shelfwing.sources import formats
 from shelfwing.sources.corpus import read_corpus_folders
@@ -28,6 +32,7 @@ from tests.support import (
     data_files,
     frame_of,
     indexer_of,
+    plan_of,
     rows,
     table_rows,
     written_lines,
@@ -43,12 +48,15 @@ def entries(spark):
     return postings(indexer_of(spark, ["cat", "dog"]).vectors(corpus_of(spark, TEXTS))).drop("n")
 
 
-def test_folders_keep_empty_files_and_unusual_names(spark, tmp_path):
+def test_folders_keep_empty_files_and_unusual_names(spark, tmp_path, caplog):
     contents = {
         "plain.txt": "one\r\ntwo\n",
         "empty.txt": "",
         "_first.txt": "underscore",
-        "deep/er/still/_a+b 100% \N{DEGREE SIGN}?.gz": "not compressed",
+        "deep/er/still/_a+b 100% \N{DEGREE SIGN}?.txt": "deep",
+        "vol:1.txt": "colon",
+        ".hidden": "dot",
+        "c._COPYING_": "copying",
         "_drafts/_empty.txt": "",
         "_drafts/one.txt": "draft",
         "deep/er/plain.txt": "\N{BYTE ORDER MARK}same name",
@@ -62,22 +70,35 @@ def test_folders_keep_empty_files_and_unusual_names(spark, tmp_path):
         (tmp_path / name).write_bytes(text.encode())
     # A made-up file that is not valid UTF-8.
     (tmp_path / "latin.txt").write_bytes(b"caf\xe9 ok")
-    for name in ("_SUCCESS", ".hidden", "_drafts/_SUCCESS", "_drafts/.hidden"):
+    (tmp_path / "packed.txt.gz").write_bytes(gzip.compress(b"cat dog"))
+    # A made-up compressed file that was cut short.
+    (tmp_path / "cut.gz").write_bytes(gzip.compress(b"cat dog")[:-9])
+    for name in ("_SUCCESS", ".plain.txt.crc", "_drafts/_SUCCESS"):
         (tmp_path / name).touch()
+    contents |= {"packed.txt.gz": "cat dog", "cut.gz": None}
     contents["latin.txt"] = "caf\N{REPLACEMENT CHARACTER} ok"
     expected = [(f"file:{tmp_path}/{name}", name.split("/")[-1], text) for name, text in contents.items()]
     assert_rows(read_corpus_folders(spark, str(tmp_path)).select("file_path", "book", "text"), expected)
+    assert "skipped: 3; unreadable files taken as empty: 1" in caplog.text
 
 
-def test_names_that_the_locale_hides_are_an_error(spark, tmp_path):
-    (tmp_path / "\N{DEGREE SIGN}.txt").write_text("text")
-    system = spark.sparkContext._jvm.System
-    encoding = system.setProperty("sun.jnu.encoding", "ANSI_X3.4-1968")
-    try:
-        with pytest.raises(RuntimeError, match="outside ASCII"):
-            read_corpus_folders(spark, str(tmp_path))
-    finally:
-        system.setProperty("sun.jnu.encoding", encoding)
+def test_single_files_and_empty_or_missing_folders(spark, tmp_path):
+    (tmp_path / "none").mkdir()
+    (tmp_path / "a b.txt").write_text("text")
+    corpus = read_corpus_folders(spark, f"{tmp_path}/none", f"{tmp_path}/a b.txt")
+    assert rows(corpus.select("book", "text")) == [("a b.txt", "text")]
+    with pytest.raises(FileNotFoundError):
+        read_corpus_folders(spark, f"{tmp_path}/missing")
+
+
+def test_line_numbers_survive_a_change_of_parallelism(spark, tmp_path):
+    (tmp_path / "lines.txt").write_text("\n".join(map(str, range(1, 20_001))))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", 1)
+    session.conf.set("spark.sql.leafNodeDefaultParallelism", 4)
+    lines = read_numbered_lines(session, str(tmp_path))
+    session.conf.set("spark.sql.leafNodeDefaultParallelism", 6)
+    assert sorted(rows(lines.select("line_no", "line_text"))) == [(number, str(number)) for number in range(1, 20_001)]
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
@@ -97,6 +118,12 @@ def test_a_list_that_spans_records_still_pairs_all_its_books(spark, tmp_path, en
     assert index.records.count() > 2
     scoring.score_index(index, f"{tmp_path}/scores", storage)
     assert_rows(read_scores(spark, f"{tmp_path}/scores", storage), LABELLED_SCORES)
+    (tmp_path / "copied").mkdir()
+    for path in data_files(tmp_path / "index"):
+        shutil.copy(path, tmp_path / "copied")
+    for elsewhere in ("index/part-*", "copied"):
+        scores = index_scores(read_index(spark, f"{tmp_path}/{elsewhere}", storage).records)
+        assert_rows(scores.selectExpr("concat(book_a, ':', book_b)", "score"), LABELLED_SCORES)
 
     for name in ("index", "scores"):
         path = max(data_files(tmp_path / name), key=lambda file: file.stat().st_size)
@@ -155,6 +182,19 @@ def test_all_formats_agree(spark, odd_dir):
     assert min(result["n_bytes"].to_pylist()) > 0
 
 
+def test_the_format_comparison_counts_records_not_words(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scoring, "FORMATS", ["text"])
+    corpus, indexer = corpus_of(spark, TEXTS), indexer_of(spark, ["cat", "dog"])
+    index, scores = sorted(rows(scoring.compare_formats(corpus, indexer, f"{tmp_path}/out", postings_per_record=2)))
+    assert index[2] == len(written_lines(tmp_path / "out/text/index")) > 2 and scores[2] == len(LABELLED_SCORES)
+
+
+@pytest.mark.parametrize("name", [*(f"similarity_job_{kind}" for kind in formats.FORMATS), "corpus_to_similarity"])
+def test_similarity_jobs_return_stored_rows(spark, odd_dir, name):
+    plan = plan_of(getattr(scoring, name)(spark, odd_dir))
+    assert "FileScan parquet" in plan and "Arrow" not in plan and "Exchange" not in plan
+
+
 def test_an_existing_output_is_replaced_only_on_request(spark, tmp_path):
     indexer, output = indexer_of(spark, ["cat"]), f"{tmp_path}/index"
     indexing.build_index(corpus_of(spark, {"old": "cat"}), indexer, output, "snappy")
@@ -171,10 +211,13 @@ def test_a_built_vocabulary_is_read_back_in_rank_order(spark, tmp_path):
     assert_rows(load_vocabulary(read_numbered_lines(spark, f"{tmp_path}/words")), [("b",), ("",), ("a|",)])
 
 
-def test_vocabulary_lines_without_a_word_are_reported(spark, caplog):
+def test_all_vocabulary_lines_without_a_word_are_counted_and_kept(spark, tmp_path, caplog):
+    wordless = [(number, "it's" * (number % 2)) for number in range(2, 102)]
     with caplog.at_level(logging.WARNING):
-        load_vocabulary(frame_of(spark, "vocabulary_lines", [(1, "(u'cat', 1)"), (2, "it's"), (5, "")]))
-    assert "without a word: 2, 5" in caplog.text
+        indexer = Indexer.from_lines(frame_of(spark, "vocabulary_lines", [(1, "(u'cat', 1)"), *wordless]), [])
+    assert "without a word: 100" in caplog.text
+    indexing.build_index(corpus_of(spark, TEXTS), indexer, f"{tmp_path}/index", "text")
+    assert_rows(spark.read.parquet(rejects_path(f"{tmp_path}/index")), wordless)
 
 
 def test_report_copies_hold_the_same_labels_in_sorted_files(spark, data_dir):

@@ -17,7 +17,7 @@ from shelfwing.sources.scores import read_scores
 from shelfwing.sources.tables import read_feed, read_stop_words, read_table
 from shelfwing.sources.versioned import KeyedTable, LogTable
 from shelfwing.streaming import books, books_sql, flights, flights_sql, runner
-from tests.odd_tables import TABLES, arrow_table
+from tests.odd_tables import TABLES, arrow_table, at, flight_line
 from tests.support import assert_matches_sql, assert_rows, corpus_of, data_files, frame_of, rows
 
 
@@ -75,9 +75,54 @@ def test_log_table(spark, tmp_path):
         log.compact()
 
 
+def test_steps_written_with_another_number_of_buckets_are_still_found(spark, tmp_path):
+    for n_buckets in (3, 8):
+        log = LogTable(spark, str(tmp_path), "id bigint", "id", n_buckets)
+        log.append(log.unseen(spark.range(10 * n_buckets), "id"))
+    assert sorted(rows(log.read())) == [(number,) for number in range(80)]
+    assert rows(log.unseen(spark.range(7, 90, 40).selectExpr("int(id) AS id"), "id")) == [(87,)]
+
+
+def buckets_read(table, step):
+    """The number of a table's buckets whose files ``step`` asks for, and the number that it had before."""
+    read, opened, stored = table.read, set(), {path.parent.name for path in data_files(table.path)}
+
+    def watched_read(*args, **options):
+        frame = read(*args, **options)
+        opened.update(Path(name).parent.name for name in frame.inputFiles())
+        return frame
+
+    table.read = watched_read
+    step()
+    return len(opened), len(stored)
+
+
+def test_a_batch_of_one_row_reads_one_bucket(spark, indexer, tmp_path):
+    texts = [(f"x/{number}", "cat dog") for number in range(60)]
+    words = books.VocabularyStream(spark, f"{tmp_path}/words", [], n_buckets=8)
+    words.apply(frame_of(spark, "book_files", texts), 1)
+    assert buckets_read(words.counts, lambda: words.apply(frame_of(spark, "book_files", [("y/7", "owl")]), 2)) == (1, 8)
+
+    index = IndexStore(spark, f"{tmp_path}/index", indexer, n_buckets=8)
+    index.load(corpus_of(spark, dict(texts)))
+    update = frame_of(spark, "book_updates", [(1, "x/7", at(), False, "owl")])
+    assert buckets_read(index.files.table, lambda: index.update(update)) == (1, 8)
+
+    legs = [(number, at(), at(), None, None, f"P{number % 60}", None, 9) for number in range(61)]
+    spells = flights.DelaySpellStream(spark, f"{tmp_path}/spells")
+    spells.apply(frame_of(spark, "flights", legs[:60]))
+    n_read, n_stored = buckets_read(spells.spells, lambda: spells.apply(frame_of(spark, "flights", legs[60:])))
+    assert n_read == 1 and n_stored > 20
+
+    lines = [(f"{number // 12}.csv", number, flight_line(str(number % 12 + 1), "5", "IAH")) for number in range(13)]
+    counts = DelayCountStore(spark, f"{tmp_path}/counts")
+    counts.deliver(frame_of(spark, "flight_lines", lines[:12]))
+    assert buckets_read(counts.flights, lambda: counts.deliver(frame_of(spark, "flight_lines", lines[12:]))) == (1, 12)
+
+
 @pytest.mark.parametrize("storage", ["text", "snappy"])
 def test_index_and_score_resumes_at_the_stage_that_was_stopped(spark, odd_dir, indexer, tmp_path, storage):
-    for stage in ("index", "scores"):
+    for stage in ("index", "pairs", "scores"):
         with stopped_while_writing(stage):
             scoring.index_and_score(read_corpus_table(spark, odd_dir), indexer, str(tmp_path), storage)
     # The corpus is not needed any more, since the finished index is used as it is.
@@ -85,7 +130,9 @@ def test_index_and_score_resumes_at_the_stage_that_was_stopped(spark, odd_dir, i
     stored = read_scores(spark, scored.path, storage)
     assert_matches_sql(stored, f"SELECT pair, score FROM ({scoring_sql.CORPUS_SCORES})", odd_dir)
     written = data_files(tmp_path)
-    again = scoring.index_and_score(corpus_of(spark, {}), indexer, str(tmp_path), storage)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.delattr(scoring.index_scores, "index_scores")
+        again = scoring.index_and_score(corpus_of(spark, {}), indexer, str(tmp_path), storage)
     assert_matches_sql(again.scores, scoring_sql.CORPUS_SCORES, odd_dir)
     assert data_files(tmp_path) == written
 

@@ -12,13 +12,15 @@ from shelfwing.kernels.tile import WORDS_PER_SLAB, division_residue
 from shelfwing.operators import graph, index_scores, neighbours, search, similarity, tiles
 from shelfwing.operators.catalog import forward_records
 from shelfwing.operators.delay_chains import knock_on_counts
+from shelfwing.operators.folder_pairs import folder_vectors, top_pairs_by_folder
 from shelfwing.operators.matrix import ScoreMatrix
 from shelfwing.operators.ranking import with_ordinal
 from shelfwing.operators.skew import join_in_parts
+from shelfwing.operators.stored_index import clean_records
 from shelfwing.operators.tokens import strip_tallies, term_counts
 from shelfwing.operators.vectors import gather_terms, with_terms
 from shelfwing.plans import corpus_sql, flight_feed_sql, matching, matching_sql, scoring_sql
-from shelfwing.plans.inputs import read_indexer
+from shelfwing.plans.inputs import read_indexer, self_indexed
 from shelfwing.sources.corpus import read_corpus_table
 from shelfwing.sources.tables import read_table
 from shelfwing.workspace import checkpoint
@@ -106,7 +108,8 @@ def test_matrix(vectors):
 
     hits = Counter(sorted(cells.values(), reverse=True)[::7])
     report = [(a, b, books.index(a), books.index(b), score, hits[score]) for (a, b), score in cells.items() if a > b]
-    assert_rows(matrix.ranked_pairs().behind_every_nth(7, pairs_per_stretch=5), [row for row in report if row[-1]])
+    ranked = matrix.segments(exact=True).ranked_pairs(pairs_per_stretch=5)
+    assert_rows(ranked.behind_every_nth(7), [row for row in report if row[-1]])
 
 
 def test_fractions_that_round_to_one_double_still_rank_exactly(spark):
@@ -116,6 +119,8 @@ def test_fractions_that_round_to_one_double_still_rank_exactly(spark):
     vectors = checkpoint(gather_terms(spark.createDataFrame(tallies, "book string, word string, n bigint")))
     assert ("q", 1, "b") in rows(neighbours.nearest_books(vectors, 1).drop("score"))
     assert rows(similarity.top_pairs(vectors, 1).drop("score")) == [(1, "b", "q")]
+    requests, words = frame_of(spark, "search_requests", [(1, "w")]), indexer_of(spark, ["w"]).vocabulary
+    assert [book for _, _, book, _ in sorted(rows(search.ranked_books(requests, vectors, words)))] == ["q", "b", "a"]
 
 
 @pytest.mark.parametrize("n", [4095, 4097])
@@ -140,20 +145,63 @@ def test_a_vocabulary_wider_than_one_slab(spark):
 
 def test_stored_indexes_in_blocks_layers_and_parts(spark, odd_dir):
     records = read_table(spark, odd_dir, "index_rows")
-    scores = similarity.with_pair_label(index_scores.index_scores(records, block_size=2, terms_per_vector=1))
+    scores = similarity.with_pair_label(index_scores.index_scores(clean_records(records), 2, terms_per_vector=1))
     assert_matches_sql(scores, scoring_sql.RECORD_SCORES, odd_dir)
     assert_matches_sql(index_scores.posting_pairs(records, rows_per_part=2), scoring_sql.POSTING_PAIRS, odd_dir)
 
 
-def test_a_sparse_index_is_scored_by_a_join(spark):
+@pytest.fixture
+def tiled(monkeypatch):
+    """The numbers of books that are sent to triangles of tiles."""
+    map_triangle, counts = tiles.map_triangle, []
+    monkeypatch.setattr(tiles, "map_triangle", lambda *args: counts.append(args[0].count()) or map_triangle(*args))
+    return counts
+
+
+def test_a_sparse_index_is_scored_without_tiles(spark, tiled):
     lists = [("sparse", {f"b{number}": 0.5, f"b{(number + 1) % 200}": 0.25}) for number in [0, *range(200)]]
     lists.append(("dense", {f"b{number}": number / 8 for number in range(8)}))
     records = frame_of(spark, "index_rows", [(name, at(), "w", list(listed.items())) for name, listed in lists])
     scores = index_scores.index_scores(records, block_size=4)
-    assert "SortMergeJoin" in plan_of(scores)
+    assert sum(tiled) == 8
     assert_rows(scores, [(*pair, score) for pair, score in brute_force.list_scores(lists).items()])
 
 
+def test_one_long_list_sends_only_its_own_books_to_tiles(spark, tiled):
+    lists = [("x", {f"b{number}": 0.5, f"b{(number + 1) % 600}": 0.25}) for number in range(600)]
+    lists += [("x", {f"b{number}": weight for number in range(12)}) for weight in (0.1, 0.2)]
+    records = frame_of(spark, "index_rows", [(name, at(), "w", list(listed.items())) for name, listed in lists])
+    scores = index_scores.index_scores(records, block_size=8)
+    assert sum(tiled) == 12
+    assert_rows(scores, [(*pair, score) for pair, score in brute_force.list_scores(lists).items()])
+
+
+def test_a_stored_matcher_skips_weak_books_in_the_scan(vectors):
+    matcher = neighbours.Matcher(vectors, 2, BLOCK)
+    matcher.store_by_strength()
+    assert sorted(rows(matcher.match(vectors, skip="book"))) == sorted(brute_force.nearest(SCORES, 2))
+    strongest = vectors.orderBy(vectors.strength.desc()).limit(1)
+    assert "GreaterThanOrEqual(strength" in plan_of(matcher.match(strongest, skip="book"))
+
+
+def test_folders_of_many_blocks_do_not_affect_each_other(spark):
+    texts = {f"{folder}/{book}": text for folder in ("x", "y") for book, text in TEXTS.items()}
+    alone = rows(similarity.top_pairs(self_indexed(corpus_of(spark, TEXTS), [], size=9)[1], 30))
+    by_folder = folder_vectors(corpus_of(spark, texts | {"z/a": "other " * 999}), [], size=9)
+    assert_rows(top_pairs_by_folder(by_folder, 30, BLOCK), [(folder, *row) for folder in "xy" for row in alone])
+
+
+def test_a_search_scores_a_falling_share_of_a_growing_corpus(spark):
+    terms = spark.range(8).selectExpr("id DIV 2 AS search", "string(id) AS word")
+
+    def scored_share(n_books):
+        weight = "power(pmod(xxhash64(id), 1000000) + 1, -0.5) AS weight"
+        index = spark.range(8 * n_books).selectExpr("string(id % 8) AS word", "string(id DIV 8) AS book", weight)
+        return search.search_candidates(terms, index, 10).count() / (4 * n_books)
+
+    assert scored_share(20_000) < scored_share(200) / 20
+
+
 def assert_best_values(frame, scores, k):
     """Rows of query, rank, match and value hold each query's ``k`` best values; ties may go either way."""
     found = rows(frame)
@@ -199,10 +247,10 @@ def test_archive_best_matches(spark, data_dir):
     assert_best_values(matches.selectExpr("book", "rank", "concat(index_dir, '|', archived_book)", "score"), scores, 3)
 
 
-def test_search_over_several_blocks_and_bitmaps(spark, odd_dir):
+def test_search_over_postings_and_several_bitmaps(spark, odd_dir):
     indexer, requests = read_indexer(spark, odd_dir), read_table(spark, odd_dir, "search_requests")
     vectors = indexer.vectors(read_corpus_table(spark, odd_dir))
-    ranked = search.ranked_books(requests, vectors, indexer.vocabulary, block_size=BLOCK)
+    ranked = search.ranked_books(requests, vectors, indexer.vocabulary)
     assert_matches_sql(ranked, matching_sql.RANKED_SEARCH_RESULTS, odd_dir)
     counted = search.books_with_all_terms(requests, vectors, indexer.vocabulary, books_per_bitmap=7)
     assert_matches_sql(counted, matching_sql.BOOKS_WITH_ALL_TERMS, odd_dir)
