@@ -21,10 +21,13 @@ from tokenizers import Tokenizer
 from shelfwing.llm.batches import cuts_by_size
 from shelfwing.llm.documents import valid_text
 from shelfwing.llm.vocabularies import read_vocabulary
+from shelfwing.operators.ranking import with_ordinal
+from shelfwing.operators.skew import look_up
+from shelfwing.workspace import checkpoint, write_scratch
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 
-TURNS_PER_PART = 4096
+TURNS_PER_PART = 2048
 RENDER_BYTES = 512 * 1024
 DIGESTS_PER_BATCH = 10_000
 
@@ -100,6 +103,23 @@ def _overlapping(token_spans: np.ndarray, turn_spans: np.ndarray) -> np.ndarray:
     return begun > ended
 
 
+def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """``conv_id``, a ``turn`` that sorts into its place, and the ``part`` of the conversation that it is in."""
+    rows = turns.select(
+        F.struct(F.col("conv_id").cast("bigint").alias("conv_id")).alias("key"),
+        F.struct(F.isnull("turn").alias("is_last"), "turn", valid_text("role"), valid_text()).alias("turn"),
+    )
+    long_ones = checkpoint(rows.groupBy("key").count().where(F.col("count") > turns_per_part).select("key"))
+    if long_ones.isEmpty():
+        return rows.selectExpr("key.conv_id", "turn", "0L AS part")
+    whole = look_up(rows, long_ones, ["key"], "left_anti").selectExpr("key.conv_id", "turn", "0L AS part")
+    # The salt spreads even equal turns over many ranges of the sort.
+    salted = write_scratch(look_up(rows, long_ones, ["key"]).withColumn("salt", F.monotonically_increasing_id()))
+    numbered, _ = with_ordinal(salted, ["key", "turn"], "place", "salt")
+    placed = look_up(numbered, numbered.groupBy("key").agg(F.min("place").alias("start")), ["key"])
+    return whole.union(placed.selectExpr("key.conv_id", "turn", f"(place - start) DIV {turns_per_part}"))
+
+
 def format_conversations(
     turns: DataFrame,
     tokenizer: Tokenizer,
@@ -110,12 +130,12 @@ def format_conversations(
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
     Returns ``conv_id``, ``part``, the rendered ``text``, its ``input_ids`` and a ``loss_mask`` over the
-    texts of ``loss_roles``, and over their end tokens if ``loss_on_end``. ``part`` is ``turn`` divided by
-    ``turns_per_part``: 0 for any ordinary conversation, while an endless one continues in further rows
-    that are encoded in parallel. Joined in order, they are exactly the encoding of the whole.
+    texts of ``loss_roles``, and over their end tokens if ``loss_on_end``. A conversation is one row,
+    ``part`` 0, unless it has more than ``turns_per_part`` turns. Then it continues in further rows that are
+    encoded in parallel; joined in order, they are exactly the encoding of the whole.
 
-    Every row is a turn, also a repeated one. Turns are ordered by ``turn``, null last (in the part null),
-    then by role and text. A null role or text is empty. Rows with a null id form one conversation.
+    Every row is a turn, also a repeated one. Turns are ordered by ``turn``, null last, then by role and
+    text. A null role or text is empty. Rows with a null id form one conversation.
     """
 
     def encoded(row: dict) -> dict:
@@ -130,11 +150,7 @@ def format_conversations(
                 rows = batch.slice(start, stop - start).to_pylist()
                 yield pa.RecordBatch.from_pylist([encoded(row) for row in rows], FORMATTED)
 
-    rows = turns.select(
-        F.col("conv_id").cast("bigint"),
-        F.floor(F.col("turn") / turns_per_part).alias("part"),
-        F.struct("turn", valid_text("role"), valid_text()).alias("turn"),
-    )
+    rows = _in_parts(turns, turns_per_part)
     gathered = rows.groupBy("conv_id", "part").agg(
         F.sort_array(F.collect_list("turn")).alias("turns"), F.sum(F.octet_length("turn.text")).alias("n_bytes")
     )
@@ -195,5 +211,5 @@ def conversation_digests(parts: DataFrame) -> DataFrame:
         while some := list(islice(digests, DIGESTS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, DIGESTS)
 
-    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
+    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
     return ordered.mapInArrow(digest, from_arrow_schema(DIGESTS))

@@ -58,10 +58,11 @@ def test_turns_and_assistant_texts_are_read_back_from_ids_and_mask(spark, sample
 
 
 def test_parts_join_to_the_encoding_of_the_whole(spark, tokenizer):
-    turns = table_of(spark, "conversations", [(1, at, ("user", "assistant")[at % 2], prose(at, 9)) for at in range(7)])
+    numbered = [(1, 10**at, ("user", "assistant")[at % 2], prose(at, 9)) for at in range(7)]
+    turns = table_of(spark, "conversations", numbered + [(1, None, "assistant", "again")] * 6)
     (whole,) = rows(chat.format_conversations(turns, tokenizer))
     parts = sorted(rows(chat.format_conversations(turns, tokenizer, turns_per_part=2)))
-    assert len(parts) == 4
+    assert len(parts) == 7
     assert whole[3] == tokenizer.encode(whole[2], add_special_tokens=False).ids
     assert [[value for part in parts for value in part[column]] for column in (3, 4)] == list(whole[3:])
 
