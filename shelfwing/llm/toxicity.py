@@ -40,8 +40,10 @@ MIN_ODDS_RATIO = 5
 MIN_SURPRISE = 6
 VOTES_PER_DOCUMENT = 8
 
-# The margins between which a word's evidence grows from nothing to its limit.
+# The margins between which a word's evidence grows from nothing to its limit. It is counted in whole
+# steps, so that a text's score does not depend on the rounding of sums over its batch.
 EVIDENCE_MARGINS = (-0.5, 1.0)
+EVIDENCE_STEPS = 1024
 
 # The lengths, in sentences, of the passages over which evidence is added up.
 PASSAGES = (1, 8, 32)
@@ -71,9 +73,10 @@ class ToxicityModel:
     def evidence(self, texts: pa.Array) -> np.ndarray:
         """For each text: a 1, the evidence in its worst passage of each length, and that for its size."""
         parsed = split_sentences(texts)
-        sums = np.concatenate([rows @ self.coefficients for rows in self.landmarks.kernel_rows(parsed.words)])
-        of_words = np.clip(sums.astype(np.float64) + self.bias, *EVIDENCE_MARGINS) - EVIDENCE_MARGINS[0]
-        running = np.append(0, np.cumsum(run_sums(of_words[parsed.tokens], parsed.token_offsets)))
+        sums = [np.einsum("ij,j->i", rows, self.coefficients) for rows in self.landmarks.kernel_rows(parsed.words)]
+        of_words = np.clip(np.concatenate(sums) + self.bias, *EVIDENCE_MARGINS) - EVIDENCE_MARGINS[0]
+        steps = np.rint(of_words * EVIDENCE_STEPS).astype(np.int64)
+        running = offsets_of(run_sums(steps[parsed.tokens], parsed.token_offsets)) / EVIDENCE_STEPS
         starts, stops = parsed.sentence_offsets[:-1], np.arange(1, len(running))
         earliest = np.repeat(starts, np.diff(parsed.sentence_offsets))
         passages = (running[stops] - running[np.maximum(stops - size, earliest)] for size in PASSAGES)
@@ -83,7 +86,7 @@ class ToxicityModel:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """How likely each text is to be toxic."""
-        return sigmoid(self.evidence(texts) @ self.calibration)
+        return sigmoid((self.evidence(texts) * self.calibration).sum(axis=1))
 
 
 def _matrix_rows(matrix: np.ndarray) -> pa.ListArray:
