@@ -92,7 +92,8 @@ def sum_token_values(texts: DataFrame, models: list[TokenValues], common_bytes:
     begun = texts.mapInArrow(sum_chunks, ", ".join(f"{name} {kind}" for name, kind in fields.items()))
     begun = rows = write_scratch(begun.withColumn("row", F.monotonically_increasing_id()))
     for at, model in enumerate(models):
-        rare = begun.select("row", F.explode(f"rare_{at}").alias("token")).join(model.table, "token")
+        # Spark underestimates exploded frames, and might broadcast one without the hint.
+        rare = begun.select("row", F.explode(f"rare_{at}").alias("token")).hint("merge").join(model.table, "token")
         rests = rare.groupBy("row").agg(*(F.sum(name).alias(f"rest_{name}") for name in model.names))
         rows = rows.join(rests, "row", "left")
     totals = [f"{name} + coalesce(rest_{name}, 0) AS {name}" for model in models for name in model.names]
