@@ -69,6 +69,11 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_documents(spread(read_table(spark, data_dir, "documents")), held_out(7))
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as text and token ids, with a loss mask over the assistant's words."""
+    return format_conversations(read_table(spark, data_dir, "conversations"), chat_tokenizer(CHAT_VOCABULARY))
+
+
 def chat_audit(turns: DataFrame) -> DataFrame:
     """Format conversations for training, and digest what can be read back from their ids and masks."""
     tokenizer = chat_tokenizer(CHAT_VOCABULARY)
