@@ -1,12 +1,36 @@
 """Arrow and NumPy helpers for the code that runs inside tasks."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-CHUNK_BYTES = 2 * 1024**2
+# Spark's default sends 64 MB at a time, which is held several times over outside the executor's heap.
+BATCH_BYTES = 3 * 1024**2
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def map_texts(rows: DataFrame, kernel: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for rows that hold whole texts, in little memory.
+
+    It limits the session's Arrow batches to ``BATCH_BYTES``, unless the session has a limit of its own.
+    A worker outlives its task, so it hands back its freed memory, which later stages may need.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+    def run(batches: Batches) -> Batches:
+        yield from kernel(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return rows.mapInArrow(run, schema)
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
@@ -36,7 +60,7 @@ def cuts_by_size(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
 
 
 def text_chunks(
-    batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = CHUNK_BYTES
+    batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The rows again, in batches of about ``limit`` bytes of text. No text is cut or may be null."""
     for batch in batches:

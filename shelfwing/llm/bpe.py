@@ -16,13 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfwing.llm.batches import cuts_by_size, flat_bytes, list_array, list_offsets, text_chunks
+from shelfwing.llm.batches import cuts_by_size, flat_bytes, list_array, list_offsets, map_texts, text_chunks
 from shelfwing.llm.bpe_merges import MergeTable
 from shelfwing.llm.documents import doc_id, valid_text
 from shelfwing.llm.vocabularies import read_vocabulary
 
-# Larger chunks repeat fewer words, and need about 30 times their size in memory.
-ENCODE_BYTES = 4 * 1024**2
 DECODE_IDS = 1_000_000
 
 # How a supported vocabulary file prepares text.
@@ -150,13 +148,13 @@ def encode_documents(documents: DataFrame, codec: BytePairCodec, with_decoded: b
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, limit=ENCODE_BYTES):
+        for chunk in text_chunks(batches):
             ids = codec.encode(chunk["text"])
             decoded = {"decoded": codec.decode(ids)} if with_decoded else {}
             yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": ids} | decoded)
 
     schema = "doc_id bigint, ids array<int>" + (", decoded string" if with_decoded else "")
-    return documents.select(doc_id(), valid_text()).mapInArrow(encode, schema)
+    return map_texts(documents.select(doc_id(), valid_text()), encode, schema)
 
 
 def decode_documents(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
@@ -169,4 +167,4 @@ def decode_documents(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
                 yield pa.record_batch({"doc_id": chunk["doc_id"], "decoded": codec.decode(chunk["ids"])})
 
     rows = encoded.select(doc_id(), F.coalesce("ids", F.array()).alias("ids"))
-    return rows.mapInArrow(decode, "doc_id bigint, decoded string")
+    return map_texts(rows, decode, "doc_id bigint, decoded string")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from shelfwing.llm.batches import cuts_by_size
+from shelfwing.llm.batches import cuts_by_size, map_texts
 from shelfwing.llm.documents import valid_text
 from shelfwing.llm.vocabularies import read_vocabulary
 from shelfwing.operators.ranking import with_ordinal
@@ -154,7 +154,7 @@ def format_conversations(
     gathered = rows.groupBy("conv_id", "part").agg(
         F.sort_array(F.collect_list("turn")).alias("turns"), F.sum(F.octet_length("turn.text")).alias("n_bytes")
     )
-    return gathered.mapInArrow(encode, from_arrow_schema(FORMATTED))
+    return map_texts(gathered, encode, from_arrow_schema(FORMATTED))
 
 
 def read_back(formatted: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -182,9 +182,8 @@ def read_back(formatted: DataFrame, tokenizer: Tokenizer) -> DataFrame:
                 ]
                 yield pa.RecordBatch.from_pylist(rows, READ_BACK)
 
-    return formatted.select("conv_id", "part", "input_ids", "loss_mask").mapInArrow(
-        decode, from_arrow_schema(READ_BACK)
-    )
+    encoded = formatted.select("conv_id", "part", "input_ids", "loss_mask")
+    return map_texts(encoded, decode, from_arrow_schema(READ_BACK))
 
 
 def _digest(conv_id: int | None, parts: Iterator[dict]) -> dict:
@@ -212,4 +211,4 @@ def conversation_digests(parts: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist(some, DIGESTS)
 
     ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return ordered.mapInArrow(digest, from_arrow_schema(DIGESTS))
+    return map_texts(ordered, digest, from_arrow_schema(DIGESTS))

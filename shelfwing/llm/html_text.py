@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwing.llm.batches import list_array, text_chunks
+from shelfwing.llm.batches import list_array, map_texts, text_chunks
 from shelfwing.llm.documents import training_sample, valid_text
 from shelfwing.llm.html_blocks import ARTICLE, BOILERPLATE, FORM, HEADINGS, MAIN, UNMARKED, Block, page_blocks
 from shelfwing.llm.linear_models import fit_linear, logistic_loss
@@ -103,7 +103,7 @@ class BlockClassifier:
         there carry over to those that do not. Without such pages the prior weights stay.
         """
         sample = training_sample(pages.select("page_id", valid_text("html")), "page_id", max_pages)
-        blocks = sample.mapInArrow(_labelled_blocks, "shape array<double>, is_content boolean")
+        blocks = map_texts(sample, _labelled_blocks, "shape array<double>, is_content boolean")
         table = blocks.orderBy(F.xxhash64("shape", "is_content")).limit(max_blocks).toArrow()
         shapes = table["shape"].combine_chunks().flatten().to_numpy().reshape(-1, len(PRIOR_WEIGHTS))
         weights = fit_linear(shapes, table["is_content"].to_numpy(), logistic_loss, RIDGE, np.array(cls().weights))
@@ -131,5 +131,5 @@ def extract_text(pages: DataFrame, classifier: BlockClassifier) -> DataFrame:
             yield chunk.drop_columns("html").append_column("text", texts)
 
     rows = pages.select(F.col("page_id").cast("bigint"), "url", valid_text("html"))
-    extracted = rows.mapInArrow(extract, "page_id bigint, url string, text string")
+    extracted = map_texts(rows, extract, "page_id bigint, url string, text string")
     return extracted.withColumn("n_chars", F.length("text").cast("bigint"))

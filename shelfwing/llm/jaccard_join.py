@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwing.llm.batches import list_array, run_starts, text_chunks, whole_groups
+from shelfwing.llm.batches import list_array, map_texts, run_starts, text_chunks, whole_groups
 from shelfwing.llm.components import component_roots, local_roots
 from shelfwing.llm.documents import DOC_KEY, doc_key, join_findings, unused_name, valid_text
 from shelfwing.llm.lsh_forest import Forest, shingle_sets
@@ -75,7 +75,7 @@ class JaccardJoin:
 
     def __init__(self, documents: DataFrame, forest: Forest = Forest(), block_nodes: int = BLOCK_NODES):
         self._texts, self._forest = documents.select(doc_key(), valid_text()), forest
-        signed = self._texts.mapInArrow(partial(_sign, forest=forest), _SIGNED)
+        signed = map_texts(self._texts, partial(_sign, forest=forest), _SIGNED)
         self._rows = write_scratch(signed)
         first = F.min(F.struct("doc_key", "n_shingles", "subtrees")).alias("first")
         sets = self._rows.where("n_shingles > 0").groupBy("digest").agg(first, F.count("*").alias("n_copies"))
@@ -120,7 +120,7 @@ class JaccardJoin:
         tiles = visits.selectExpr("node", "block", "least(block, other) AS low", "greatest(block, other) AS high")
         dealt = texts.join(tiles, "node").repartition("low", "high")
         ordered = dealt.sortWithinPartitions("low", "high", "block", "node")
-        return ordered.mapInArrow(partial(_search_tiles, forest=self._forest, report=report), schema)
+        return map_texts(ordered, partial(_search_tiles, forest=self._forest, report=report), schema)
 
     def _summaries(self, visits: DataFrame) -> DataFrame:
         return checkpoint(self._search(visits, _summary, "node bigint, root bigint, n_links bigint"))

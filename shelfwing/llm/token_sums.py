@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwing.llm.batches import list_array, list_offsets, run_sums, text_chunks
+from shelfwing.llm.batches import list_array, list_offsets, map_texts, run_sums, text_chunks
 from shelfwing.workspace import write_scratch
 
 Tokenize = Callable[[pa.Array], pa.ListArray]
@@ -42,7 +42,7 @@ def count_tokens(texts: DataFrame, tokenize: Tokenize, token_type: str) -> DataF
         if pending:
             yield from merged(pending).to_batches()
 
-    partial = texts.select("text", "train").mapInArrow(count, f"token {token_type}, n bigint, n_all bigint")
+    partial = map_texts(texts.select("text", "train"), count, f"token {token_type}, n bigint, n_all bigint")
     return write_scratch(partial.groupBy("token").agg(F.sum("n").alias("n"), F.sum("n_all").alias("n_all")))
 
 
@@ -89,7 +89,7 @@ def sum_token_values(texts: DataFrame, models: list[TokenValues], common_bytes:
             sums = [column for tokenize, common in lookups for column in _sum_common(tokenize(chunk["text"]), common)]
             yield pa.record_batch([*chunk.drop_columns("text").columns, *sums], names=list(fields))
 
-    begun = texts.mapInArrow(sum_chunks, ", ".join(f"{name} {kind}" for name, kind in fields.items()))
+    begun = map_texts(texts, sum_chunks, ", ".join(f"{name} {kind}" for name, kind in fields.items()))
     begun = rows = write_scratch(begun.withColumn("row", F.monotonically_increasing_id()))
     for at, model in enumerate(models):
         # Spark underestimates exploded frames, and might broadcast one without the hint.

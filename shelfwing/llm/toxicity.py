@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwing.llm.batches import list_array, offsets_of, ranges, run_sums, text_chunks
+from shelfwing.llm.batches import list_array, map_texts, offsets_of, ranges, run_sums, text_chunks
 from shelfwing.llm.documents import DOC_KEY, doc_id, doc_key, join_findings, training_sample, valid_text
 from shelfwing.llm.linear_models import fit_linear, logistic_loss, sigmoid, squared_hinge_loss
 from shelfwing.llm.sentences import split_sentences
@@ -57,7 +57,6 @@ CALIBRATION_RIDGE = 1e-4
 # Before calibration a text is taken to be clean, and every kind of evidence to count against it.
 UNCALIBRATED = np.array([-5.0, *[1.0] * (len(PASSAGES) + 1)])
 
-SCORE_BYTES = 6 * 1024**2
 EMBED_BYTES = 128 * 1024
 
 
@@ -95,7 +94,7 @@ def _matrix_rows(matrix: np.ndarray) -> pa.ListArray:
 
 def _collect_examples(sample: DataFrame, embed, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The vectors that ``embed`` makes of a bounded sample, and their labels."""
-    table = sample.mapInArrow(embed, "toxic boolean, vector array<float>").toArrow()
+    table = map_texts(sample, embed, "toxic boolean, vector array<float>").toArrow()
     return table["vector"].combine_chunks().flatten().to_numpy().reshape(len(table), width), table["toxic"].to_numpy()
 
 
@@ -165,7 +164,7 @@ def _labelled_evidence(batches: Iterator[pa.RecordBatch], model: ToxicityModel)
 
 
 def _fit_machine(sample: DataFrame, toxic_share: float, n_landmarks: int) -> ToxicityModel:
-    lists = sample.mapInArrow(_word_lists, "doc_id bigint, toxic boolean, words array<string>")
+    lists = map_texts(sample, _word_lists, "doc_id bigint, toxic boolean, words array<string>")
     words = lists.selectExpr("doc_id", "toxic", "explode(array_distinct(words)) AS word")
     words = words.where(F.length("word").between(1, MAX_LANDMARK_LENGTH))
     counts = words.groupBy("word").agg(F.expr("count_if(toxic) AS n_toxic"), F.expr("count_if(NOT toxic) AS n_clean"))
@@ -217,10 +216,10 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, limit=SCORE_BYTES):
+        for chunk in text_chunks(batches):
             yield pa.record_batch({"doc_key": chunk["doc_key"], "score": model.probabilities(chunk["text"])})
 
-    scores = documents.select(doc_key(), valid_text()).mapInArrow(score, f"doc_key {DOC_KEY}, score double")
+    scores = map_texts(documents.select(doc_key(), valid_text()), score, f"doc_key {DOC_KEY}, score double")
     return scores.select("doc_key.doc_id", "doc_key", "score")
 
 
