@@ -23,11 +23,13 @@ from shelfwing.llm.batches import list_array, map_texts, run_starts, text_chunks
 from shelfwing.llm.components import component_roots, local_roots
 from shelfwing.llm.documents import DOC_KEY, doc_key, join_findings, unused_name, valid_text
 from shelfwing.llm.lsh_forest import Forest, shingle_sets
+from shelfwing.operators.ranking import top_per_group
 from shelfwing.operators.skew import look_up
 from shelfwing.workspace import checkpoint, write_scratch
 
 BLOCK_NODES = 1024
 BLOCK_SHINGLES = 500_000
+GUESTS_PER_BLOCK = 8
 
 _SIGNED = f"doc_key {DOC_KEY}, digest binary, n_shingles bigint, subtrees array<bigint>"
 
@@ -74,7 +76,7 @@ class JaccardJoin:
     """The forest of some documents, stored once, and the results that can be drawn from it."""
 
     def __init__(self, documents: DataFrame, forest: Forest = Forest(), block_nodes: int = BLOCK_NODES):
-        self._texts, self._forest = documents.select(doc_key(), valid_text()), forest
+        self._texts, self._forest, self._block_nodes = documents.select(doc_key(), valid_text()), forest, block_nodes
         signed = map_texts(self._texts, partial(_sign, forest=forest), _SIGNED)
         self._rows = write_scratch(signed)
         first = F.min(F.struct("doc_key", "n_shingles", "subtrees")).alias("first")
@@ -84,17 +86,17 @@ class JaccardJoin:
         entries = self._nodes.select("node", "n_shingles", F.explode("subtrees").alias("subtree"))
         shared = entries.groupBy("subtree").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
         self._members = checkpoint(look_up(entries, shared.drop("n"), ["subtree"]))
-        self._blocks = checkpoint(self._into_blocks(block_nodes))
-
-    def _into_blocks(self, block_nodes: int) -> DataFrame:
-        """Each ``node`` that has a candidate, with its ``anchor``, ``block`` and the anchor's ``n_blocks``."""
         nearest = checkpoint(self._members.groupBy("node", "n_shingles").agg(F.min("first").alias("first")))
-        anchored = checkpoint(nearest.join(nearest.selectExpr("node AS first", "first AS anchor"), "first"))
-        n_blocks = F.expr(f"ceil(greatest(count(*) / {block_nodes}, sum(n_shingles) / {BLOCK_SHINGLES})) AS n_blocks")
-        crowded = anchored.groupBy("anchor").agg(n_blocks).where("n_blocks > 1")
-        sized = look_up(anchored, crowded, ["anchor"], "left").fillna({"n_blocks": 1})
-        block = "xxhash64(anchor, pmod(xxhash64(node), n_blocks)) AS block"
-        return sized.selectExpr("node", "anchor", "n_blocks", block)
+        anchored = nearest.join(nearest.selectExpr("node AS first", "first AS anchor"), "first")
+        self._blocks = self._into_blocks(anchored.selectExpr("node", "n_shingles", "anchor", "false AS settled"))
+
+    def _into_blocks(self, nodes: DataFrame) -> DataFrame:
+        """Add each node's ``block``, one of the ``n_blocks`` of those equal in ``anchor`` and ``settled``."""
+        nodes, group = checkpoint(nodes), ["anchor", "settled"]
+        n_blocks = f"ceil(greatest(count(*) / {self._block_nodes}, sum(n_shingles) / {BLOCK_SHINGLES})) AS n_blocks"
+        crowded = nodes.groupBy(group).agg(F.expr(n_blocks)).where("n_blocks > 1")
+        sized = look_up(nodes, crowded, group, "left").fillna({"n_blocks": 1})
+        return sized.selectExpr("*", "xxhash64(anchor, settled, pmod(xxhash64(node), n_blocks)) AS block")
 
     def _visits(self, blocks: DataFrame) -> DataFrame:
         """Each ``node`` with its ``block`` and every ``other`` block in which it has a candidate.
@@ -128,18 +130,23 @@ class JaccardJoin:
     def _connecting_links(self) -> DataFrame:
         """Enough links to connect every class, at a cost that is linear in a crowd of near copies.
 
-        Each block of a crowd is first searched with the crowd's anchor. The nodes that reach the anchor
-        are connected already, so they form one camp and are not compared with each other again.
+        Each block of a crowd is first searched together with the crowd's first few nodes. The nodes that
+        reach the best connected of these are *settled*: they form one camp and are not compared with each
+        other again. The rest are gathered into new blocks and meet all their candidates.
         """
         crowds = self._blocks.where("n_blocks > 1")
         if crowds.isEmpty():
             return self._summaries(self._all_visits())
-        with_anchors = crowds.selectExpr("explode(array(node, anchor)) AS node", "block", "block AS other").distinct()
-        first = self._summaries(with_anchors)
-        reached = first.selectExpr("node", "root AS anchor", "true AS settled").distinct()
-        blocks = self._blocks.join(reached, ["node", "anchor"], "left").fillna({"settled": False})
-        camp = "IF(settled, anchor, block) AS camp"
-        blocks = checkpoint(blocks.selectExpr("node", "settled", "xxhash64(block, settled) AS block", camp))
+        guests = top_per_group(crowds, "anchor", ["node"], GUESTS_PER_BLOCK).select("anchor", "node")
+        hosted = crowds.select("anchor", "block").distinct().join(guests, "anchor")
+        attending = crowds.select("node", "block").union(hosted.select("node", "block")).distinct()
+        first = self._summaries(attending.withColumn("other", F.col("block")))
+        reached = checkpoint(first.join(crowds, "node").select("node", "anchor", "root").distinct())
+        hubs = reached.groupBy("anchor", "root").count().groupBy("anchor").agg(F.max_by("root", "count").alias("root"))
+        settled = look_up(reached, hubs, ["anchor", "root"]).selectExpr("node", "true AS settled")
+        nodes = self._blocks.select("node", "n_shingles", "anchor").join(settled, "node", "left")
+        blocks = self._into_blocks(nodes.fillna({"settled": False}))
+        blocks = blocks.withColumn("camp", F.expr("IF(settled, anchor, block)"))
         at_home = blocks.where("NOT settled").selectExpr("node", "block", "block AS other")
         return first.union(self._summaries(at_home.union(self._visits(blocks))))
 

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -33,7 +34,8 @@ def brute_force(documents):
                 classes[member] = classes[a]
     ids = [doc_id for doc_id, _ in documents]
     firsts = [min((ids[member] for member in own), key=lambda i: (i is not None, i)) for own in classes]
-    return links, [(i, firsts[at], len(classes[at]), sum(at in link[:2] for link in links)) for at, i in enumerate(ids)]
+    n_links = Counter(at for link in links for at in link[:2])
+    return links, [(doc_id, firsts[at], len(classes[at]), n_links[at]) for at, doc_id in enumerate(ids)]
 
 
 def edited(text, seed, n_edits):
@@ -80,6 +82,22 @@ def test_one_row_of_each_class_stays(spark, odd_documents):
     assert_rows(kept.select("doc_id", "text"), {row for row, own in zip(odd_documents, classes) if own[0] == own[1]})
 
 
+def test_a_crowd_of_near_copies_is_connected_in_linear_work(spark, monkeypatch):
+    text = prose(1, 200)
+    crowd = [(at, edited(text, at, 1)) for at in range(400)] + [(at, edited(text, at, 9)) for at in range(400, 408)]
+    search, n_visits = JaccardJoin._search, []
+
+    def counted_search(join, visits, *arguments):
+        n_visits.append(visits.count())
+        return search(join, visits, *arguments)
+
+    monkeypatch.setattr(JaccardJoin, "_search", counted_search)
+    kept = drop_near_duplicates(table_of(spark, "documents", crowd), block_nodes=16)
+    assert_rows(kept.select("doc_id"), {(own[1],) for own in brute_force(crowd)[1]})
+    # Sending every document to all 26 blocks would take over 10,000 visits.
+    assert sum(n_visits) < 4 * len(crowd)
+
+
 def test_prefixes_are_shortened_until_pairs_at_the_threshold_are_found():
     values = np.random.default_rng(1).integers(0, 2**63, (3000, 100)).astype(np.uint64)
     for forest in (Forest(), Forest(recall=0.9, n_trees=8)):
