@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfwing.llm.bpe import BytePairCodec, encode_documents
 from shelfwing.llm.chat import chat_tokenizer, conversation_digests, format_conversations, read_back
@@ -31,8 +32,8 @@ CHAT_VOCABULARY = "byte_bpe_50k.json"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables in ``SCHEMAS``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """The columns that ``SCHEMAS`` names for a table. Their numbers may be stored wider or narrower."""
+    return spark.read.parquet(table_path(data_dir, name)).select(StructType.fromDDL(SCHEMAS[name]).names)
 
 
 def held_out(n_folds: int) -> Column:
