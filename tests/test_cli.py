@@ -1,12 +1,14 @@
 """The commands run from real folders to real outputs."""
 
+import gzip
+
 import pyarrow.parquet as pq
 import pytest
 
 from shelfwing import cli
 from shelfwing.plans.flight_stores import DelayCountStore
 from shelfwing.sources.scores import read_scores
-from tests.odd_tables import flight_line
+from tests.odd_tables import arrow_table, flight_line
 from tests.support import data_files, rows, written_lines
 
 
@@ -94,6 +96,43 @@ def test_corpus_reports(run, tmp_path):
     assert rows(pq.read_table(data_files(tmp_path / "out/scores"))) == list(enumerate([0.0] * 4 + [0.1] * 2, 1))
 
 
+def test_best_pairs_of_folders(run, tmp_path):
+    run("top-pairs @books @top --best 1")
+    assert stored(tmp_path / "top", "rank", "book_a", "book_b", "score") == [(1, "a.txt", "b.txt", 0.25 * 0.4)]
+    (tmp_path / "shelf").mkdir()
+    (tmp_path / "shelf/c.gz").write_bytes(gzip.compress(b"dog cat"))
+    (tmp_path / "shelf/d").write_text("dog")
+    run("folder-pairs @books @shelf @by_folder")
+    assert stored(tmp_path / "by_folder", "folder", "book_a", "score") == [(f"file:{tmp_path}/shelf", "c.gz", 0.5)]
+
+
+def test_a_loaded_corpus_feeds_the_other_jobs(run, tmp_path):
+    (tmp_path / "books/c.gz").write_bytes(gzip.compress(b"owl dog\ndog, dog"))
+    # A made-up file that only claims to be compressed.
+    (tmp_path / "books/more/bad.gz").write_text("broken")
+    run("load-corpus @books @books.parquet")
+    expected = [("/a.txt", "plain"), ("/c.gz", "gzip"), ("/empty.txt", "plain"), ("/more/b.txt", "plain")]
+    assert stored(tmp_path / "books.parquet", "file_path", "status") == expected
+    ((path, reason),) = stored(tmp_path / "books.parquet.rejected", "file_path", "reason")
+    assert path == "/more/bad.gz" and "gzip" in reason
+
+    run("nearest-books @books.parquet @words.txt @nearest --best 1")
+    assert ("b.txt", "c.gz") in stored(tmp_path / "nearest", "book", "neighbour")
+    pq.write_table(arrow_table("search_requests", [(7, "Dog dog")]), tmp_path / "requests.parquet")
+    run("index-positions @books.parquet @positions")
+    run("search-phrases @positions @requests.parquet @answers")
+    assert stored(tmp_path / "answers", "rank", "book", "n_matches") == [(1, "c.gz", 2), (2, "b.txt", 1)]
+
+
+def test_delay_causes(run, tmp_path):
+    fields = flight_line("1", "9", "SFO").split(",")[:24]
+    (tmp_path / "causes.csv").write_text("\n".join([",".join([*fields, "6", "NA", "2", "0", "-1"])] * 2 + ["cut"]))
+    run("delay-causes @causes.csv @out")
+    others = [("SFO", cause, 0, 0, 0.0) for cause in ("aircraft", "security", "weather")]
+    expected = sorted([("SFO", "carrier", 2, 12, 75.0), ("SFO", "traffic", 2, 4, 25.0), *others])
+    assert stored(tmp_path / "out", "origin", "cause", "n_flights", "minutes", "pct_minutes") == expected
+
+
 def test_commands_over_tables(run, odd_dir, tmp_path):
     run(f"run vocabulary_load {odd_dir} @words")
     assert ("cat", 1, 2) in stored(tmp_path / "words", "word", "first_line_no", "n_lines")
