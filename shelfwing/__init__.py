@@ -2,7 +2,8 @@
 
 ``functions`` holds column expressions, ``operators`` DataFrame transformations, ``sources``
 readers and writers, ``plans`` whole batch jobs and ``streaming`` the jobs that follow a feed.
-``kernels`` holds the NumPy code that operators run inside tasks.
+``kernels`` holds the NumPy code that operators run inside tasks, and ``llm`` the optional
+operators that prepare training data.
 """
 
 import sys
