@@ -1,6 +1,6 @@
 """Encodes texts to token ids and back with a byte-pair vocabulary that marks word ends.
 
-The results are those of the ``tokenizers`` library. A task cuts a few megabytes of text at white space,
+The results are those of the ``tokenizers`` library. A task cuts a chunk of texts at white space,
 encodes each distinct word once by ``MergeTable.merge``, and gathers the ids. Nothing is shuffled.
 """
 
@@ -16,11 +16,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfwing.llm.batches import cuts_by_size, flat_bytes, list_array, list_offsets, map_texts, text_chunks
+from shelfwing.llm.batches import (
+    BATCH_BYTES,
+    cuts_by_size,
+    flat_bytes,
+    list_array,
+    list_offsets,
+    map_texts,
+    text_chunks,
+)
 from shelfwing.llm.bpe_merges import MergeTable
 from shelfwing.llm.documents import doc_id, valid_text
 from shelfwing.llm.vocabularies import read_vocabulary
 
+# Encoding needs about 30 times a chunk's size in memory.
+ENCODE_BYTES = BATCH_BYTES // 2
 DECODE_IDS = 1_000_000
 
 # How a supported vocabulary file prepares text.
@@ -148,7 +158,7 @@ def encode_documents(documents: DataFrame, codec: BytePairCodec, with_decoded: b
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, limit=ENCODE_BYTES):
             ids = codec.encode(chunk["text"])
             decoded = {"decoded": codec.decode(ids)} if with_decoded else {}
             yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": ids} | decoded)

@@ -178,7 +178,8 @@ def _fit_machine(sample: DataFrame, toxic_share: float, n_landmarks: int) -> Tox
     embed = partial(_labelled_sentences, insults=insults, landmarks=landmarks)
     rows, toxic = _collect_examples(sample, embed, len(landmarks))
     whitening = landmarks.whitening()
-    weights = fit_linear(np.column_stack([np.ones(len(rows)), rows @ whitening]), toxic, squared_hinge_loss, SVM_RIDGE)
+    features = np.column_stack([np.ones(len(rows)), rows @ whitening.astype(np.float32)])
+    weights = fit_linear(features, toxic, squared_hinge_loss, SVM_RIDGE)
     return ToxicityModel(landmarks, (whitening @ weights[1:]).astype(np.float32), float(weights[0]), UNCALIBRATED)
 
 
