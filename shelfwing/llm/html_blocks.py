@@ -1,7 +1,7 @@
 """Cuts a page into blocks of text, each with its place in the document tree."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -27,11 +27,12 @@ ENDS["tr"] = {"tr", "td", "th"}
 
 # Tags, and words in a class, id or role, that name the parts of a page.
 BOILERPLATE_TAGS = frozenset("aside dialog footer menu nav".split())
-BOILERPLATE_NAMES = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies copyright footer masthead menu modal nav navbar navigation newsletter
-    notice pager pagination popup promo related replies reply share sharing sidebar social sponsor sponsored
-    subscribe toolbar widget""".split()
+ADVERT_NAMES = frozenset("ad ads adsbygoogle advert advertisement adverts promo sponsor sponsored".split())
+BOILERPLATE_NAMES = ADVERT_NAMES | frozenset(
+    """alert alertdialog banner breadcrumb breadcrumbs comment commentlist comments complementary consent
+    contentinfo cookie cookies copyright dialog disqus footer gdpr login masthead menu modal nav navbar
+    navigation newsletter notice pager pagination popup recommended related replies reply search share sharing
+    sidebar signup social subscribe toolbar topbar trending widget""".split()
 )
 MAIN_NAMES = frozenset("article content entry main post story".split())
 
@@ -52,6 +53,11 @@ class Block(NamedTuple):
     parent: int
     grandparent: int
 
+    @property
+    def prose_chars(self) -> int:
+        """The characters outside links."""
+        return max(len(self.text) - self.link_chars, 0)
+
 
 class _Element(NamedTuple):
     tag: str
@@ -63,16 +69,25 @@ class _Element(NamedTuple):
     ancestors_of_children: tuple[int, int]
 
 
-def _zone(tag: str, attributes: dict, outer: int) -> int:
+def _is_block(tag: str) -> bool:
+    """Whether a tag is a block of the standard, or a custom one such as ``cookie-banner``."""
+    return tag in BLOCK_TAGS or ("-" in tag and not BOILERPLATE_NAMES.isdisjoint(tag.split("-")))
+
+
+def _names(tag: str, attributes: dict) -> set[str]:
+    """The words that an element is called by. A heading's id only repeats its text, so it is left out."""
+    labels = [attributes.get("class"), attributes.get("role"), tag not in HEADINGS and attributes.get("id")]
+    if not (called := " ".join(filter(None, [*labels, "-" in tag and tag]))):
+        return set()
+    return {part.lower() for part in _NAME_PART.findall(_LAYOUT_STATE.sub("", called))}
+
+
+def _zone(tag: str, names: set[str], outer: int) -> int:
     """The zone of a block element that lies in the zone ``outer``."""
     if tag in ("html", "body"):
         return outer
-    if tag == "main" or attributes.get("role") == "main":
+    if tag == "main":
         return ARTICLE if outer == ARTICLE else MAIN
-    names = set()
-    if attributes:
-        labels = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-        names = {part.lower() for part in _NAME_PART.findall(_LAYOUT_STATE.sub("", labels))}
     if outer == BOILERPLATE or tag in BOILERPLATE_TAGS or names & BOILERPLATE_NAMES:
         return BOILERPLATE
     if tag == "header" or "header" in names:
@@ -84,14 +99,24 @@ def _zone(tag: str, attributes: dict, outer: int) -> int:
 
 
 class _BlockReader(HTMLParser):
-    """Keeps the stack of open elements, forgiving missing and stray end tags as browsers do."""
+    """Keeps the stack of open elements, forgiving missing and stray end tags as browsers do.
 
-    def __init__(self):
+    Block elements are numbered from 1, and ``parents`` holds the parent of each. Those among ``frames`` are
+    not taken for boilerplate by their names.
+    """
+
+    def __init__(self, frames: frozenset[int] = frozenset()):
         super().__init__()
-        self.blocks = []
+        self.blocks, self.parents, self._frames = [], [0], frames
         self._open = [_Element("", UNMARKED, False, False, 0, (0, 0), (0, 0))]
         self._depths = defaultdict(list)
-        self._texts, self._link_chars, self._n_elements = [], 0, 0
+        self._texts, self._link_chars = [], 0
+
+    def read(self, html: str) -> "_BlockReader":
+        self.feed(html)
+        self.close()
+        self.end_block()
+        return self
 
     def end_block(self):
         if text := " ".join("".join(self._texts).split()):
@@ -104,7 +129,7 @@ class _BlockReader(HTMLParser):
             self._depths[self._open.pop().tag].pop()
 
     def handle_starttag(self, tag, attrs):
-        is_block = tag in BLOCK_TAGS
+        is_block = _is_block(tag)
         if (is_block or tag in ("br", "hr")) and not self._open[-1].hidden:
             self.end_block()
         if tag in VOID_TAGS:
@@ -115,23 +140,29 @@ class _BlockReader(HTMLParser):
                 break
             self._close_from(holder.block_depth)
         outer, attributes, depth = self._open[-1], dict(attrs), len(self._open)
-        hidden = outer.hidden or tag in UNSEEN_TAGS or "hidden" in attributes
+        names, number = _names(tag, attributes), len(self.parents)
+        if number in self._frames:
+            names -= BOILERPLATE_NAMES | {"header"}
+        is_inline_advert = not is_block and not names.isdisjoint(ADVERT_NAMES)
+        hidden = outer.hidden or is_inline_advert or tag in UNSEEN_TAGS or "hidden" in attributes
         hidden = hidden or bool(attributes.get("style") and _HIDDEN_STYLE.search(attributes["style"]))
         in_link = outer.in_link or (tag == "a" and "href" in attributes)
-        zone, block_depth = (_zone(tag, attributes, outer.zone), depth) if is_block else (outer.zone, outer.block_depth)
+        acts_as = "main" if attributes.get("role") == "main" else tag
+        zone, block_depth = (_zone(acts_as, names, outer.zone), depth) if is_block else (outer.zone, outer.block_depth)
         above = below = outer.ancestors_of_children
         if is_block and tag not in WRAPPER_TAGS:
-            self._n_elements += 1
-            below = (self._n_elements, above[0])
+            self.parents.append(above[0])
+            below = (number, above[0])
         self._open.append(_Element(tag, zone, hidden, in_link, block_depth, above, below))
         self._depths[tag].append(depth)
 
     def handle_endtag(self, tag):
         if not (depths := self._depths[tag]):
             return
-        if tag in BLOCK_TAGS and not self._open[depths[-1]].hidden:
+        is_block = _is_block(tag)
+        if is_block and not self._open[depths[-1]].hidden:
             self.end_block()
-        if tag in BLOCK_TAGS or self._open[depths[-1]].hidden or depths[-1] > self._open[-1].block_depth:
+        if is_block or self._open[depths[-1]].hidden or depths[-1] > self._open[-1].block_depth:
             self._close_from(depths[-1])
 
     def handle_data(self, data):
@@ -141,10 +172,29 @@ class _BlockReader(HTMLParser):
             self._link_chars += len(data.strip()) if inner.in_link else 0
 
 
+def _frames(blocks: list[Block], parents: list[int]) -> frozenset[int]:
+    """The elements around a title that was taken for boilerplate, if they hold most of the page's prose."""
+    titled = {block.parent for block in blocks if block.tag == "h1" and block.zone == BOILERPLATE}
+    if not titled or any(block.tag == "h1" and block.zone in (MAIN, ARTICLE) for block in blocks):
+        return frozenset()
+    prose = Counter()
+    for block in blocks:
+        prose[block.parent] += block.prose_chars
+    # A parent has a smaller number than its children, so one pass backwards sums up whole subtrees.
+    for element in range(len(parents) - 1, 0, -1):
+        prose[parents[element]] += prose[element]
+        if element in titled:
+            titled.add(parents[element])
+    return frozenset(element for element in titled - {0} if 2 * prose[element] > prose[0])
+
+
 def page_blocks(html: str) -> list[Block]:
-    """The visible blocks of a page in order, with references decoded and white space made single."""
-    reader = _BlockReader()
-    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}")))
-    reader.close()
-    reader.end_block()
-    return reader.blocks
+    """The visible blocks of a page in order, with references decoded and white space made single.
+
+    An element that holds the title and most of the prose frames the article, even if it is called
+    ``content-sidebar-wrap`` or ``comments-open``; a page with such elements is read once more.
+    """
+    html = _LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}"))
+    reader = _BlockReader().read(html)
+    frames = _frames(reader.blocks, reader.parents)
+    return (_BlockReader(frames).read(html) if frames else reader).blocks

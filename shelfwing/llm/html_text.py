@@ -51,7 +51,7 @@ def _shapes(blocks: list[Block]) -> np.ndarray:
     """The features of ``PRIOR_WEIGHTS`` for the blocks of a page."""
     prose = Counter()
     for block in blocks:
-        prose[block.parent] += max(len(block.text) - block.link_chars, 0)
+        prose[block.parent] += block.prose_chars
     most = max(1, *prose.values(), 0)
     rows = [
         (
