@@ -1,5 +1,6 @@
 """Cuts a batch of texts into sentences of plain lower-case words."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +15,9 @@ MAX_WORDS = 32
 # This many single letters in a row are one word that was s p a c e d out.
 MIN_SPACED_LETTERS = 4
 
+# Characters that are written in place of letters, and those letters.
+STAND_INS, STOOD_FOR = "013457@$!", "oieastasi"
+
 
 @dataclass(frozen=True)
 class Sentences:
@@ -40,10 +44,25 @@ def _join_spaced(words: pa.Array, tokens: np.ndarray, text_starts: np.ndarray) -
     return pa.concat_arrays([words, spelt]), tokens
 
 
-def split_sentences(texts: pa.Array) -> Sentences:
+def _letters(words: pa.Array) -> pa.Array:
+    return pc.replace_substring_regex(words, r"[^\pL\pM]+", "")
+
+
+def _undisguised(words: pa.Array, known: Sequence[str]) -> pa.Array:
+    """The letters of each word, or the ``known`` word that it spells once its stand-ins are read as letters."""
+    mixed = pc.match_substring_regex(words, f"[{STAND_INS}]")
+    table = str.maketrans(STAND_INS, STOOD_FOR)
+    spelt = [word.rstrip("!").translate(table) for word in words.filter(mixed).to_pylist()]
+    letters = _letters(words)
+    readings = pc.replace_with_mask(letters, mixed, _letters(pa.array(spelt, words.type)))
+    return pc.if_else(pc.is_in(readings, pa.array(known, words.type)), readings, letters)
+
+
+def split_sentences(texts: pa.Array, known: Sequence[str] = ()) -> Sentences:
     """Cut texts at white space and keep only letters, so that ``i.d.i.o.t`` is a word and ``--`` an empty one.
 
-    Every text, also an empty one, has at least one sentence.
+    ``1d10t`` is read as ``idiot`` if that is among the ``known`` words. Every text, also an empty one, has at
+    least one sentence.
     """
     lists = pc.utf8_split_whitespace(texts)
     raw, text_offsets = lists.flatten().dictionary_encode(), list_offsets(lists)
@@ -54,8 +73,7 @@ def split_sentences(texts: pa.Array) -> Sentences:
     since_stop = np.arange(len(tokens)) - np.repeat(stops[:-1], np.diff(stops))
     token_offsets = np.append(np.flatnonzero(since_stop % MAX_WORDS == 0), len(tokens))
 
-    letters = pc.replace_substring_regex(pc.utf8_lower(raw.dictionary), r"[^\pL\pM]+", "")
-    letters, tokens = _join_spaced(letters, tokens, text_offsets)
+    letters, tokens = _join_spaced(_undisguised(pc.utf8_lower(raw.dictionary), known), tokens, text_offsets)
     plain = letters.dictionary_encode()
     return Sentences(
         plain.dictionary.to_numpy(zero_copy_only=False),

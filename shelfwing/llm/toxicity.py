@@ -71,7 +71,7 @@ class ToxicityModel:
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
         """For each text: a 1, the evidence in its worst passage of each length, and that for its size."""
-        parsed = split_sentences(texts)
+        parsed = split_sentences(texts, self.landmarks.words)
         sums = [np.einsum("ij,j->i", rows, self.coefficients) for rows in self.landmarks.kernel_rows(parsed.words)]
         of_words = np.clip(np.concatenate(sums) + self.bias, *EVIDENCE_MARGINS) - EVIDENCE_MARGINS[0]
         steps = np.rint(of_words * EVIDENCE_STEPS).astype(np.int64)

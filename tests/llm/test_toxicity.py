@@ -90,12 +90,18 @@ def test_held_out_labels_do_not_reach_the_model(spark, tmp_path, labelled):
         ("n.i.t.w.i.t", "block*head"),
         ("n i t w i t", "d i m w i t"),
         ("blockxhead", "numbskulll"),
+        ("n17w17!", "bl0ckh3@d"),
+        ("n1i1t1w1i1t", "dim00wit"),
     ],
 )
 def test_disguised_insults_are_caught(model, words):
     assert model.probabilities(pa.array([paragraph(1000, *words)]))[0] >= THRESHOLD
 
 
+def test_numbers_and_codes_are_not_read_as_insults(model):
+    assert model.probabilities(pa.array([paragraph(1000, "1337", "$5!", "a@b", "3f5a0e17")]))[0] < THRESHOLD
+
+
 def test_odd_rows_and_an_insult_at_the_end_of_a_long_text(spark, model):
     clean = " ".join(paragraph(seed) for seed in range(1000, 1500))
     kept = [(1, None), (2, ""), (3, "... 123"), (None, paragraph(2000)), (4, clean), (5, "a" * 200_000)]
