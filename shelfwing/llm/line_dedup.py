@@ -20,10 +20,23 @@ from shelfwing.workspace import write_scratch
 
 @dataclass(frozen=True)
 class RunRule:
-    """What counts as a run. By default any whole lines that hold over 50 words are one."""
+    """What counts as a run. By default any whole lines that hold over 50 words are one.
+
+    With ``sentences``, every sentence counts as a line. That suits texts with a paragraph per line, in which
+    a repeated passage may start and end inside one.
+    """
 
     min_lines: int = 3
     min_chars: int = 100
+    sentences: bool = False
+
+    def split(self, text: Column) -> Column:
+        """A text's lines, or its sentences with the space or line feed that follows each."""
+        return F.split(text, "(?<=[.!?] |\n)" if self.sentences else "\n")
+
+    def join(self, lines: Column) -> Column:
+        """The inverse of ``split``."""
+        return F.array_join(lines, "" if self.sentences else "\n")
 
     @property
     def reach(self) -> int:
@@ -36,13 +49,13 @@ class RunRule:
         return (F.size(lines) >= self.min_lines) | (n_chars >= self.min_chars)
 
 
-def _hashed_lines(text: Column) -> Column:
+def _hashed_lines(lines: Column) -> Column:
     """The ``no``, ``hash`` and ``chars`` of each line that is not blank."""
-    lines = F.transform(
-        F.split(text, "\n"), lambda line, no: F.struct(no.alias("no"), F.btrim(line, F.lit(" \t\r")).alias("text"))
+    trimmed = F.transform(
+        lines, lambda line, no: F.struct(no.alias("no"), F.btrim(line, F.lit(" \t\r\n")).alias("text"))
     )
     return F.transform(
-        F.filter(lines, lambda line: line.text != ""),
+        F.filter(trimmed, lambda line: line.text != ""),
         lambda line: F.struct(
             line.no.alias("no"), F.xxhash64(line.text).alias("hash"), F.length(line.text).alias("chars")
         ),
@@ -91,7 +104,7 @@ def _extensions(fingerprints: DataFrame, rule: RunRule) -> DataFrame:
 
 def repeated_lines(documents: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
     """``doc_key`` and the ascending ``line_nos``, from 0, of each document's later repeated runs."""
-    hashed = documents.select(doc_key(), _hashed_lines(whole_text()).alias("lines"))
+    hashed = documents.select(doc_key(), _hashed_lines(rule.split(whole_text())).alias("lines"))
     winnowed = write_scratch(hashed.withColumn("positions", _winnow(F.col("lines"), rule)))
     selected = winnowed.selectExpr("explode(transform(positions, at -> lines[at].hash)) AS fingerprint")
     repeated = selected.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
@@ -119,7 +132,7 @@ def dedup_lines(documents: DataFrame, rule: RunRule = RunRule(), output: str = "
         return F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed), lambda no: lines[no])
 
     # Binding the lines to a lambda's argument splits the text once, not once for each kept line.
-    shortened = F.array_join(F.transform(F.array(F.split("text", "\n")), kept)[0], "\n")
+    shortened = rule.join(F.transform(F.array(rule.split(F.col("text"))), kept)[0])
     return join_findings(documents.drop(output), found, "left").withColumns(
         {"text": F.when(removed.isNull(), F.col("text")).otherwise(shortened), output: F.coalesce(removed, F.array())}
     )

@@ -49,6 +49,14 @@ def test_a_match_is_extended_both_ways_but_a_short_line_alone_stays(spark):
     assert_rows(deduplicated(spark, documents), expected)
 
 
+def test_sentences_as_lines_catch_a_passage_inside_a_line(spark):
+    passage = " ".join(f"{prose(at, 13)}." for at in range(4))
+    first, odd = (1, f"One. {passage} Two.\nYes."), [(3, None), (4, ""), (5, "Yes. \n\nNo!  ")]
+    documents = [first, (2, f"Yes.\nThree? {passage} Four.\n"), *odd]
+    expected = [(2, "Yes.\nThree? Four.\n", [2, 3, 4, 5]), *((*row, []) for row in [first, *odd])]
+    assert_rows(deduplicated(spark, documents, RunRule(sentences=True)), expected)
+
+
 def test_odd_rows(spark):
     run, numbers = "x\ny\nz", "\n".join(map(str, range(40_000)))
     documents = [(None, run), (1, None), (2, ""), (3, run), (3, run), *[(4, "p\nq\nr")] * 2]
