@@ -53,9 +53,9 @@ def _undisguised(words: pa.Array, known: Sequence[str]) -> pa.Array:
     mixed = pc.match_substring_regex(words, f"[{STAND_INS}]")
     table = str.maketrans(STAND_INS, STOOD_FOR)
     spelt = [word.rstrip("!").translate(table) for word in words.filter(mixed).to_pylist()]
-    letters = _letters(words)
-    readings = pc.replace_with_mask(letters, mixed, _letters(pa.array(spelt, words.type)))
-    return pc.if_else(pc.is_in(readings, pa.array(known, words.type)), readings, letters)
+    letters, readings = _letters(words), _letters(pa.array(spelt, words.type))
+    chosen = pc.if_else(pc.is_in(readings, pa.array(known, words.type)), readings, letters.filter(mixed))
+    return pc.replace_with_mask(letters, mixed, chosen)
 
 
 def split_sentences(texts: pa.Array, known: Sequence[str] = ()) -> Sentences:
@@ -66,14 +66,19 @@ def split_sentences(texts: pa.Array, known: Sequence[str] = ()) -> Sentences:
     """
     lists = pc.utf8_split_whitespace(texts)
     raw, text_offsets = lists.flatten().dictionary_encode(), list_offsets(lists)
-    tokens = raw.indices.to_numpy()
-    ends = pc.match_substring_regex(raw.dictionary, r"[.!?。]\PL*$").to_numpy(zero_copy_only=False)[tokens]
+    tokens, lowered = raw.indices.to_numpy(), pc.utf8_lower(raw.dictionary)
+    # Most words are letters alone and need no pattern.
+    is_marked = pc.invert(pc.utf8_is_alpha(lowered))
+    marked = lowered.filter(is_marked)
+    closing = pc.replace_with_mask(is_marked, is_marked, pc.match_substring_regex(marked, r"[.!?。]\PL*$"))
+    ends = closing.to_numpy(zero_copy_only=False)[tokens]
     ends[text_offsets[1:] - 1] = True
     stops = np.append(0, np.flatnonzero(ends) + 1)
     since_stop = np.arange(len(tokens)) - np.repeat(stops[:-1], np.diff(stops))
     token_offsets = np.append(np.flatnonzero(since_stop % MAX_WORDS == 0), len(tokens))
 
-    letters, tokens = _join_spaced(_undisguised(pc.utf8_lower(raw.dictionary), known), tokens, text_offsets)
+    letters = pc.replace_with_mask(lowered, is_marked, _undisguised(marked, known))
+    letters, tokens = _join_spaced(letters, tokens, text_offsets)
     plain = letters.dictionary_encode()
     return Sentences(
         plain.dictionary.to_numpy(zero_copy_only=False),

@@ -2,17 +2,18 @@
 
 The kernel of two sentences sums the subsequence kernel over their words. A Nyström map on landmark words
 turns sentences into short vectors, on which the machine is trained. Its decision is again a sum over
-words, so scoring compares each distinct word of a batch with the landmarks once. Each word's margin counts
+words, so scoring compares a task's common words with the landmarks only once. Each word's margin counts
 as evidence up to a limit, so that neither one odd word nor many faint likenesses convict. A document is
 judged by its worst passages, so clean text around an insult does not dilute it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,6 +59,29 @@ CALIBRATION_RIDGE = 1e-4
 UNCALIBRATED = np.array([-5.0, *[1.0] * (len(PASSAGES) + 1)])
 
 EMBED_BYTES = 128 * 1024
+REMEMBERED_BYTES = 4 * 1024**2
+
+Weigher = Callable[[np.ndarray], np.ndarray]
+
+
+class WordMemory:
+    """``weigh``, with the results for the first ``limit`` bytes of distinct words kept for later calls."""
+
+    def __init__(self, weigh: Weigher, limit: int = REMEMBERED_BYTES):
+        self._weigh, self._room = weigh, limit
+        self._words, self._values = pa.array([], pa.string()), np.zeros(0, np.int64)
+
+    def __call__(self, words: np.ndarray) -> np.ndarray:
+        spellings = pa.array(words, pa.string())
+        places = pc.index_in(spellings, self._words).fill_null(-1).to_numpy()
+        new, values = np.flatnonzero(places < 0), np.zeros(len(words), np.int64)
+        values[places >= 0], values[new] = self._values[places[places >= 0]], self._weigh(words[new])
+        sizes = pc.binary_length(spellings).to_numpy()
+        kept = new[np.cumsum(sizes[new]) <= self._room]
+        self._room -= sizes[kept].sum()
+        self._words = pa.concat_arrays([self._words, spellings.take(kept)])
+        self._values = np.append(self._values, values[kept])
+        return values
 
 
 @dataclass(frozen=True)
@@ -69,12 +93,16 @@ class ToxicityModel:
     bias: float
     calibration: np.ndarray
 
-    def evidence(self, texts: pa.Array) -> np.ndarray:
+    def word_steps(self, words: np.ndarray) -> np.ndarray:
+        """The evidence of each word, in whole steps."""
+        sums = [np.einsum("ij,j->i", rows, self.coefficients) for rows in self.landmarks.kernel_rows(words)]
+        margins = np.concatenate([np.zeros(0, np.float32), *sums]) + self.bias
+        return np.rint((np.clip(margins, *EVIDENCE_MARGINS) - EVIDENCE_MARGINS[0]) * EVIDENCE_STEPS).astype(np.int64)
+
+    def evidence(self, texts: pa.Array, memory: WordMemory | None = None) -> np.ndarray:
         """For each text: a 1, the evidence in its worst passage of each length, and that for its size."""
         parsed = split_sentences(texts, self.landmarks.words)
-        sums = [np.einsum("ij,j->i", rows, self.coefficients) for rows in self.landmarks.kernel_rows(parsed.words)]
-        of_words = np.clip(np.concatenate(sums) + self.bias, *EVIDENCE_MARGINS) - EVIDENCE_MARGINS[0]
-        steps = np.rint(of_words * EVIDENCE_STEPS).astype(np.int64)
+        steps = (memory or self.word_steps)(parsed.words)
         running = offsets_of(run_sums(steps[parsed.tokens], parsed.token_offsets)) / EVIDENCE_STEPS
         starts, stops = parsed.sentence_offsets[:-1], np.arange(1, len(running))
         earliest = np.repeat(starts, np.diff(parsed.sentence_offsets))
@@ -83,9 +111,9 @@ class ToxicityModel:
         n_words = np.minimum(np.diff(parsed.token_offsets[parsed.sentence_offsets]), SHORT_TEXT_WORDS)
         return np.column_stack([np.ones(len(texts)), *np.log1p([*worst, worst[-1] * SHORT_TEXT_WORDS / n_words])])
 
-    def probabilities(self, texts: pa.Array) -> np.ndarray:
+    def probabilities(self, texts: pa.Array, memory: WordMemory | None = None) -> np.ndarray:
         """How likely each text is to be toxic."""
-        return sigmoid((self.evidence(texts) * self.calibration).sum(axis=1))
+        return sigmoid((self.evidence(texts, memory) * self.calibration).sum(axis=1))
 
 
 def _matrix_rows(matrix: np.ndarray) -> pa.ListArray:
@@ -217,8 +245,9 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memory = WordMemory(model.word_steps)
         for chunk in text_chunks(batches):
-            yield pa.record_batch({"doc_key": chunk["doc_key"], "score": model.probabilities(chunk["text"])})
+            yield pa.record_batch({"doc_key": chunk["doc_key"], "score": model.probabilities(chunk["text"], memory)})
 
     scores = map_texts(documents.select(doc_key(), valid_text()), score, f"doc_key {DOC_KEY}, score double")
     return scores.select("doc_key.doc_id", "doc_key", "score")

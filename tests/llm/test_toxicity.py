@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from shelfwing.llm import queries, string_kernel
 from shelfwing.llm.string_kernel import Landmarks
-from shelfwing.llm.toxicity import THRESHOLD, drop_toxic, score_toxicity, train_toxicity
+from shelfwing.llm.toxicity import THRESHOLD, WordMemory, drop_toxic, score_toxicity, train_toxicity
 from tests.llm.support import prose, stored_rows, table_of, write_tables
 from tests.support import assert_rows, rows
 
@@ -102,6 +102,14 @@ def test_numbers_and_codes_are_not_read_as_insults(model):
     assert model.probabilities(pa.array([paragraph(1000, "1337", "$5!", "a@b", "3f5a0e17")]))[0] < THRESHOLD
 
 
+@pytest.mark.parametrize("limit", [0, 300, 10**6])
+def test_scores_do_not_depend_on_how_many_words_are_remembered(model, limit):
+    memory = WordMemory(model.word_steps, limit)
+    for seed in (1, 2, 1, 1, 3):
+        texts = pa.array([paragraph(seed, "nitwit"), "", paragraph(seed + 1, "dimwitt")])
+        assert model.probabilities(texts, memory).tolist() == model.probabilities(texts).tolist()
+
+
 def test_odd_rows_and_an_insult_at_the_end_of_a_long_text(spark, model):
     clean = " ".join(paragraph(seed) for seed in range(1000, 1500))
     kept = [(1, None), (2, ""), (3, "... 123"), (None, paragraph(2000)), (4, clean), (5, "a" * 200_000)]
