@@ -19,6 +19,9 @@ JOBS = {
         queries.token_digests,
         queries.toxicity_scores,
         queries.benchmark_contamination,
+        queries.url_verdicts,
+        queries.collapsed_texts,
+        queries.training_triplets,
     )
 }
 

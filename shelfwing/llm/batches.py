@@ -53,6 +53,11 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
 
 
+def covered(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` positions, whether it lies in one of some ranges, which may overlap."""
+    return np.cumsum(np.bincount(starts, minlength=size + 1) - np.bincount(stops, minlength=size + 1))[:size] > 0
+
+
 def cuts_by_size(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Start and stop of consecutive groups of items, each within ``limit`` but for its last item."""
     starts = run_starts(offsets_of(sizes)[:-1] // limit).tolist()

@@ -7,14 +7,17 @@ from pyspark.sql.types import StructType
 from shelfwing.llm.bpe import BytePairCodec, encode_documents
 from shelfwing.llm.chat import chat_tokenizer, conversation_digests, format_conversations, read_back
 from shelfwing.llm.decontamination import contamination
+from shelfwing.llm.hard_negatives import mine_negatives
 from shelfwing.llm.html_text import BlockClassifier, extract_text
 from shelfwing.llm.jaccard_join import JaccardJoin
 from shelfwing.llm.line_dedup import dedup_lines
 from shelfwing.llm.lm_scoring import score_documents
+from shelfwing.llm.periodic_runs import collapse_runs
 from shelfwing.llm.positional_index import PositionalIndex
 from shelfwing.llm.secret_scan import KNOWN_SHAPES, LONG_TOKEN, RandomnessModel, find_secrets, labelled_samples
 from shelfwing.llm.top_k import quantize, top_k
 from shelfwing.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity, train_toxicity
+from shelfwing.llm.url_filter import ALLOW, BLOCK, UrlRules
 from shelfwing.sources.tables import table_path
 from shelfwing.workspace import scratch_path, spread
 
@@ -30,6 +33,9 @@ SCHEMAS = {
 WORD_VOCABULARY = "word_bpe_49k.json"
 CHAT_VOCABULARY = "byte_bpe_50k.json"
 
+# The rules that the addresses of the stored pages are judged by.
+PAGE_RULES = {"org/": ALLOW, "example.org/es/": BLOCK, "example.org/en/1": BLOCK, "com/fr/": ALLOW, "com/de/": BLOCK}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The columns that ``SCHEMAS`` names for a table. Their numbers may be stored wider or narrower."""
@@ -144,3 +150,48 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "contaminated",
         F.size("near_item_ids").cast("bigint").alias("n_near_items"),
     )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's host and path, the longest rule that fits them, and whether the page is allowed."""
+    listed = (F.struct(F.lit(rule).alias("rule"), F.lit(to).alias("verdict")) for rule, to in PAGE_RULES.items())
+    rules = UrlRules(spark.range(1).select(F.inline(F.array(*listed))))
+    judged = rules.judge(read_table(spark, data_dir, "pages"))
+    return judged.select(F.col("page_id").cast("bigint"), "judgement.*")
+
+
+def run_report(documents: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, its longest, and digests of all and of the collapsed text."""
+    by_length = "transform(runs, run -> struct(-run.length AS shortness, run.start, run.period, run))"
+    listing = "array_join(transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, chr(10))), '')"
+    collapsed = collapse_runs(documents).withColumn("longest", F.expr(f"array_min({by_length}).run"))
+    return collapsed.selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "longest.*",
+        "1000 * longest.length DIV longest.period AS exponent_milli",
+        f"sha2({listing}, 256) AS runs_sha256",
+        "sha2(collapsed, 256) AS collapsed_sha256",
+        "n_words",
+        "n_dropped",
+    )
+
+
+def collapsed_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's periodic runs, and its words without their repeats."""
+    return collapse_runs(spread(read_table(spark, data_dir, "documents")))
+
+
+def read_labelled_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored embeddings with their ``label``."""
+    return spark.read.parquet(table_path(data_dir, "embeddings")).select("vec_id", "label", "embedding")
+
+
+def triplets_of(embeddings: DataFrame) -> DataFrame:
+    """Five positives for every hundredth embedding and five hard negatives for each, at a resolution of 1/256."""
+    return mine_negatives(quantize(embeddings, 256, keep=["label"]), F.col("vec_id") % 100 == 0)
+
+
+def training_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Anchors with their positives and hard negatives, from the stored embeddings and their labels."""
+    return triplets_of(read_labelled_vectors(spark, data_dir))

@@ -2,6 +2,8 @@
 
 import string
 
+from shelfwing.llm.queries import PAGE_RULES
+
 _LOWER_TEXT = f"translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
 
 # All columns of ``nearest_vectors``, for vectors of one length.
@@ -59,3 +61,39 @@ SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(
     coalesce(20 * hits.n_hit >= len(words), false) AS contaminated
 FROM docs LEFT JOIN hits USING (doc_id)
 """
+
+# All columns of ``url_verdicts``.
+URL_VERDICTS = f"""
+WITH rules AS (
+    SELECT rule, verdict, split_part(rule, '/', 1) AS host, rule[length(host) + 1 :] AS path
+    FROM (VALUES {", ".join(map(repr, PAGE_RULES.items()))}) listed(rule, verdict)
+), addresses AS (
+    SELECT page_id, IF(contains(url, '://'), url[position('://' IN url) + 3 :], '') AS rest,
+        split_part(split_part(rest, '?', 1), '#', 1) AS place,
+        translate(split_part(place, '/', 1), '{string.ascii_uppercase}', '{string.ascii_lowercase}') AS host,
+        place[length(host) + 1 :] AS path
+    FROM pages
+)
+SELECT page_id, a.host, a.path, rule, coalesce(verdict, 'allow') AS verdict
+FROM addresses a LEFT JOIN rules r ON ends_with('.' || a.host, '.' || r.host) AND starts_with(a.path, r.path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
+# All columns of ``training_triplets``, for vectors of one length.
+TRIPLETS = """
+WITH vectors AS (
+    SELECT vec_id, label, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT a.vec_id AS anchor_id, c.vec_id, a.label = c.label AS agrees,
+        list_dot_product(a.vector, c.vector)::BIGINT AS score
+    FROM vectors a JOIN vectors c ON a.vec_id != c.vec_id WHERE a.vec_id % 100 = 0
+), positives AS (
+    FROM scores WHERE agrees QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, p.vec_id AS positive_id,
+    (row_number() OVER (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id))::INT AS rank,
+    n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scores n USING (anchor_id)
+WHERE NOT n.agrees AND 100 * n.score BETWEEN 80 * p.score AND 100 * p.score QUALIFY rank <= 5
+"""

@@ -7,7 +7,7 @@ outsider's upper bound reaches its k-th lower bound; only then are the winners'
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -28,14 +28,14 @@ HITS = pa.schema({"query_id": pa.int64(), "query_hash": pa.int64(), "vec_id": pa
 LONG = np.iinfo(np.int64)
 
 
-def quantize(embeddings: DataFrame, scale: int) -> DataFrame:
-    """``vec_id`` and ``vector``, the floors of ``scale`` times each component of ``embedding``.
+def quantize(embeddings: DataFrame, scale: int, keep: Sequence[str] = ()) -> DataFrame:
+    """``vec_id``, ``vector`` (the floors of ``scale`` times each component of ``embedding``) and those to ``keep``.
 
     Vectors that are null or hold a null or non-finite component are left out.
     """
     finite = "forall(embedding, x -> x IS NOT NULL AND abs(double(x)) < double('inf'))"
     floors = f"transform(embedding, x -> floor({scale} * double(x)))"
-    return embeddings.where(finite).selectExpr("vec_id", f"{floors} AS vector")
+    return embeddings.where(finite).selectExpr("vec_id", f"{floors} AS vector", *keep)
 
 
 def _read_inwards(rows: np.ndarray, values: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
