@@ -1,12 +1,14 @@
 """The command line: ``python -m shelfwing <command> ...``.
 
-An input whose name ends in ``.parquet`` is read as a table; any other as text files in folders.
+An input whose name ends in ``.parquet`` is read as a table; any other as text files, named by a folder or by a
+pattern such as 'books/*/*.{txt,bz2}'.
 """
 
 import inspect
 import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,7 @@ from shelfwing.operators import neighbours, similarity
 from shelfwing.operators.catalog import WORDS_PER_RECORD
 from shelfwing.operators.flight_lines import DELAY_RULES, audit_files
 from shelfwing.operators.matrix import SCORES_PER_RECORD
+from shelfwing.operators.pages import LINES_PER_PAGE
 from shelfwing.operators.phrases import phrase_books
 from shelfwing.operators.tokens import STOP_MODES
 from shelfwing.operators.vocabulary import VOCABULARY_SIZE
@@ -29,7 +32,9 @@ from shelfwing.plans import (
     matching,
     matrix,
     scoring,
+    snapshots,
     vocabulary,
+    volumes,
 )
 from shelfwing.plans.inputs import Indexer, self_indexed
 from shelfwing.session import spark_session
@@ -37,8 +42,9 @@ from shelfwing.sources import files, formats
 from shelfwing.sources.corpus import as_corpus, read_corpus_folders
 from shelfwing.sources.index import POSTINGS_PER_RECORD, index_from_lines, read_index
 from shelfwing.sources.lines import read_lines, read_numbered_lines, stream_lines
+from shelfwing.sources.patterns import PathPattern
 from shelfwing.sources.tables import SCHEMAS, read_feed
-from shelfwing.sources.vocabulary import stop_list
+from shelfwing.sources.vocabulary import load_vocabulary, stop_list
 from shelfwing.streaming import books as book_streams
 from shelfwing.streaming import flights as flight_streams
 from shelfwing.streaming.runner import wait_for
@@ -149,10 +155,24 @@ def correct_flights(spark: SparkSession, args: Namespace) -> None:
 
 
 def load_corpus(spark: SparkSession, args: Namespace) -> None:
-    """Store a folder of plain and gzip-compressed books as a table, and quarantine unreadable files."""
+    """Store plain and compressed books as a table, and quarantine unreadable files."""
     corpus.load_corpus(spark, args.folder, args.output, args.overwrite)
 
 
+def scan_changes(spark: SparkSession, args: Namespace) -> None:
+    """Compare two snapshots of a corpus, and store the updates that update-index and update-scores take."""
+    changes = snapshots.scan_changes(
+        spark, args.old_root, args.new_root, args.pattern, args.output, args.changed_at, args.overwrite
+    )
+    changes.report.groupBy("status").count().orderBy("status").show()
+
+
+def index_pages(spark: SparkSession, args: Namespace) -> None:
+    """Store the page ranges of each vocabulary word in text volumes of any size."""
+    words = load_vocabulary(_lines(spark, args.vocabulary, "vocabulary_lines"))
+    volumes.index_pages(spark, args.volumes, words, args.output, args.overwrite, args.lines_per_page)
+
+
 def describe_corpus(spark: SparkSession, args: Namespace) -> None:
     """Write a corpus's file catalog, numbered lines and forward index."""
     corpus.describe_corpus(_corpus(spark, args), args.output, args.overwrite, args.words_per_record)
@@ -302,8 +322,12 @@ ARGUMENTS = {
     "flight_table": dict(help="a Parquet table of typed flights"),
     "corrections": dict(help="a Parquet table of flight corrections"),
     "updates": dict(help="a Parquet table of added, changed and deleted files"),
-    "corpus": dict(help="a folder of text files, or a table of them"),
-    "folder": dict(help="a folder of text files"),
+    "corpus": dict(help="a folder or pattern of text files, or a table of them"),
+    "folder": dict(help="a folder or pattern of text files"),
+    "old_root": dict(help="the folder of the earlier snapshot"),
+    "new_root": dict(help="the folder of the later snapshot"),
+    "pattern": dict(help="the files to compare under both roots, such as '*/*.txt*'"),
+    "volumes": dict(help="a folder or pattern of plain or compressed text files"),
     "folders": dict(nargs="+", help="folders of text files, or tables of them"),
     "positions": dict(help="the output of index-positions"),
     "requests": dict(help="a Parquet table of request_id and search_text"),
@@ -324,13 +348,18 @@ ARGUMENTS = {
     "--postings-per-record": dict(type=int, default=POSTINGS_PER_RECORD, help="a longer list is stored in parts"),
     "--words-per-record": dict(type=int, default=WORDS_PER_RECORD, help="a longer word list is stored in parts"),
     "--scores-per-record": dict(type=int, default=SCORES_PER_RECORD, help="a longer matrix row is stored in parts"),
+    "--lines-per-page": dict(type=int, default=LINES_PER_PAGE, help="the length of a page"),
+    "--changed-at": dict(type=datetime.fromisoformat, help="the time of the updates; the default is now, in UTC"),
     "--stop-words": dict(metavar="FILE", help="one stop word per line; the default is Spark's English list"),
     "--extra-stop-word": dict(metavar="WORD", action="append", default=[], help="may be given several times"),
     "--stop-mode": dict(choices=STOP_MODES, default="first_per_line", help="which stop word occurrences to remove"),
     "--every": dict(metavar="INTERVAL", help="keep running, e.g. '1 minute'; the default is to catch up and end"),
     "--overwrite": dict(action="store_true", help="replace the output if it exists"),
 }
-INPUT_PATHS = ("flights", "corpus", "folder", "vocabulary", "index", "positions", "requests", "data_dir", "stop_words")
+INPUT_PATHS = (
+    *("flights", "corpus", "folder", "old_root", "new_root", "volumes"),
+    *("vocabulary", "index", "positions", "requests", "data_dir", "stop_words"),
+)
 STOP_OPTIONS = ("--stop-words", "--extra-stop-word")
 INDEXER_OPTIONS = (*STOP_OPTIONS, "--stop-mode")
 STORED_INDEX_OPTIONS = (*INDEXER_OPTIONS, "--postings-per-record")
@@ -343,6 +372,8 @@ COMMANDS = {
     deliver_flights: ("flights", "store"),
     correct_flights: ("flight_table", "corrections", "store"),
     load_corpus: ("folder", "output", "--overwrite"),
+    scan_changes: ("old_root", "new_root", "pattern", "output", "--changed-at", "--overwrite"),
+    index_pages: ("volumes", "vocabulary", "output", "--lines-per-page", "--overwrite"),
     describe_corpus: ("corpus", "output", "--words-per-record", "--overwrite"),
     build_vocabulary: ("corpus", "output", "--size", *STOP_OPTIONS, "--overwrite"),
     import_vocabulary: ("vocabulary", "output", "--overwrite"),
@@ -387,11 +418,19 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
+def _holds_input(spark: SparkSession, output: str, path: str) -> bool:
+    """Whether ``output`` holds a folder or file, or may hold a match of a pattern."""
+    pattern = PathPattern.parse(spark, path)
+    if pattern.is_literal or not files.contains(spark, f"{pattern.root}/", output):
+        return files.contains(spark, output, f"{pattern.root}/")
+    return pattern.admits(files.qualified(spark, output).removeprefix(pattern.root), is_folder=True)
+
+
 def run_command(spark: SparkSession, args: Namespace) -> None:
     """Run a parsed command line, unless replacing its output would destroy one of its inputs."""
     if getattr(args, "overwrite", False):
         for path in filter(None, [*(getattr(args, name, None) for name in INPUT_PATHS), *getattr(args, "folders", ())]):
-            if files.contains(spark, args.output, path):
+            if _holds_input(spark, args.output, path):
                 raise FileExistsError(f"{args.output} holds the input {path} and cannot be replaced")
     args.command(spark, args)
 
@@ -403,5 +442,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     with spark_session(f"shelfwing {args.command.__name__}") as spark:
         try:
             run_command(spark, args)
-        except FileExistsError as error:
+        except (FileExistsError, FileNotFoundError) as error:
             raise SystemExit(f"shelfwing: {error}") from error

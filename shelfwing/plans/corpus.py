@@ -1,5 +1,6 @@
 """Jobs that load a corpus and take it apart: its files, lines, tokens and word counts."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,8 @@ from shelfwing.functions.paths import base_name
 from shelfwing.operators import catalog, sketches, tokens
 from shelfwing.sources import files, formats
 from shelfwing.sources.corpus import read_corpus_table
-from shelfwing.sources.folders import read_folders
+from shelfwing.sources.folders import read_files
+from shelfwing.sources.listing import list_files
 from shelfwing.sources.rejects import rejects_path, set_aside
 from shelfwing.sources.tables import read_stop_words, read_table
 from shelfwing.workspace import checkpoint, scratch_path, spread
@@ -26,24 +28,28 @@ class LoadedCorpus:
 
 
 def load_corpus(
-    spark: SparkSession, folder: str, output: str, overwrite: bool = False, skip_bookkeeping: bool = True
+    spark: SparkSession,
+    books: str,
+    output: str,
+    overwrite: bool = False,
+    suffixes: Collection[str] | None = None,
+    skip_bookkeeping: bool = True,
 ) -> LoadedCorpus:
-    """Store the plain and gzip-compressed books under ``folder`` as a table that the other jobs can read.
+    """Store the plain and compressed files of a folder or pattern as a table that the other jobs can read.
 
-    It has ``file_path`` (with the folder as ``/``), ``book``, ``status`` and ``file_text``. Files that cannot be
-    read, and Spark's bookkeeping files unless they are wanted, are listed beside it with the reason.
+    It has ``file_path`` (with the folder, or the one before the first wildcard, as ``/``), ``book``, ``status``
+    and ``file_text``, as in ``read_files``. Files that cannot be read, and Spark's bookkeeping files unless they
+    are wanted, are listed beside it with the reason. Only those are opened twice; texts go straight to the table.
     """
     files.require_free(spark, output, rejects_path(output), overwrite=overwrite)
-    found = read_folders(spark, folder, skip_bookkeeping=skip_bookkeeping)
-    found = checkpoint(found.selectExpr("inner_path AS file_path", "status", "file_text", "reason"))
-    books = found.select("file_path", base_name("file_path").alias("book"), "status", "file_text")
-    others = found.where("file_text IS NULL").selectExpr("file_path", "coalesce(reason, 'bookkeeping') AS reason")
-    formats.save(books.where("file_text IS NOT NULL"), output, "snappy", overwrite)
+    listed = list_files(spark, [books], skip_bookkeeping)
+    texts = read_files(listed, suffixes).where("file_text IS NOT NULL").withColumn("book", base_name("inner_path"))
+    stored = formats.publish(texts.selectExpr("inner_path AS file_path", "book", "status", "file_text"), output, overwrite)
+    left_out = checkpoint(listed.join(stored.selectExpr("file_path AS inner_path"), "inner_path", "left_anti"))
+    reason = "IF(status = 'skipped', 'bookkeeping', coalesce(reason, 'it changed during the load')) AS reason"
+    others = read_files(left_out, suffixes).selectExpr("inner_path AS file_path", reason)
     set_aside(others, "files that were not read", rejects_path(output), overwrite)
-    return LoadedCorpus(
-        formats.load(spark, output, "snappy", books.schema),
-        formats.load(spark, rejects_path(output), "snappy", others.schema),
-    )
+    return LoadedCorpus(stored, formats.load(spark, rejects_path(output), "snappy", others.schema))
 
 
 def write_forward_index(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwing.functions.paths import base_name
 from shelfwing.sources.folders import read_folders
 from shelfwing.sources.tables import read_table
-from shelfwing.workspace import checkpoint, spread
+from shelfwing.workspace import spread, write_scratch
 
 logger = logging.getLogger(__name__)
 
@@ -23,12 +23,16 @@ def read_corpus_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_corpus_folders(spark: SparkSession, *paths: str) -> DataFrame:
-    """The corpus made of the plain and gzip-compressed files in and below the given folders, read once.
+    """The corpus made of the plain and compressed files that some folders and patterns name, read once.
 
     An unreadable file has null text, and Spark's bookkeeping files are left out. A warning counts both.
     """
-    found = checkpoint(read_folders(spark, *paths))
-    n_skipped, n_unreadable = found.selectExpr("count_if(status = 'skipped')", "count(reason)").first()
+    found = write_scratch(read_folders(spark, *paths))
+    n_files, n_skipped, n_unreadable = found.selectExpr(
+        "count(*)", "count_if(status = 'skipped')", "count(reason)"
+    ).first()
+    if not n_files:
+        logger.warning("no file found in %s", ", ".join(paths))
     if n_skipped or n_unreadable:
         logger.warning("bookkeeping files skipped: %d; unreadable files taken as empty: %d", n_skipped, n_unreadable)
     return as_corpus(found.where("status != 'skipped'").select("file_path", "file_text"))

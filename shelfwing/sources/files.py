@@ -1,6 +1,8 @@
 """Folder operations through Hadoop's file system API, so any path that Spark reads will do."""
 
+from collections.abc import Iterator
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -10,11 +12,23 @@ SUCCESS_MARKER = "_SUCCESS"
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
+class FileFacts(NamedTuple):
+    """A file's ``path``, its ``size`` and when it was last changed, in ``seconds`` since 1970."""
+
+    path: str
+    size: int
+    seconds: int
+
+
+def _hadoop_settings(spark: SparkSession):
+    """The Hadoop configuration that Spark's readers use: the application's, with the session's settings on top."""
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
 def hadoop_path(spark: SparkSession, path: str) -> tuple:
     """The Hadoop ``FileSystem`` and ``Path`` of a path."""
-    context = spark.sparkContext
-    location = context._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(context._jsc.hadoopConfiguration()), location
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(_hadoop_settings(spark)), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -35,6 +49,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString().rstrip("/")
 
 
+def resolved(spark: SparkSession, path: str) -> str:
+    """Like ``qualified``, for the place to which mount tables and links lead. The path must exist."""
+    file_system, location = hadoop_path(spark, f"{path}/")
+    return file_system.resolvePath(file_system.makeQualified(location)).toString().rstrip("/")
+
+
 def contains(spark: SparkSession, folder: str, path: str) -> bool:
     """Whether ``path`` is ``folder`` or lies below it."""
     return f"{qualified(spark, path)}/".startswith(f"{qualified(spark, folder)}/")
@@ -63,6 +83,43 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def iterate_folder(spark: SparkSession, path: str) -> Iterator[tuple[str, bool, int]]:
+    """The name of each entry, whether it is a folder, and its size, as the file system pages through them."""
+    file_system, location = hadoop_path(spark, path)
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        status = entries.next()
+        # Mount tables show their links as such, not as what they lead to.
+        target = file_system.getFileStatus(status.getPath()) if status.isSymlink() else status
+        yield status.getPath().getName(), target.isDirectory(), target.getLen()
+
+
+def any_file(spark: SparkSession, path: str) -> FileFacts | None:
+    """One of the files at or below ``path``."""
+    file_system, location = hadoop_path(spark, path)
+    found = file_system.listFiles(location, True)
+    if not found.hasNext():
+        return None
+    status = found.next()
+    return FileFacts(status.getPath().toString(), status.getLen(), status.getModificationTime() // 1000)
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Stream a file to a new path, which may lie on another file system."""
+    file_system, location = hadoop_path(spark, source)
+    # Hadoop cannot name the checksum of a local file whose name has a colon.
+    reader = file_system.getRawFileSystem() if source.startswith("file:") else file_system
+    copier = spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil
+    copier.copy(reader, location, *hadoop_path(spark, target), False, file_system.getConf())
+
+
+def codec_suffixes(spark: SparkSession) -> list[str]:
+    """The name endings of the compression codecs that the session's Hadoop has, such as ``.bz2``."""
+    hadoop, settings = spark.sparkContext._jvm.org.apache.hadoop, _hadoop_settings(spark)
+    codecs = hadoop.io.compress.CompressionCodecFactory.getCodecClasses(settings)
+    return sorted({hadoop.util.ReflectionUtils.newInstance(codec, settings).getDefaultExtension() for codec in codecs})
+
+
 def folder_bytes(spark: SparkSession, path: str) -> int:
     """The size of a folder's files, checksums excepted."""
     file_system, location = hadoop_path(spark, path)

@@ -1,118 +1,149 @@
-"""Whole text files in folders, listed and read inside tasks through Arrow's file systems.
+"""Whole text files, plain or compressed, from folders and patterns on any file system.
 
-Spark's own file sources list every name in one process, pass over empty files and names that start with
-``_`` or ``.``, and fail on a ``:``. Here each level of the tree is one small job, and any name will do.
+Tasks open the files of a listing themselves where they can. Spark's file sources read the rest, a page of the
+listing at a time: files that only the session's Hadoop file systems reach, and those that only its codecs unpack.
 """
 
+import bz2
 import gzip
 import math
 import re
 import zlib
-from collections.abc import Iterator
-from functools import cache, reduce
-from urllib.parse import quote
+from collections.abc import Collection, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache, partial
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfwing.functions.paths import base_name
+from shelfwing.functions.paths import decoded_uri
 from shelfwing.sources import files
-from shelfwing.workspace import checkpoint, core_count
+from shelfwing.sources.listing import arrow_location, list_files, pages
+from shelfwing.workspace import core_count, scratch_path, side_session
 
-# The names that Hadoop and Spark give to their own markers, checksums and unfinished output.
-BOOKKEEPING = r"(?s)\A(_(SUCCESS|temporary|spark_metadata|started_\d+|committed_\d+)|\..+\.crc)\z"
+# The suffixes that tasks unpack themselves, with the name of the format. A deflate file has zlib's header.
+UNPACKERS = {".gz": ("gzip", gzip.decompress), ".bz2": ("bzip2", bz2.decompress), ".deflate": ("deflate", zlib.decompress)}
 
 # A task reads about this much, opening a file counts as so many bytes, and contents leave it in batches.
 BYTES_PER_TASK = 128 * 1024**2
 BYTES_PER_OPENING = 256 * 1024
 BYTES_PER_BATCH = 8 * 1024**2
 
-# ``below`` is the path under ``root``, with a leading slash; empty for the root itself.
-_ENTRIES = pa.schema({"root": pa.string(), "below": pa.string(), "is_folder": pa.bool_(), "size": pa.int64()})
-_CONTENTS = pa.schema(
-    {"root": pa.string(), "below": pa.string(), "status": pa.string(), "reason": pa.string(), "content": pa.binary()}
-)
+COPYING_THREADS = 16
 
+_REFUSED_BY_SPARK = re.compile(r"(/[_.][^/]*|:[^/]*|\._COPYING_)\Z")
 
-def arrow_location(qualified_path: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for a result of ``files.qualified``."""
-    return FileSystem.from_uri(quote(re.sub(r"\As3a:", "s3:", qualified_path), safe=":/@"))
+_NAMES = dict.fromkeys(["file_path", "inner_path", "suffix"], pa.string())
+_CONTENTS = pa.schema(_NAMES | {"status": pa.string(), "reason": pa.string(), "content": pa.binary()})
 
 
-def _children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    locate = cache(arrow_location)
-    for folder in (row for batch in batches for row in batch.to_pylist()):
-        file_system, root = locate(folder["root"])
-        found = file_system.get_file_info(FileSelector(root + folder["below"]))
-        columns = [
-            [folder["root"]] * len(found),
-            [f"{folder['below']}/{entry.base_name}" for entry in found],
-            [entry.type == FileType.Directory for entry in found],
-            [entry.size for entry in found],
-        ]
-        yield pa.record_batch(columns, _ENTRIES)
-
-
-def _content(file_system: FileSystem, path: str) -> dict:
-    """One file's bytes, or why it cannot be read. Errors that may pass are left to Spark's retries."""
+def packing_suffix(path: Column | str, suffixes: Collection[str]) -> Column:
+    """The one of ``suffixes`` that a path ends in; empty if none."""
+    return F.regexp_extract(path, f"({'|'.join(map(re.escape, suffixes))})\\z", 1)
+
+
+def _unpacked(data: bytes, suffix: str) -> dict:
+    status, unpack = UNPACKERS.get(suffix, (suffix[1:] or "plain", bytes))
     try:
-        with file_system.open_input_file(path) as file:
-            data = file.read()
-        if not path.endswith(".gz"):
-            return {"status": "plain", "content": data}
-        return {"status": "gzip", "content": gzip.decompress(data)}
-    except (FileNotFoundError, PermissionError, gzip.BadGzipFile, EOFError, zlib.error) as error:
-        return {"status": "unreadable", "reason": str(error)}
-
-
-def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    locate, pending, size = cache(arrow_location), [], 0
-    for entry in (row for batch in batches for row in batch.to_pylist()):
-        file_system, root = locate(entry["root"])
-        found = {"status": "skipped"} if entry["skipped"] else _content(file_system, root + entry["below"])
-        pending.append(entry | found)
-        size += len(found.get("content", b""))
+        return {"status": status, "content": data and unpack(data)}
+    except (OSError, EOFError, ValueError, zlib.error) as error:
+        return {"status": "unreadable", "reason": f"not valid {status} data: {error}", "content": None}
+
+
+def _in_batches(found: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+    pending, size = [], 0
+    for file in found:
+        pending.append(file)
+        size += len(file.get("content") or b"") + len(file["file_path"])
         if size >= BYTES_PER_BATCH:
             yield pa.RecordBatch.from_pylist(pending, _CONTENTS)
             pending, size = [], 0
     yield pa.RecordBatch.from_pylist(pending, _CONTENTS)
 
 
-def _list_tree(spark: SparkSession, paths: tuple[str, ...], skip_bookkeeping: bool) -> DataFrame:
-    """The files under ``paths``, and the files and folders that are ``skipped``."""
-    for path in paths:
-        if not files.exists(spark, path):
-            raise FileNotFoundError(f"{path} does not exist")
-    roots = [
-        {"root": root, "below": "", "is_folder": not files.is_file(spark, root)}
-        for root in sorted({files.qualified(spark, path) for path in paths})
-    ]
-    levels = [spark.createDataFrame(pa.Table.from_pylist(roots, _ENTRIES)).withColumn("skipped", F.lit(False))]
-    is_entered = F.expr("is_folder AND NOT skipped")
-    while not (folders := levels[-1].where(is_entered)).isEmpty():
-        entries = folders.repartition(core_count(folders)).mapInArrow(_children, from_arrow_schema(_ENTRIES))
-        skipped = base_name("below").rlike(BOOKKEEPING) & F.lit(skip_bookkeeping)
-        levels.append(checkpoint(entries.withColumn("skipped", skipped)))
-    return reduce(DataFrame.union, levels).where(~is_entered)
-
-
-def read_folders(spark: SparkSession, *paths: str, skip_bookkeeping: bool = True) -> DataFrame:
-    """One row per file in and below ``paths``, decompressed if its name ends in ``.gz``.
-
-    It has the ``file_path``; the ``inner_path``, which takes the given folder for ``/``; the ``file_text``, in
-    which bytes that are not UTF-8 become U+FFFD; and a ``status``: ``plain``, ``gzip``, ``unreadable`` (with a
-    ``reason``), or ``skipped`` for a file or folder that is ``BOOKKEEPING``. Every action reads the files anew.
-    """
-    listed = _list_tree(spark, paths, skip_bookkeeping)
-    work = listed.selectExpr(f"coalesce(sum(coalesce(size, 0) + {BYTES_PER_OPENING}), 0)").first()[0]
-    dealt = listed.repartition(max(math.ceil(work / BYTES_PER_TASK), core_count(listed)), "root", "below")
-    return dealt.mapInArrow(_contents, from_arrow_schema(_CONTENTS)).select(
-        F.concat("root", "below").alias("file_path"),
-        F.when(F.col("below") == "", base_name("root")).otherwise(F.col("below")).alias("inner_path"),
-        F.expr("make_valid_utf8(string(content)) AS file_text"),
-        "status",
-        "reason",
+def _open_and_unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    locate = cache(arrow_location)
+
+    def read(entry: dict) -> dict:
+        file_system, root = locate(entry["location"])
+        # Any other error may pass, and is left to Spark's retries.
+        try:
+            with file_system.open_input_file(root + entry["below"]) as file:
+                return _unpacked(file.read(), entry["suffix"])
+        except (FileNotFoundError, PermissionError) as error:
+            return {"status": "unreadable", "reason": str(error)}
+
+    entries = (entry for batch in batches for entry in batch.to_pylist())
+    return _in_batches(entry | ({"status": "skipped"} if entry["skipped"] else read(entry)) for entry in entries)
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    missing = {"status": "unreadable", "reason": "the file is gone, or its codec cannot read it"}
+    found = (file for batch in batches for file in batch.to_pylist())
+    return _in_batches(
+        file | (missing if file["content"] is None else _unpacked(file["content"], file["suffix"])) for file in found
     )
+
+
+def _readable_path(spark: SparkSession, entry: Row) -> str:
+    """Where Spark can read a file. One whose name it refuses is first copied to the scratch folder."""
+    path = entry.location + entry.below
+    if not _REFUSED_BY_SPARK.search(path):
+        return path
+    copy = files.qualified(spark, scratch_path(spark, "renamed") + entry.suffix)
+    files.copy_file(spark, path, copy)
+    return copy
+
+
+def _read_page(spark: SparkSession, page: list[Row]) -> DataFrame:
+    """The ``file_path`` and ``content`` of the files that Hadoop can read, unpacked if tasks could not do that."""
+    with ThreadPoolExecutor(COPYING_THREADS) as pool:
+        sources = list(pool.map(partial(_readable_path, spark), page))
+    raw, coded = [], []
+    for entry, source in zip(page, sources):
+        (raw if entry.suffix in ("", *UNPACKERS) else coded).append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", source))
+    options = {"ignoreMissingFiles": True, "recursiveFileLookup": True}
+    source = decoded_uri("_metadata.file_path").alias("source")
+    contents = spark.read.load(raw, "binaryFile", **options).select(source, "content")
+    texts = spark.read.load(coded, "text", wholetext=True, ignoreCorruptFiles=True, **options)
+    names = spark.createDataFrame(pa.table({"source": sources, "file_path": [entry.file_path for entry in page]}))
+    both = contents.union(texts.select(source, F.col("value").cast("binary")))
+    return both.join(F.broadcast(names), "source").select("file_path", "content")
+
+
+def _read_through_hadoop(listed: DataFrame) -> DataFrame:
+    spark, stored = listed.sparkSession, scratch_path(listed.sparkSession, "contents")
+    # Spark would otherwise check each file of a page in a task of its own.
+    reader = side_session(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": core_count(listed)})
+    listed.where("size = 0").selectExpr("file_path", "X'' AS content").write.parquet(stored)
+    for page in pages(listed.where("size > 0").toLocalIterator()):
+        _read_page(reader, page).write.parquet(stored, "append")
+    found = listed.join(spark.read.parquet(stored), "file_path", "left").select(*_NAMES, "content")
+    return found.mapInArrow(_unpack, from_arrow_schema(_CONTENTS))
+
+
+def read_files(listed: DataFrame, suffixes: Collection[str] | None = None) -> DataFrame:
+    """The ``file_path``, ``inner_path`` and ``file_text`` of some rows of ``list_files``.
+
+    A file whose name ends in one of ``suffixes``, by default those of all the session's codecs, is unpacked. Bytes
+    that are not UTF-8 become U+FFFD. The ``status`` is ``plain``, the format (such as ``gzip`` or ``lz4``),
+    ``skipped``, or ``unreadable`` with a ``reason``. An action may read the files anew.
+    """
+    suffixes = files.codec_suffixes(listed.sparkSession) if suffixes is None else suffixes
+    listed = listed.withColumn("suffix", packing_suffix("file_path", suffixes))
+    in_tasks = F.col("skipped") | F.col("direct") & F.col("suffix").isin("", *UNPACKERS)
+    work = F.expr(f"coalesce(sum(coalesce(size, 0) + {BYTES_PER_OPENING}), 0)")
+    n_bytes, n_others = listed.select(work, F.count_if(~in_tasks)).first()
+    dealt = listed.repartition(max(math.ceil(n_bytes / BYTES_PER_TASK), core_count(listed)), "file_path")
+    found = dealt.where(in_tasks).mapInArrow(_open_and_unpack, from_arrow_schema(_CONTENTS))
+    if n_others:
+        found = found.union(_read_through_hadoop(dealt.where(~in_tasks)))
+    text = "make_valid_utf8(string(content)) AS file_text"
+    return found.selectExpr("file_path", "inner_path", text, "status", "reason", "suffix")
+
+
+def read_folders(spark: SparkSession, *paths: str) -> DataFrame:
+    """``read_files`` for all that some files, folders and patterns name."""
+    return read_files(list_files(spark, paths))

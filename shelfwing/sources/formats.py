@@ -47,3 +47,9 @@ def save(
 def load(spark: SparkSession, path: str, storage: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a folder in one of ``FORMATS``; without ``schema``, the files' own is used."""
     return spark.read.load(path, format=_source_and_codec(storage)[0], schema=schema)
+
+
+def publish(frame: DataFrame, path: str, overwrite: bool = False) -> DataFrame:
+    """Write ``frame`` as Snappy Parquet, and return the stored copy."""
+    save(frame, path, "snappy", overwrite)
+    return load(frame.sparkSession, path, "snappy", frame.schema)

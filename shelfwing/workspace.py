@@ -4,6 +4,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,6 +61,16 @@ def write_scratch(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A session with the present settings of ``spark`` and some of its own. Neither changes the other later."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in (spark.conf.getAll | dict(settings)).items():
+        if inherited.get(name) != value and (session.conf.isModifiable(name) or not name.startswith("spark.")):
+            session.conf.set(name, value)
+    return session
+
+
 def core_count(frame: DataFrame) -> int:
     """How many tasks the frame's session can run at once."""
     return frame.sparkSession.sparkContext.defaultParallelism

@@ -73,6 +73,13 @@ def indexer_of(spark, words, stop_words=(), stop_mode="first_per_line"):
     return Indexer(vocabulary, stop_words, stop_mode)
 
 
+def write_files(folder, contents):
+    """Make files from a dict of path under ``folder`` to bytes."""
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+
+
 def data_files(folder):
     """The data files in and below a folder that Spark wrote."""
     return sorted(Path(folder).rglob("part-*"))

@@ -124,6 +124,16 @@ def test_a_loaded_corpus_feeds_the_other_jobs(run, tmp_path):
     assert stored(tmp_path / "answers", "rank", "book", "n_matches") == [(1, "c.gz", 2), (2, "b.txt", 1)]
 
 
+def test_snapshots_and_volumes(run, tmp_path):
+    run("scan-changes @books/more @books *.txt @changes --changed-at 2020-01-02")
+    expected = [("/a.txt", False), ("/b.txt", True), ("/empty.txt", False)]
+    assert stored(tmp_path / "changes/updates", "file_path", "is_delete") == expected
+    run("index-pages @books/*/*.txt @words.txt @pages")
+    assert stored(tmp_path / "pages/pages", "word", "first_page", "last_page", "n") == [("dog", 1, 1, 2)]
+    with pytest.raises(FileExistsError, match="holds the input"):
+        run("index-pages @books/*/*.txt @words.txt @books/more --overwrite")
+
+
 def test_delay_causes(run, tmp_path):
     fields = flight_line("1", "9", "SFO").split(",")[:24]
     (tmp_path / "causes.csv").write_text("\n".join([",".join([*fields, "6", "NA", "2", "0", "-1"])] * 2 + ["cut"]))
