@@ -8,13 +8,11 @@ from shelfwing.operators.changes import effective_changes
 from shelfwing.operators.delays import added_counts, delay_counts, restated_rates, with_percentage
 from shelfwing.operators.flight_lines import line_flights, with_digest
 from shelfwing.operators.ranking import with_ordinal
+from shelfwing.sources.clustering import Clustering
 from shelfwing.sources.tables import read_table
 from shelfwing.sources.versioned import KeyedTable, LogTable
 from shelfwing.workspace import broadcast_if_small, checkpoint, scratch_path
 
-# So many that nearly every month has a bucket of its own.
-PERIOD_BUCKETS = 1024
-
 
 class DelayCountStore:
     """Delay counts per origin and month over all delivered files, each distinct line counted once.
@@ -28,7 +26,7 @@ class DelayCountStore:
     def __init__(self, spark: SparkSession, path: str):
         key = ["origin", "month"]
         flight = "digest binary, period string, origin string, month string, delayed boolean"
-        self.flights = LogTable(spark, f"{path}/flights", flight, "period", PERIOD_BUCKETS)
+        self.flights = LogTable(spark, f"{path}/flights", flight, Clustering(["period"]))
         self.counts = KeyedTable(
             spark, f"{path}/counts", "origin string, month string, n_flights bigint, n_delayed bigint", key
         )
@@ -70,6 +68,7 @@ class FlightStore:
 
     Every row remembers the correction that made it, and a withdrawn flight stays as a hidden row.
     Corrections can therefore be applied in any order, in any number of runs, and more than once.
+    Flights are clustered by id, so a run reads only the row groups of the flights that it corrects.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -77,7 +76,7 @@ class FlightStore:
             "flight_id bigint, sched_dep timestamp_ntz, origin string, dep_delay int, "
             "in_feed boolean, is_delete boolean, issued_at timestamp_ntz, correction_id bigint"
         )
-        self.table = KeyedTable(spark, path, schema, ["flight_id"])
+        self.table = KeyedTable(spark, path, schema, ["flight_id"], Clustering(["flight_id"], is_serial=True))
 
     def load(self, feed: DataFrame) -> None:
         """Start the table afresh from a feed."""
@@ -86,7 +85,8 @@ class FlightStore:
 
     def correct(self, corrections: DataFrame) -> None:
         """Insert, update and withdraw flights in one step. Per flight, the latest correction decides."""
-        changes = effective_changes(corrections, self.table.read(), "flight_id", ["issued_at", "correction_id"])
+        stored = self.table.read(touching=corrections.select("flight_id"))
+        changes = effective_changes(corrections, stored, "flight_id", ["issued_at", "correction_id"])
         rows = checkpoint(changes.selectExpr("* EXCEPT (stored)", "coalesce(stored.in_feed, false) AS in_feed"))
         if not rows.isEmpty():
             self.table.merge(rows)

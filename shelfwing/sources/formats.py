@@ -1,6 +1,6 @@
 """The four storage formats of indexes and scores."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, MapType, StructType
@@ -34,11 +34,16 @@ def _source_and_codec(storage: str) -> tuple[str, str]:
 
 
 def save(
-    frame: DataFrame, path: str, storage: str, overwrite: bool = False, folders_by: Sequence[str] = ()
+    frame: DataFrame,
+    path: str,
+    storage: str,
+    overwrite: bool = False,
+    folders_by: Sequence[str] = (),
+    options: Mapping[str, object] | None = None,
 ) -> None:
     """Write ``frame`` in one of ``FORMATS``, with a subfolder per value of ``folders_by``."""
     source, codec = _source_and_codec(storage)
-    writer = frame.write.format(source).options(compression=codec, **files.MARK_SUCCESS)
+    writer = frame.write.format(source).options(compression=codec, **files.MARK_SUCCESS, **options or {})
     if any(isinstance(field.dataType, (ArrayType, MapType)) for field in frame.schema):
         writer = writer.options(**LIST_ROW_OPTIONS)
     writer.mode(files.save_mode(overwrite)).partitionBy(*folders_by).save(path)

@@ -13,9 +13,10 @@ from shelfwing.operators.tokens import content_terms, strip_tallies, summed, ter
 from shelfwing.operators.vocabulary import VOCABULARY_SIZE
 from shelfwing.plans.corpus_stores import IndexStore
 from shelfwing.plans.inputs import Indexer, read_indexer
+from shelfwing.sources.clustering import Clustering
 from shelfwing.sources.corpus import as_corpus, read_corpus_table
 from shelfwing.sources.tables import read_stop_words, stream_table
-from shelfwing.sources.versioned import N_BUCKETS, KeyedTable, LogTable
+from shelfwing.sources.versioned import KeyedTable, LogTable
 from shelfwing.streaming.runner import start, wait_for
 from shelfwing.workspace import broadcast_if_small, checkpoint, scratch_path, spread
 
@@ -24,19 +25,12 @@ class VocabularyStream:
     """The top words by peak over a stream of files, in which a book's files may arrive far apart.
 
     Peaks only rise, so the new top words are among the old ones and the words of the books that a
-    batch touches. Only those books' counts are summed again, read from their own of ``n_buckets`` buckets.
+    batch touches. Only those books' counts are summed again, from a log that is clustered by book.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        stop_words: Collection[str],
-        size: int = VOCABULARY_SIZE,
-        n_buckets: int = N_BUCKETS,
-    ):
+    def __init__(self, spark: SparkSession, path: str, stop_words: Collection[str], size: int = VOCABULARY_SIZE):
         self.path, self.stop_words, self.size = path, stop_words, size
-        self.counts = LogTable(spark, f"{path}/counts", "book string, word string, n bigint", "book", n_buckets)
+        self.counts = LogTable(spark, f"{path}/counts", "book string, word string, n bigint", Clustering(["book"]))
         self.vocabulary = KeyedTable(spark, f"{path}/vocabulary", "rank int, word string, peak bigint", ["word"])
 
     def apply(self, book_files: DataFrame, batch_no: int) -> None:
@@ -58,9 +52,9 @@ class VocabularyStream:
 class IndexStream:
     """An ``IndexStore`` that is fed by a stream of file updates, which may arrive out of order."""
 
-    def __init__(self, spark: SparkSession, path: str, indexer: Indexer, n_buckets: int = N_BUCKETS):
+    def __init__(self, spark: SparkSession, path: str, indexer: Indexer):
         self.path = path
-        self.store = IndexStore(spark, path, indexer, n_buckets)
+        self.store = IndexStore(spark, path, indexer)
 
     def apply(self, updates: DataFrame, _: int = 0) -> None:
         """Merge a batch of updates into the index."""
@@ -79,7 +73,8 @@ class MatchStream:
         self.path, self.indexer = path, indexer
         self.matcher = Matcher(indexer.vectors(corpus), k)
         self.matcher.store_by_strength()
-        self.matches = LogTable(spark, f"{path}/matches", "update_id bigint, rank int, book string, score double")
+        match = "update_id bigint, rank int, book string, score double"
+        self.matches = LogTable(spark, f"{path}/matches", match, Clustering(["update_id"], is_serial=True))
 
     def apply(self, updates: DataFrame, _: int = 0) -> None:
         """Append the matches of the updates that have none stored yet."""

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwing.operators.delay_spells import SPELL_GAP_MINUTES, SPELLS, join_spells, spell_pieces
 from shelfwing.operators.delays import delay_counts, feed_flights, with_percentage
 from shelfwing.operators.flight_lines import line_flights, short_lines
+from shelfwing.sources.clustering import Clustering
 from shelfwing.sources.tables import stream_table
 from shelfwing.sources.versioned import KeyedTable, LogTable
 from shelfwing.streaming.runner import start, wait_for
@@ -96,7 +97,7 @@ class DelaySpellStream:
         self.path = path
         flight = "flight_id bigint, origin string, sched_dep timestamp_ntz, dep_delay int"
         self.seen = LogTable(spark, f"{path}/seen", flight)
-        self.spells = KeyedTable(spark, f"{path}/spells", SPELLS, ["origin", "first_dep"], bucket_by="origin")
+        self.spells = KeyedTable(spark, f"{path}/spells", SPELLS, ["origin", "first_dep"], Clustering(["origin"]))
 
     def _spells_near(self, pieces: DataFrame) -> DataFrame:
         """The stored spells that come within one gap of a day on which their origin has a piece."""
@@ -106,7 +107,7 @@ class DelaySpellStream:
         bounds = pieces.selectExpr(f"string(min(first_dep) - {gap})", f"string(max(last_dep) + {gap})").first()
         earliest, latest = (F.lit(bound).cast("timestamp_ntz") for bound in bounds)
         in_period = (F.col("last_dep") >= earliest) & (F.col("first_dep") <= latest)
-        spells = self.spells.read(touching=pieces).where(in_period).selectExpr("*", reached)
+        spells = self.spells.read(touching=pieces.select("origin")).where(in_period).selectExpr("*", reached)
         return spells.join(days, ["origin", "day"], "left_semi").drop("day").distinct()
 
     def apply(self, batch: DataFrame, _: int = 0) -> None:
