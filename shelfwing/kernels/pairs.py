@@ -7,10 +7,13 @@ import numpy as np
 import pyarrow as pa
 
 from shelfwing.kernels.forest import join_components
-from shelfwing.kernels.tile import Cells, Tile
+from shelfwing.kernels.tile import ROWS_PER_BATCH, Cells, Tile
 
 Batches = Iterator[pa.RecordBatch]
 
+# From an array of scores to whether each is wanted.
+ScoreTest = Callable[[np.ndarray], np.ndarray]
+
 
 def _subset(cells: Cells, which: np.ndarray) -> Cells:
     return cells[0][which], cells[1][which]
@@ -58,11 +61,33 @@ def _best_of_each_row(scores: np.ndarray, k: int, tie_break: Callable[[Cells], n
     return _subset(cells, place < k)
 
 
+def pairs_scoring(tile: Tile, fields: Sequence[str], is_wanted: ScoreTest) -> Batches:
+    """The pairs whose score, which may be 0, passes a test."""
+    scores = tile.scores()
+    wanted = is_wanted(scores)
+    return _scored(tile, scores, np.nonzero(np.triu(wanted, 1) if tile.on_diagonal else wanted), fields)
+
+
 def every_pair(tile: Tile, fields: Sequence[str]) -> Batches:
     """All pairs, also those that score 0."""
+    return pairs_scoring(tile, fields, lambda scores: np.ones(scores.shape, bool))
+
+
+def score_runs(tile: Tile, fields: Sequence[str], bounds: np.ndarray) -> Batches:
+    """The scores above 0, each with a number ``n`` of pairs that have it, and the ``part`` between the ``bounds``."""
     scores = tile.scores()
-    wanted = np.ones(scores.shape, bool)
-    return _scored(tile, scores, np.nonzero(np.triu(wanted, 1) if tile.on_diagonal else wanted), fields)
+    cells = np.nonzero(scores)
+    cells = _subset(cells, np.argsort(scores[cells]))
+    keys = {"score": scores[cells]} | ({"residue": tile.residues(cells)} if "residue" in fields else {})
+    starts = np.flatnonzero(np.logical_or.reduce([np.diff(key, prepend=-1) != 0 for key in keys.values()]))
+    runs = {name: key[starts] for name, key in keys.items()}
+    runs |= {"n": np.diff(starts, append=len(cells[0])), "part": bounds.searchsorted(runs["score"]).astype(np.int32)}
+    return iter(pa.table({field: runs[field] for field in fields}).to_batches(ROWS_PER_BATCH))
+
+
+def score_quantiles(tile: Tile, fields: Sequence[str], n_parts: int) -> Batches:
+    """The scores that cut the tile's distinct ones into ``n_parts`` of equal size."""
+    yield pa.record_batch([np.quantile(np.unique(tile.scores()), np.arange(1, n_parts) / n_parts)], names=fields)
 
 
 def pairs_sharing_a_word(tile: Tile, fields: Sequence[str]) -> Batches:
@@ -126,27 +151,17 @@ def path_widths(tile: Tile, fields: Sequence[str]) -> Batches:
     yield pa.record_batch([tile.books["book"], widths], names=fields)
 
 
-def _lists(values: np.ndarray, wanted: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(wanted.sum(axis=1)))), values)
-
-
 def row_segments(tile: Tile, fields: Sequence[str]) -> Batches:
-    """Each book's ``scores`` against the other side in name order, itself left out, from ``first_pos`` of its row.
-
-    ``residues``, if asked for, belong to the scores against later books, which end the list.
-    """
+    """Each book's ``scores`` against the other side in name order, itself left out, from ``first_pos`` of its row."""
     scores, ordinal = tile.scores(), tile.values("ord")
     views = [(tile.rows, tile.columns, scores), (tile.columns, tile.rows, scores.T)]
     for own, others, values in [(tile.rows, tile.columns, scores + scores.T)] if tile.on_diagonal else views:
-        different, later = own[:, None] != others, own[:, None] < others
+        different = own[:, None] != others
         segments = {
             "book": tile.books["book"].take(own),
-            "ord": ordinal[own],
             "first_pos": ordinal[others[0]] - (own < others[0]),
-            "scores": _lists(values[different], different),
+            "scores": pa.ListArray.from_arrays(np.append(0, np.cumsum(different.sum(axis=1))), values[different]),
         }
-        if "residues" in fields:
-            segments["residues"] = _lists(tile.residues(np.nonzero(later)), later)
         yield pa.record_batch({field: segments[field] for field in fields})
 
 

@@ -35,7 +35,8 @@ def with_parts(rows: DataFrame, key: Sequence[str], member: str, limit: int) ->
     return sized.selectExpr("*", f"int(pmod(xxhash64({member}), n_parts)) AS part")
 
 
-def _tasks_for(n_pairs: float | None, rows: DataFrame) -> int:
+def tasks_for(n_pairs: float | None, rows: DataFrame) -> int:
+    """How many tasks should share so many pairs, in the session of ``rows``."""
     return min(max(math.ceil((n_pairs or 0) / PAIRS_PER_TASK), core_count(rows)), MAX_TASKS)
 
 
@@ -47,7 +48,7 @@ def pairs_in_parts(rows: DataFrame, key: Sequence[str], member: str, limit: int
     """
     gathered = with_parts(rows, key, member, limit).groupBy(*key, "part", "n_parts")
     parts = checkpoint(gathered.agg(F.sort_array(F.collect_list(member)).alias("members")))
-    n_tasks = _tasks_for(parts.selectExpr("sum(power(size(members), 2) * n_parts / 2)").first()[0], rows)
+    n_tasks = tasks_for(parts.selectExpr("sum(power(size(members), 2) * n_parts / 2)").first()[0], rows)
     own = parts.repartition(n_tasks, *key, "part").selectExpr(*key, "members", "posexplode(members) AS (place, a)")
     within = own.selectExpr(*key, "a", "explode(slice(members, place + 2, size(members))) AS b")
 
@@ -74,7 +75,7 @@ def join_in_parts(left: DataFrame, right: DataFrame, key: Sequence[str], limit:
         return side.groupBy(*key).agg(F.count("*").alias(name))
 
     sizes = checkpoint(counted(left, "_n_left").join(counted(right, "_n_right"), list(key)))
-    n_tasks = _tasks_for(sizes.selectExpr("sum(double(_n_left) * _n_right)").first()[0], left)
+    n_tasks = tasks_for(sizes.selectExpr("sum(double(_n_left) * _n_right)").first()[0], left)
     large = broadcast_if_small(sizes.where(f"greatest(_n_left, _n_right) > {limit}"))
     parts_key = [*key, "_left", "_right"]
 
