@@ -28,6 +28,7 @@ _SURROGATE_PAIR = r"\\u[dD][89abAB]\p{XDigit}{2}\\u[dD][c-fC-F]\p{XDigit}{2}"
 _PIECE = rf"[^\\]+|{_SURROGATE_PAIR}|\\[0-7]{{1,3}}|{_ESCAPE}"
 _IDEOGRAPH_CODE = r"(?<=\ACJK UNIFIED IDEOGRAPH-)\p{XDigit}{4,5}\z"
 _PLAIN_RUN = r"[\p{Print}&&[^'\\]]++"
+_ESCAPED_COLON = r"\x3a"
 
 # The escapes of one letter and the characters that they stand for.
 SHORT_ESCAPES = {
@@ -109,6 +110,12 @@ def pair_line(name: Column, value: Column) -> Column:
     return F.concat(F.lit("("), quote(name), F.lit(", "), value.cast("string"), F.lit(")"))
 
 
+def score_line(book_a: Column, book_b: Column, score: Column) -> Column:
+    """A line ``(u'a:b', score)``. Colons in the first name are escaped, so the first plain one parts the names."""
+    first = F.replace(escape(book_a), F.lit(":"), F.lit(_ESCAPED_COLON))
+    return F.concat(F.lit("(u'"), first, F.lit(":"), escape(book_b), F.lit("', "), number(score), F.lit(")"))
+
+
 def index_line(word: Column, postings: Column) -> Column:
     """The line of one word, given its list of ``(book, weight)``."""
     entries = F.transform(postings, lambda entry: F.concat(quote(entry.book), F.lit(": "), number(entry.weight)))
@@ -133,9 +140,20 @@ def is_index_line(line: Column) -> Column:
     return line.rlike(INDEX_LINE) & (~line.contains(r"\N") | known)
 
 
+def leading_literal(line: Column) -> Column:
+    """The first member of a well-formed line as it is written: an index line's word or a score line's pair."""
+    return F.regexp_extract(line, _OPENING, 1)
+
+
 def leading_text(line: Column) -> Column:
-    """The first member of a well-formed line: an index line's word or a score line's pair."""
-    return unquote(F.regexp_extract(line, _OPENING, 1))
+    """The text of the ``leading_literal``."""
+    return unquote(leading_literal(line))
+
+
+def parting_colon(label: Column) -> Column:
+    """Where, from 1, the colon between the names stands in the text of a pair's literal; null for its first colon."""
+    first_name = unquote(F.concat(F.substring_index(label, ":", 1), F.lit("'")))
+    return F.when(label.contains(_ESCAPED_COLON), F.length(first_name) + 1)
 
 
 def index_entries(line: Column) -> Column:

@@ -3,6 +3,7 @@
 import ast
 import gzip
 import logging
+import math
 import shutil
 from itertools import groupby
 
@@ -11,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfwing.operators.index_scores import index_scores
+from shelfwing.operators.similarity import SCORES
 from shelfwing.operators.vectors import postings
 from shelfwing.plans import flight_files, flight_files_sql, indexing, scoring
 from shelfwing.plans.inputs import Indexer
@@ -20,7 +22,7 @@ from shelfwing.sources.corpus import read_corpus_folders
 from shelfwing.sources.index import index_from_lines, read_index, write_index
 from shelfwing.sources.lines import read_numbered_lines
 from shelfwing.sources.rejects import rejects_path
-from shelfwing.sources.scores import read_scores
+from shelfwing.sources.scores import ScoreTotals, read_pairs, read_scores, write_scores
 from shelfwing.sources.tables import read_table
 from shelfwing.sources.versioned import KeyedTable
 from shelfwing.sources.vocabulary import load_vocabulary
@@ -137,6 +139,24 @@ def test_a_list_that_spans_records_still_pairs_all_its_books(spark, tmp_path, en
             assert codec == {"parquet": "UNCOMPRESSED", "snappy": "SNAPPY"}[storage]
 
 
+@pytest.mark.parametrize("storage", ["text", "avro", "snappy"])
+def test_scores_are_computed_once_counted_on_the_way_and_read_back_by_name(spark, tmp_path, storage):
+    pairs = [("a", "b:c", 0.5), ("a:b", "c", 0.0), ("", ":", -1e-300), (":\N{CAT}\\x3a':", "\\x3a\n", math.inf)]
+    n_computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_computed.add(len(batch))
+            yield batch
+
+    scores = spark.createDataFrame(pairs, SCORES).mapInArrow(counted, SCORES)
+    assert write_scores(scores, f"{tmp_path}/scores", storage) == ScoreTotals(4, math.inf, -1e-300, math.inf)
+    assert_rows(read_pairs(spark, f"{tmp_path}/scores", storage), [(a, b, f"{a}:{b}", score) for a, b, score in pairs])
+    assert n_computed.value == len(pairs)
+    if storage == "text":
+        assert sorted(map(ast.literal_eval, written_lines(tmp_path))) == sorted((f"{a}:{b}", s) for a, b, s in pairs)
+
+
 def test_a_text_index_has_one_line_per_word(spark, tmp_path, entries):
     write_index(entries, f"{tmp_path}/index", "text")
     _, dog = sorted(written_lines(tmp_path))
@@ -191,8 +211,10 @@ def test_the_format_comparison_counts_records_not_words(spark, tmp_path, monkeyp
 
 @pytest.mark.parametrize("name", [*(f"similarity_job_{kind}" for kind in formats.FORMATS), "corpus_to_similarity"])
 def test_similarity_jobs_return_stored_rows(spark, odd_dir, name):
-    plan = plan_of(getattr(scoring, name)(spark, odd_dir))
-    assert "FileScan parquet" in plan and "Arrow" not in plan and "Exchange" not in plan
+    scores = getattr(scoring, name)(spark, odd_dir)
+    plan = plan_of(scores)
+    assert scores.inputFiles() and all("/scores" in path for path in scores.inputFiles())
+    assert "FileScan" in plan and "Arrow" not in plan and "Exchange" not in plan
 
 
 def test_an_existing_output_is_replaced_only_on_request(spark, tmp_path):
