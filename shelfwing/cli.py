@@ -13,7 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwing.operators import neighbours, similarity
+from shelfwing.operators import neighbours, search, similarity
 from shelfwing.operators.catalog import WORDS_PER_RECORD
 from shelfwing.operators.flight_lines import DELAY_RULES, audit_files
 from shelfwing.operators.matrix import SCORES_PER_RECORD
@@ -43,6 +43,7 @@ from shelfwing.sources.corpus import as_corpus, read_corpus_folders
 from shelfwing.sources.index import POSTINGS_PER_RECORD, index_from_lines, read_index
 from shelfwing.sources.lines import read_lines, read_numbered_lines, stream_lines
 from shelfwing.sources.patterns import PathPattern
+from shelfwing.sources.search_index import SearchIndex
 from shelfwing.sources.tables import SCHEMAS, read_feed
 from shelfwing.sources.vocabulary import load_vocabulary, stop_list
 from shelfwing.streaming import books as book_streams
@@ -206,6 +207,7 @@ def score_index(spark: SparkSession, args: Namespace) -> None:
     else:
         index = read_index(spark, args.index, args.format)
     scored = scoring.score_index(index, args.output, args.format, args.overwrite)
+    print(f"pairs stored: {scored.totals.n_pairs}, scoring from {scored.totals.lowest} to {scored.totals.highest}")
     print(f"malformed lines set aside: {scored.n_malformed_lines}")
 
 
@@ -267,6 +269,26 @@ def nearest_books(spark: SparkSession, args: Namespace) -> None:
     formats.save(neighbours.nearest_books(vectors, args.best), args.output, "snappy", args.overwrite)
 
 
+def evaluate_similarity(spark: SparkSession, args: Namespace) -> None:
+    """Store how early each catalogued book's ranking finds the books of its subject, and the means."""
+    files.require_free(spark, args.output, overwrite=args.overwrite)
+    vectors = _indexer(spark, args).vectors(_corpus(spark, args))
+    matching.evaluate_similarity(vectors, _table(spark, args.subjects, "book_subjects"), args.output, args.overwrite)
+
+
+def index_words(spark: SparkSession, args: Namespace) -> None:
+    """Store an index that is laid out for ranked searches."""
+    files.require_free(spark, args.output, overwrite=args.overwrite)
+    SearchIndex.build(_indexer(spark, args).vectors(_corpus(spark, args)), args.output, args.best, args.overwrite)
+
+
+def search_words(spark: SparkSession, args: Namespace) -> None:
+    """Answer search requests with their best books, from the stored lists of their words alone."""
+    files.require_free(spark, args.output, overwrite=args.overwrite)
+    requests, index = _table(spark, args.requests, "search_requests"), SearchIndex(spark, args.search_index)
+    formats.save(search.ranked_books(requests, index, args.best), args.output, "snappy", args.overwrite)
+
+
 def index_positions(spark: SparkSession, args: Namespace) -> None:
     """Store every word's files and positions, for phrase search."""
     matching.build_position_index(_corpus(spark, args), args.output, args.overwrite)
@@ -330,6 +352,8 @@ ARGUMENTS = {
     "volumes": dict(help="a folder or pattern of plain or compressed text files"),
     "folders": dict(nargs="+", help="folders of text files, or tables of them"),
     "positions": dict(help="the output of index-positions"),
+    "search_index": dict(help="the output of index-words"),
+    "subjects": dict(help="a Parquet table of book and subject"),
     "requests": dict(help="a Parquet table of request_id and search_text"),
     "vocabulary": dict(help="a vocabulary file with lines such as (u'cat', 3)"),
     "index": dict(help="a stored inverted index"),
@@ -358,7 +382,7 @@ ARGUMENTS = {
 }
 INPUT_PATHS = (
     *("flights", "corpus", "folder", "old_root", "new_root", "volumes"),
-    *("vocabulary", "index", "positions", "requests", "data_dir", "stop_words"),
+    *("vocabulary", "index", "positions", "search_index", "subjects", "requests", "data_dir", "stop_words"),
 )
 STOP_OPTIONS = ("--stop-words", "--extra-stop-word")
 INDEXER_OPTIONS = (*STOP_OPTIONS, "--stop-mode")
@@ -388,6 +412,9 @@ COMMANDS = {
     top_pairs: ("corpus", "output", "--best", "--size", *STOP_OPTIONS, "--overwrite"),
     folder_pairs: ("folders", "output", "--best", "--size", *STOP_OPTIONS, "--overwrite"),
     nearest_books: ("corpus", "vocabulary", "output", "--best", *INDEXER_OPTIONS, "--overwrite"),
+    evaluate_similarity: ("corpus", "vocabulary", "subjects", "output", *INDEXER_OPTIONS, "--overwrite"),
+    index_words: ("corpus", "vocabulary", "output", "--best", *INDEXER_OPTIONS, "--overwrite"),
+    search_words: ("search_index", "requests", "output", "--best", "--overwrite"),
     index_positions: ("corpus", "output", "--overwrite"),
     search_phrases: ("positions", "requests", "output", "--best", "--overwrite"),
     follow_flight_lines: ("feed", "store", "--every"),

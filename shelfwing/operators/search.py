@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwing.functions import text
-from shelfwing.operators.copies import first_copies
 from shelfwing.operators.ranking import top_per_group, with_ordinal
 from shelfwing.operators.skew import look_up
 from shelfwing.operators.tiles import SAFETY, band
 from shelfwing.operators.vectors import with_terms
+from shelfwing.sources.search_index import SearchIndex, best_first
 from shelfwing.workspace import checkpoint
 
 # The capacity of one of Spark's bitmaps.
@@ -42,42 +42,46 @@ def _searches(parsed: DataFrame) -> DataFrame:
     return parsed.where("n_terms > 0").select("search", "n_terms").distinct()
 
 
-def search_candidates(terms: DataFrame, index: DataFrame, k: int) -> DataFrame:
-    """For each ``search`` in ``terms``, every ``book`` that can be among its best ``k``, from the postings.
+def search_candidates(terms: DataFrame, postings: DataFrame, k: int) -> DataFrame:
+    """For each ``search`` in ``terms``, which has its words' ``head``s, every ``book`` that can be among its best ``k``.
 
-    The ``k`` heaviest postings of its words give a search a floor that its k-th score cannot be under. The
-    floor is shared out among the words, and a book that reaches it must reach the share of one of them.
-    So only the heads of the lists are read, which are no longer in a large corpus than in a small one.
+    The heads give a search a floor that its k-th score cannot be under. The floor is shared out among the words, and
+    a book that reaches it must reach the share of one of them. So only the heavy ends of the lists are candidates,
+    and those are no longer in a large corpus than in a small one.
     """
-    heads = checkpoint(top_per_group(index, "word", [F.desc("weight"), "book"], k).select("word", "book", "weight"))
-    sums = look_up(terms, heads, ["word"]).groupBy("search", "book").agg(F.sum("weight").alias("floor"))
+    entries = terms.selectExpr("search", "inline(head)")
+    sums = entries.groupBy("search", "book").agg(F.expr("sum(n / length) AS floor"))
     floors = top_per_group(sums, "search", [F.desc("floor"), "book"], k).where(f"rank = {k}").select("search", "floor")
-    ends = heads.groupBy("word").agg(F.max("weight").alias("heaviest"), F.min("weight").alias("kth"))
-    share = F.col("kth") / F.sum("kth").over(Window.partitionBy("search"))
-    floored = look_up(terms, ends, ["word"]).join(floors, "search", "left").fillna({"floor": 0.0})
-    cuts = floored.withColumn("lightest", F.col("floor") * share * SAFETY).where("lightest <= heaviest")
+    kth = "element_at(head, -1).n / element_at(head, -1).length AS kth"
+    ends = terms.selectExpr("search", "word", "head[0].n / head[0].length AS heaviest", kth)
+    lightest = F.coalesce("floor", F.lit(0)) * F.col("kth") / F.sum("kth").over(Window.partitionBy("search")) * SAFETY
+    cuts = ends.join(floors.hint("merge"), "search", "left").withColumn("lightest", lightest).where("lightest <= heaviest")
     bands = f"explode(sequence({band('heaviest')}, {band('lightest')})) AS band"
-    banded = index.selectExpr("word", "book", "weight", f"{band('weight')} AS band")
+    banded = postings.selectExpr("word", "book", "n / length AS weight", f"{band('weight')} AS band")
     met = look_up(banded, cuts.selectExpr("search", "word", "lightest", bands), ["word", "band"])
     return met.where("weight >= lightest").select("search", "book").distinct()
 
 
-def ranked_books(requests: DataFrame, vectors: DataFrame, vocabulary: DataFrame, k: int = 10) -> DataFrame:
-    """Each request's ``k`` books with the highest sum of weights for its terms."""
-    parsed = _parsed_requests(requests, vocabulary)
+def ranked_books(requests: DataFrame, index: SearchIndex, k: int = 10) -> DataFrame:
+    """Each request's ``k`` books with the highest sum of weights for its terms.
+
+    A search for one word is answered by the stored head of its list. Only the words of the other searches have
+    their postings read.
+    """
+    too_deep = f"raise_error(concat('the index ranks up to ', depth, ' books, not {k}'))"
+    heads = index.heads.selectExpr("word", f"IF(depth < {k}, {too_deep}, slice(head, 1, {k})) AS head")
+    parsed = _parsed_requests(requests, heads)
+    searches = parsed.repartition("search").select("search", "n_terms").distinct()
+    one_word = searches.where("n_terms = 1").join(heads, F.expr("search = word")).selectExpr("search", "inline(head)")
+
     words = "explode(split(search, ' ')) AS word"
-    books = first_copies(with_terms(vectors), k)
-    index = books.selectExpr("book", "length", "inline(terms)").withColumn("weight", F.expr("n / length"))
-    candidates = search_candidates(_searches(parsed).selectExpr("search", words), index, k)
-    # Spark underestimates exploded frames, and would broadcast the postings without the hint.
-    found = candidates.selectExpr("*", words).join(index.hint("merge"), ["book", "word"])
-    scores = found.groupBy("search", "book", "length").agg(
-        F.expr("sum(n) / length AS score"),
-        # With 25 decimals, the quotient still tells apart fractions that round to the same double.
-        F.expr("CAST(sum(n) AS decimal(13)) / CAST(length AS decimal(24)) AS finer"),
-    )
-    answers = top_per_group(scores, "search", [F.desc("score"), F.desc("finer"), "book"], k)
-    return look_up(parsed, answers, ["search"]).select("request_id", "rank", "book", "score")
+    terms = searches.where("n_terms > 1").selectExpr("search", words).join(heads, "word")
+    postings = index.postings(parsed.where("n_terms > 1").selectExpr(words))
+    # Spark underestimates exploded frames, and would broadcast the candidates without the hint.
+    found = search_candidates(terms, postings, k).selectExpr("*", words).hint("merge").join(postings, ["book", "word"])
+    sums = found.groupBy("search", "book", "length").agg(F.sum("n").alias("n"))
+    answers = top_per_group(sums.unionByName(one_word), "search", best_first(), k)
+    return look_up(parsed, answers, ["search"]).selectExpr("request_id", "rank", "book", "n / length AS score")
 
 
 def books_with_all_terms(

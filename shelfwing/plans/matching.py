@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwing.functions.paths import folder
-from shelfwing.operators import approximate, graph, index_scores, neighbours, phrases, search, similarity
+from shelfwing.operators import approximate, evaluation, graph, index_scores, neighbours, phrases, search, similarity
 from shelfwing.operators.stored_index import greatest_weights
 from shelfwing.operators.vectors import tfidf_unit_vectors, weight_vectors
 from shelfwing.plans.inputs import indexed_books, read_indexer
 from shelfwing.sources import files, formats
 from shelfwing.sources.corpus import read_corpus_table
+from shelfwing.sources.search_index import SearchIndex
 from shelfwing.sources.tables import read_table
 from shelfwing.workspace import scratch_path
 
@@ -33,6 +34,18 @@ def build_position_index(corpus: DataFrame, output: str, overwrite: bool = False
     return formats.load(corpus.sparkSession, output, "snappy", positions.schema)
 
 
+def evaluate_similarity(vectors: DataFrame, subjects: DataFrame, output: str, overwrite: bool = False) -> DataFrame:
+    """Store under ``output`` how well each catalogued book's ranking finds its subject, and return those rows.
+
+    They lie in ``books``; ``means`` has their means per subject and overall.
+    """
+    files.require_free(vectors.sparkSession, output, overwrite=overwrite)
+    quality = evaluation.ranking_quality(evaluation.with_sole_subject(vectors, subjects))
+    stored = formats.publish(quality, f"{output}/books", overwrite)
+    formats.save(evaluation.mean_quality(stored), f"{output}/means", "snappy", overwrite)
+    return stored
+
+
 def nearest_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every book its ten most similar books."""
     return neighbours.nearest_books(indexed_books(spark, data_dir), 10)
@@ -85,11 +98,16 @@ def related_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return index_scores.related_words(indexed_books(spark, data_dir), 10)
 
 
+def similarity_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge the score by how early it ranks books of the same subject, and store the report."""
+    subjects = read_table(spark, data_dir, "book_subjects")
+    return evaluate_similarity(indexed_books(spark, data_dir), subjects, scratch_path(spark, "evaluation"))
+
+
 def search_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every search request with its ten best books."""
-    indexer = read_indexer(spark, data_dir)
-    vectors = indexer.vectors(read_corpus_table(spark, data_dir))
-    return search.ranked_books(read_table(spark, data_dir, "search_requests"), vectors, indexer.vocabulary, 10)
+    """Store the index for look-ups, and answer every search request from it with its ten best books."""
+    index = SearchIndex.build(indexed_books(spark, data_dir), scratch_path(spark, "search-index"), 10)
+    return search.ranked_books(read_table(spark, data_dir, "search_requests"), index, 10)
 
 
 def search_all_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,3 +83,19 @@ WITH requests AS (
 SELECT request_id, (row_number() OVER (PARTITION BY request_id ORDER BY count(*) DESC, book))::INT AS rank, book,
        count(*) AS n_matches, count(*) OVER (PARTITION BY request_id) AS n_books
 FROM matches GROUP BY request_id, book QUALIFY rank <= 10"""
+
+RANKING_QUALITY = f"""
+WITH {INDEXED_BOOKS}, {SCORES},
+judged AS (
+    SELECT book, min(subject) AS subject FROM book_subjects WHERE book IN (SELECT book FROM texts)
+    GROUP BY book HAVING count(DISTINCT subject) = 1
+), ranked AS (
+    SELECT a.book, a.subject = b.subject AS is_relevant,
+        row_number() OVER (PARTITION BY a.book ORDER BY coalesce(score, 0) DESC, b.book) AS rank
+    FROM judged a JOIN judged b ON a.book <> b.book LEFT JOIN scores ON book_a = a.book AND book_b = b.book
+), relevant AS (
+    SELECT book, rank, row_number() OVER (PARTITION BY book ORDER BY rank) AS nth FROM ranked WHERE is_relevant
+)
+SELECT book, subject, count(rank) AS n_relevant, count(*) FILTER (rank <= 10) AS hits_at_10,
+    avg(nth / rank) AS average_precision
+FROM judged LEFT JOIN relevant USING (book) GROUP BY book, subject"""

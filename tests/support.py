@@ -90,6 +90,25 @@ def written_lines(folder):
     return [line for path in data_files(folder) for line in path.read_text().split("\n")[:-1]]
 
 
+def scanned(frame):
+    """Run a frame, and return how many rows and files its scans took from Parquet."""
+    execution = frame._jdf.queryExecution()
+    execution.toRdd().count()
+    n_rows, n_files, nodes = 0, 0, [execution.executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName().startswith("Scan parquet"):
+            n_rows += node.metrics().apply("numOutputRows").value()
+            n_files += node.metrics().apply("numFiles").value()
+        elif node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        else:
+            nodes += [node.children().apply(at) for at in range(node.children().size())]
+    return n_rows, n_files
+
+
 def plan_of(frame):
     """The physical plan as text."""
     with redirect_stdout(io.StringIO()) as printed:

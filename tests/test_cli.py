@@ -124,6 +124,17 @@ def test_a_loaded_corpus_feeds_the_other_jobs(run, tmp_path):
     assert stored(tmp_path / "answers", "rank", "book", "n_matches") == [(1, "c.gz", 2), (2, "b.txt", 1)]
 
 
+def test_searches_and_their_evaluation(run, tmp_path):
+    pq.write_table(arrow_table("search_requests", [(7, "Dog, cat"), (8, "dog")]), tmp_path / "requests.parquet")
+    run("index-words @books @words.txt @index --best 1")
+    run("search-words @index @requests.parquet @answers --best 1")
+    assert stored(tmp_path / "answers", "request_id", "book", "score") == [(7, "a.txt", 2 / 3), (8, "b.txt", 0.5)]
+    pq.write_table(arrow_table("book_subjects", [("a.txt", "x"), ("b.txt", "y"), ("empty.txt", "x")]), tmp_path / "s")
+    run("evaluate-similarity @books @words.txt @s @report")
+    assert stored(tmp_path / "report/books", "book", "average_precision") == [("a.txt", 0.5), ("b.txt", None), ("empty.txt", 1)]
+    assert stored(tmp_path / "report/means", "n_books", "mean_average_precision") == [(1, None), (2, 0.75), (3, 0.75)]
+
+
 def test_snapshots_and_volumes(run, tmp_path):
     run("scan-changes @books/more @books *.txt @changes --changed-at 2020-01-02")
     expected = [("/a.txt", False), ("/b.txt", True), ("/empty.txt", False)]

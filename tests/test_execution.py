@@ -9,7 +9,7 @@ from shelfwing import workspace
 from shelfwing.operators.neighbours import nearest_books
 from shelfwing.operators.tokens import split_tallies
 from shelfwing.operators.vectors import term_vectors
-from shelfwing.plans import corpus, flight_feed, flight_files, learning, matching, matrix, scoring
+from shelfwing.plans import corpus, corpus_stores, flight_feed, flight_files, learning, matching, matrix, scoring
 from shelfwing.plans.inputs import indexed_books
 from shelfwing.sources.corpus import read_corpus_table
 from shelfwing.sources.tables import read_table
@@ -108,6 +108,11 @@ def test_a_cluster_must_name_its_shared_folder():
         learning.semantic_nearest_books,
         matching.search_phrases,
         matrix.folder_top_pairs,
+        matrix.scores_every_tenth,
+        matching.search_ranked,
+        matching.similarity_evaluation,
+        scoring.similarity_job_text,
+        corpus_stores.similarity_refresh,
     ],
     ids=lambda job: job.__name__,
 )

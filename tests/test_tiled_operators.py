@@ -12,6 +12,7 @@ from shelfwing.kernels.tile import WORDS_PER_SLAB, division_residue
 from shelfwing.operators import graph, index_scores, neighbours, search, similarity, tiles
 from shelfwing.operators.catalog import forward_records
 from shelfwing.operators.delay_chains import knock_on_counts
+from shelfwing.operators.evaluation import mean_quality, ranking_quality, with_sole_subject
 from shelfwing.operators.folder_pairs import folder_vectors, top_pairs_by_folder
 from shelfwing.operators.matrix import ScoreMatrix
 from shelfwing.operators.ranking import with_ordinal
@@ -22,6 +23,7 @@ from shelfwing.operators.vectors import gather_terms, with_terms
 from shelfwing.plans import corpus_sql, flight_feed_sql, matching, matching_sql, scoring_sql
 from shelfwing.plans.inputs import read_indexer, self_indexed
 from shelfwing.sources.corpus import read_corpus_table
+from shelfwing.sources.search_index import SearchIndex, list_heads
 from shelfwing.sources.tables import read_table
 from shelfwing.workspace import checkpoint
 from tests import brute_force
@@ -108,19 +110,38 @@ def test_matrix(vectors):
 
     hits = Counter(sorted(cells.values(), reverse=True)[::7])
     report = [(a, b, books.index(a), books.index(b), score, hits[score]) for (a, b), score in cells.items() if a > b]
-    ranked = matrix.segments(exact=True).ranked_pairs(pairs_per_stretch=5)
-    assert_rows(ranked.behind_every_nth(7), [row for row in report if row[-1]])
-
-
-def test_fractions_that_round_to_one_double_still_rank_exactly(spark):
+    assert_rows(matrix.runs().behind_every_nth(7), [row for row in report if row[-1]])
+
+
+def test_rankings_that_are_cut_into_parts_are_judged_whole(spark, vectors):
+    subjects = {book: "abbc"[at % 4] for at, book in enumerate(TEXTS) if at % 9} | {"loner": "rare"}
+    doubtful = [(book, subject) for book in TEXTS.keys() - subjects.keys() for subject in ("a", "A", None)]
+    listed = frame_of(spark, "book_subjects", [*subjects.items(), *doubtful, ("loner", None), ("unknown", "a")] * 2)
+    expected = []
+    for book, subject in subjects.items():
+        others = sorted(subjects.keys() - {book}, key=lambda other: (-SCORES[tuple(sorted((book, other)))], other))
+        ranks = [rank for rank, other in enumerate(others, 1) if subjects[other] == subject]
+        precision = sum(nth / rank for nth, rank in enumerate(ranks, 1)) / len(ranks) if ranks else None
+        expected.append((book, subject, len(ranks), sum(rank <= 10 for rank in ranks), precision))
+    quality = ranking_quality(with_sole_subject(vectors, listed), block_size=2 * BLOCK, books_per_part=7)
+    assert_rows(quality, expected)
+    means = {subject: values for subject, *values in rows(mean_quality(quality))}
+    overall = [len(expected), np.mean([row[3] for row in expected]), np.mean([row[4] for row in expected if row[2]])]
+    assert means[None] == pytest.approx(overall) and means["rare"] == [1, 0.0, None]
+
+
+def test_fractions_that_round_to_one_double_still_rank_exactly(spark, tmp_path):
     n = 2**30
     tallies = [("q", "w", 1), ("a", "w", n - 1), ("a", None, 1), ("b", "w", n), ("b", None, 1)]
     assert (n - 1) / n == n / (n + 1)
     vectors = checkpoint(gather_terms(spark.createDataFrame(tallies, "book string, word string, n bigint")))
     assert ("q", 1, "b") in rows(neighbours.nearest_books(vectors, 1).drop("score"))
     assert rows(similarity.top_pairs(vectors, 1).drop("score")) == [(1, "b", "q")]
-    requests, words = frame_of(spark, "search_requests", [(1, "w")]), indexer_of(spark, ["w"]).vocabulary
-    assert [book for _, _, book, _ in sorted(rows(search.ranked_books(requests, vectors, words)))] == ["q", "b", "a"]
+    requests, index = frame_of(spark, "search_requests", [(1, "w")]), SearchIndex.build(vectors, f"{tmp_path}/index")
+    assert [book for _, _, book, _ in sorted(rows(search.ranked_books(requests, index)))] == ["q", "b", "a"]
+    assert rows(ScoreMatrix(vectors).runs().behind_every_nth(6).select("book_a", "book_b")) == [("q", "b")]
+    quality = ranking_quality(vectors.selectExpr("*", "IF(book = 'a', 'x', 'y') AS subject"))
+    assert ("q", "y", 1, 1, 1.0) in rows(quality)
 
 
 @pytest.mark.parametrize("n", [4095, 4097])
@@ -195,9 +216,9 @@ def test_a_search_scores_a_falling_share_of_a_growing_corpus(spark):
     terms = spark.range(8).selectExpr("id DIV 2 AS search", "string(id) AS word")
 
     def scored_share(n_books):
-        weight = "power(pmod(xxhash64(id), 1000000) + 1, -0.5) AS weight"
-        index = spark.range(8 * n_books).selectExpr("string(id % 8) AS word", "string(id DIV 8) AS book", weight)
-        return search.search_candidates(terms, index, 10).count() / (4 * n_books)
+        weight = "1L AS n", "bigint(1000 * sqrt(pmod(xxhash64(id), 1000000) + 1)) AS length"
+        index = spark.range(8 * n_books).selectExpr("string(id % 8) AS word", "string(id DIV 8) AS book", *weight)
+        return search.search_candidates(terms.join(list_heads(index, 10), "word"), index, 10).count() / (4 * n_books)
 
     assert scored_share(20_000) < scored_share(200) / 20
 
@@ -247,10 +268,10 @@ def test_archive_best_matches(spark, data_dir):
     assert_best_values(matches.selectExpr("book", "rank", "concat(index_dir, '|', archived_book)", "score"), scores, 3)
 
 
-def test_search_over_postings_and_several_bitmaps(spark, odd_dir):
+def test_search_over_postings_and_several_bitmaps(spark, odd_dir, tmp_path):
     indexer, requests = read_indexer(spark, odd_dir), read_table(spark, odd_dir, "search_requests")
     vectors = indexer.vectors(read_corpus_table(spark, odd_dir))
-    ranked = search.ranked_books(requests, vectors, indexer.vocabulary)
+    ranked = search.ranked_books(requests, SearchIndex.build(vectors, f"{tmp_path}/index", 12, postings_per_folder=9))
     assert_matches_sql(ranked, matching_sql.RANKED_SEARCH_RESULTS, odd_dir)
     counted = search.books_with_all_terms(requests, vectors, indexer.vocabulary, books_per_bitmap=7)
     assert_matches_sql(counted, matching_sql.BOOKS_WITH_ALL_TERMS, odd_dir)
