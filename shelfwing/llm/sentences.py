@@ -1,88 +1,70 @@
-"""Cuts a batch of texts into sentences of plain lower-case words."""
+"""Cuts a batch of texts into sentences of plain lower-case letters and single spaces."""
 
-from collections.abc import Sequence
+import unicodedata
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfwing.llm.batches import list_array, list_offsets, run_starts
+from shelfwing.llm.batches import run_starts
 
-# Text without punctuation continues in a new sentence after this many words.
-MAX_WORDS = 32
+SPACE, LINE_FEED = map(ord, " \n")
 
-# This many single letters in a row are one word that was s p a c e d out.
+# This many letters, each one character from the next, are one word that was s p a c e d out.
 MIN_SPACED_LETTERS = 4
 
-# Characters that are written in place of letters, and those letters.
-STAND_INS, STOOD_FOR = "013457@$!", "oieastasi"
+# Characters that are written in place of letters, and those letters. ``!`` counts only before a letter.
+STAND_INS = dict(zip("013457@$", "oieastas"))
+
+# White space after one of these ends a sentence, and so does every line feed.
+FULL_STOPS = ".!?。"
 
 
 @dataclass(frozen=True)
 class Sentences:
-    """Distinct ``words``; ``tokens``, the texts as indices into them; and where sentences and texts start.
+    """The code points of some texts. A sentence runs from one of the spaces at ``bounds`` to the next.
 
-    ``token_offsets`` cuts the tokens into sentences, and ``sentence_offsets`` the sentences into texts.
+    ``offsets`` cuts the sentences into texts, each of which has at least one.
     """
 
-    words: np.ndarray
-    tokens: np.ndarray
-    token_offsets: np.ndarray
-    sentence_offsets: np.ndarray
-
-
-def _join_spaced(words: pa.Array, tokens: np.ndarray, text_starts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """Let the first of some spaced-out letters stand for the word that they spell."""
-    singles = np.flatnonzero((pc.utf8_length(words).to_numpy() == 1)[tokens])
-    starts = run_starts(singles - np.arange(len(singles)), np.searchsorted(text_starts, singles, side="right"))
-    offsets = np.append(starts, len(singles))
-    spaced = np.diff(offsets) >= MIN_SPACED_LETTERS
-    spelt = pc.binary_join(list_array(words.take(tokens[singles]), offsets).filter(spaced), "")
-    tokens = tokens.copy()
-    tokens[singles[starts[spaced]]] = len(words) + np.arange(len(spelt))
-    return pa.concat_arrays([words, spelt]), tokens
-
-
-def _letters(words: pa.Array) -> pa.Array:
-    return pc.replace_substring_regex(words, r"[^\pL\pM]+", "")
-
-
-def _undisguised(words: pa.Array, known: Sequence[str]) -> pa.Array:
-    """The letters of each word, or the ``known`` word that it spells once its stand-ins are read as letters."""
-    mixed = pc.match_substring_regex(words, f"[{STAND_INS}]")
-    table = str.maketrans(STAND_INS, STOOD_FOR)
-    spelt = [word.rstrip("!").translate(table) for word in words.filter(mixed).to_pylist()]
-    letters, readings = _letters(words), _letters(pa.array(spelt, words.type))
-    chosen = pc.if_else(pc.is_in(readings, pa.array(known, words.type)), readings, letters.filter(mixed))
-    return pc.replace_with_mask(letters, mixed, chosen)
-
-
-def split_sentences(texts: pa.Array, known: Sequence[str] = ()) -> Sentences:
-    """Cut texts at white space and keep only letters, so that ``i.d.i.o.t`` is a word and ``--`` an empty one.
-
-    ``1d10t`` is read as ``idiot`` if that is among the ``known`` words. Every text, also an empty one, has at
-    least one sentence.
-    """
-    lists = pc.utf8_split_whitespace(texts)
-    raw, text_offsets = lists.flatten().dictionary_encode(), list_offsets(lists)
-    tokens, lowered = raw.indices.to_numpy(), pc.utf8_lower(raw.dictionary)
-    # Most words are letters alone and need no pattern.
-    is_marked = pc.invert(pc.utf8_is_alpha(lowered))
-    marked = lowered.filter(is_marked)
-    closing = pc.replace_with_mask(is_marked, is_marked, pc.match_substring_regex(marked, r"[.!?。]\PL*$"))
-    ends = closing.to_numpy(zero_copy_only=False)[tokens]
-    ends[text_offsets[1:] - 1] = True
-    stops = np.append(0, np.flatnonzero(ends) + 1)
-    since_stop = np.arange(len(tokens)) - np.repeat(stops[:-1], np.diff(stops))
-    token_offsets = np.append(np.flatnonzero(since_stop % MAX_WORDS == 0), len(tokens))
-
-    letters = pc.replace_with_mask(lowered, is_marked, _undisguised(marked, known))
-    letters, tokens = _join_spaced(letters, tokens, text_offsets)
-    plain = letters.dictionary_encode()
-    return Sentences(
-        plain.dictionary.to_numpy(zero_copy_only=False),
-        plain.indices.to_numpy()[tokens],
-        token_offsets,
-        np.searchsorted(token_offsets, text_offsets),
-    )
+    codes: np.ndarray
+    bounds: np.ndarray
+    offsets: np.ndarray
+
+    def plain_texts(self) -> list[str]:
+        """Each text as it is read."""
+        whole, ends = self.codes.tobytes().decode("utf-32-le"), self.bounds[self.offsets].tolist()
+        return [whole[start : end + 1] for start, end in zip(ends, ends[1:])]
+
+
+def _spacers(is_letter: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """The positions of the characters between spaced-out letters."""
+    singles = np.flatnonzero(is_letter[1:-1] & ~is_letter[:-2] & ~is_letter[2:]) + 1
+    between = singles[:-1][np.diff(singles) == 2] + 1
+    between = between[codes[between] != LINE_FEED]
+    sizes = np.diff(run_starts(between - 2 * np.arange(len(between))), append=len(between))
+    return between[np.repeat(sizes >= MIN_SPACED_LETTERS - 1, sizes)]
+
+
+def split_sentences(texts: pa.Array) -> Sentences:
+    """Read ``i.d.i.o.t`` and ``1d10t`` as ``idiot``, and every other run of characters but letters as one space."""
+    lowered = pc.utf8_lower(texts)
+    codes = np.frombuffer("\n".join(["", *lowered.to_pylist(), ""]).encode("utf-32-le"), np.uint32).astype(np.intp)
+    used = np.flatnonzero(np.bincount(codes))
+    readings, letters = np.zeros(used[-1] + 1, np.uint32), np.zeros(used[-1] + 1, bool)
+    for code in used.tolist():
+        letters[code] = unicodedata.category(chr(code))[0] in "LM"
+        readings[code] = code if letters[code] else ord(STAND_INS.get(chr(code), " "))
+    plain, is_letter = readings[codes], letters[codes]
+    plain[:-1][(codes[:-1] == ord("!")) & is_letter[1:]] = ord("i")
+
+    spaces = np.flatnonzero(plain == SPACE)[1:]
+    dropped = np.sort(np.concatenate([spaces[plain[spaces - 1] == SPACE], _spacers(is_letter, codes)]))
+    stops = spaces[np.isin(codes[spaces - 1], list(map(ord, FULL_STOPS)))]
+    ends = np.append(stops[codes[stops] <= SPACE], np.flatnonzero(codes == LINE_FEED)[1:])
+    text_ends = np.cumsum(pc.utf8_length(lowered).to_numpy() + 1)
+    ends, text_ends = (places - dropped.searchsorted(places, "right") for places in (ends, text_ends))
+    inner = np.setdiff1d(ends, np.append(0, text_ends))
+    offsets = np.append(0, inner.searchsorted(text_ends) + np.arange(len(texts)) + 1)
+    return Sentences(np.delete(plain, dropped), np.sort(np.concatenate([[0], inner, text_ends])), offsets)

@@ -1,80 +1,109 @@
-"""The gap-weighted subsequence kernel of words (Lodhi, Saunders, Shawe-Taylor and others, 2002).
+"""The gap-weighted subsequence kernel of sentences (Lodhi, Saunders, Shawe-Taylor and others, 2002).
 
-A word, with a mark at both ends, is the sum of its three-character subsequences, each weighted by
-``DECAY`` for every character that it skips, up to ``MAX_GAP``. The kernel is the cosine of two such
-vectors raised to ``DEGREE``, which keeps a word with an inserted letter close and sends chance overlaps
-to nearly nothing.
+A string is the sum of its subsequences, each weighted by a decay for every character that it skips, spaces
+included. The kernel is the dot product of two such sums. Only the subsequences that some landmark has can add to a
+sentence's kernel with the landmarks, so those are kept in a trie and all positions walk it at once.
 """
 
-import math
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 
-from shelfwing.llm.batches import cuts_by_size, ranges, run_starts
-
-DECAY = 0.7
-MAX_GAP = 2
-DEGREE = 4
-
-# A subsequence is sorted as one integer: 46 bits of hash, 16 for the word and 2 for the gap.
-_WORD_BITS, _GAP_BITS = 16, 2
-_CHARACTERS_AT_ONCE = 2**14
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
-
-
-def _unit_vectors(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The subsequence, word and weight of each entry of the words' vectors, sorted by subsequence."""
-    codes = np.frombuffer(f" {'  '.join(words)} ".encode("utf-32-le"), np.uint32).astype(np.uint64)
-    owners = np.repeat(np.arange(len(words), dtype=np.uint64), np.fromiter(map(len, words), int, len(words)) + 2)
-    keys = []
-    for gap in range(MAX_GAP + 1):
-        first = np.flatnonzero(owners[: -gap - 2] == owners[gap + 2 :])
-        ends, tail = codes[first] << 42 | codes[first + gap + 2], owners[first] << _GAP_BITS | gap
-        for middle in range(1, gap + 2):
-            hashes = (ends | codes[first + middle] << 21) * _MIXER >> _WORD_BITS + _GAP_BITS
-            keys.append(hashes << _WORD_BITS + _GAP_BITS | tail)
-    keys = np.sort(np.concatenate(keys))
-    starts = run_starts(keys >> _GAP_BITS)
-    weights = np.add.reduceat((DECAY ** np.arange(MAX_GAP + 1))[keys & 2**_GAP_BITS - 1], starts)
-    entries = (keys[starts] >> _GAP_BITS).astype(np.int64)
-    holders = entries & 2**_WORD_BITS - 1
-    return entries >> _WORD_BITS, holders, weights / np.sqrt(np.bincount(holders, weights**2))[holders]
+from shelfwing.llm.sentences import Sentences
 
 
-class Landmarks:
-    """Some words, fewer than 65,536, that all others are compared with."""
+@dataclass(frozen=True)
+class Kernel:
+    """The sum of one kernel for each of the ``decays``, over the subsequences of the given ``lengths``.
+
+    A decay of 0 matches exact spellings only, which lets a machine choose for each landmark how much to forgive.
+    A subsequence weighs ``growth`` times as much as one that is a character shorter, and skips at most ``max_gap``.
+    """
+
+    lengths: tuple[int, ...] = (6, 7)
+    decays: tuple[float, ...] = (0.0, 0.6)
+    growth: float = 3.0
+    max_gap: int = 3
 
-    def __init__(self, words: Sequence[str]):
-        if len(words) >= 2**_WORD_BITS:
-            raise ValueError(f"fewer than {2**_WORD_BITS:,} landmarks are supported")
-        self.words = tuple(words)
-        self._subsequences, self._holders, self._weights = _unit_vectors(self.words)
+    def subsequences(self, string: str) -> Iterator[tuple[str, int]]:
+        """Each subsequence of a short string, with the number of characters that it skips."""
+        for length in self.lengths:
+            for places in combinations(range(len(string)), length):
+                if (gap := places[-1] - places[0] + 1 - length) <= self.max_gap:
+                    yield "".join(string[at] for at in places), gap
+
+
+class Landmarks:
+    """Some short strings that all sentences are compared with, scaled to length 1. Each gives one column per decay."""
+
+    def __init__(self, strings: Sequence[str], kernel: Kernel = Kernel()):
+        self.strings, self.kernel = tuple(strings), kernel
+        entries = [(at, *found) for at, string in enumerate(strings) for found in kernel.subsequences(string)]
+        patterns = {pattern: number for number, pattern in enumerate(sorted({entry[1] for entry in entries}))}
+        self._build_trie(patterns)
+
+        decayed = np.power.outer(kernel.decays, np.arange(kernel.max_gap + 1))
+        sizes = kernel.growth ** np.fromiter(map(len, patterns), int, len(patterns))
+        vectors = np.zeros((len(kernel.decays), len(strings), len(patterns)))
+        for at, pattern, gap in entries:
+            vectors[:, at, patterns[pattern]] += decayed[:, gap] * sizes[patterns[pattern]]
+        norms = np.linalg.norm(vectors, axis=2, keepdims=True)
+        self._vectors = vectors / norms
+        self._match_weights = decayed[:, None] * sizes[:, None] / kernel.growth ** max(kernel.lengths)
 
     def __len__(self) -> int:
-        return len(self.words)
-
-    def kernel_rows(self, words: Sequence[str]) -> Iterator[np.ndarray]:
-        """The kernel of some words with the landmarks, a few thousand rows at a time."""
-        for start, stop in cuts_by_size(np.fromiter(map(len, words), int, len(words)) + 2, _CHARACTERS_AT_ONCE):
-            subsequences, holders, weights = _unit_vectors(words[start:stop])
-            first = np.searchsorted(subsequences, self._subsequences, side="left")
-            sizes = np.searchsorted(subsequences, self._subsequences, side="right") - first
-            shared = ranges(first, sizes)
-            cells = holders[shared] * len(self) + np.repeat(self._holders, sizes)
-            cosines = np.bincount(cells, weights[shared] * np.repeat(self._weights, sizes), (stop - start) * len(self))
-            yield math.prod([cosines.astype(np.float32).reshape(stop - start, len(self))] * DEGREE)
-
-    def kernel(self, words: Sequence[str]) -> np.ndarray:
-        """All of ``kernel_rows`` as one matrix."""
-        return np.concatenate([np.zeros((0, len(self)), np.float32), *self.kernel_rows(words)])
-
-    def nearness(self, words: Sequence[str]) -> np.ndarray:
-        """The kernel of each word with its nearest landmark."""
-        return np.concatenate([np.zeros(0), *(rows.max(axis=1, initial=0) for rows in self.kernel_rows(words))])
+        return len(self.strings) * len(self.kernel.decays)
+
+    def _build_trie(self, patterns: dict[str, int]) -> None:
+        """Node 0 leads nowhere and node 1 is the root. Symbol 0 stands for every character that no landmark has."""
+        alphabet = sorted({ord(character) for pattern in patterns for character in pattern})
+        self._symbols = np.zeros(max(alphabet, default=0) + 2, np.int32)
+        self._symbols[alphabet] = np.arange(len(alphabet)) + 1
+        prefixes = sorted({"", *(pattern[: size + 1] for pattern in patterns for size in range(len(pattern)))})
+        nodes = {prefix: number for number, prefix in enumerate(prefixes, 1)}
+        self._children = np.zeros((len(nodes) + 1, len(alphabet) + 1), np.int32)
+        for prefix in prefixes[1:]:
+            self._children[nodes[prefix[:-1]], self._symbols[ord(prefix[-1])]] = nodes[prefix]
+        self._patterns = np.array([-1, *(patterns.get(prefix, -1) for prefix in prefixes)])
+
+    def matches(self, sentences: Sentences) -> tuple[np.ndarray, np.ndarray]:
+        """For every subsequence that a sentence shares with a landmark, the sentence and the kind of match."""
+        n_gaps, (_, width) = self.kernel.max_gap + 1, self._children.shape
+        symbols = self._symbols.take(sentences.codes, mode="clip")
+        # The walks that are under way, by the characters skipped so far: where they began and which node they are at.
+        walks, found = [(np.arange(len(symbols)), self._children[1].take(symbols))], []
+        symbols = np.pad(symbols, (0, max(self.kernel.lengths) + n_gaps))
+        for length in range(2, max(self.kernel.lengths) + 1):
+            starts, rows = (np.concatenate(part) for part in zip(*walks))
+            sizes, rows, walks = np.cumsum([len(nodes) for _, nodes in walks]), rows * width, []
+            for gap in range(n_gaps):
+                some, span = slice(sizes[min(gap, len(sizes) - 1)]), length + gap - 1
+                nodes = self._children.take(rows[some] + symbols[span:].take(starts[some]))
+                alive = np.flatnonzero(nodes != 0)
+                walks.append((starts.take(alive), nodes.take(alive)))
+                if length in self.kernel.lengths:
+                    firsts, patterns = walks[-1][0], self._patterns[walks[-1][1]]
+                    owners = sentences.bounds.searchsorted(firsts, "right") - 1
+                    whole = (patterns >= 0) & (firsts + span <= sentences.bounds[owners + 1])
+                    found.append((owners[whole], patterns[whole] * n_gaps + gap))
+        return tuple(np.concatenate(part) for part in zip(*found))
+
+    def with_wider_gaps(self, matches: np.ndarray) -> np.ndarray:
+        """What is left of some matches once another character is put into each."""
+        return matches[matches % (self.kernel.max_gap + 1) < self.kernel.max_gap] + 1
+
+    def match_values(self, weights: np.ndarray) -> np.ndarray:
+        """What each kind of match adds to a sentence's kernel row times ``weights``, a vector or a matrix."""
+        by_decay = weights.reshape(len(self.kernel.decays), len(self.strings), *weights.shape[1:])
+        by_pattern = np.einsum("dlp,dl...->dp...", self._vectors, by_decay)
+        values = np.einsum("dpg,dp...->pg...", self._match_weights, by_pattern)
+        return values.reshape(values.shape[0] * values.shape[1], *weights.shape[1:])
 
     def whitening(self) -> np.ndarray:
         """The Nyström map: times it, kernel rows become vectors whose dot products approximate the kernel."""
-        values, vectors = np.linalg.eigh(self.kernel(self.words).astype(np.float64))
-        kept = values > 1e-4
+        gram = np.einsum("dlp,de,emp->dlem", self._vectors, np.eye(len(self._vectors)), self._vectors, optimize=True)
+        values, vectors = np.linalg.eigh(gram.reshape(len(self), len(self)))
+        kept = values > 1e-6
         return vectors[:, kept] / np.sqrt(values[kept])

@@ -1,27 +1,24 @@
 """Scores documents for toxicity with a string-kernel support vector machine over sentences.
 
-The kernel of two sentences sums the subsequence kernel over their words. A Nyström map on landmark words
-turns sentences into short vectors, on which the machine is trained. Its decision is again a sum over
-words, so scoring compares a task's common words with the landmarks only once. Each word's margin counts
-as evidence up to a limit, so that neither one odd word nor many faint likenesses convict. A document is
-judged by its worst passages, so clean text around an insult does not dilute it.
+A Nyström map on landmarks, the pieces of words that set toxic documents apart, turns each sentence into a short
+vector, on which the machine is trained. It is then trained once more with virtual examples (Schölkopf, Burges and
+Vapnik, 1996): the clearly toxic sentences with a character put into every match. A document is judged by the
+machine's decisions in its worst passages, so clean text around an insult does not dilute it.
 """
 
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwing.llm.batches import list_array, map_texts, offsets_of, ranges, run_sums, text_chunks
+from shelfwing.llm.batches import Batches, list_array, list_offsets, map_texts, offsets_of, run_sums, text_chunks
 from shelfwing.llm.documents import DOC_KEY, doc_id, doc_key, join_findings, training_sample, valid_text
 from shelfwing.llm.linear_models import fit_linear, logistic_loss, sigmoid, squared_hinge_loss
 from shelfwing.llm.sentences import split_sentences
-from shelfwing.llm.string_kernel import Landmarks
+from shelfwing.llm.string_kernel import Kernel, Landmarks
 from shelfwing.operators.ranking import top_per_group
 from shelfwing.operators.skew import look_up
 from shelfwing.workspace import checkpoint, core_count
@@ -29,196 +26,189 @@ from shelfwing.workspace import checkpoint, core_count
 THRESHOLD = 0.3
 
 SAMPLE_PER_LABEL = 3000
-SENTENCES_PER_DOCUMENT = 4
+SAMPLE_SENTENCES = 12_000
+N_LANDMARKS = 128
 
-N_LANDMARKS = 256
-LOOK_ALIKE_SHARE = 0.25
-MAX_LANDMARK_LENGTH = 64
-
-# A word can be voted an insult if it is so many times commoner in toxic documents, and if that is
-# so many nats likelier than chance.
+# A piece of a word can be a landmark if it is so many times commoner in toxic documents, and if that is
+# so many nats likelier than chance. Its merit is its toxic documents over its clean ones plus the doubt.
 MIN_ODDS_RATIO = 5
 MIN_SURPRISE = 6
-VOTES_PER_DOCUMENT = 8
+DOUBT = 4
+NOMINEES_PER_LANDMARK = 32
+
+# Each landmark that a toxic document holds leaves it this share of its say in choosing the next.
+SAY_LEFT = 0.7
 
-# The margins between which a word's evidence grows from nothing to its limit. It is counted in whole
+# The decisions between which a sentence's evidence grows from nothing to its limit. It is counted in whole
 # steps, so that a text's score does not depend on the rounding of sums over its batch.
-EVIDENCE_MARGINS = (-0.5, 1.0)
+EVIDENCE_MARGINS = (-0.5, 2.0)
 EVIDENCE_STEPS = 1024
 
+# Sentences with a decision above this give virtual examples, which count for this share of a real one.
+CLEARLY_TOXIC = 0.5
+VIRTUAL_WEIGHT = 0.3
+
 # The lengths, in sentences, of the passages over which evidence is added up.
 PASSAGES = (1, 8, 32)
 
-# In texts of fewer words, the same evidence counts for more.
-SHORT_TEXT_WORDS = 200
+# Evidence is also taken per thousand characters, of a text that counts as this much longer than it is.
+EXTRA_CHARACTERS = 100
 
-SVM_RIDGE = 1e-4
+SVM_RIDGE = 3e-4
 CALIBRATION_RIDGE = 1e-4
 
 # Before calibration a text is taken to be clean, and every kind of evidence to count against it.
 UNCALIBRATED = np.array([-5.0, *[1.0] * (len(PASSAGES) + 1)])
 
-EMBED_BYTES = 128 * 1024
-REMEMBERED_BYTES = 4 * 1024**2
-
-Weigher = Callable[[np.ndarray], np.ndarray]
-
-
-class WordMemory:
-    """``weigh``, with the results for the first ``limit`` bytes of distinct words kept for later calls."""
-
-    def __init__(self, weigh: Weigher, limit: int = REMEMBERED_BYTES):
-        self._weigh, self._room = weigh, limit
-        self._words, self._values = pa.array([], pa.string()), np.zeros(0, np.int64)
-
-    def __call__(self, words: np.ndarray) -> np.ndarray:
-        spellings = pa.array(words, pa.string())
-        places = pc.index_in(spellings, self._words).fill_null(-1).to_numpy()
-        new, values = np.flatnonzero(places < 0), np.zeros(len(words), np.int64)
-        values[places >= 0], values[new] = self._values[places[places >= 0]], self._weigh(words[new])
-        sizes = pc.binary_length(spellings).to_numpy()
-        kept = new[np.cumsum(sizes[new]) <= self._room]
-        self._room -= sizes[kept].sum()
-        self._words = pa.concat_arrays([self._words, spellings.take(kept)])
-        self._values = np.append(self._values, values[kept])
-        return values
+CHUNK_BYTES = 128 * 1024
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A machine, as one of its ``coefficients`` per landmark and a ``bias``, and its ``calibration``."""
+    """A machine, as its ``coefficients`` for the landmarks' columns and a ``bias``, and its ``calibration``."""
 
     landmarks: Landmarks
     coefficients: np.ndarray
     bias: float
     calibration: np.ndarray
 
-    def word_steps(self, words: np.ndarray) -> np.ndarray:
-        """The evidence of each word, in whole steps."""
-        sums = [np.einsum("ij,j->i", rows, self.coefficients) for rows in self.landmarks.kernel_rows(words)]
-        margins = np.concatenate([np.zeros(0, np.float32), *sums]) + self.bias
-        return np.rint((np.clip(margins, *EVIDENCE_MARGINS) - EVIDENCE_MARGINS[0]) * EVIDENCE_STEPS).astype(np.int64)
-
-    def evidence(self, texts: pa.Array, memory: WordMemory | None = None) -> np.ndarray:
+    def evidence(self, texts: pa.Array) -> np.ndarray:
         """For each text: a 1, the evidence in its worst passage of each length, and that for its size."""
-        parsed = split_sentences(texts, self.landmarks.words)
-        steps = (memory or self.word_steps)(parsed.words)
-        running = offsets_of(run_sums(steps[parsed.tokens], parsed.token_offsets)) / EVIDENCE_STEPS
-        starts, stops = parsed.sentence_offsets[:-1], np.arange(1, len(running))
-        earliest = np.repeat(starts, np.diff(parsed.sentence_offsets))
+        parsed = split_sentences(texts)
+        owners, matches = self.landmarks.matches(parsed)
+        gains = self.landmarks.match_values(self.coefficients)[matches]
+        decisions = np.clip(np.bincount(owners, gains, len(parsed.bounds) - 1) + self.bias, *EVIDENCE_MARGINS)
+        running = offsets_of(np.rint((decisions - EVIDENCE_MARGINS[0]) * EVIDENCE_STEPS)) / EVIDENCE_STEPS
+        starts, stops = parsed.offsets[:-1], np.arange(1, len(running))
+        earliest = np.repeat(starts, np.diff(parsed.offsets))
         passages = (running[stops] - running[np.maximum(stops - size, earliest)] for size in PASSAGES)
         worst = [np.maximum.reduceat(totals, starts) for totals in passages]
-        n_words = np.minimum(np.diff(parsed.token_offsets[parsed.sentence_offsets]), SHORT_TEXT_WORDS)
-        return np.column_stack([np.ones(len(texts)), *np.log1p([*worst, worst[-1] * SHORT_TEXT_WORDS / n_words])])
+        density = 1000 * np.diff(running[parsed.offsets]) / (np.diff(parsed.bounds[parsed.offsets]) + EXTRA_CHARACTERS)
+        return np.column_stack([np.ones(len(texts)), *np.log1p([*worst, density])])
 
-    def probabilities(self, texts: pa.Array, memory: WordMemory | None = None) -> np.ndarray:
+    def probabilities(self, texts: pa.Array) -> np.ndarray:
         """How likely each text is to be toxic."""
-        return sigmoid((self.evidence(texts, memory) * self.calibration).sum(axis=1))
+        return sigmoid((self.evidence(texts) * self.calibration).sum(axis=1))
 
 
-def _matrix_rows(matrix: np.ndarray) -> pa.ListArray:
-    return list_array(matrix.astype(np.float32).ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+def _word_pieces(sample: DataFrame, lengths: tuple[int, ...]) -> DataFrame:
+    """Each document's distinct ``piece``s of words, of the given lengths, the spaces at both ends included."""
 
+    def pieces_of(text: str) -> list[str]:
+        words = (f" {word} " for word in set(text.split()))
+        return list({word[at : at + size] for word in words for size in lengths for at in range(len(word) - size + 1)})
 
-def _collect_examples(sample: DataFrame, embed, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The vectors that ``embed`` makes of a bounded sample, and their labels."""
-    table = map_texts(sample, embed, "toxic boolean, vector array<float>").toArrow()
-    return table["vector"].combine_chunks().flatten().to_numpy().reshape(len(table), width), table["toxic"].to_numpy()
+    def cut(batches: Batches) -> Batches:
+        for chunk in text_chunks(batches, limit=CHUNK_BYTES):
+            pieces = pa.array(map(pieces_of, split_sentences(chunk["text"]).plain_texts()), pa.list_(pa.string()))
+            yield chunk.select(["doc_id", "toxic"]).append_column("pieces", pieces)
 
+    lists = map_texts(sample, cut, "doc_id bigint, toxic boolean, pieces array<string>")
+    return lists.selectExpr("doc_id", "toxic", "explode(pieces) AS piece")
 
-def _word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
-        parsed = split_sentences(chunk["text"])
-        words = pa.array(parsed.words, pa.string()).take(parsed.tokens)
-        lists = list_array(words, parsed.token_offsets[parsed.sentence_offsets])
-        yield chunk.select(["doc_id", "toxic"]).append_column("words", lists)
 
+def _nominees(sample: DataFrame, toxic_share: float, lengths: tuple[int, ...], limit: int) -> pa.Table:
+    """Significant pieces with the toxic documents that hold them: every document's best, then its next best.
 
-def _telling_words(words: DataFrame, counts: DataFrame, toxic_share: float, limit: int) -> Landmarks:
-    """The words that toxic documents vote for, each for the significant ones that set it apart best.
-
-    Ranking the words themselves would let one much-copied toxic text fill all places with its own.
+    Ranking the pieces themselves would let one much-copied toxic text fill all places with its own.
     """
 
     def surprise(count: str, share: float) -> str:
         return f"coalesce({count} * ln(try_divide({count}, {share}D * (n_toxic + n_clean))), 0)"
 
-    telling = counts.withColumn("odds", F.expr("n_toxic / (n_clean + 1)")).where(
-        f"odds * {1 - toxic_share}D >= {MIN_ODDS_RATIO * toxic_share}D "
+    by_piece = _word_pieces(sample, lengths).groupBy("piece")
+    telling = by_piece.agg(F.expr("count_if(toxic) AS n_toxic"), F.expr("count_if(NOT toxic) AS n_clean")).where(
+        f"n_toxic / (n_clean + 1) * {1 - toxic_share}D >= {MIN_ODDS_RATIO * toxic_share}D "
         f"AND {surprise('n_toxic', toxic_share)} + {surprise('n_clean', 1 - toxic_share)} >= {MIN_SURPRISE}"
     )
-    ballots = words.where("toxic").join(telling, "word")
-    votes = top_per_group(ballots, "doc_id", [F.desc("odds"), "word"], VOTES_PER_DOCUMENT)
-    chosen = votes.select("word", "odds").distinct().orderBy(F.desc("odds"), "word").limit(limit)
-    return Landmarks([row.word for row in chosen.collect()])
+    held = checkpoint(look_up(_word_pieces(sample.where("toxic"), lengths), telling, ["piece"]))
+    by_merit = [F.expr(f"n_toxic / (n_clean + {DOUBT})").desc(), "piece"]
+    turns = top_per_group(held, "doc_id", by_merit, limit).groupBy(telling.columns).agg(F.min("rank").alias("turn"))
+    chosen = held.join(F.broadcast(turns.orderBy("turn", *by_merit).limit(limit)), "piece", "left_semi")
+    holders = chosen.groupBy("piece", "n_clean").agg(F.sort_array(F.collect_list("doc_id")).alias("holders"))
+    longest_first = [("size", "descending"), ("piece", "ascending")]
+    return holders.withColumn("size", F.length("piece")).toArrow().sort_by(longest_first)
+
+
+def _covering(nominees: pa.Table, limit: int) -> list[str]:
+    """The pieces with the most merit, one by one, for which documents count less the better they are covered."""
+    lists = nominees["holders"].combine_chunks()
+    offsets, (documents, holders) = list_offsets(lists), np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    say, costs, chosen = np.ones(len(documents)), nominees["n_clean"].to_numpy() + float(DOUBT), []
+    for _ in range(min(limit, len(nominees))):
+        best = int((run_sums(say[holders], offsets) / costs).argmax())
+        say[holders[offsets[best] : offsets[best + 1]]] *= SAY_LEFT
+        costs[best] = np.inf
+        chosen.append(nominees["piece"][best].as_py())
+    return chosen
+
+
+def _labelled_sentences(batches: Batches, landmarks: Landmarks) -> Batches:
+    """Every sentence as its ``matches``, with the label of its document."""
+    for chunk in text_chunks(batches, limit=CHUNK_BYTES):
+        parsed = split_sentences(chunk["text"])
+        owners, matches = landmarks.matches(parsed)
+        offsets = offsets_of(np.bincount(owners, minlength=len(parsed.bounds) - 1))
+        toxic = np.repeat(chunk["toxic"].to_numpy(zero_copy_only=False), np.diff(parsed.offsets))
+        yield pa.record_batch({"toxic": toxic, "matches": list_array(matches[np.lexsort([matches, owners])], offsets)})
 
 
-def _look_alikes(counts: DataFrame, insults: Landmarks, limit: int) -> list[str]:
-    """The common clean words that are spelt most like an insult. As landmarks they can be excused."""
+def _fit_machine(sample: DataFrame, landmarks: Landmarks, stands_for: np.ndarray, max_sentences: int) -> ToxicityModel:
+    """Equal sentences are one weighted example. Of too many, a priority sample is taken (Duffield and others, 2007)."""
+    if not landmarks:
+        return ToxicityModel(landmarks, np.zeros(0), -1.0, UNCALIBRATED)
+    embed = partial(_labelled_sentences, landmarks=landmarks)
+    counted = map_texts(sample, embed, "toxic boolean, matches array<bigint>").groupBy("toxic", "matches").count()
+    drawn = counted.withColumn("priority", F.expr("count * 1e9 / (pmod(xxhash64(toxic, matches), 1000000000) + 1)"))
+    table = drawn.orderBy(F.desc("priority"), "toxic", "matches").limit(max_sentences + 1).toArrow()
+    least, table = table["priority"][-1].as_py() if len(table) > max_sentences else 0, table[:max_sentences]
+    toxic, sentences = table["toxic"].to_numpy(), table["matches"].to_numpy()
+    counts = np.maximum(table["count"].to_numpy(), least) * stands_for[toxic.astype(int)]
+    whitening = landmarks.whitening()
+    mapped = landmarks.match_values(whitening)
 
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            confusion = batch["n_clean"].to_numpy() * insults.nearness(batch["word"].to_pylist()) ** 2
-            yield pa.record_batch({"word": batch["word"], "confusion": confusion})
+    def vectors(examples: list[np.ndarray]) -> np.ndarray:
+        rows = np.ones((len(examples), mapped.shape[1] + 1))
+        for row, matches in zip(rows, examples):
+            kinds, repeats = np.unique(matches, return_counts=True)
+            row[1:] = repeats @ mapped[kinds]
+        return rows
 
-    others = counts.where(~F.col("word").isin(*insults.words)).mapInArrow(weigh, "word string, confusion double")
-    return [row.word for row in others.where("confusion > 0").orderBy(F.desc("confusion"), "word").take(limit)]
+    features = vectors(sentences)
+    weights = fit_linear(features, toxic, squared_hinge_loss, SVM_RIDGE, None, counts)
+    clear = toxic & (features @ weights > CLEARLY_TOXIC)
+    features = np.vstack([features, vectors([landmarks.with_wider_gaps(matches) for matches in sentences[clear]])])
+    toxic, counts = np.append(toxic, toxic[clear]), np.append(counts, VIRTUAL_WEIGHT * counts[clear])
+    weights = fit_linear(features, toxic, squared_hinge_loss, SVM_RIDGE, None, counts)
+    return ToxicityModel(landmarks, whitening @ weights[1:], float(weights[0]), UNCALIBRATED)
 
 
-def _labelled_sentences(
-    batches: Iterator[pa.RecordBatch], insults: Landmarks, landmarks: Landmarks
-) -> Iterator[pa.RecordBatch]:
-    """The kernel rows of each document's sentences that come closest to an insult.
+def _calibrated(sample: DataFrame, machine: ToxicityModel, stands_for: np.ndarray) -> ToxicityModel:
+    def weigh(batches: Batches) -> Batches:
+        for chunk in text_chunks(batches, limit=CHUNK_BYTES):
+            yield pa.record_batch({"toxic": chunk["toxic"], "evidence": list(machine.evidence(chunk["text"]))})
 
-    In a clean document these are the hardest clean examples. In a toxic one they are labelled toxic if
-    they hold an insult; its other sentences may be harmless and are left out.
-    """
-    for chunk in text_chunks(batches, limit=EMBED_BYTES):
-        parsed = split_sentences(chunk["text"])
-        closeness = np.maximum.reduceat(insults.nearness(parsed.words)[parsed.tokens], parsed.token_offsets[:-1])
-        owners = np.repeat(np.arange(len(chunk)), np.diff(parsed.sentence_offsets))
-        places = np.arange(len(owners)) - parsed.sentence_offsets[owners]
-        chosen = np.lexsort([-closeness, owners])[places < SENTENCES_PER_DOCUMENT]
-        toxic = chunk["toxic"].to_numpy(zero_copy_only=False)[owners]
-        chosen = chosen[~toxic[chosen] | (closeness[chosen] > 0.999)]
-        sizes = np.diff(parsed.token_offsets)[chosen]
-        rows = landmarks.kernel(parsed.words[parsed.tokens[ranges(parsed.token_offsets[chosen], sizes)]])
-        yield pa.record_batch({"toxic": toxic[chosen], "vector": _matrix_rows(run_sums(rows, offsets_of(sizes)))})
-
-
-def _labelled_evidence(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
-        yield pa.record_batch({"toxic": chunk["toxic"], "vector": _matrix_rows(model.evidence(chunk["text"]))})
-
-
-def _fit_machine(sample: DataFrame, toxic_share: float, n_landmarks: int) -> ToxicityModel:
-    lists = map_texts(sample, _word_lists, "doc_id bigint, toxic boolean, words array<string>")
-    words = lists.selectExpr("doc_id", "toxic", "explode(array_distinct(words)) AS word")
-    words = words.where(F.length("word").between(1, MAX_LANDMARK_LENGTH))
-    counts = words.groupBy("word").agg(F.expr("count_if(toxic) AS n_toxic"), F.expr("count_if(NOT toxic) AS n_clean"))
-    counts = checkpoint(counts)
-    n_look_alikes = int(LOOK_ALIKE_SHARE * n_landmarks)
-    insults = _telling_words(words, counts, toxic_share, n_landmarks - n_look_alikes)
-    landmarks = Landmarks([*insults.words, *_look_alikes(counts, insults, n_look_alikes)])
-    if not landmarks:
-        return ToxicityModel(landmarks, np.zeros(0, np.float32), -1.0, UNCALIBRATED)
-
-    embed = partial(_labelled_sentences, insults=insults, landmarks=landmarks)
-    rows, toxic = _collect_examples(sample, embed, len(landmarks))
-    whitening = landmarks.whitening()
-    features = np.column_stack([np.ones(len(rows)), rows @ whitening.astype(np.float32)])
-    weights = fit_linear(features, toxic, squared_hinge_loss, SVM_RIDGE)
-    return ToxicityModel(landmarks, (whitening @ weights[1:]).astype(np.float32), float(weights[0]), UNCALIBRATED)
+    table = map_texts(sample, weigh, "toxic boolean, evidence array<double>").toArrow()
+    evidence = table["evidence"].combine_chunks().flatten().to_numpy().reshape(len(table), len(UNCALIBRATED))
+    toxic = table["toxic"].to_numpy()
+    weights = fit_linear(evidence, toxic, logistic_loss, CALIBRATION_RIDGE, UNCALIBRATED, stands_for[toxic.astype(int)])
+    return replace(machine, calibration=weights)
 
 
 def train_toxicity(
-    documents: DataFrame, labels: DataFrame, max_per_label: int = SAMPLE_PER_LABEL, n_landmarks: int = N_LANDMARKS
+    documents: DataFrame,
+    labels: DataFrame,
+    max_per_label: int = SAMPLE_PER_LABEL,
+    max_sentences: int = SAMPLE_SENTENCES,
+    n_landmarks: int = N_LANDMARKS,
+    kernel: Kernel = Kernel(),
 ) -> ToxicityModel:
     """Learn from at most ``max_per_label`` whole texts of each label; they may be single sentences.
 
-    ``labels`` has ``doc_id`` and ``toxic`` (1 or 0). Null labels and those of unknown documents are ignored,
-    and of conflicting ones toxic wins. Only texts are features. Scores are calibrated to the share of
-    toxic documents among all labelled ones; without toxic examples every text scores nearly 0.
+    Every sentence takes its text's label, and the machine is fitted on a fair sample of ``max_sentences`` distinct
+    ones. ``labels`` has ``doc_id`` and ``toxic`` (1 or 0). Null labels and those of unknown documents are ignored,
+    and of conflicting ones toxic wins. Only texts are features. Scores are calibrated to the share of toxic
+    documents among all labelled ones; without toxic examples, as for empty tables, every text scores nearly 0.
     """
     known = labels.where("toxic IS NOT NULL").groupBy(doc_id()).agg(F.expr("max(int(toxic) = 1) AS toxic"))
     known = checkpoint(known.join(documents.select(doc_id()).distinct(), "doc_id", "left_semi"))
@@ -229,25 +219,24 @@ def train_toxicity(
     sample = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     sample = checkpoint(sample.repartition(min(core_count(sample), max_per_label)))
 
-    sampled = {label: min(total, max_per_label) for label, total in totals.items()}
-    machine = _fit_machine(sample, sampled.get(True, 0) / max(sum(sampled.values()), 1), n_landmarks)
-    evidence, toxic = _collect_examples(sample, partial(_labelled_evidence, model=machine), len(UNCALIBRATED))
-    stands_for = np.array([totals[label] / sampled[label] for label in toxic.tolist()])
-    calibration = fit_linear(evidence, toxic, logistic_loss, CALIBRATION_RIDGE, UNCALIBRATED, stands_for)
-    return replace(machine, calibration=calibration)
+    n_labelled = np.array([totals.get(label, 0) for label in (False, True)])
+    n_sampled = np.minimum(n_labelled, max_per_label)
+    stands_for, toxic_share = n_labelled / np.maximum(n_sampled, 1), float(n_sampled[1] / max(n_sampled.sum(), 1))
+    nominees = _nominees(sample, toxic_share, kernel.lengths, NOMINEES_PER_LANDMARK * n_landmarks)
+    landmarks = Landmarks(_covering(nominees, n_landmarks), kernel)
+    return _calibrated(sample, _fit_machine(sample, landmarks, stands_for, max_sentences), stands_for)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id``, ``doc_key`` and a ``score`` from 0 to 1 for every row, from its whole text alone.
+    """``doc_id``, ``doc_key`` and a ``score`` from 0 to 1 for every row, from its whole text alone, however long.
 
     Null and empty texts get the score of a text without evidence. Repeated rows are each scored, ids may
-    be null, and other columns are ignored.
+    be null, other columns are ignored and an empty table stays empty.
     """
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = WordMemory(model.word_steps)
-        for chunk in text_chunks(batches):
-            yield pa.record_batch({"doc_key": chunk["doc_key"], "score": model.probabilities(chunk["text"], memory)})
+    def score(batches: Batches) -> Batches:
+        for chunk in text_chunks(batches, limit=CHUNK_BYTES):
+            yield pa.record_batch({"doc_key": chunk["doc_key"], "score": model.probabilities(chunk["text"])})
 
     scores = map_texts(documents.select(doc_key(), valid_text()), score, f"doc_key {DOC_KEY}, score double")
     return scores.select("doc_key.doc_id", "doc_key", "score")

@@ -2,6 +2,8 @@
 
 import math
 import random
+import re
+import zlib
 from collections import Counter
 from itertools import combinations
 
@@ -11,9 +13,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfwing.llm import queries, string_kernel
-from shelfwing.llm.string_kernel import Landmarks
-from shelfwing.llm.toxicity import THRESHOLD, WordMemory, drop_toxic, score_toxicity, train_toxicity
+from shelfwing.llm import queries, toxicity
+from shelfwing.llm.sentences import split_sentences
+from shelfwing.llm.string_kernel import Kernel, Landmarks
+from shelfwing.llm.toxicity import THRESHOLD, drop_toxic, score_toxicity, train_toxicity
 from tests.llm.support import prose, stored_rows, table_of, write_tables
 from tests.support import assert_rows, rows
 
@@ -40,29 +43,84 @@ def model(spark, labelled):
     return train_toxicity(table_of(spark, "documents", documents), table_of(spark, "labels", labels))
 
 
-def subsequences(word):
-    marked, weights = f" {word} ", Counter()
-    for places in combinations(range(len(marked)), 3):
-        if (gap := places[2] - places[0] - 2) <= string_kernel.MAX_GAP:
-            weights["".join(marked[at] for at in places)] += string_kernel.DECAY**gap
-    length = math.hypot(*weights.values())
-    return {key: weight / length for key, weight in weights.items()}
+def subsequences(string, decay, kernel):
+    weights = Counter()
+    for first in range(len(string)):
+        for length in kernel.lengths:
+            for rest in combinations(range(first + 1, min(first + length + kernel.max_gap, len(string))), length - 1):
+                weight = decay ** (rest[-1] - first + 1 - length) * kernel.growth ** (length - max(kernel.lengths))
+                weights["".join(string[at] for at in (first, *rest))] += weight
+    return weights
+
+
+def listed_kernel_rows(sentences, landmarks):
+    columns = []
+    for decay in landmarks.kernel.decays:
+        vectors = [subsequences(f" {sentence} ", decay, landmarks.kernel) for sentence in sentences]
+        for other in (subsequences(string, decay, landmarks.kernel) for string in landmarks.strings):
+            length = math.hypot(*other.values())
+            columns.append([sum(own[key] * other[key] for key in other) / length for own in vectors])
+    return np.array(columns).T
+
+
+def kernel_rows(sentences, landmarks):
+    owners, matches = landmarks.matches(split_sentences(pa.array(sentences)))
+    found = np.zeros((len(sentences), len(landmarks)))
+    np.add.at(found, owners, landmarks.match_values(np.eye(len(landmarks)))[matches])
+    return found
 
 
 @settings(deadline=None)
-@given(*[st.lists(st.text("abé𝒳", max_size=8), min_size=1, max_size=5)] * 2)
-def test_the_kernel_equals_listing_all_subsequences(words, landmarks):
-    cosines = [
-        [sum(weight * other.get(key, 0) for key, weight in own.items()) for other in map(subsequences, landmarks)]
-        for own in map(subsequences, words)
-    ]
-    assert Landmarks(landmarks).kernel(words) == pytest.approx(np.array(cosines) ** string_kernel.DEGREE, abs=1e-5)
+@given(
+    st.lists(st.lists(st.text("abé𝒳", min_size=2, max_size=5), max_size=3).map(" ".join), min_size=1, max_size=4),
+    st.lists(st.text("abé𝒳 ", min_size=3, max_size=6), min_size=1, max_size=5),
+    st.sampled_from([0, 2, 20]),
+)
+def test_the_kernel_equals_listing_all_subsequences(sentences, strings, max_gap):
+    landmarks = Landmarks(strings, Kernel(lengths=(3, 4), max_gap=max_gap))
+    assert kernel_rows(sentences, landmarks) == pytest.approx(listed_kernel_rows(sentences, landmarks))
 
 
 def test_the_nystroem_map_reproduces_the_kernel_with_a_landmark():
-    landmarks = Landmarks(INSULTS)
-    mapped = landmarks.kernel(["nittwit", *INSULTS]) @ landmarks.whitening()
-    assert mapped[1:] @ mapped[0] == pytest.approx(landmarks.kernel(["nittwit"])[0], abs=1e-5)
+    landmarks = Landmarks([f" {word} " for word in INSULTS], Kernel(decays=(0.6,)))
+    plain = kernel_rows(["you nittwit", *INSULTS], landmarks)
+    mapped = plain @ landmarks.whitening()
+    assert mapped[1:] @ mapped[0] / np.linalg.norm(mapped[1:], axis=1) == pytest.approx(plain[0])
+
+
+def test_scores_equal_those_from_listing_all_subsequences(spark, model):
+    texts = [paragraph(1), paragraph(2, "nit wit", "dimwit") + " " + paragraph(3, "halfxwit"), "dimwit."]
+    expected = []
+    for text in texts:
+        sentences = [" ".join(sentence.split()) for sentence in text.split(".")[:-1]]
+        decisions = listed_kernel_rows(sentences, model.landmarks) @ model.coefficients + model.bias
+        evidence = [round((min(max(decision, -0.5), 2) + 0.5) * 1024) / 1024 for decision in decisions]
+        worst = [max(sum(evidence[at : at + size]) for at in range(len(evidence))) for size in toxicity.PASSAGES]
+        density = 1000 * sum(evidence) / (len(" ".join(sentences)) + 1 + toxicity.EXTRA_CHARACTERS)
+        expected.append(1 / (1 + math.exp(-model.calibration @ [1, *np.log1p([*worst, density])])))
+    scores = score_toxicity(table_of(spark, "documents", enumerate(texts)), model)
+    assert_rows(scores.select("doc_id", "score"), enumerate(expected))
+
+
+def test_held_out_recall_survives_a_letter_or_space_in_every_insult_and_hyphens_between_words(spark, large_sample_dir):
+    fitted, labels = queries.toxicity_model(spark, large_sample_dir), dict(stored_rows(large_sample_dir, "labels"))
+    documents, draw = stored_rows(large_sample_dir, "documents"), random.Random(1)
+    toxic = [text for at, text in documents if labels.get(at) == 1 and zlib.crc32(str(at).encode()) % 4 == 2]
+    counts = Counter(word for text in toxic for word in set(re.findall("[a-z]{4,}", text)))
+    clean = {word for at, text in documents if labels.get(at) == 0 for word in re.findall("[a-z]+", text)}
+    insults = [word for word, count in counts.items() if count > 9 and word not in clean]
+    assert len(insults) >= 10
+
+    def disguised(text, characters):
+        def spoilt(word):
+            at = draw.randrange(1, len(word[0]))
+            return word[0][:at] + draw.choice(characters) + word[0][at:]
+
+        return re.sub("|".join(insults), spoilt, text)
+
+    variants = [[disguised(text, characters) for text in toxic] for characters in ("aeiknrstxz", " ")]
+    for texts in (*variants, [text.replace(" ", "-") for text in toxic]):
+        assert (fitted.probabilities(pa.array(texts)) >= THRESHOLD).mean() >= 0.9
 
 
 def test_held_out_accuracy(spark, large_sample_dir):
@@ -102,12 +160,9 @@ def test_numbers_and_codes_are_not_read_as_insults(model):
     assert model.probabilities(pa.array([paragraph(1000, "1337", "$5!", "a@b", "3f5a0e17")]))[0] < THRESHOLD
 
 
-@pytest.mark.parametrize("limit", [0, 300, 10**6])
-def test_scores_do_not_depend_on_how_many_words_are_remembered(model, limit):
-    memory = WordMemory(model.word_steps, limit)
-    for seed in (1, 2, 1, 1, 3):
-        texts = pa.array([paragraph(seed, "nitwit"), "", paragraph(seed + 1, "dimwitt")])
-        assert model.probabilities(texts, memory).tolist() == model.probabilities(texts).tolist()
+def test_a_score_does_not_depend_on_the_other_texts_of_its_batch(model):
+    texts = [paragraph(1, "nitwit"), "", "\n.\n", "a b nit", "wit c d!", "e f", paragraph(2, "dimwitt")]
+    assert model.probabilities(pa.array(texts)).tolist() == [model.probabilities(pa.array([text]))[0] for text in texts]
 
 
 def test_odd_rows_and_an_insult_at_the_end_of_a_long_text(spark, model):
