@@ -1,12 +1,11 @@
 """Cuts a page into blocks of text, each with its place in the document tree."""
 
 import re
-from collections import Counter, defaultdict
-from html.parser import HTMLParser
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
-# What the markup says about the part of a page that an element lies in.
-UNMARKED, MAIN, ARTICLE, FORM, BOILERPLATE = range(5)
+from shelfwing.llm.html_tokens import END, START, tokens
 
 # Elements of the HTML standard, by how they affect text.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -25,31 +24,43 @@ WRAPPER_TAGS = frozenset("blockquote dl figure hgroup ol table tbody tfoot thead
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 ENDS["tr"] = {"tr", "td", "th"}
 
-# Tags, and words in a class, id or role, that name the parts of a page.
-BOILERPLATE_TAGS = frozenset("aside dialog footer menu nav".split())
-ADVERT_NAMES = frozenset("ad ads adsbygoogle advert advertisement adverts promo sponsor sponsored".split())
-BOILERPLATE_NAMES = ADVERT_NAMES | frozenset(
-    """alert alertdialog banner breadcrumb breadcrumbs comment commentlist comments complementary consent
-    contentinfo cookie cookies copyright dialog disqus footer gdpr login masthead menu modal nav navbar
-    navigation newsletter notice pager pagination popup recommended related replies reply search share sharing
-    sidebar signup social subscribe toolbar topbar trending widget""".split()
-)
-MAIN_NAMES = frozenset("article content entry main post story".split())
-
-_LAYOUT_STATE = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
+# The kinds of cue that markup gives about a part of a page: by a tag or role, and by a word in a class or id.
+CUE_TAGS = {"article": "article", "main": "main", "form": "form", "header": "page_header"}
+CUE_TAGS |= dict.fromkeys("aside dialog footer menu nav".split(), "furniture_tag")
+CUE_TAGS |= dict.fromkeys("alert alertdialog banner complementary contentinfo navigation".split(), "furniture_tag")
+CUE_WORDS = {
+    "content_name": frozenset("article content entry main post story".split()),
+    "advert_name": frozenset("ad ads adsbygoogle advert advertisement adverts promo sponsor sponsored".split()),
+    "comment_name": frozenset("comment commentlist comments discussion disqus replies reply".split()),
+    "page_header": frozenset("header masthead".split()),
+    "furniture_name": frozenset(
+        """alert banner breadcrumb breadcrumbs consent cookie cookies copyright dialog footer gdpr login menu modal
+        nav navbar navigation newsletter notice pager pagination popup recommended related search share sharing
+        sidebar signup social subscribe toolbar topbar trending widget""".split()
+    ),
+}
+_ALL_CUE_WORDS = frozenset().union(*CUE_WORDS.values())
+
+_LAYOUT_STATE = re.compile(r"(?:has|with|no|tag|category)[-_].*|.*[-_](?:open|closed)")
 _NAME_PART = re.compile("[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+_COMMENT_HEADING = re.compile(r"(?:\S+ ){0,2}(?:comments?|repl(?:y|ies))[\W\d]*", re.IGNORECASE)
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# Python refuses to read a number of thousands of digits; eight are beyond Unicode already.
-_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
+
+class Cue(NamedTuple):
+    """The ``name`` of an element around a block. Its ``strength`` is the share of its words that point one way."""
+
+    strength: float
+    name: str
 
 
 class Block(NamedTuple):
-    """Some text, the ``tag`` around it, and the numbers of that element's parent and grandparent."""
+    """Some text, the ``tag`` around it, the strongest cue of each kind, and the numbers of two ancestors."""
 
     text: str
     link_chars: int
     tag: str
-    zone: int
+    cues: Mapping[str, Cue]
     parent: int
     grandparent: int
 
@@ -61,7 +72,7 @@ class Block(NamedTuple):
 
 class _Element(NamedTuple):
     tag: str
-    zone: int
+    cues: Mapping[str, Cue]
     hidden: bool
     in_link: bool
     block_depth: int
@@ -71,64 +82,60 @@ class _Element(NamedTuple):
 
 def _is_block(tag: str) -> bool:
     """Whether a tag is a block of the standard, or a custom one such as ``cookie-banner``."""
-    return tag in BLOCK_TAGS or ("-" in tag and not BOILERPLATE_NAMES.isdisjoint(tag.split("-")))
-
-
-def _names(tag: str, attributes: dict) -> set[str]:
-    """The words that an element is called by. A heading's id only repeats its text, so it is left out."""
-    labels = [attributes.get("class"), attributes.get("role"), tag not in HEADINGS and attributes.get("id")]
-    if not (called := " ".join(filter(None, [*labels, "-" in tag and tag]))):
-        return set()
-    return {part.lower() for part in _NAME_PART.findall(_LAYOUT_STATE.sub("", called))}
-
-
-def _zone(tag: str, names: set[str], outer: int) -> int:
-    """The zone of a block element that lies in the zone ``outer``."""
-    if tag in ("html", "body"):
-        return outer
-    if tag == "main":
-        return ARTICLE if outer == ARTICLE else MAIN
-    if outer == BOILERPLATE or tag in BOILERPLATE_TAGS or names & BOILERPLATE_NAMES:
-        return BOILERPLATE
-    if tag == "header" or "header" in names:
+    return tag in BLOCK_TAGS or ("-" in tag and not _ALL_CUE_WORDS.isdisjoint(tag.split("-")))
+
+
+def _own_cues(tag: str, attributes: Mapping[str, str], number: int) -> Iterator[tuple[str, Cue]]:
+    """The cues in an element's tag and names. The id of a heading or section mostly repeats its title."""
+    for name in (tag, attributes.get("role")):
+        if name in CUE_TAGS:
+            yield CUE_TAGS[name], Cue(1.0, f"<{name} {number}>")
+    anchor = attributes.get("id", "")
+    for name in (*attributes.get("class", "").split(), anchor, tag if "-" in tag else ""):
+        words = [word.lower() for word in _NAME_PART.findall(name)]
+        is_title = name == anchor and (tag in HEADINGS or tag == "section" and "-" in name)
+        for kind, telling in CUE_WORDS.items() if words and not _LAYOUT_STATE.fullmatch(name) else ():
+            if (n_telling := sum(word in telling for word in words)) and not (is_title and kind == "furniture_name"):
+                yield kind, Cue(n_telling / len(words) if kind == "furniture_name" else 1.0, name)
+
+
+def _with_cues(outer: Mapping[str, Cue], own: list[tuple[str, Cue]]) -> Mapping[str, Cue]:
+    cues = dict(outer)
+    for kind, cue in own:
         # The header of an article holds its title, that of a page does not.
-        return MAIN if outer == ARTICLE else BOILERPLATE
-    if tag in ("article", "form"):
-        return ARTICLE if tag == "article" else FORM
-    return MAIN if outer != ARTICLE and names & MAIN_NAMES else outer
-
+        is_own_header = kind == "page_header" and ("article" in outer or "main" in outer)
+        if not is_own_header and cue.strength >= cues.get(kind, cue).strength:
+            cues[kind] = cue
+    return cues
 
-class _BlockReader(HTMLParser):
-    """Keeps the stack of open elements, forgiving missing and stray end tags as browsers do.
 
-    Block elements are numbered from 1, and ``parents`` holds the parent of each. Those among ``frames`` are
-    not taken for boilerplate by their names.
-    """
+class _BlockReader:
+    """Keeps the stack of open elements, forgiving missing and stray end tags as browsers do."""
 
-    def __init__(self, frames: frozenset[int] = frozenset()):
-        super().__init__()
-        self.blocks, self.parents, self._frames = [], [0], frames
-        self._open = [_Element("", UNMARKED, False, False, 0, (0, 0), (0, 0))]
+    def __init__(self):
+        self.blocks, self._n_elements = [], 0
+        self._open = [_Element("", {}, False, False, 0, (0, 0), (0, 0))]
         self._depths = defaultdict(list)
         self._texts, self._link_chars = [], 0
-
-    def read(self, html: str) -> "_BlockReader":
-        self.feed(html)
-        self.close()
-        self.end_block()
-        return self
+        # The depth and tag of a heading such as "3 Comments", while the section that it names lasts.
+        self._comment_heading = None
 
     def end_block(self):
         if text := " ".join("".join(self._texts).split()):
             holder = self._open[self._open[-1].block_depth]
-            self.blocks.append(Block(text, self._link_chars, holder.tag, holder.zone, *holder.ancestors))
+            if holder.tag in HEADINGS and (not self._comment_heading or holder.tag <= self._comment_heading[1]):
+                self._comment_heading = _COMMENT_HEADING.fullmatch(text) and (holder.block_depth, holder.tag)
+            cues = holder.cues | {"comment_name": Cue(1.0, "<heading>")} if self._comment_heading else holder.cues
+            self.blocks.append(Block(text, self._link_chars, holder.tag, cues, *holder.ancestors))
         self._texts, self._link_chars = [], 0
 
     def _close_from(self, depth: int):
+        if self._comment_heading and depth < self._comment_heading[0]:
+            self._comment_heading = None
         while len(self._open) > depth:
             self._depths[self._open.pop().tag].pop()
 
-    def handle_starttag(self, tag, attrs):
+    def start_tag(self, tag: str, attributes: Mapping[str, str]):
         is_block = _is_block(tag)
         if (is_block or tag in ("br", "hr")) and not self._open[-1].hidden:
             self.end_block()
@@ -139,24 +146,21 @@ class _BlockReader(HTMLParser):
             if holder.tag != "p" and holder.tag not in ENDS.get(tag, ()):
                 break
             self._close_from(holder.block_depth)
-        outer, attributes, depth = self._open[-1], dict(attrs), len(self._open)
-        names, number = _names(tag, attributes), len(self.parents)
-        if number in self._frames:
-            names -= BOILERPLATE_NAMES | {"header"}
-        is_inline_advert = not is_block and not names.isdisjoint(ADVERT_NAMES)
+        outer, depth = self._open[-1], len(self._open)
+        own = [] if tag in ("html", "body") else list(_own_cues(tag, attributes, self._n_elements))
+        is_inline_advert = not is_block and any(kind == "advert_name" for kind, _ in own)
         hidden = outer.hidden or is_inline_advert or tag in UNSEEN_TAGS or "hidden" in attributes
-        hidden = hidden or bool(attributes.get("style") and _HIDDEN_STYLE.search(attributes["style"]))
+        hidden = hidden or bool(_HIDDEN_STYLE.search(attributes.get("style", "")))
         in_link = outer.in_link or (tag == "a" and "href" in attributes)
-        acts_as = "main" if attributes.get("role") == "main" else tag
-        zone, block_depth = (_zone(acts_as, names, outer.zone), depth) if is_block else (outer.zone, outer.block_depth)
+        cues = _with_cues(outer.cues, own) if is_block and own else outer.cues
         above = below = outer.ancestors_of_children
         if is_block and tag not in WRAPPER_TAGS:
-            self.parents.append(above[0])
-            below = (number, above[0])
-        self._open.append(_Element(tag, zone, hidden, in_link, block_depth, above, below))
+            self._n_elements += 1
+            below = (self._n_elements, above[0])
+        self._open.append(_Element(tag, cues, hidden, in_link, depth if is_block else outer.block_depth, above, below))
         self._depths[tag].append(depth)
 
-    def handle_endtag(self, tag):
+    def end_tag(self, tag: str):
         if not (depths := self._depths[tag]):
             return
         is_block = _is_block(tag)
@@ -165,36 +169,22 @@ class _BlockReader(HTMLParser):
         if is_block or self._open[depths[-1]].hidden or depths[-1] > self._open[-1].block_depth:
             self._close_from(depths[-1])
 
-    def handle_data(self, data):
+    def add_text(self, text: str):
         inner = self._open[-1]
         if not inner.hidden:
-            self._texts.append(data)
-            self._link_chars += len(data.strip()) if inner.in_link else 0
-
-
-def _frames(blocks: list[Block], parents: list[int]) -> frozenset[int]:
-    """The elements around a title that was taken for boilerplate, if they hold most of the page's prose."""
-    titled = {block.parent for block in blocks if block.tag == "h1" and block.zone == BOILERPLATE}
-    if not titled or any(block.tag == "h1" and block.zone in (MAIN, ARTICLE) for block in blocks):
-        return frozenset()
-    prose = Counter()
-    for block in blocks:
-        prose[block.parent] += block.prose_chars
-    # A parent has a smaller number than its children, so one pass backwards sums up whole subtrees.
-    for element in range(len(parents) - 1, 0, -1):
-        prose[parents[element]] += prose[element]
-        if element in titled:
-            titled.add(parents[element])
-    return frozenset(element for element in titled - {0} if 2 * prose[element] > prose[0])
+            self._texts.append(text)
+            self._link_chars += len(text.strip()) if inner.in_link else 0
 
 
 def page_blocks(html: str) -> list[Block]:
-    """The visible blocks of a page in order, with references decoded and white space made single.
-
-    An element that holds the title and most of the prose frames the article, even if it is called
-    ``content-sidebar-wrap`` or ``comments-open``; a page with such elements is read once more.
-    """
-    html = _LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}"))
-    reader = _BlockReader().read(html)
-    frames = _frames(reader.blocks, reader.parents)
-    return (_BlockReader(frames).read(html) if frames else reader).blocks
+    """The visible blocks of a page in order, with references decoded and white space made single."""
+    reader = _BlockReader()
+    for kind, value, attributes in tokens(html.removeprefix("\N{BYTE ORDER MARK}")):
+        if kind == START:
+            reader.start_tag(value, attributes)
+        elif kind == END:
+            reader.end_tag(value)
+        else:
+            reader.add_text(value)
+    reader.end_block()
+    return reader.blocks

@@ -17,28 +17,45 @@ from pyspark.sql import functions as F
 
 from shelfwing.llm.batches import list_array, map_texts, text_chunks
 from shelfwing.llm.documents import training_sample, valid_text
-from shelfwing.llm.html_blocks import ARTICLE, BOILERPLATE, FORM, HEADINGS, MAIN, UNMARKED, Block, page_blocks
+from shelfwing.llm.html_blocks import HEADINGS, Block, page_blocks
 from shelfwing.llm.linear_models import fit_linear, logistic_loss
 from shelfwing.llm.min_cut import source_side
 
 SAMPLE_PAGES = 2000
 SAMPLE_BLOCKS = 50_000
 
-# The features of a block's shape, with the weights that training starts from and is drawn towards.
-PRIOR_WEIGHTS = {
+# The features of a block's shape and those of its cues, with the weights that training starts from and is drawn to.
+SHAPE_WEIGHTS = {
     "bias": -4.5,
     "log_length": 0.6,
     "link_share": -8.0,
     "ends_sentence": 0.5,
     "is_paragraph": 0.5,
     "is_heading": 1.0,
+    "is_title": 1.0,
     "parent_share": 3.5,
     "has_copyright_sign": -2.0,
 }
+CUE_WEIGHTS = {
+    "article": 5.0,
+    "main": 3.5,
+    "content_name": 1.5,
+    "furniture_tag": -12.0,
+    "advert_name": -12.0,
+    "comment_name": -12.0,
+    "furniture_name": -14.0,
+    "page_header": -10.0,
+    "form": -10.0,
+}
+PRIOR_WEIGHTS = SHAPE_WEIGHTS | CUE_WEIGHTS
 RIDGE = 0.01
 
-# What a block's zone adds to the log-odds of its shape.
-ZONE_ODDS = {UNMARKED: 0.0, MAIN: 1.5, ARTICLE: 5.0, FORM: -10.0, BOILERPLATE: -20.0}
+# Of these cues only the first that a block has counts.
+CONTENT_CUES = ("article", "main", "content_name")
+
+# The cues that whole articles are often wrapped in, and how much more prose weighs once it is marked as content.
+FRAMING_CUES = ("furniture_name", "page_header", "form")
+MARKED_PROSE_WEIGHT = 8
 
 # The cost, in log-odds, of parting a block from the one before it: on the page, in its parent, in its grandparent.
 SMOOTHNESS = (0.25, 1.25, 0.5)
@@ -47,7 +64,25 @@ SMOOTHNESS = (0.25, 1.25, 0.5)
 RESOLUTION = 100
 
 
-def _shapes(blocks: list[Block]) -> np.ndarray:
+def _cue_strengths(blocks: list[Block]) -> Iterator[list[float]]:
+    """The strength of each block's cues. Those around most of a page's prose frame it, and tell nothing apart.
+
+    A lone block is no body of prose, so a page that holds nothing but a notice still has no frame.
+    """
+    bodies = {frozenset(): []}
+    for block in blocks:
+        if all(kind in FRAMING_CUES or kind in CONTENT_CUES for kind in block.cues):
+            around = frozenset(block.cues[kind] for kind in FRAMING_CUES if kind in block.cues)
+            weight = MARKED_PROSE_WEIGHT if "article" in block.cues or "main" in block.cues else 1
+            bodies.setdefault(around, []).append(block.prose_chars * weight / (2 if around else 1))
+    frames = max(bodies, key=lambda around: sum(bodies[around]) * (len(bodies[around]) > 1 or not around))
+    for block in blocks:
+        outdone = [kind for kind in CONTENT_CUES if kind in block.cues][1:]
+        counted = {kind: cue.strength for kind, cue in block.cues.items() if cue not in frames and kind not in outdone}
+        yield [counted.get(kind, 0) for kind in CUE_WEIGHTS]
+
+
+def _features(blocks: list[Block]) -> np.ndarray:
     """The features of ``PRIOR_WEIGHTS`` for the blocks of a page."""
     prose = Counter()
     for block in blocks:
@@ -61,10 +96,12 @@ def _shapes(blocks: list[Block]) -> np.ndarray:
             block.text[-1] in ".!?…。\"”",
             block.tag == "p",
             block.tag in HEADINGS,
+            block.tag == "h1",
             prose[block.parent] / most,
             "©" in block.text,
+            *strengths,
         )
-        for block in blocks
+        for block, strengths in zip(blocks, _cue_strengths(blocks))
     ]
     return np.array(rows, np.float64).reshape(-1, len(PRIOR_WEIGHTS))
 
@@ -80,18 +117,21 @@ def _smoothness_edges(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:
 
 
 def _labelled_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The blocks inside an article or furniture tag. That tag is their label, so it is struck from their features."""
+    article, furniture = (list(PRIOR_WEIGHTS).index(kind) for kind in ("article", "furniture_tag"))
+    against = [at for at, (name, weight) in enumerate(PRIOR_WEIGHTS.items()) if name in CUE_WEIGHTS and weight < 0]
     for chunk in text_chunks(batches, "html"):
-        pages = [page_blocks(html) for html in chunk["html"].to_pylist()]
-        zones = np.array([block.zone for blocks in pages for block in blocks])
-        marked = np.isin(zones, (ARTICLE, BOILERPLATE))
-        shapes = np.concatenate([_shapes(blocks) for blocks in pages])[marked]
-        lists = list_array(shapes.ravel(), np.arange(len(shapes) + 1) * shapes.shape[1])
-        yield pa.record_batch({"shape": lists, "is_content": zones[marked] == ARTICLE})
+        rows = np.concatenate([_features(page_blocks(html)) for html in chunk["html"].to_pylist()])
+        is_content = (rows[:, article] > 0) & ~rows[:, against].any(axis=1)
+        marked = is_content | (rows[:, furniture] > 0)
+        rows[:, [article, furniture]] = 0
+        lists = list_array(rows[marked].ravel(), np.arange(marked.sum() + 1) * rows.shape[1])
+        yield pa.record_batch({"features": lists, "is_content": is_content[marked]})
 
 
 @dataclass(frozen=True)
 class BlockClassifier:
-    """Logistic regression on the shape of a block."""
+    """Logistic regression on the shape of a block and the cues around it."""
 
     weights: tuple[float, ...] = tuple(PRIOR_WEIGHTS.values())
 
@@ -99,20 +139,20 @@ class BlockClassifier:
     def fit(cls, pages: DataFrame, max_pages: int = SAMPLE_PAGES, max_blocks: int = SAMPLE_BLOCKS) -> "BlockClassifier":
         """Learn from at most ``max_blocks`` blocks of at most ``max_pages`` pages.
 
-        The labels come from the pages that mark their articles and boilerplate, and the shapes learnt
+        The labels come from the pages that mark their articles and boilerplate, and the shapes and names learnt
         there carry over to those that do not. Without such pages the prior weights stay.
         """
         sample = training_sample(pages.select("page_id", valid_text("html")), "page_id", max_pages)
-        blocks = map_texts(sample, _labelled_blocks, "shape array<double>, is_content boolean")
-        table = blocks.orderBy(F.xxhash64("shape", "is_content")).limit(max_blocks).toArrow()
-        shapes = table["shape"].combine_chunks().flatten().to_numpy().reshape(-1, len(PRIOR_WEIGHTS))
-        weights = fit_linear(shapes, table["is_content"].to_numpy(), logistic_loss, RIDGE, np.array(cls().weights))
+        blocks = map_texts(sample, _labelled_blocks, "features array<double>, is_content boolean")
+        table = blocks.orderBy(F.xxhash64("features", "is_content")).limit(max_blocks).toArrow()
+        rows = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(PRIOR_WEIGHTS))
+        weights = fit_linear(rows, table["is_content"].to_numpy(), logistic_loss, RIDGE, np.array(cls().weights))
         return cls(tuple(weights.tolist()))
 
     def main_text(self, html: str) -> str:
         """The blocks on the content side of one page's minimum cut, one per line."""
         blocks = page_blocks(html)
-        log_odds = _shapes(blocks) @ self.weights + [ZONE_ODDS[block.zone] for block in blocks]
+        log_odds = _features(blocks) @ self.weights
         content = source_side(np.rint(log_odds * RESOLUTION).astype(int).tolist(), _smoothness_edges(blocks))
         return "\n".join(blocks[at].text for at in sorted(content))
 
@@ -122,7 +162,8 @@ def extract_text(pages: DataFrame, classifier: BlockClassifier) -> DataFrame:
 
     Blocks, which ``<br>`` also ends, are joined by line feeds in page order. Null, empty and all-boilerplate
     pages give empty text, as does a tie between the labels. Broken markup is read as far as it goes, at any
-    length and depth. Repeated rows and null ids or addresses pass through, and other columns are ignored.
+    length and depth. Repeated rows and null ids or addresses pass through, other columns are ignored and an empty
+    table stays empty.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
