@@ -74,7 +74,8 @@ def spanning_levels(anchors: Vectors) -> list[Level]:
     edges[0] = anchors.norms[0]
     edges += ROUNDING * (anchors.norms + anchors.norms[parent])
     members = np.split(np.argsort(depth, kind="stable"), np.cumsum(np.bincount(depth))[:-1])
-    return [Level(own, above.searchsorted(parent[own]), edges[own]) for above, own in zip(members[:1] + members, members)]
+    layers = zip([members[0], *members], members)
+    return [Level(own, above.searchsorted(parent[own]), edges[own]) for above, own in layers]
 
 
 def _rescore(anchors: Vectors, candidates: Vectors, wanted: np.ndarray) -> np.ndarray:

@@ -5,6 +5,7 @@ in which only rows of one label meet, finds the positives. Each of these sets a
 A tile returns a few rows per window, so neither a large label nor many equal vectors weigh on one task.
 """
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -64,22 +65,31 @@ def _search_tile(anchors: pa.Table, shard: pa.Table, k: int, same_label: bool) -
     return pa.table(list(hits.T), HITS)
 
 
+def _pools(
+    anchors: DataFrame, rows: DataFrame, by_label: bool, anchor_block: int, shard_rows: int
+) -> tuple[DataFrame, DataFrame, float]:
+    """Both sides with the ``pool`` in which they meet and its size in ``blocks`` and ``shards``; and the tiles."""
+    if not by_label:
+        blocks, shards = anchors.count() // anchor_block + 1, rows.count() // shard_rows + 1
+        shape = {"pool": F.lit(0), "blocks": F.lit(blocks), "shards": F.lit(shards)}
+        return anchors.withColumns(shape), rows.withColumns(shape), blocks * shards
+    blocks = anchors.groupBy("label").agg((F.count("*") / anchor_block).alias("blocks"))
+    shards = rows.groupBy("label").agg((F.count("*") / shard_rows).alias("shards"))
+    shapes = broadcast_if_small(checkpoint(blocks.join(shards, "label").withColumn("pool", F.col("label"))))
+    n_tiles = shapes.selectExpr("coalesce(sum(ceil(blocks) * shards), 0)").first()[0]
+    return anchors.join(shapes, "label"), rows.join(shapes, "label"), n_tiles
+
+
 def _search(
     anchors: DataFrame, rows: DataFrame, k: int, same_label: bool, anchor_block: int, shard_rows: int
 ) -> DataFrame:
     """The ``HITS`` with the ``k`` best scores in each of the anchors' ``windows``, and their ``rank``."""
-    pool = (F.col("label") if same_label else F.lit(0).cast("bigint")).alias("pool")
-
-    def counted(side: DataFrame, name: str, size: int) -> DataFrame:
-        return side.select(pool).groupBy("pool").agg((F.count("*") / size).alias(name))
-
-    shapes = checkpoint(counted(anchors, "blocks", anchor_block).join(counted(rows, "shards", shard_rows), "pool"))
-    n_tasks = shapes.selectExpr("coalesce(ceil(sum(ceil(blocks) * shards)), 0)").first()[0]
-    n_tasks, shapes = min(max(2 * n_tasks, core_count(rows)), MAX_TASKS), broadcast_if_small(shapes)
+    anchors, rows, n_tiles = _pools(anchors, rows, same_label, anchor_block, shard_rows)
+    n_tasks = min(max(math.ceil(2 * n_tiles), core_count(rows)), MAX_TASKS)
 
     def tiled(side: DataFrame, own: str, other: str):
-        copies = side.select("*", pool).join(shapes, "pool").selectExpr(
-            *side.columns,
+        copies = side.selectExpr(
+            "* EXCEPT (pool, blocks, shards)",
             f"pool AS {own}_pool",
             f"pmod(xxhash64(vec_id), ceil({own}s)) AS {own}",
             f"explode(sequence(0L, ceil({other}s) - 1)) AS {other}",

@@ -1,5 +1,6 @@
 import math
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from shelfwing.llm import anchor_tree, queries, queries_sql
 from shelfwing.llm.anchor_tree import LONG, Vectors, best_in_windows, rescored_levels, spanning_levels
 from shelfwing.llm.hard_negatives import MiningRule, mine_negatives
 from tests.llm.support import arrow_rows, assert_agrees_with_sql
-from tests.support import assert_rows, rows
+from tests.support import assert_rows, plan_of, rows
 
 
 def vectors_of(spark, tuples, kind="vector array<bigint>"):
@@ -83,7 +84,9 @@ def test_odd_rows(spark):
     usable += [(8, 3, [large, 1]), (9, 3, [large, 2]), (11, 4, [large, 1]), (13, 4, [large, 3]), (15, 2, [1] * 5000)]
     usable += [(16, 5, [LONG.max, LONG.min]), (17, 5, [LONG.max]), (19, 5, [LONG.min])]
     unusable = [(None, 2, [2]), (20, None, [2]), (22, 2, None), (24, 2, [2, None]), (1, 2, [2]), *usable[:3]]
-    assert_rows(mine_negatives(vectors_of(spark, usable + unusable), F.expr("vec_id % 2 = 0")), mined_plainly(usable, 2))
+    mined = mine_negatives(vectors_of(spark, usable + unusable), F.expr("vec_id % 2 = 0"))
+    assert not re.search("Cartesian|NestedLoop", plan_of(mined))
+    assert_rows(mined, mined_plainly(usable, 2))
 
 
 def test_embeddings_that_are_not_finite_and_an_empty_table(spark):
