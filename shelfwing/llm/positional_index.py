@@ -22,6 +22,16 @@ POSTINGS = f"term bigint, doc bigint, pos int, doc_key {DOC_KEY}"
 # Positions are joined in cells of this many, so that a word repeated in one document costs no square.
 CELL = 32
 
+# How many of a phrase's terms get a position of their own, if each in turn takes the earliest that is left.
+_PLACED = """aggregate(
+    sort_array(collect_list(struct(term, offset, pos))),
+    named_struct('n', 0, 'term', bigint(NULL), 'offset', 0, 'pos', 0),
+    (last, hit) -> IF(
+        hit.term = last.term AND (hit.offset = last.offset OR hit.pos <= last.pos),
+        last,
+        named_struct('n', last.n + 1, 'term', hit.term, 'offset', hit.offset, 'pos', hit.pos)),
+    last -> last.n)"""
+
 
 def words(text: Column) -> Column:
     """The words of a text, in their own case."""
@@ -70,7 +80,8 @@ class PositionalIndex:
 
         Returns ``phrase_id``, ``doc``, ``start``, ``length`` and ``exact``. An occurrence is placed by the
         phrase's rarest term; every other term lies within ``slop`` positions of its own place, and right
-        on it if the occurrence is ``exact``. Occurrences may overlap. A phrase without terms has none.
+        on it if the occurrence is ``exact``. No word stands for two terms. Occurrences may overlap, and a phrase
+        without terms has none.
         """
         plans = checkpoint(self._rarest_first(phrases))
         rarest = plans.selectExpr("phrase_id", "length", "lists[0].term AS term", "lists[0].offset AS offset")
@@ -90,23 +101,24 @@ class PositionalIndex:
         return counted.groupBy("phrase_id", "length").agg(lists).where("size(lists) = length")
 
     def _intersect(self, matches: DataFrame, plans: DataFrame, n_done: int, n_next: Column, slop: int) -> DataFrame:
-        """The matches that also lie in the ``n_next`` lists after their phrase's first ``n_done``."""
+        """Keep the matches of over ``n_done`` terms only if they lie in the ``n_next`` lists after the rarest."""
         matches = checkpoint(matches)
         pending = matches.where(F.col("length") > n_done)
-        steps = plans.select("phrase_id", F.slice("lists", n_done + 1, n_next).alias("lists"))
+        rarest = F.expr("lists[0].offset AS rarest")
+        steps = plans.select("phrase_id", rarest, F.slice("lists", 2, n_next).alias("lists"))
         cells = f"sequence((start + offset - {slop}) div {CELL}, (start + offset + {slop}) div {CELL})"
         probes = (
             look_up(pending, steps, ["phrase_id"])
-            .selectExpr(*matches.columns, "size(lists) AS n_lists", "inline(lists)")
+            .selectExpr(*matches.columns, "rarest", "size(lists) AS n_lists", "inline(lists)")
             .selectExpr("*", f"explode({cells}) AS cell")
         )
         postings = look_up(self.postings, pending.select("doc").distinct(), ["doc"], "left_semi")
         postings = look_up(postings, steps.selectExpr("explode(lists.term) AS term").distinct(), ["term"], "left_semi")
         hits = (
             probes.join(postings.selectExpr("doc", "term", f"pos div {CELL} AS cell", "pos"), ["doc", "term", "cell"])
-            .where(f"abs(pos - start - offset) <= {slop}")
+            .where(f"abs(pos - start - offset) <= {slop} AND pos != start + rarest")
             .groupBy(*matches.columns, "n_lists")
-            .agg(F.expr("size(collect_set(offset)) AS n_near"), F.expr("count_if(pos = start + offset) AS n_exact"))
+            .agg(F.expr(f"{_PLACED} AS n_near"), F.expr("count_if(pos = start + offset) AS n_exact"))
         )
         confirmed = hits.where("n_near = n_lists").withColumn("exact", F.expr("exact AND n_exact = n_lists"))
         return confirmed.select(*matches.columns).union(matches.where(F.col("length") <= n_done))
