@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the stored tables. All but the
 last return the columns that they were given, whatever these are called. Null text counts as empty, ids may
-be null or repeated, and an empty table stays empty.
+be null or repeated, texts of any length are read whole by every stage, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession

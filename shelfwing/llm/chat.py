@@ -135,7 +135,8 @@ def format_conversations(
     encoded in parallel; joined in order, they are exactly the encoding of the whole.
 
     Every row is a turn, also a repeated one. Turns are ordered by ``turn``, null last, then by role and
-    text. A null role or text is empty. Rows with a null id form one conversation.
+    text. A null role or text is empty. Rows with a null id form one conversation. Texts of any length are
+    encoded whole, and an empty table has no conversations.
     """
 
     def encoded(row: dict) -> dict:

@@ -46,6 +46,7 @@ def contamination(
     ``near_item_ids`` that occur only if words may lie ``slop`` positions off, and whether the row is
     ``contaminated``: it has hits, and they are at least ``percent`` of its words. Null and empty texts have
     no words. Items that share an id are listed once; one with a null id makes hits but is not listed.
+    Texts of any length are indexed whole. An empty index gives no row, and an empty benchmark no hit.
     """
     windows = checkpoint(item_windows(benchmark, window))
     matches = index.search(windows.select("phrase_id", "terms").distinct(), slop)

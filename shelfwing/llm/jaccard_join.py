@@ -7,7 +7,7 @@ belongs to exactly one tile, a crowded subtree is spread over many tasks, and no
 
 Words lie between white space and are lower-cased. A text of fewer words than a shingle is one shingle. A
 text without words, null included, is similar to nothing. Every row is a document, also a repeated one, ids
-may be null, and other columns are ignored.
+may be null, and other columns are ignored. Texts of any length are compared whole, and an empty table has no classes.
 """
 
 import hashlib

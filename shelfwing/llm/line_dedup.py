@@ -124,6 +124,7 @@ def dedup_lines(documents: DataFrame, rule: RunRule = RunRule(), output: str = "
     line, so every distinct line survives once. Different texts under one id are ordered by their hash;
     rows equal in id and text count as one document and all get its result. A text that loses nothing,
     null and empty ones included, is returned as it is, and one that loses everything becomes empty.
+    Texts of any length are compared whole, and an empty table stays empty.
     """
     found = repeated_lines(documents, rule).withColumnRenamed("line_nos", output)
     removed = F.col(output)

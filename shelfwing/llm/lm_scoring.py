@@ -33,6 +33,7 @@ def score_documents(
     A null or empty text is just its end. Repeated rows are each counted and each scored, ids may be null,
     and other columns are ignored. Without training rows every byte costs eight bits. ``common_bytes``
     bounds the part of each model that is sent to all tasks; it does not change the result.
+    Texts of any length are scored whole, and an empty table stays empty.
     """
     if not BRANCH_DEPTH <= depth <= MAX_DEPTH:
         raise ValueError(f"depth must be from {BRANCH_DEPTH} to {MAX_DEPTH}")

@@ -145,6 +145,7 @@ def find_secrets(
     Spans of the known shapes are leftmost and do not overlap within their kind. Kind ``random`` marks every
     long token that reaches ``min_bits``, whether or not a known shape covers it. Spans are ordered by
     start, then by kind as listed. Null and empty texts have none. Other columns are ignored.
+    Texts of any length are scanned whole, and an empty table stays empty.
     """
     shapes = (*known_shapes, LONG_TOKEN)
     secret, order = F.col("secret"), F.col("order")

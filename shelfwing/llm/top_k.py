@@ -112,7 +112,7 @@ def top_k(
     ``rank`` from 1, ``vec_id`` and ``score``. Ties go to the smaller id, and a query never finds its own id.
     Rows with a null id, vector or component take no part, and rows equal in id and vector count once.
     Different vectors under one id are separate queries and candidates. Shorter vectors are padded with
-    zeros, and a score beyond the range of a long becomes the nearest long.
+    zeros, and a score beyond the range of a long becomes the nearest long. If a side is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -51,7 +51,7 @@ def collapsed_in_one_task(texts, rule=LoopRule()):
 
 LOOPS = st.recursive(
     st.text("abc", max_size=4),
-    lambda inner: st.tuples(st.lists(inner, max_size=3), st.integers(1, 6)).map(lambda loop: "".join(loop[0]) * loop[1]),
+    lambda inner: st.tuples(st.lists(inner, max_size=3), st.integers(1, 6)).map(lambda run: "".join(run[0]) * run[1]),
     max_leaves=6,
 )
 
