@@ -39,7 +39,7 @@ from shelfwing.plans import (
 from shelfwing.plans.inputs import Indexer, self_indexed
 from shelfwing.session import spark_session
 from shelfwing.sources import files, formats
-from shelfwing.sources.corpus import as_corpus, read_corpus_folders
+from shelfwing.sources.corpus import LARGE_BOOK_BYTES, as_corpus, read_corpus_folders
 from shelfwing.sources.index import POSTINGS_PER_RECORD, index_from_lines, read_index
 from shelfwing.sources.lines import read_lines, read_numbered_lines, stream_lines
 from shelfwing.sources.patterns import PathPattern
@@ -94,15 +94,15 @@ def _lines(spark: SparkSession, path: str, table: str, numbered: bool = True) ->
     return read_numbered_lines(spark, path) if numbered else read_lines(spark, path)
 
 
-def _books(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def _books(spark: SparkSession, paths: Sequence[str], whole: bool = False) -> DataFrame:
     parts = [as_corpus(spread(_table(spark, path, "book_files"))) for path in paths if _is_table(path)]
     if folders := [path for path in paths if not _is_table(path)]:
-        parts.append(read_corpus_folders(spark, *folders))
+        parts.append(read_corpus_folders(spark, *folders, split_above=None if whole else LARGE_BOOK_BYTES))
     return reduce(DataFrame.unionByName, parts)
 
 
-def _corpus(spark: SparkSession, args: Namespace) -> DataFrame:
-    texts = _books(spark, [args.corpus])
+def _corpus(spark: SparkSession, args: Namespace, whole: bool = False) -> DataFrame:
+    texts = _books(spark, [args.corpus], whole)
     return texts.withColumn("book", texts.file_path) if args.full_paths else texts
 
 
@@ -176,7 +176,7 @@ def index_pages(spark: SparkSession, args: Namespace) -> None:
 
 def describe_corpus(spark: SparkSession, args: Namespace) -> None:
     """Write a corpus's file catalog, numbered lines and forward index."""
-    corpus.describe_corpus(_corpus(spark, args), args.output, args.overwrite, args.words_per_record)
+    corpus.describe_corpus(_corpus(spark, args, whole=True), args.output, args.overwrite, args.words_per_record)
 
 
 def build_vocabulary(spark: SparkSession, args: Namespace) -> None:
@@ -291,7 +291,7 @@ def search_words(spark: SparkSession, args: Namespace) -> None:
 
 def index_positions(spark: SparkSession, args: Namespace) -> None:
     """Store every word's files and positions, for phrase search."""
-    matching.build_position_index(_corpus(spark, args), args.output, args.overwrite)
+    matching.build_position_index(_corpus(spark, args, whole=True), args.output, args.overwrite)
 
 
 def search_phrases(spark: SparkSession, args: Namespace) -> None:

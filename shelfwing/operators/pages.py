@@ -38,7 +38,8 @@ def page_ranges(counts: DataFrame, pages_per_stretch: int = PAGES_PER_STRETCH) -
     A common word may be on every page of a huge volume. So runs are formed inside stretches of bounded length,
     and only those that touch the edge of their stretch meet again.
     """
-    pages = counts.selectExpr("*", "page AS first_page", "page AS last_page", f"page DIV {pages_per_stretch} AS stretch")
+    stretch = f"page DIV {pages_per_stretch} AS stretch"
+    pages = counts.selectExpr("*", "page AS first_page", "page AS last_page", stretch)
     runs = write_scratch(_joined(pages, "volume", "word", "stretch"))
     at_edge = F.expr(f"first_page % {pages_per_stretch} = 0 OR (last_page + 1) % {pages_per_stretch} = 0")
     return runs.where(~at_edge).union(_joined(runs.where(at_edge), "volume", "word"))

@@ -43,7 +43,7 @@ def _searches(parsed: DataFrame) -> DataFrame:
 
 
 def search_candidates(terms: DataFrame, postings: DataFrame, k: int) -> DataFrame:
-    """For each ``search`` in ``terms``, which has its words' ``head``s, every ``book`` that can be among its best ``k``.
+    """For each ``search`` in ``terms``, which has its words' ``head``s, each ``book`` that may be in its top ``k``.
 
     The heads give a search a floor that its k-th score cannot be under. The floor is shared out among the words, and
     a book that reaches it must reach the share of one of them. So only the heavy ends of the lists are candidates,
@@ -55,7 +55,8 @@ def search_candidates(terms: DataFrame, postings: DataFrame, k: int) -> DataFram
     kth = "element_at(head, -1).n / element_at(head, -1).length AS kth"
     ends = terms.selectExpr("search", "word", "head[0].n / head[0].length AS heaviest", kth)
     lightest = F.coalesce("floor", F.lit(0)) * F.col("kth") / F.sum("kth").over(Window.partitionBy("search")) * SAFETY
-    cuts = ends.join(floors.hint("merge"), "search", "left").withColumn("lightest", lightest).where("lightest <= heaviest")
+    floored = ends.join(floors.hint("merge"), "search", "left")
+    cuts = floored.withColumn("lightest", lightest).where("lightest <= heaviest")
     bands = f"explode(sequence({band('heaviest')}, {band('lightest')})) AS band"
     banded = postings.selectExpr("word", "book", "n / length AS weight", f"{band('weight')} AS band")
     met = look_up(banded, cuts.selectExpr("search", "word", "lightest", bands), ["word", "band"])

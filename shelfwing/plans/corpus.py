@@ -44,7 +44,8 @@ def load_corpus(
     files.require_free(spark, output, rejects_path(output), overwrite=overwrite)
     listed = list_files(spark, [books], skip_bookkeeping)
     texts = read_files(listed, suffixes).where("file_text IS NOT NULL").withColumn("book", base_name("inner_path"))
-    stored = formats.publish(texts.selectExpr("inner_path AS file_path", "book", "status", "file_text"), output, overwrite)
+    table = texts.selectExpr("inner_path AS file_path", "book", "status", "file_text")
+    stored = formats.publish(table, output, overwrite)
     left_out = checkpoint(listed.join(stored.selectExpr("file_path AS inner_path"), "inner_path", "left_anti"))
     reason = "IF(status = 'skipped', 'bookkeeping', coalesce(reason, 'it changed during the load')) AS reason"
     others = read_files(left_out, suffixes).selectExpr("inner_path AS file_path", reason)

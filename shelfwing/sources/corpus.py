@@ -3,14 +3,18 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwing.functions.paths import base_name
-from shelfwing.sources.folders import read_folders
+from shelfwing.sources.folders import read_file_lines, read_files
+from shelfwing.sources.listing import list_files
 from shelfwing.sources.tables import read_table
 from shelfwing.workspace import spread, write_scratch
 
 logger = logging.getLogger(__name__)
 
+LARGE_BOOK_BYTES = 32 * 1024**2
+
 
 def as_corpus(book_files: DataFrame) -> DataFrame:
     """Rows with ``file_path`` and ``file_text`` as a corpus. Other columns stay."""
@@ -22,17 +26,21 @@ def read_corpus_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_corpus(spread(read_table(spark, data_dir, "book_files")))
 
 
-def read_corpus_folders(spark: SparkSession, *paths: str) -> DataFrame:
-    """The corpus made of the plain and compressed files that some folders and patterns name, read once.
+def read_corpus_folders(spark: SparkSession, *paths: str, split_above: int | None = None) -> DataFrame:
+    """The corpus made of the plain and compressed files that some folders and patterns name.
 
     An unreadable file has null text, and Spark's bookkeeping files are left out. A warning counts both.
+
+    Files of more than ``split_above`` bytes come as one row per line, read by many tasks and never held whole.
+    That suits the jobs that only count words, for which rows of one book add up.
     """
-    found = write_scratch(read_folders(spark, *paths))
-    n_files, n_skipped, n_unreadable = found.selectExpr(
-        "count(*)", "count_if(status = 'skipped')", "count(reason)"
-    ).first()
+    listed = list_files(spark, paths)
+    is_large = F.lit(False) if split_above is None else F.expr(f"NOT skipped AND coalesce(size, 0) > {split_above}")
+    n_files, n_skipped, n_large = listed.select(F.count("*"), F.count_if("skipped"), F.count_if(is_large)).first()
     if not n_files:
         logger.warning("no file found in %s", ", ".join(paths))
-    if n_skipped or n_unreadable:
+    found = write_scratch(read_files(listed.where(~is_large).where("NOT skipped")))
+    if (n_unreadable := found.where("reason IS NOT NULL").count()) or n_skipped:
         logger.warning("bookkeeping files skipped: %d; unreadable files taken as empty: %d", n_skipped, n_unreadable)
-    return as_corpus(found.where("status != 'skipped'").select("file_path", "file_text"))
+    texts = found.select("file_path", "file_text")
+    return as_corpus(texts.union(read_file_lines(listed.where(is_large))) if n_large else texts)

@@ -11,7 +11,7 @@ import re
 import zlib
 from collections.abc import Collection, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache, partial
+from functools import cache, partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -24,7 +24,11 @@ from shelfwing.sources.listing import arrow_location, list_files, pages
 from shelfwing.workspace import core_count, scratch_path, side_session
 
 # The suffixes that tasks unpack themselves, with the name of the format. A deflate file has zlib's header.
-UNPACKERS = {".gz": ("gzip", gzip.decompress), ".bz2": ("bzip2", bz2.decompress), ".deflate": ("deflate", zlib.decompress)}
+UNPACKERS = {
+    ".gz": ("gzip", gzip.decompress),
+    ".bz2": ("bzip2", bz2.decompress),
+    ".deflate": ("deflate", zlib.decompress),
+}
 
 # A task reads about this much, opening a file counts as so many bytes, and contents leave it in batches.
 BYTES_PER_TASK = 128 * 1024**2
@@ -97,31 +101,32 @@ def _readable_path(spark: SparkSession, entry: Row) -> str:
     return copy
 
 
-def _read_page(spark: SparkSession, page: list[Row]) -> DataFrame:
-    """The ``file_path`` and ``content`` of the files that Hadoop can read, unpacked if tasks could not do that."""
+def _scan(spark: SparkSession, page: list[Row], source: str, column: str, **options: bool) -> DataFrame:
+    """The names of some listed files, with a column that one of Spark's file sources reads from them."""
     with ThreadPoolExecutor(COPYING_THREADS) as pool:
-        sources = list(pool.map(partial(_readable_path, spark), page))
-    raw, coded = [], []
-    for entry, source in zip(page, sources):
-        (raw if entry.suffix in ("", *UNPACKERS) else coded).append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", source))
-    options = {"ignoreMissingFiles": True, "recursiveFileLookup": True}
-    source = decoded_uri("_metadata.file_path").alias("source")
-    contents = spark.read.load(raw, "binaryFile", **options).select(source, "content")
-    texts = spark.read.load(coded, "text", wholetext=True, ignoreCorruptFiles=True, **options)
-    names = spark.createDataFrame(pa.table({"source": sources, "file_path": [entry.file_path for entry in page]}))
-    both = contents.union(texts.select(source, F.col("value").cast("binary")))
-    return both.join(F.broadcast(names), "source").select("file_path", "content")
+        paths = list(pool.map(partial(_readable_path, spark), page))
+    # Spark would otherwise check each file in a task of its own.
+    n_cores = spark.sparkContext.defaultParallelism
+    opener = side_session(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": n_cores})
+    literally = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+    found = opener.read.load(literally, source, recursiveFileLookup=True, **options)
+    names = spark.createDataFrame(pa.table({"path": paths} | {name: [row[name] for row in page] for name in _NAMES}))
+    return F.broadcast(names).join(found.select(decoded_uri("_metadata.file_path").alias("path"), column), "path")
 
 
 def _read_through_hadoop(listed: DataFrame) -> DataFrame:
-    spark, stored = listed.sparkSession, scratch_path(listed.sparkSession, "contents")
-    # Spark would otherwise check each file of a page in a task of its own.
-    reader = side_session(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": core_count(listed)})
-    listed.where("size = 0").selectExpr("file_path", "X'' AS content").write.parquet(stored)
+    spark, path = listed.sparkSession, scratch_path(listed.sparkSession, "contents")
+    listed.where("size = 0").selectExpr(*_NAMES, "X'' AS content").write.parquet(path)
     for page in pages(listed.where("size > 0").toLocalIterator()):
-        _read_page(reader, page).write.parquet(stored, "append")
-    found = listed.join(spark.read.parquet(stored), "file_path", "left").select(*_NAMES, "content")
-    return found.mapInArrow(_unpack, from_arrow_schema(_CONTENTS))
+        if raw := [entry for entry in page if entry.suffix in ("", *UNPACKERS)]:
+            contents = _scan(spark, raw, "binaryFile", "content", ignoreMissingFiles=True)
+            contents.select(*_NAMES, "content").write.parquet(path, "append")
+        if coded := [entry for entry in page if entry.suffix not in ("", *UNPACKERS)]:
+            texts = _scan(spark, coded, "text", "value", wholetext=True, ignoreCorruptFiles=True)
+            texts.selectExpr(*_NAMES, "binary(value) AS content").write.parquet(path, "append")
+    stored = spark.read.parquet(path)
+    missing = listed.join(stored, "file_path", "left_anti").selectExpr(*_NAMES, "binary(NULL)")
+    return stored.union(missing).mapInArrow(_unpack, from_arrow_schema(_CONTENTS))
 
 
 def read_files(listed: DataFrame, suffixes: Collection[str] | None = None) -> DataFrame:
@@ -144,6 +149,18 @@ def read_files(listed: DataFrame, suffixes: Collection[str] | None = None) -> Da
     return found.selectExpr("file_path", "inner_path", text, "status", "reason", "suffix")
 
 
+def read_file_lines(listed: DataFrame) -> DataFrame:
+    """Some rows of ``list_files`` as one ``file_path`` and ``file_text`` per line, for files too large for one row.
+
+    Many tasks share a plain or bzip2 file, and Hadoop's codecs stream the others. A leading byte order mark is
+    dropped, and a file that cannot be read is an error.
+    """
+    spark, entries = listed.sparkSession, listed.withColumn("suffix", F.regexp_extract("below", r"\.\w+\z", 0))
+    scans = (_scan(spark, page, "text", "value") for page in pages(entries.toLocalIterator()))
+    lines = (scan.selectExpr("file_path", "make_valid_utf8(value)") for scan in scans)
+    return reduce(DataFrame.union, lines, listed.selectExpr("file_path", "'' AS file_text"))
+
+
 def read_folders(spark: SparkSession, *paths: str) -> DataFrame:
     """``read_files`` for all that some files, folders and patterns name."""
     return read_files(list_files(spark, paths))

@@ -40,7 +40,8 @@ _ENTRIES = pa.schema({"below": pa.string(), "is_folder": pa.bool_(), "size": pa.
 
 def arrow_location(qualified_path: str) -> tuple[FileSystem, str]:
     """Arrow's file system and path for a result of ``files.resolved``."""
-    return FileSystem.from_uri(quote(re.sub(r"\As3a:", "s3:", qualified_path), safe=":/@"))
+    file_system, path = FileSystem.from_uri(quote(re.sub(r"\As3a:", "s3:", f"{qualified_path}/"), safe=":/@"))
+    return file_system, path.rstrip("/")
 
 
 def pages(items: Iterable) -> Iterator[list]:
@@ -114,7 +115,8 @@ def tasks_can_open(spark: SparkSession, location: str) -> bool:
     """Whether Arrow, which does not have the session's Hadoop settings, finds there what Hadoop finds."""
     if location.partition(":")[0] not in ARROW_SCHEMES:
         return location.startswith("file:")
-    witness = files.any_file(spark, location)
+    if (witness := files.any_file(spark, location)) is None:
+        return False
 
     def look(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         try:
@@ -124,7 +126,7 @@ def tasks_can_open(spark: SparkSession, location: str) -> bool:
             return
         yield pa.record_batch({"agrees": [info.size == witness.size and info.mtime_ns // 10**9 == witness.seconds]})
 
-    return witness is not None and not spark.range(0, 1, 1, 1).mapInArrow(look, "agrees boolean").where("agrees").isEmpty()
+    return not spark.range(0, 1, 1, 1).mapInArrow(look, "agrees boolean").where("agrees").isEmpty()
 
 
 def _list_pattern(spark: SparkSession, pattern: PathPattern, skip_bookkeeping: bool) -> DataFrame:

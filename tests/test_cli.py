@@ -131,7 +131,8 @@ def test_searches_and_their_evaluation(run, tmp_path):
     assert stored(tmp_path / "answers", "request_id", "book", "score") == [(7, "a.txt", 2 / 3), (8, "b.txt", 0.5)]
     pq.write_table(arrow_table("book_subjects", [("a.txt", "x"), ("b.txt", "y"), ("empty.txt", "x")]), tmp_path / "s")
     run("evaluate-similarity @books @words.txt @s @report")
-    assert stored(tmp_path / "report/books", "book", "average_precision") == [("a.txt", 0.5), ("b.txt", None), ("empty.txt", 1)]
+    expected = [("a.txt", 0.5), ("b.txt", None), ("empty.txt", 1)]
+    assert stored(tmp_path / "report/books", "book", "average_precision") == expected
     assert stored(tmp_path / "report/means", "n_books", "mean_average_precision") == [(1, None), (2, 0.75), (3, 0.75)]
 
 

@@ -39,7 +39,7 @@ def looked_up(table, step):
 
 
 def test_a_batch_of_a_thousand_books_reads_a_falling_share_of_a_growing_store(spark, indexer, tmp_path):
-    updates = frame_of(spark, "book_updates", [(number, f"y/{number * 3}", at(), False, "owl") for number in range(1000)])
+    updates = frame_of(spark, "book_updates", [(no, f"y/{no * 3}", at(), False, "owl") for no in range(1000)])
 
     def share_read(n_books):
         store = IndexStore(spark, f"{tmp_path}/{n_books}", indexer, files_per_group=16)

@@ -104,7 +104,7 @@ def test_a_remote_store_is_opened_in_tasks_only_if_they_see_the_same_files(spark
 
 
 def test_the_changes_between_snapshots_bring_an_index_up_to_date(spark, tmp_path):
-    old = {"x/same.txt": "cat", "x/ends.txt.gz": "cat\n", "x/gone.txt.bz2": "dog", "x/bad.txt": "cat dog", "x/no.csv": ""}
+    old = {"x/same.txt": "cat", "x/ends.txt.gz": "cat\n", "x/gone.txt.bz2": "dog", "x/bad.txt": "cat dog", "x/no": ""}
     new = {"x/same.txt.deflate": "cat", "x/ends.txt": "cat\r", "y/same.txt.bz2": "dog \N{CAT}", "y/empty.txt": ""}
     write_files(tmp_path / "old", packed(old))
     # The first file only claims to be compressed, and the other two claim to be the same.

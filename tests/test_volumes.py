@@ -12,6 +12,7 @@ import pytest
 
 from shelfwing.operators.pages import page_counts, page_ranges
 from shelfwing.plans.volumes import index_pages
+from shelfwing.sources.corpus import read_corpus_folders
 from shelfwing.sources.lines import LineScan
 from shelfwing.workspace import scratch_path
 from tests.brute_force import words_of
@@ -54,13 +55,26 @@ def test_many_tasks_number_one_book_without_a_copy_whatever_the_session_does_lat
     found = rows(lines.selectExpr("line_no", "line_text", "spark_partition_id()"))
     assert sorted(line[:2] for line in found) == lines_of(text)
     assert max(Counter(task for *_, task in found).values()) < len(found) / 3
-    assert set(scratch.glob("*")) == tables_before and not re.search("Exchange (hash|range)|Sort|parquet", plan_of(lines))
+    assert set(scratch.glob("*")) == tables_before
+    assert not re.search("Exchange (hash|range)|Sort|parquet", plan_of(lines))
 
     offsets = sorted(rows(scan.offsets().drop("file_name")))
     assert all(first_byte % 40_000 == 0 for first_byte, *_ in offsets)
     assert [1] + [first + n for _, first, n in offsets] == [first for _, first, _ in offsets] + [len(found) + 1]
 
 
+def test_large_books_are_indexed_in_splits_as_if_they_were_read_whole(spark, tmp_path):
+    text, session = volume(4000).encode(), spark.newSession()
+    contents = {"a [1].txt": text, "_b.bz2": bz2.compress(text), "c:.gz": gzip.compress(text)}
+    write_files(tmp_path, contents | {"more/a [1].txt": b"owl", "empty": b""})
+    session.conf.set("spark.sql.files.maxPartitionBytes", 20_000)
+    in_splits = read_corpus_folders(session, str(tmp_path), split_above=1000)
+    tasks = in_splits.where("book = 'a [1].txt'").selectExpr("spark_partition_id()", "length(text) < 99").distinct()
+    assert [is_short for _, is_short in rows(tasks)].count(True) == tasks.count() > 5
+    indexer = indexer_of(session, VOCABULARY, ["pad"])
+    assert_rows(indexer.vectors(in_splits), rows(indexer.vectors(read_corpus_folders(session, str(tmp_path)))))
+
+
 def test_a_range_may_end_at_any_byte(spark, tmp_path):
     text = "\r\n\N{CAT}\r\r\n\n\ra long line\r\nend"
     write_files(tmp_path, {"a": text.encode()})
