@@ -155,6 +155,7 @@ def encode_documents(documents: DataFrame, codec: BytePairCodec, with_decoded: b
 
     Nothing is added, truncated or padded: null, empty and blank texts have no ids. The strings of added
     tokens in a text become their ids. ``with_decoded`` adds what ``decode_documents`` would return.
+    Texts of any length are encoded whole, and an empty table stays empty.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
