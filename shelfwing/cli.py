@@ -157,7 +157,7 @@ def correct_flights(spark: SparkSession, args: Namespace) -> None:
 
 def load_corpus(spark: SparkSession, args: Namespace) -> None:
     """Store plain and compressed books as a table, and quarantine unreadable files."""
-    corpus.load_corpus(spark, args.folder, args.output, args.overwrite)
+    corpus.load_corpus(spark, args.folder, args.output, args.overwrite, args.plain_names)
 
 
 def scan_changes(spark: SparkSession, args: Namespace) -> None:
@@ -363,6 +363,7 @@ ARGUMENTS = {
     "job": dict(choices=table_jobs(), metavar="job", help="one of the jobs listed below"),
     "data_dir": dict(help="the folder of the input tables"),
     "--full-paths": dict(action="store_true", help="name books by path, so that equal base names stay apart"),
+    "--plain-names": dict(action="store_true", help="name files without compression suffixes, as scan-changes does"),
     "--by": dict(choices=["origin-month", "origin"], default="origin-month", help="the key of the report"),
     "--rule": dict(choices=DELAY_RULES, default="text", help="compare the delay as text or read it as a number"),
     "--files": dict(type=int, default=1, help="the number of files to write"),
@@ -395,7 +396,7 @@ COMMANDS = {
     load_flights: ("flights", "store"),
     deliver_flights: ("flights", "store"),
     correct_flights: ("flight_table", "corrections", "store"),
-    load_corpus: ("folder", "output", "--overwrite"),
+    load_corpus: ("folder", "output", "--plain-names", "--overwrite"),
     scan_changes: ("old_root", "new_root", "pattern", "output", "--changed-at", "--overwrite"),
     index_pages: ("volumes", "vocabulary", "output", "--lines-per-page", "--overwrite"),
     describe_corpus: ("corpus", "output", "--words-per-record", "--overwrite"),

@@ -10,7 +10,7 @@ from shelfwing.functions.paths import base_name
 from shelfwing.operators import catalog, sketches, tokens
 from shelfwing.sources import files, formats
 from shelfwing.sources.corpus import read_corpus_table
-from shelfwing.sources.folders import read_files
+from shelfwing.sources.folders import read_files, unpacked_path
 from shelfwing.sources.listing import list_files
 from shelfwing.sources.rejects import rejects_path, set_aside
 from shelfwing.sources.tables import read_stop_words, read_table
@@ -32,6 +32,7 @@ def load_corpus(
     books: str,
     output: str,
     overwrite: bool = False,
+    plain_names: bool = False,
     suffixes: Collection[str] | None = None,
     skip_bookkeeping: bool = True,
 ) -> LoadedCorpus:
@@ -40,13 +41,16 @@ def load_corpus(
     It has ``file_path`` (with the folder, or the one before the first wildcard, as ``/``), ``book``, ``status``
     and ``file_text``, as in ``read_files``. Files that cannot be read, and Spark's bookkeeping files unless they
     are wanted, are listed beside it with the reason. Only those are opened twice; texts go straight to the table.
+
+    ``plain_names`` leaves out compression suffixes, as ``scan_changes`` does; ``stored_as`` still has them.
     """
     files.require_free(spark, output, rejects_path(output), overwrite=overwrite)
     listed = list_files(spark, [books], skip_bookkeeping)
-    texts = read_files(listed, suffixes).where("file_text IS NOT NULL").withColumn("book", base_name("inner_path"))
-    table = texts.selectExpr("inner_path AS file_path", "book", "status", "file_text")
-    stored = formats.publish(table, output, overwrite)
-    left_out = checkpoint(listed.join(stored.selectExpr("file_path AS inner_path"), "inner_path", "left_anti"))
+    path = unpacked_path() if plain_names else F.col("inner_path")
+    names = path.alias("file_path"), base_name(path).alias("book"), F.col("inner_path").alias("stored_as")
+    texts = read_files(listed, suffixes).where("file_text IS NOT NULL")
+    stored = formats.publish(texts.select(*names, "status", "file_text"), output, overwrite)
+    left_out = checkpoint(listed.join(stored.select("stored_as"), F.expr("inner_path = stored_as"), "left_anti"))
     reason = "IF(status = 'skipped', 'bookkeeping', coalesce(reason, 'it changed during the load')) AS reason"
     others = read_files(left_out, suffixes).selectExpr("inner_path AS file_path", reason)
     set_aside(others, "files that were not read", rejects_path(output), overwrite)

@@ -8,15 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwing.sources import files, formats
-from shelfwing.sources.folders import read_files
+from shelfwing.sources.folders import read_files, unpacked_path
 from shelfwing.sources.listing import list_files
 from shelfwing.sources.patterns import PathPattern
 from shelfwing.sources.rejects import report_rejects
 from shelfwing.workspace import checkpoint
 
-# A file keeps its identity however it is compressed.
-_UNPACKED_PATH = "left(inner_path, length(inner_path) - length(suffix)) AS file_path"
-
 _STATUS = """CASE
     WHEN reason IS NOT NULL THEN 'unreadable'
     WHEN old_digest IS NULL THEN 'added'
@@ -35,8 +32,8 @@ class CorpusChanges:
 
 def _fingerprints(listed: DataFrame, suffixes: Collection[str] | None, age: str) -> DataFrame:
     """Each ``file_path`` of one snapshot with its digest, length and file, or the reason why it has no one text."""
-    texts = read_files(listed, suffixes).selectExpr(
-        _UNPACKED_PATH, "unhex(sha2(file_text, 256)) AS digest", "length(file_text) AS chars", "inner_path", "reason"
+    texts = read_files(listed, suffixes).withColumn("file_path", unpacked_path()).selectExpr(
+        "file_path", "unhex(sha2(file_text, 256)) AS digest", "length(file_text) AS chars", "inner_path", "reason"
     )
     clash = "IF(min(digest) != max(digest), 'its plain and compressed files differ', NULL)"
     return texts.groupBy("file_path").agg(
@@ -54,7 +51,7 @@ def _updates(report: DataFrame, listed: DataFrame, suffixes: Collection[str] | N
     removed = report.where("status = 'removed'").selectExpr("file_path", "string(NULL)")
     stamp = F.lit(changed_at.replace(tzinfo=None).isoformat()).cast("timestamp_ntz").alias("changed_at")
     update_id, is_delete = F.xxhash64("file_path", stamp).alias("update_id"), F.isnull("file_text").alias("is_delete")
-    changes = texts.selectExpr(_UNPACKED_PATH, text).union(removed)
+    changes = texts.select(unpacked_path().alias("file_path"), F.expr(text)).union(removed)
     return changes.select(update_id, "file_path", stamp, is_delete, "file_text")
 
 

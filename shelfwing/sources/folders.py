@@ -48,6 +48,11 @@ def packing_suffix(path: Column | str, suffixes: Collection[str]) -> Column:
     return F.regexp_extract(path, f"({'|'.join(map(re.escape, suffixes))})\\z", 1)
 
 
+def unpacked_path() -> Column:
+    """The ``inner_path`` of a row of ``read_files`` without its ``suffix``: the same however a file is compressed."""
+    return F.expr("left(inner_path, length(inner_path) - length(suffix))")
+
+
 def _unpacked(data: bytes, suffix: str) -> dict:
     status, unpack = UNPACKERS.get(suffix, (suffix[1:] or "plain", bytes))
     try:

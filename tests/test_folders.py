@@ -126,7 +126,8 @@ def test_the_changes_between_snapshots_bring_an_index_up_to_date(spark, tmp_path
 
     indexer = indexer_of(session, ["cat", "dog"])
     store = IndexStore(session, f"{tmp_path}/index", indexer)
-    store.load(as_corpus(load_corpus(session, f"{tmp_path}/old/*/*.txt", f"{tmp_path}/loaded").books))
+    loaded = load_corpus(session, f"{tmp_path}/old/*/*.txt*", f"{tmp_path}/loaded", plain_names=True)
+    store.load(as_corpus(loaded.books))
     store.update(changes.updates)
     current = {"/x/same.txt": "cat", "/x/ends.txt": "cat", "/x/bad.txt": "cat dog", "/y/same.txt": "dog"}
     assert_rows(store.postings(), rows(postings(indexer.vectors(corpus_of(session, current))).drop("n")))
