@@ -68,7 +68,7 @@ def test_matrix_reports(vectors):
         "d": [0, 0, 0, 0],
         "e": [0, 0, 0, 0],
     }
-    ranked = matrix.ranked_pairs()
+    ranked = matrix.runs()
     assert sorted(rows(ranked.ascending())) == list(enumerate([0.0] * 14 + [0.1] * 4 + [0.12] * 2, 1))
     assert sorted(rows(ranked.every_nth())) == [(1, 0.12), (11, 0.0)]
     report = ranked.behind_every_nth().selectExpr("concat(book_a, book_b)", "n_hits")
