@@ -72,16 +72,18 @@ def ranked_books(requests: DataFrame, index: SearchIndex, k: int = 10) -> DataFr
     too_deep = f"raise_error(concat('the index ranks up to ', depth, ' books, not {k}'))"
     heads = index.heads.selectExpr("word", f"IF(depth < {k}, {too_deep}, slice(head, 1, {k})) AS head")
     parsed = _parsed_requests(requests, heads)
-    searches = parsed.repartition("search").select("search", "n_terms").distinct()
-    one_word = searches.where("n_terms = 1").join(heads, F.expr("search = word")).selectExpr("search", "inline(head)")
-
-    words = "explode(split(search, ' ')) AS word"
-    terms = searches.where("n_terms > 1").selectExpr("search", words).join(heads, "word")
-    postings = index.postings(parsed.where("n_terms > 1").selectExpr(words))
-    # Spark underestimates exploded frames, and would broadcast the candidates without the hint.
-    found = search_candidates(terms, postings, k).selectExpr("*", words).hint("merge").join(postings, ["book", "word"])
-    sums = found.groupBy("search", "book", "length").agg(F.sum("n").alias("n"))
-    answers = top_per_group(sums.unionByName(one_word), "search", best_first(), k)
+    # A pasted text makes a long search, so the large joins know it by the number of its first request.
+    searches = checkpoint(parsed.groupBy("search", "n_terms").agg(F.min("request_id").alias("number")))
+    one_word = searches.where("n_terms = 1").join(heads, F.expr("search = word")).selectExpr("number", "inline(head)")
+
+    terms = searches.where("n_terms > 1").selectExpr("number AS search", "explode(split(search, ' ')) AS word")
+    postings = index.postings(terms.select("word"))
+    candidates = search_candidates(terms.join(heads, "word").repartition("search"), postings, k)
+    # Spark underestimates exploded frames, and would broadcast the terms without the hint.
+    found = candidates.join(terms.hint("merge"), "search").join(postings, ["book", "word"])
+    sums = found.groupBy(F.col("search").alias("number"), "book", "length").agg(F.sum("n").alias("n"))
+    best = top_per_group(sums.unionByName(one_word), "number", best_first(), k)
+    answers = best.join(searches.select("number", "search"), "number")
     return look_up(parsed, answers, ["search"]).selectExpr("request_id", "rank", "book", "n / length AS score")
 
 
