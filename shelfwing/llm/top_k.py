@@ -6,6 +6,7 @@ read lies between the two frontiers, which bounds every score from below and abo
 outsider's upper bound reaches its k-th lower bound; only then are the winners' scores resolved.
 """
 
+import itertools
 import math
 from collections.abc import Iterator, Sequence
 
@@ -26,6 +27,7 @@ QUERIES_AT_ONCE = 128
 
 HITS = pa.schema({"query_id": pa.int64(), "query_hash": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 LONG = np.iinfo(np.int64)
+EXACT_DOUBLES = 2**53
 
 
 def quantize(embeddings: DataFrame, scale: int, keep: Sequence[str] = ()) -> DataFrame:
@@ -63,43 +65,70 @@ def best_rows(queries: np.ndarray, rows: np.ndarray, values: np.ndarray, allowed
         least, most = next(readings)
         live = np.flatnonzero(contending[active].any(axis=0))
         least, most, cells = least[live], most[live], np.ix_(active, live)
-        # Scaled by the size and less the row, no two scores are equal.
-        signed = np.hstack([np.maximum(queries[active], 0), np.minimum(queries[active], 0)]) * size
-        lower = signed @ np.hstack([least, most]).T - live
-        upper = signed @ np.hstack([most, least]).T - live
-        kth_lower = np.partition(np.where(contending[cells], lower, -np.inf), -k, axis=1)[:, [-k]]
-        contending[cells] &= upper >= kth_lower
+        # Scaled by twice the size and less the row, the bounds are whole numbers and no two scores are equal.
+        scaled = queries[active] * size
+        middle, slack = scaled @ (least + most).T - live, abs(scaled) @ (most - least).T
+        lower, still = middle - slack, contending[cells]
+        kth_lower = np.partition(np.where(still, lower, lower.min(keepdims=True)), -k, axis=1)[:, [-k]]
+        contending[cells] = still & (middle + slack >= kth_lower)
     return contending
 
 
 def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
-    """Columns of vectors as matrices of one width, in a type that holds every bound exactly."""
+    """Columns of vectors as matrices of one width."""
     lists = [column.combine_chunks() for column in columns]
     sizes = [np.diff(list_offsets(vectors)) for vectors in lists]
     width = max(1, *(int(size.max()) for size in sizes))
     matrices = [np.zeros((len(size), width), np.int64) for size in sizes]
     for matrix, vectors, size in zip(matrices, lists, sizes):
         matrix[np.arange(width) < size[:, None]] = vectors.flatten().to_numpy()
-    largest = math.prod(max(int(matrix.max()), -int(matrix.min()), 1) for matrix in matrices)
-    fits_doubles = largest * width * max(map(len, matrices)) < 2**52
-    return [matrix.astype(np.float64 if fits_doubles else object) for matrix in matrices]
+    return matrices
 
 
-def _search_shard(queries: pa.Table, shard: pa.Table, k: int) -> pa.Table:
+def exact_type(queries: np.ndarray, candidates: np.ndarray) -> type:
+    """The fastest type that holds every scaled bound on the products of two integer matrices exactly."""
+    largest = math.prod(max(int(matrix.max()), -int(matrix.min()), 1) for matrix in (queries, candidates))
+    bound = 4 * largest * candidates.size
+    return np.float64 if bound <= EXACT_DOUBLES else np.int64 if bound <= LONG.max else object
+
+
+def by_magnitude(vectors: np.ndarray, limit: int) -> list[np.ndarray]:
+    """The rows with no component beyond ``limit``, then the others, as far as there are any of each."""
+    large = ((vectors > limit) | (vectors < -limit)).any(axis=1)
+    return [np.flatnonzero(chosen) for chosen in (~large, large) if chosen.any()]
+
+
+def _search(
+    queries: np.ndarray, query_ids: np.ndarray, candidates: np.ndarray, ids: np.ndarray, k: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows of ``queries``, the rows of their best ``k`` candidates under other ids, and their scores."""
+    kind = exact_type(queries, candidates)
+    rows = np.argsort(candidates, axis=0)
+    queries, candidates = queries.astype(kind), candidates.astype(kind)
+    values = np.take_along_axis(candidates, rows, axis=0)
+    for start in range(0, len(queries), QUERIES_AT_ONCE):
+        some = slice(start, start + QUERIES_AT_ONCE)
+        asker, winner = np.nonzero(best_rows(queries[some], rows, values, query_ids[some, None] != ids, k))
+        scores = (queries[start + asker] * candidates[winner]).sum(axis=1)
+        yield start + asker, winner, np.clip(scores, LONG.min, LONG.max).astype(np.int64)
+
+
+def search_shard(queries: pa.Table, shard: pa.Table, k: int) -> pa.Table:
+    """``HITS`` among which are each query's best ``k`` of a shard.
+
+    Vectors too large for exact doubles are searched apart, so that only they pay for slower arithmetic.
+    """
     if not len(queries) or not len(shard):
         return HITS.empty_table()
     shard = shard.sort_by("vec_id")
     query_ids, query_hashes, ids = (side.to_numpy() for side in (queries["vec_id"], queries["hash"], shard["vec_id"]))
     wanted, vectors = _matrices(queries["vector"], shard["vector"])
-    rows = np.argsort(vectors, axis=0)
-    values = np.take_along_axis(vectors, rows, axis=0)
+    limit = math.isqrt(EXACT_DOUBLES // (4 * vectors.size))
     hits = []
-    for start in range(0, len(wanted), QUERIES_AT_ONCE):
-        some = slice(start, start + QUERIES_AT_ONCE)
-        asker, winner = np.nonzero(best_rows(wanted[some], rows, values, query_ids[some, None] != ids, k))
-        asker += start
-        scores = np.clip((wanted[asker] * vectors[winner]).sum(axis=1), LONG.min, LONG.max).astype(np.int64)
-        hits.append(pa.table([query_ids[asker], query_hashes[asker], ids[winner], scores], HITS))
+    for asking, offered in itertools.product(by_magnitude(wanted, limit), by_magnitude(vectors, limit)):
+        for askers, winners, scores in _search(wanted[asking], query_ids[asking], vectors[offered], ids[offered], k):
+            askers, winners = asking[askers], offered[winners]
+            hits.append(pa.table([query_ids[askers], query_hashes[askers], ids[winners], scores], HITS))
     return pa.concat_tables(hits)
 
 
@@ -132,6 +161,6 @@ def top_k(
         return copied.repartition(n_tasks, "block", "shard").groupBy("block", "shard")
 
     tiles = tiled(queries, "block", "shard").cogroup(tiled(candidates, "shard", "block"))
-    hits = tiles.applyInArrow(lambda block, shard: _search_shard(block, shard, k), from_arrow_schema(HITS))
+    hits = tiles.applyInArrow(lambda block, shard: search_shard(block, shard, k), from_arrow_schema(HITS))
     rank = F.row_number().over(Window.partitionBy("query_id", "query_hash").orderBy(F.desc("score"), "vec_id"))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

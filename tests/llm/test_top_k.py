@@ -2,6 +2,8 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -58,6 +60,31 @@ def test_odd_vectors_in_many_shards_match_brute_force(spark):
     assert_rows(top_k.top_k(vectors, vectors, 4, shard_rows=30, query_block=60), expected)
 
 
+@pytest.mark.parametrize("outlier", [10**9, 10**11, -(2**63)])
+def test_only_outliers_leave_double_arithmetic(monkeypatch, outlier):
+    vectors = np.random.default_rng(3).integers(-1024, 1024, (500, 16))
+    vectors[7, 2] = outlier
+    table = pa.table({"vec_id": range(500), "hash": range(500), "vector": vectors.tolist()})
+    slow_cells, best_rows = [], top_k.best_rows
+
+    def watched(wanted, order, values, allowed, k):
+        slow_cells.append(0 if values.dtype == np.float64 else allowed.size)
+        return best_rows(wanted, order, values, allowed, k)
+
+    monkeypatch.setattr(top_k, "best_rows", watched)
+    hits = top_k.search_shard(table.slice(0, 100), table, 3).to_pylist()
+    assert sum(slow_cells) <= 500 + 100
+    found = {(hit["query_id"], hit["vec_id"]): hit["score"] for hit in hits}
+    for query, scores in enumerate(vectors[:100].astype(object) @ vectors.astype(object).T):
+        for cost, vec_id in sorted((-score, at) for at, score in enumerate(scores) if at != query)[:3]:
+            assert found[query, vec_id] == min(-cost, 2**63 - 1)
+
+
+def test_different_vectors_under_one_id_are_separate_queries_and_candidates(spark):
+    vectors = top_k.quantize(table_of(spark, "embeddings", [(1, [1.0]), (1, [2.0]), (2, [3.0])]), 1)
+    assert_rows(top_k.top_k(vectors, vectors, 2), [(1, 1, 2, 3), (1, 1, 2, 6), (2, 1, 1, 6), (2, 2, 1, 3)])
+
+
 def test_few_huge_or_no_candidates(spark):
     vectors = top_k.quantize(table_of(spark, "embeddings", [(1, [3e38]), (2, [-3e38])]), 1024)
     assert_rows(top_k.top_k(vectors, vectors, 10), [(1, 1, 2, -(2**63)), (2, 1, 1, -(2**63))])
