@@ -1,7 +1,9 @@
 """A stored positional inverted index, and phrase and proximity search over it, in Spark SQL alone.
 
 Each task indexes its own documents and writes their postings sorted by term. Building therefore needs
-no shuffle, and the list of even the commonest word is spread over all files.
+no shuffle of postings, and the list of even the commonest word is spread over all files. A lexicon keeps the
+length of every list, so a search is planned without reading any. It then goes through the postings twice: for
+the two rarest terms of each phrase, and for the other terms in the documents where those two meet.
 """
 
 import string
@@ -12,16 +14,27 @@ from pyspark.sql import functions as F
 
 from shelfwing.llm.documents import DOC_KEY, doc_key, whole_text
 from shelfwing.operators.skew import look_up
-from shelfwing.workspace import checkpoint
+from shelfwing.workspace import checkpoint, write_scratch
 
 # ASCII letters and digits, and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 POSTINGS = f"term bigint, doc bigint, pos int, doc_key {DOC_KEY}"
+LEXICON = "term bigint, count bigint"
 
 # Positions are joined in cells of this many, so that a word repeated in one document costs no square.
 CELL = 32
 
+# How many of a phrase's terms get a position of their own, if each in turn takes the earliest that is left.
+_PLACED = """aggregate(
+    sort_array(hits),
+    named_struct('n', 0, 'term', bigint(NULL), 'offset', 0, 'pos', 0),
+    (last, hit) -> IF(
+        hit.term = last.term AND (hit.offset = last.offset OR hit.pos <= last.pos),
+        last,
+        named_struct('n', last.n + 1, 'term', hit.term, 'offset', hit.offset, 'pos', hit.pos)),
+    last -> last.n)"""
+
 
 def words(text: Column) -> Column:
     """The words of a text, in their own case."""
@@ -38,10 +51,12 @@ def term(word: Column) -> Column:
 class PositionalIndex:
     """One posting for each word: its ``term``, the number of its row ``doc``, and its ``pos`` from 0.
 
-    A posting of the empty word follows each row's last word and carries the row's ``doc_key``.
+    A posting of the empty word follows each row's last word and carries the row's ``doc_key``. The ``lexicon``
+    has each ``term`` with its ``count`` of postings.
     """
 
     postings: DataFrame
+    lexicon: DataFrame
 
     @classmethod
     def build(cls, documents: DataFrame, path: str) -> "PositionalIndex":
@@ -52,13 +67,17 @@ class PositionalIndex:
         postings = rows.select("doc", "doc_key", F.posexplode("words").alias("pos", "word")).select(
             term(word).alias("term"), "doc", "pos", F.when(word == "", F.col("doc_key")).alias("doc_key")
         )
-        postings.sortWithinPartitions("term").write.parquet(path)
-        return cls.load(documents.sparkSession, path)
+        spark = documents.sparkSession
+        postings.sortWithinPartitions("term").write.parquet(f"{path}/postings")
+        stored = spark.read.schema(POSTINGS).parquet(f"{path}/postings")
+        stored.groupBy("term").count().write.parquet(f"{path}/lexicon")
+        return cls.load(spark, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PositionalIndex":
         """An index that ``build`` stored."""
-        return cls(spark.read.schema(POSTINGS).parquet(path))
+        postings = spark.read.schema(POSTINGS).parquet(f"{path}/postings")
+        return cls(postings, spark.read.schema(LEXICON).parquet(f"{path}/lexicon"))
 
     def documents(self) -> DataFrame:
         """``doc``, ``doc_key`` and ``n_words`` of every indexed row."""
@@ -70,43 +89,50 @@ class PositionalIndex:
 
         Returns ``phrase_id``, ``doc``, ``start``, ``length`` and ``exact``. An occurrence is placed by the
         phrase's rarest term; every other term lies within ``slop`` positions of its own place, and right
-        on it if the occurrence is ``exact``. Occurrences may overlap. A phrase without terms has none.
+        on it if the occurrence is ``exact``. No word stands for two terms. Occurrences may overlap, and a phrase
+        without terms has none.
         """
         plans = checkpoint(self._rarest_first(phrases))
-        rarest = plans.selectExpr("phrase_id", "length", "lists[0].term AS term", "lists[0].offset AS offset")
-        matches = look_up(self.postings, rarest, ["term"]).selectExpr(
-            "phrase_id", "doc", "pos - offset AS start", "length", "true AS exact"
+        rare = write_scratch(_lists_of(self.postings, plans.select(F.slice("lists", 1, 2).alias("lists"))))
+        leads = plans.selectExpr("phrase_id", "length", "inline(slice(lists, 1, 1))", "get(lists, 1) AS second")
+        places = look_up(rare, leads, ["term"]).selectExpr(
+            "phrase_id", "doc", "pos - offset AS start", "length", "pos AS anchor", "second"
+        )
+        place = places.drop("second").columns
+        single = places.where("length = 1").select(*place, F.lit(True).alias("exact"))
+        paired = _near(places.where("length > 1").select(*place, "second.*"), rare, slop)
+        paired = checkpoint(paired.select(place).distinct())
+
+        # Few places survive the second list, so all lists after the rarest are read in one step.
+        others = plans.select("phrase_id", F.slice("lists", 2, F.col("length")).alias("lists"))
+        probes = look_up(paired, others, ["phrase_id"]).select(*place, F.inline("lists"))
+        nearby = look_up(self.postings, paired.select("doc").distinct(), ["doc"], "left_semi")
+        gathered = _near(probes, _lists_of(nearby, others), slop).groupBy(place)
+        found = gathered.agg(
+            F.expr("count_if(pos = start + offset) = length - 1 AS exact"),
+            F.expr("collect_list(struct(term, offset, pos)) AS hits"),
         )
-        # Few places survive the second list, so all further lists are read in one step.
-        matches = self._intersect(matches, plans, 1, F.lit(1), slop)
-        return self._intersect(matches, plans, 2, F.col("length"), slop)
+        confirmed = found.where(f"exact OR (size(hits) >= length - 1 AND {_PLACED} = length - 1)")
+        return confirmed.drop("hits").unionByName(single).drop("anchor")
 
     def _rarest_first(self, phrases: DataFrame) -> DataFrame:
         """The ``lists`` to intersect for each phrase whose terms all occur, shortest first."""
         terms = phrases.selectExpr("phrase_id", "size(terms) AS length", "posexplode(terms) AS (offset, term)")
-        wanted = look_up(self.postings, terms.select("term").distinct(), ["term"], "left_semi")
-        counted = look_up(terms, wanted.groupBy("term").count(), ["term"])
+        counted = look_up(terms, self.lexicon.join(terms.select("term").distinct(), "term", "left_semi"), ["term"])
         lists = F.expr("sort_array(collect_list(struct(count, offset, term))) AS lists")
         return counted.groupBy("phrase_id", "length").agg(lists).where("size(lists) = length")
 
-    def _intersect(self, matches: DataFrame, plans: DataFrame, n_done: int, n_next: Column, slop: int) -> DataFrame:
-        """The matches that also lie in the ``n_next`` lists after their phrase's first ``n_done``."""
-        matches = checkpoint(matches)
-        pending = matches.where(F.col("length") > n_done)
-        steps = plans.select("phrase_id", F.slice("lists", n_done + 1, n_next).alias("lists"))
-        cells = f"sequence((start + offset - {slop}) div {CELL}, (start + offset + {slop}) div {CELL})"
-        probes = (
-            look_up(pending, steps, ["phrase_id"])
-            .selectExpr(*matches.columns, "size(lists) AS n_lists", "inline(lists)")
-            .selectExpr("*", f"explode({cells}) AS cell")
-        )
-        postings = look_up(self.postings, pending.select("doc").distinct(), ["doc"], "left_semi")
-        postings = look_up(postings, steps.selectExpr("explode(lists.term) AS term").distinct(), ["term"], "left_semi")
-        hits = (
-            probes.join(postings.selectExpr("doc", "term", f"pos div {CELL} AS cell", "pos"), ["doc", "term", "cell"])
-            .where(f"abs(pos - start - offset) <= {slop}")
-            .groupBy(*matches.columns, "n_lists")
-            .agg(F.expr("size(collect_set(offset)) AS n_near"), F.expr("count_if(pos = start + offset) AS n_exact"))
-        )
-        confirmed = hits.where("n_near = n_lists").withColumn("exact", F.expr("exact AND n_exact = n_lists"))
-        return confirmed.select(*matches.columns).union(matches.where(F.col("length") <= n_done))
+
+def _lists_of(postings: DataFrame, plans: DataFrame) -> DataFrame:
+    """The postings of the terms in the ``lists`` of some plans."""
+    terms = plans.selectExpr("explode(lists.term) AS term").distinct()
+    return look_up(postings.select("term", "doc", "pos"), terms, ["term"], "left_semi")
+
+
+def _near(probes: DataFrame, postings: DataFrame, slop: int) -> DataFrame:
+    """Each probe with every ``pos`` of its ``term`` within ``slop`` of ``start + offset``, except the ``anchor``."""
+    cells = f"sequence((start + offset - {slop}) div {CELL}, (start + offset + {slop}) div {CELL})"
+    # Stored postings compress so well that Spark would take long lists for small ones and broadcast them.
+    celled = postings.withColumn("cell", F.expr(f"pos div {CELL}")).hint("merge")
+    met = probes.selectExpr("*", f"explode({cells}) AS cell").join(celled, ["doc", "term", "cell"])
+    return met.where(f"abs(pos - start - offset) <= {slop} AND pos != anchor")
