@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 
 from shelfwing.llm.batches import list_array, map_texts, run_starts, text_chunks, whole_groups
 from shelfwing.llm.components import component_roots, local_roots
-from shelfwing.llm.documents import DOC_KEY, doc_key, join_findings, unused_name, valid_text
+from shelfwing.llm.documents import DOC_KEY, doc_id, doc_key, join_findings, unused_name, valid_text
 from shelfwing.llm.lsh_forest import Forest, shingle_sets
 from shelfwing.operators.ranking import top_per_group
 from shelfwing.operators.skew import look_up
-from shelfwing.workspace import checkpoint, write_scratch
+from shelfwing.workspace import checkpoint, empty_frame, write_scratch
 
 BLOCK_NODES = 1024
 BLOCK_SHINGLES = 500_000
@@ -189,13 +189,36 @@ class JaccardJoin:
         return look_up(self._rows, firsts, ["digest"]).select("doc_key.doc_id", "representative")
 
 
-def drop_near_duplicates(documents: DataFrame, forest: Forest = Forest(), block_nodes: int = BLOCK_NODES) -> DataFrame:
+def _standings(classes: DataFrame, owners: DataFrame) -> DataFrame:
+    """Each ``doc_key`` with a copy, its ``count`` of rows, and whether it ``stays``: it is first in all its classes.
+
+    ``owners`` has the ``owner`` of each ``doc_key`` that is only another version of a document.
+    """
+    members = classes.where("class_size > 1").groupBy("doc_key", "class_key").count()
+    owned = checkpoint(
+        members.join(owners, "doc_key", "left").selectExpr(
+            "coalesce(owner, doc_key) AS doc_key", "class_key", "IF(owner IS NULL, count, 0) AS count"
+        )
+    )
+    led = look_up(owned, owned.groupBy("class_key").agg(F.min("doc_key").alias("leader")), ["class_key"])
+    return led.groupBy("doc_key").agg(F.expr("every(doc_key = leader) AS stays"), F.sum("count").alias("count"))
+
+
+def drop_near_duplicates(
+    documents: DataFrame, forest: Forest = Forest(), block_nodes: int = BLOCK_NODES, versions: DataFrame | None = None
+) -> DataFrame:
     """One row of each class of ``documents``, that with the smallest id, with all its columns.
 
-    If several rows have that id and text, one of them stays.
+    If several rows have that id and text, one of them stays. ``versions`` has former texts of documents: the
+    ``text`` and the present ``doc_key`` of its ``owner``. A document also goes if such a text is in one class with
+    a text of an earlier document, so that editing a copy does not hide it.
     """
-    grouped = JaccardJoin(documents, forest, block_nodes).classes().where("class_size > 1")
-    keys = checkpoint(grouped.groupBy("doc_key", F.expr("doc_key = class_key AS stays")).count())
+    if versions is None:
+        versions = empty_frame(documents.sparkSession, f"owner {DOC_KEY}, text string")
+    former = versions.select("owner.doc_id", "text", "owner")
+    texts = documents.select(doc_id(), "text").union(former.drop("owner"))
+    classes = JaccardJoin(texts, forest, block_nodes).classes()
+    keys = checkpoint(_standings(classes, former.select(doc_key(), "owner").distinct()))
     kept = join_findings(documents, keys.where("NOT stays OR count > 1").select("doc_key"), "left_anti")
     repeated = keys.where("stays AND count > 1").select("doc_key")
     if repeated.isEmpty():

@@ -137,3 +137,23 @@ def dedup_lines(documents: DataFrame, rule: RunRule = RunRule(), output: str = "
     return join_findings(documents.drop(output), found, "left").withColumns(
         {"text": F.when(removed.isNull(), F.col("text")).otherwise(shortened), output: F.coalesce(removed, F.array())}
     )
+
+
+def _sole_texts(documents: DataFrame, rule: RunRule) -> DataFrame:
+    """``doc_id``, ``doc_key`` and the hashes of the ``lines``, for the ids that have only one text."""
+    hashes = F.transform(rule.split(whole_text()), lambda line: F.xxhash64(line))
+    by_id = documents.select(doc_key(), hashes.alias("lines")).groupBy("doc_key.doc_id")
+    texts = by_id.agg(F.min("doc_key").alias("low"), F.max("doc_key").alias("high"), F.first("lines").alias("lines"))
+    return texts.where("low = high").selectExpr("doc_id", "low AS doc_key", "lines")
+
+
+def uncut_texts(documents: DataFrame, originals: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
+    """For each document that has lost lines: its ``doc_key`` as ``owner``, and its ``text`` in ``originals``.
+
+    A document has lost lines if the original of its id is another text that holds all of its lines. Null ids,
+    and ids with different texts on one side, have no known original. Only hashes of lines are compared.
+    """
+    present = _sole_texts(documents, rule).toDF("doc_id", "owner", "kept")
+    paired = _sole_texts(originals, rule).join(present.hint("merge"), "doc_id")
+    cut = paired.where("owner != doc_key AND size(array_except(kept, lines)) = 0").select("doc_key", "owner")
+    return join_findings(originals.select("doc_id", "text"), cut, "inner").select("owner", "text")
