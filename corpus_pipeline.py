@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfwing.llm.decontamination import decontaminate
 from shelfwing.llm.documents import unused_name
 from shelfwing.llm.jaccard_join import drop_near_duplicates
-from shelfwing.llm.line_dedup import dedup_lines
+from shelfwing.llm.line_dedup import dedup_lines, uncut_texts
 from shelfwing.llm.queries import encoded_with_digests, read_table, toxicity_model
 from shelfwing.llm.toxicity import drop_toxic
 from shelfwing.sources.tables import table_path
@@ -34,8 +34,13 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact or near copies."""
-    return drop_near_duplicates(spread(docs))
+    """Keep the document with the smallest id of each group of exact or near copies.
+
+    Line dedup takes from a near copy the very lines that it shares with its original. So a document that has lost
+    lines is compared both as it is and as it is stored. Only ``docs`` are compared, and they keep their texts.
+    """
+    uncut = write_scratch(uncut_texts(docs, read_table(spark, sf_dir, "documents")))
+    return drop_near_duplicates(spread(docs), versions=uncut)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
