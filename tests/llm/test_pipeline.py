@@ -8,7 +8,7 @@ import corpus_pipeline
 from shelfwing.llm.bpe import BytePairCodec
 from shelfwing.llm.queries import WORD_VOCABULARY
 from shelfwing.workspace import write_scratch
-from tests.llm.support import prose, table_of, write_tables
+from tests.llm.support import prose, stored_rows, table_of, write_tables
 from tests.support import assert_rows, rows
 
 ITEM, PASSAGE = prose("item", 30), prose("passage", 60)
@@ -47,5 +47,39 @@ def test_each_stage_removes_its_own_cases_and_keeps_all_columns(spark, training_
     assert_rows(encoded.select("doc_id", "ids"), [(doc_id, own) for (doc_id, _), own in zip(expected, ids)])
 
 
+def article(seed, copy=0):
+    """Eight lines of 40 words. A copy ends three of them with words of its own."""
+    lines = [prose(f"{seed} {no}", 40) for no in range(8)]
+    return "\n".join(f"{line} copy{copy}" if copy and no % 3 == 0 else line for no, line in enumerate(lines))
+
+
+def test_near_copies_go_although_line_dedup_has_shortened_them(spark, tmp_path):
+    copies = [(10 * group + copy, article(group, copy)) for group in (1, 2, 3) for copy in range(4)]
+    quoting = [(40 + at, f"{PASSAGE}\n{prose(at, 70)}") for at in range(3)]
+    alike_once_cut = [(50, prose("g", 30)), (51, f"{PASSAGE}\n{prose('g', 31)}")]
+    odd = [(60, None), (None, article(6)), (61, article(7)), (61, article(8)), copies[1]]
+    stored = write_tables(tmp_path, documents=copies + quoting + alike_once_cut + odd)
+    # As if it were toxic, the first of the third group is gone, and the next has to take its place.
+    docs = table_of(spark, "documents", [row for row in stored_rows(stored, "documents") if row[0] != 30])
+    shortened = write_scratch(corpus_pipeline.remove_repeated_lines(spark, docs, stored))
+    assert {11, 12, 13, 32, 51} <= {row[0] for row in rows(shortened)}
+    staying = {10, 20, 31, 40, 41, 42, 50, 60, 61, None}
+    kept = corpus_pipeline.remove_near_duplicates(spark, shortened, stored)
+    assert_rows(kept, [row for row in rows(shortened) if row[0] in staying])
+
+
+def test_stored_copies_say_nothing_about_other_texts_under_their_ids(spark, tmp_path):
+    stored = write_tables(tmp_path, documents=[(1, article(1)), (2, article(1, 1))])
+    others = [(1, article(2)), (2, article(3))]
+    kept = corpus_pipeline.remove_near_duplicates(spark, table_of(spark, "documents", others), stored)
+    assert_rows(kept.select("doc_id", "text"), others)
+
+
+def test_repeated_rows_are_each_encoded(spark, tmp_path):
+    docs = table_of(spark, "documents", [(1, PASSAGE), (1, PASSAGE), (1, ITEM)])
+    ids = BytePairCodec(WORD_VOCABULARY).encode(pa.array([PASSAGE, PASSAGE, ITEM])).to_pylist()
+    assert_rows(corpus_pipeline.encode(spark, docs, str(tmp_path)).select("doc_id", "ids"), [(1, own) for own in ids])
+
+
 def test_empty_tables_run_through(spark, tmp_path):
     assert rows(corpus_pipeline.run(spark, write_tables(tmp_path, documents=[], labels=[], benchmark=[]))) == []
