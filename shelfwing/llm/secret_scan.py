@@ -21,8 +21,25 @@ ALPHABET = string.ascii_letters + string.digits + "+/_-"
 N_STATES = len(ALPHABET) + 1
 
 SAMPLE_DOCUMENTS = 500
+
+# Under 1% of the long names in Python's common libraries reach this, and over 97% of keys of 20 characters or more.
 MIN_BITS = 16.0
 
+# Common words of program code, from which identifiers are made for training.
+CODE_WORDS = """
+    access add all api append args array async attribute auth base batch binary block buffer build by bytes cache
+    callback change check child class client close column compile config connection context convert copy count create
+    data debug decode default delete dict dtype dynamic empty enable encoding equal error event exception execute
+    exists expr factory fetch field file filter find fixed flag float for format frame from function get global graph
+    group handler hash helper host http id import index info init input int invalid is item iterator job join json key
+    label layout length level library limit list load lock logger lookup make mapping mask matrix max memory merge
+    message method min model module multi name new next node not null number object of offset open option output
+    overflow package params parser path pipeline policy prefix process property proxy query queue range raw read regex
+    remove request resolve response result row run safe schema search sequence set size skip socket source split sql
+    stack stream string subtype support symbol system table task thread timeout to token trace type unique unknown
+    update url user util value vector version view visit warning weight window with worker wrapper write zone
+""".split()
+
 # A token with fewer different characters, such as a ruled line, is not random whatever its transitions.
 MIN_DISTINCT_CHARACTERS = 6
 
@@ -92,21 +109,27 @@ def labelled_samples(documents: DataFrame, max_documents: int = SAMPLE_DOCUMENTS
     """Training strings for a corpus that has no labelled secrets, from at most ``max_documents`` texts.
 
     Every three words are written as an identifier in one of the usual styles, so that the corpus's own
-    languages count as ordinary, and a digest is written in one of the usual alphabets of keys.
+    languages count as ordinary, and a digest is written in one of the usual alphabets of keys. Every second
+    identifier takes its words from ``CODE_WORDS`` instead, since prose lacks many letter pairs of code.
     """
     texts = training_sample(documents.select(doc_id(), valid_text()), "doc_id", max_documents)
     words = F.regexp_extract_all("text", F.lit("(?<![A-Za-z0-9])[A-Za-z]++(?![0-9])"), 0)
     triples = "transform(sequence(1, size(words), 3), at -> slice(words, at, 3))"
+    picks = (F.pmod(F.hash("digest", F.lit(at)), F.lit(len(CODE_WORDS))) for at in range(3))
+    code_words = F.array(*(F.split(F.lit(" ".join(CODE_WORDS)), " ")[pick] for pick in picks))
     seeds = (
         texts.select("doc_id", words.alias("words"))
         .where("size(words) > 0")
         .selectExpr("doc_id", f"posexplode({triples}) AS (no, parts)")
         .selectExpr("no", "parts", "sha1(concat_ws(' ', doc_id, no, parts)) AS digest")
+        .withColumn("parts", F.when(F.col("no") % 2 == 0, F.col("parts")).otherwise(code_words))
+        .withColumn("humps", F.expr("replace(initcap(array_join(slice(parts, 2, 2), ' ')), ' ')"))
         .withColumn("coded", F.expr("left(base64(unhex(digest)), 26)"))
         .withColumn("plain", F.expr("translate(coded, '+/', '')"))
     )
-    identifier = """elt(no % 8 + 1, array_join(parts, '_'), array_join(parts, '-'), array_join(parts, '/'),
-        array_join(parts, ''), upper(array_join(parts, '_')), array_join(transform(parts, p -> initcap(p)), ''),
+    identifier = """elt(no % 11 + 1, array_join(parts, '_'), array_join(parts, '-'), array_join(parts, '/'),
+        array_join(parts, ''), upper(array_join(parts, '_')), concat(initcap(parts[0]), humps),
+        concat(lower(parts[0]), humps), concat(upper(left(parts[0], 4)), humps), concat('_', array_join(parts, '_')),
         concat(array_join(parts, '_'), no % 100), concat(parts[0], '-', 1990 + no % 41, '-', no % 29, '/', no))"""
     key = """elt(no % 7 + 1, digest, upper(digest), coded, translate(coded, '+/', '-_'),
         plain, upper(plain), lower(plain))"""
