@@ -2,7 +2,6 @@
 
 import random
 from contextlib import contextmanager
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -133,7 +132,7 @@ def test_a_stopped_index_update_leaves_the_old_or_the_new_index(spark, odd_dir,
     store.update(updates)
     assert data_files(tmp_path) == written
     assert_matches_sql(store.postings(), corpus_stores_sql.UPDATED_POSTINGS, odd_dir)
-    rewritten = pq.read_table(max(Path(store.table.path).iterdir()))["book"].to_pylist()
+    rewritten = pq.read_table(data_files(store.table.path)[-1].parent)["book"].to_pylist()
     assert set(rewritten) == {path.rsplit("/", 1)[-1] for _, path, *_ in TABLES["book_updates"]}
 
 
