@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwing.workspace import broadcast_if_small, checkpoint, core_count
+from shelfwing.workspace import broadcast_if_small, checkpoint, checkpoint_for_join, core_count
 
 ROWS_PER_PART = 1024
 PAIRS_PER_TASK = 5_000_000
@@ -19,7 +19,7 @@ def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "in
     The table is broadcast if it proves small. If not, storing it first leaves a plain shuffle on
     both sides, the only shape in which adaptive execution splits a hot key over several tasks.
     """
-    return rows.join(broadcast_if_small(checkpoint(table)), list(on), how)
+    return rows.join(checkpoint_for_join(table), list(on), how)
 
 
 def with_parts(rows: DataFrame, key: Sequence[str], member: str, limit: int) -> DataFrame:

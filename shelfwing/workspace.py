@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwing.sources.files import hadoop_path
@@ -86,10 +86,20 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
 
 
+def _total_bytes(*columns: str) -> Column:
+    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*columns)))), F.lit(0)).alias("n_bytes")
+
+
 def broadcast_if_small(frame: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
     """Mark ``frame`` for broadcast if it measures at most ``limit`` bytes; joins shuffle it if not."""
-    size = frame.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
-    return F.broadcast(frame) if size <= limit else frame
+    return F.broadcast(frame) if frame.select(_total_bytes("*")).first().n_bytes <= limit else frame
+
+
+def checkpoint_for_join(frame: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """``checkpoint`` and ``broadcast_if_small`` in one pass: the rows are measured while they are stored."""
+    size, quoted = Observation(), (f"`{name.replace('`', '``')}`" for name in frame.columns)
+    stored = checkpoint(frame.observe(size, _total_bytes(*quoted)))
+    return F.broadcast(stored) if size.get["n_bytes"] <= limit else stored
 
 
 def collect_values(frame: DataFrame, limit: int, what: str) -> list:
