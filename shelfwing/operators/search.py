@@ -42,25 +42,39 @@ def _searches(parsed: DataFrame) -> DataFrame:
     return parsed.where("n_terms > 0").select("search", "n_terms").distinct()
 
 
+def _floors(sums: DataFrame, k: int) -> DataFrame:
+    """Each ``search`` with a ``floor`` for its k-th score: the k-th best of its books' ``partial`` scores."""
+    ranked = top_per_group(sums, "search", [F.desc("partial"), "book"], k)
+    return ranked.where(f"rank = {k}").selectExpr("search", "partial AS floor")
+
+
+def _cuts(terms: DataFrame, k: int) -> DataFrame:
+    """The ``lightest`` weight to read in each list of a search, and the most that its ``unread`` weights add up to."""
+    sums = terms.selectExpr("search", "inline(head)").groupBy("search", "book").agg(F.expr("sum(n / length) partial"))
+    kth = "element_at(head, -1).n / element_at(head, -1).length AS kth"
+    ends = terms.selectExpr("search", "word", "head[0].n / head[0].length AS heaviest", kth)
+    whole_search = Window.partitionBy("search")
+    lightest = F.coalesce("floor", F.lit(0)) * F.col("kth") / F.sum("kth").over(whole_search) * SAFETY
+    shared = ends.join(_floors(sums, k).hint("merge"), "search", "left").withColumn("lightest", lightest)
+    unread = F.sum(F.least("lightest", "heaviest")).over(whole_search)
+    return shared.withColumn("unread", unread).where("lightest <= heaviest")
+
+
 def search_candidates(terms: DataFrame, postings: DataFrame, k: int) -> DataFrame:
     """For each ``search`` in ``terms``, which has its words' ``head``s, each ``book`` that may be in its top ``k``.
 
     The heads give a search a floor that its k-th score cannot be under. The floor is shared out among the words, and
-    a book that reaches it must reach the share of one of them. So only the heavy ends of the lists are candidates,
-    and those are no longer in a large corpus than in a small one.
+    a book that reaches it must reach the share of one of them. So only the heavy ends of the lists are read, and
+    those are no longer in a large corpus than in a small one. Their sums raise the floor, and a book stays only if
+    its unread weights could lift it that high (Cao and Wang, 2004). That leaves few even of a long pasted text.
     """
-    entries = terms.selectExpr("search", "inline(head)")
-    sums = entries.groupBy("search", "book").agg(F.expr("sum(n / length) AS floor"))
-    floors = top_per_group(sums, "search", [F.desc("floor"), "book"], k).where(f"rank = {k}").select("search", "floor")
-    kth = "element_at(head, -1).n / element_at(head, -1).length AS kth"
-    ends = terms.selectExpr("search", "word", "head[0].n / head[0].length AS heaviest", kth)
-    lightest = F.coalesce("floor", F.lit(0)) * F.col("kth") / F.sum("kth").over(Window.partitionBy("search")) * SAFETY
-    floored = ends.join(floors.hint("merge"), "search", "left")
-    cuts = floored.withColumn("lightest", lightest).where("lightest <= heaviest")
     bands = f"explode(sequence({band('heaviest')}, {band('lightest')})) AS band"
+    cuts = _cuts(terms, k).selectExpr("search", "word", "lightest", "unread", bands)
     banded = postings.selectExpr("word", "book", "n / length AS weight", f"{band('weight')} AS band")
-    met = look_up(banded, cuts.selectExpr("search", "word", "lightest", bands), ["word", "band"])
-    return met.where("weight >= lightest").select("search", "book").distinct()
+    met = look_up(banded, cuts, ["word", "band"]).where("weight >= lightest").groupBy("search", "book")
+    sums = checkpoint(met.agg(F.expr("sum(weight) AS partial"), F.expr("max(unread) + sum(weight - lightest) AS most")))
+    floored = look_up(sums, _floors(sums, k), ["search"], "left")
+    return floored.where(F.col("most") >= F.coalesce("floor", F.lit(0)) * SAFETY).select("search", "book")
 
 
 def ranked_books(requests: DataFrame, index: SearchIndex, k: int = 10) -> DataFrame:

@@ -223,6 +223,16 @@ def test_a_search_scores_a_falling_share_of_a_growing_corpus(spark):
     assert scored_share(20_000) < scored_share(200) / 20
 
 
+def test_a_long_search_keeps_its_best_books_and_few_others(spark):
+    terms = spark.range(200).selectExpr("0L AS search", "string(id) AS word")
+    weight = "1 + pmod(xxhash64(id), 50) AS n", "10000L AS length"
+    index = spark.range(200 * 500).selectExpr("string(id % 200) AS word", "string(id DIV 200) AS book", *weight)
+    candidates = search.search_candidates(terms.join(list_heads(index, 10), "word"), index, 10)
+    totals, kept = dict(rows(index.groupBy("book").sum("n"))), {book for _, book in rows(candidates)}
+    assert {book for book, total in totals.items() if total >= sorted(totals.values())[-10]} <= kept
+    assert len(kept) < 100
+
+
 def assert_best_values(frame, scores, k):
     """Rows of query, rank, match and value hold each query's ``k`` best values; ties may go either way."""
     found = rows(frame)
