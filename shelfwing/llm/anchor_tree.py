@@ -2,7 +2,8 @@
 
 By Cauchy and Schwarz, a candidate's scores with two anchors differ by at most the anchors' distance times its
 norm. The anchors are therefore visited along their minimum spanning tree. A child widens the bounds that its
-parent has, and scores again only the candidates whose bounds overlap one of its windows.
+parent has, and scores again only the candidates whose bounds overlap one of its windows. Candidates come in slabs,
+and a window that is full after one slab is narrowed to the scores that could still enter it.
 """
 
 from collections.abc import Iterator
@@ -18,6 +19,9 @@ LONG = np.iinfo(np.int64)
 # The bounds of one level of the tree are kept for this many cells at a time.
 CELLS_AT_ONCE = 2**18
 
+# The first slab has this many candidates, so that windows are narrowed early. Later ones double in size.
+FIRST_SLAB = 256
+
 # Scoring a cell on its own costs about as much as this many cells of a matrix product.
 CELLS_PER_SINGLE = 32
 
@@ -118,28 +122,52 @@ def _first_of_each_window(hits: np.ndarray, k: int) -> np.ndarray:
     return hits[np.arange(len(hits)) - np.repeat(starts, np.diff(starts, append=len(hits))) < k]
 
 
+def _among_best(rows: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """Which scores are among the best ``k`` of their row, ties going to the earlier. ``rows`` must ascend."""
+    sizes = np.bincount(rows)
+    filled = np.arange(max(sizes.max(), k)) < sizes[:, None]
+    table = np.full(filled.shape, LONG.min)
+    table[filled] = scores
+    kth = np.partition(table, -k, axis=1)[:, [-k]]
+    return ((table > kth) | (table == kth) & (np.cumsum(table == kth, axis=1) <= k))[filled]
+
+
+def _slabs(size: int, largest: int) -> Iterator[slice]:
+    start = 0
+    while start < size:
+        stop = start + min(max(start, FIRST_SLAB), largest)
+        yield slice(start, stop)
+        start = stop
+
+
+def _narrow(windows: np.ndarray, anchor_ids: np.ndarray, best: np.ndarray, k: int) -> None:
+    """Let each window that has ``k`` of the sorted ``best`` hits start at the score of the last of them."""
+    starts = run_starts(best[:, 0], best[:, 1])
+    anchor_id, window, _, score = best[starts[np.diff(starts, append=len(best)) == k] + k - 1].T
+    windows[anchor_ids.searchsorted(anchor_id), window, 0] = score
+
+
 def best_in_windows(anchors: Vectors, candidates: Vectors, windows: np.ndarray, k: int, same_label: bool) -> np.ndarray:
     """Rows of an anchor's id, its window's number, and the id and score of one of the window's best ``k``.
 
     Candidates must have the anchor's label or else another one, and a different id. Ties go to the smaller id.
     """
-    levels, best = spanning_levels(anchors), np.zeros((0, 4), np.int64)
-    slab_size = max(CELLS_AT_ONCE // max(len(level.members) for level in levels), 1)
-    for start in range(0, len(candidates.ids), slab_size):
-        slab, hits = candidates[start : start + slab_size], [best]
+    levels, windows, best = spanning_levels(anchors), windows.copy(), np.zeros((0, 4), np.int64)
+    largest_slab = max(CELLS_AT_ONCE // max(len(level.members) for level in levels), 1)
+    for some in _slabs(len(candidates.ids), largest_slab):
+        slab, hits = candidates[some], [best]
         for members, overlaps, scores in rescored_levels(anchors, levels, slab, windows):
             ids, own = anchors.ids[members], windows[members]
             allowed = overlaps & (scores >= own[:, :, 0].min(axis=1, keepdims=True)) & (ids[:, None] != slab.ids)
             allowed &= (anchors.labels[members, None] == slab.labels) == same_label
-            live = np.flatnonzero(allowed.any(axis=0))
-            allowed, scores = allowed[:, live], scores[:, live]
-            for number, (low, high) in enumerate(own.transpose(1, 2, 0)[..., None]):
-                inside = allowed & (scores >= low) & (scores <= high)
-                if len(live) > k:
-                    kth = np.partition(np.where(inside, scores, LONG.min), -k, axis=1)[:, [-k]]
-                    inside &= (scores > kth) | (scores == kth) & (np.cumsum(inside & (scores == kth), axis=1) <= k)
-                rows, columns = np.nonzero(inside)
-                found = ids[rows], np.full(len(rows), number), slab.ids[live[columns]], scores[rows, columns]
-                hits.append(np.column_stack(found))
+            rows, columns = np.nonzero(allowed)
+            found = scores[rows, columns]
+            for number, (low, high) in enumerate(own.transpose(1, 2, 0)):
+                inside = np.flatnonzero((found >= low[rows]) & (found <= high[rows]))
+                if len(inside) > k * len(members):
+                    inside = inside[_among_best(rows[inside], found[inside], k)]
+                hit = ids[rows[inside]], np.full(len(inside), number), slab.ids[columns[inside]], found[inside]
+                hits.append(np.column_stack(hit))
         best = _first_of_each_window(np.concatenate(hits), k)
+        _narrow(windows, anchors.ids, best, k)
     return best

@@ -3,6 +3,7 @@
 Blocks of anchors meet shards of candidates in tiles of bounded size, which ``anchor_tree`` searches. A first pass,
 in which only rows of one label meet, finds the positives. Each of these sets a window of scores for a second pass.
 A tile returns a few rows per window, so neither a large label nor many equal vectors weigh on one task.
+For the second pass, anchors that point the same way share a block, which keeps the edges of its tree short.
 """
 
 import math
@@ -18,9 +19,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfwing.llm.anchor_tree import LONG, Vectors, best_in_windows
 from shelfwing.llm.batches import list_offsets
-from shelfwing.operators.ranking import top_per_group
+from shelfwing.operators.ranking import top_per_group, with_ordinal
 from shelfwing.operators.skew import MAX_TASKS
-from shelfwing.workspace import broadcast_if_small, checkpoint, core_count, write_scratch
+from shelfwing.workspace import checkpoint_for_join, core_count, write_scratch
 
 ANCHOR_BLOCK = 4096
 SHARD_ROWS = 8192
@@ -65,19 +66,38 @@ def _search_tile(anchors: pa.Table, shard: pa.Table, k: int, same_label: bool) -
     return pa.table(list(hits.T), HITS)
 
 
+def close_blocks(anchors: DataFrame, size: int) -> tuple[DataFrame, int]:
+    """The anchors with their ``block``, and the number of blocks, which are equally full and hold at most ``size``.
+
+    Anchors are ordered by the places of their largest and smallest components, on which close vectors mostly agree.
+    """
+    places = ", ".join(f"array_position(vector, array_{end}(vector))" for end in ("max", "min"))
+    pointed = anchors.withColumn("direction", F.expr(f"array({places})"))
+    numbered, count = with_ordinal(pointed, ["direction", "label", "vec_id"], "block")
+    n_blocks = max(math.ceil(count / size), 1)
+    block = F.expr(f"block * {n_blocks} DIV {max(count, 1)}")
+    return numbered.withColumn("block", block).drop("direction"), n_blocks
+
+
 def _pools(
     anchors: DataFrame, rows: DataFrame, by_label: bool, anchor_block: int, shard_rows: int
 ) -> tuple[DataFrame, DataFrame, float]:
-    """Both sides with the ``pool`` in which they meet and its size in ``blocks`` and ``shards``; and the tiles."""
+    """Both sides with the ``pool`` in which they meet, its size in ``blocks`` and ``shards``, and their own ``block``
+    or ``shard``; and the number of tiles.
+    """
+
+    def dealt(side: DataFrame, part: str) -> DataFrame:
+        return side.withColumn(part, F.expr(f"pmod(xxhash64(vec_id), ceil({part}s))"))
+
     if not by_label:
-        blocks, shards = anchors.count() // anchor_block + 1, rows.count() // shard_rows + 1
+        (anchors, blocks), shards = close_blocks(anchors, anchor_block), rows.count() // shard_rows + 1
         shape = {"pool": F.lit(0), "blocks": F.lit(blocks), "shards": F.lit(shards)}
-        return anchors.withColumns(shape), rows.withColumns(shape), blocks * shards
+        return anchors.withColumns(shape), dealt(rows.withColumns(shape), "shard"), blocks * shards
     blocks = anchors.groupBy("label").agg((F.count("*") / anchor_block).alias("blocks"))
     shards = rows.groupBy("label").agg((F.count("*") / shard_rows).alias("shards"))
-    shapes = broadcast_if_small(checkpoint(blocks.join(shards, "label").withColumn("pool", F.col("label"))))
+    shapes = checkpoint_for_join(blocks.join(shards, "label").withColumn("pool", F.col("label")))
     n_tiles = shapes.selectExpr("coalesce(sum(ceil(blocks) * shards), 0)").first()[0]
-    return anchors.join(shapes, "label"), rows.join(shapes, "label"), n_tiles
+    return dealt(anchors.join(shapes, "label"), "block"), dealt(rows.join(shapes, "label"), "shard"), n_tiles
 
 
 def _search(
@@ -91,7 +111,6 @@ def _search(
         copies = side.selectExpr(
             "* EXCEPT (pool, blocks, shards)",
             f"pool AS {own}_pool",
-            f"pmod(xxhash64(vec_id), ceil({own}s)) AS {own}",
             f"explode(sequence(0L, ceil({other}s) - 1)) AS {other}",
         )
         tile = f"{own}_pool", "block", "shard"
@@ -136,7 +155,7 @@ def mine_negatives(
     )
     in_order = F.sort_array(F.collect_list(F.struct("window", rule.window("positive_score").alias("bounds"))))
     windows = positives.groupBy(F.col("anchor_id").alias("vec_id")).agg(in_order.bounds.alias("windows"))
-    negatives = search(write_scratch(anchors.join(windows, "vec_id")), rows, rule.n_negatives, same_label=False)
+    negatives = search(anchors.join(windows, "vec_id"), rows, rule.n_negatives, same_label=False)
     return negatives.join(positives, ["anchor_id", "window"]).selectExpr(
         "anchor_id", "positive_id", "rank", "vec_id AS negative_id", "positive_score", "score AS negative_score"
     )

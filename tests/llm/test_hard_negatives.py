@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwing.llm import anchor_tree, queries, queries_sql
 from shelfwing.llm.anchor_tree import LONG, Vectors, best_in_windows, rescored_levels, spanning_levels
-from shelfwing.llm.hard_negatives import MiningRule, mine_negatives
+from shelfwing.llm.hard_negatives import MiningRule, close_blocks, mine_negatives
 from tests.llm.support import arrow_rows, assert_agrees_with_sql
 from tests.support import assert_rows, plan_of, rows
 
@@ -78,6 +78,47 @@ def test_close_anchors_rescore_few_candidates_and_miss_none(monkeypatch):
         assert best_in_windows(anchors, candidates, windows, 3, same_label=False).tolist() == expected
 
 
+def test_full_windows_are_narrowed_so_that_bounds_also_prune_positives(monkeypatch):
+    anchors, candidates, wanted_cells, rescore = clustered(400, 1), clustered(4000, 2), [], anchor_tree._rescore
+    monkeypatch.setattr(anchor_tree, "_rescore", lambda *args: wanted_cells.append(args[2].sum()) or rescore(*args))
+    exact, alike = anchors.whole @ candidates.whole.T, anchors.labels[:, None] == candidates.labels
+    expected = [
+        [anchors.ids[row], 0, vec_id, -score]
+        for row in range(len(exact))
+        for score, vec_id in sorted(zip(-exact[row, alike[row]], candidates.ids[alike[row]]))[:3]
+    ]
+    unbounded = np.tile([LONG.min, LONG.max], (400, 1, 1))
+    assert best_in_windows(anchors, candidates, unbounded, 3, same_label=True).tolist() == expected
+    assert sum(wanted_cells) < 0.3 * exact.size and (unbounded[:, 0, 0] == LONG.min).all()
+
+
+@pytest.mark.parametrize("first_slab", [1, 7, 256])
+def test_ties_go_to_the_smaller_id_across_slabs(monkeypatch, first_slab):
+    monkeypatch.setattr(anchor_tree, "FIRST_SLAB", first_slab)
+    points = np.random.default_rng(4).integers(-1, 2, (300, 2))
+    both = Vectors.of(pa.table({"vec_id": range(300), "label": [0] * 300, "vector": list(points)}), 2)
+    expected = [
+        [row, 0, vec_id, -cost]
+        for row, scores in enumerate(points[:20] @ points.T)
+        for cost, vec_id in sorted((-score, at) for at, score in enumerate(scores) if at != row and score <= 1)[:4]
+    ]
+    assert best_in_windows(both[:20], both, np.tile([-2, 1], (20, 1, 1)), 4, same_label=True).tolist() == expected
+
+
+def test_blocks_of_close_anchors_have_shorter_trees_than_random_ones(spark):
+    anchors = clustered(400, 1)
+    frame = vectors_of(spark, zip(anchors.ids.tolist(), anchors.labels.tolist(), anchors.whole.tolist()))
+    blocked, n_blocks = close_blocks(frame.select("vec_id", "label", "vector"), 20)
+    blocks = np.array([block for _, block in sorted(rows(blocked.select("vec_id", "block")))])
+
+    def length_of_trees(blocks):
+        trees = (spanning_levels(anchors[blocks == block]) for block in range(n_blocks))
+        return sum(level.edges.sum() for levels in trees for level in levels[1:])
+
+    assert np.bincount(blocks).tolist() == [20] * 20
+    assert length_of_trees(blocks) < 0.3 * length_of_trees(np.random.default_rng(1).permutation(blocks))
+
+
 def test_odd_rows(spark):
     large = 2**31 + 1
     usable = [(0, 1, [5, 1]), (1, 1, [2]), (2, 2, [2, 0, 7]), (3, 2, []), (4, 1, [0, 0]), (5, 1, [-3]), (6, 7, [1])]
