@@ -28,6 +28,11 @@ def _ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def _require_verdict(verdict: str) -> None:
+    if verdict not in (ALLOW, BLOCK):
+        raise ValueError(f"a verdict is {ALLOW!r} or {BLOCK!r}, not {verdict!r}")
+
+
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """What follows the first ``://`` up to ``/``, with A-Z in lower case, and the rest up to ``?`` or ``#``.
 
@@ -59,7 +64,7 @@ class UrlRules:
             F.min(F.when(~F.col("verdict").isin(ALLOW, BLOCK), F.col("verdict"))),
         ).first()
         if unknown is not None:
-            raise ValueError(f"a verdict is {ALLOW!r} or {BLOCK!r}, not {unknown!r}")
+            _require_verdict(unknown)
 
     def _prefix(self, digest: Column) -> Column:
         return F.conv(F.substring(digest, 1, 2 * self._prefix_bytes), 16, 10).cast("bigint").alias("prefix")
@@ -97,8 +102,7 @@ class UrlRules:
         one, as for null and empty addresses, the rule is null and the verdict is ``default``. Addresses may be of
         any length. Repeated rows and all other columns stay, and an empty table stays empty.
         """
-        if default not in (ALLOW, BLOCK):
-            raise ValueError(f"the default verdict is {ALLOW!r} or {BLOCK!r}")
+        _require_verdict(default)
         host, path = host_and_path(F.col("url"))
         stem, winner = unused_name(pages, f"{output}_stem"), unused_name(pages, f"{output}_winner")
         keyed = pages.withColumn(stem, self._stem(host, path))
@@ -113,6 +117,15 @@ class UrlRules:
         return judged.withColumn(output, judgement).drop(stem, winner)
 
     def drop_blocked(self, pages: DataFrame, default: str = ALLOW) -> DataFrame:
-        """The rows that ``judge`` allows, with their own columns only."""
-        judgement = unused_name(pages, "judgement")
-        return self.judge(pages, default, judgement).where(F.col(judgement).verdict == ALLOW).drop(judgement)
+        """The rows that ``judge`` allows, with their own columns only.
+
+        Pages meet only the stems whose verdict is not the default. A broad rule that agrees with the default
+        therefore adds nothing to that table, and whole pages are shuffled only if the exceptions are many.
+        """
+        _require_verdict(default)
+        stem = unused_name(pages, "stem")
+        keyed = pages.withColumn(stem, self._stem(*host_and_path(F.col("url"))))
+        winners = self._winners(keyed.select(F.col(stem).alias("stem")).distinct())
+        exceptions = winners.where(F.col("winner.verdict") != default).select(F.col("stem").alias(stem))
+        kept = look_up(keyed, exceptions, [stem], "left_anti" if default == ALLOW else "left_semi")
+        return kept.drop(stem)

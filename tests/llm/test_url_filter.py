@@ -2,12 +2,14 @@
 
 import random
 import re
+from functools import partial
 
 import pytest
 
 from shelfwing import workspace
 from shelfwing.llm import queries, queries_sql
 from shelfwing.llm.url_filter import UrlRules
+from shelfwing.operators import skew
 from tests.llm.support import arrow_rows, assert_agrees_with_sql, table_of
 from tests.support import assert_rows, plan_of, rows
 
@@ -57,6 +59,17 @@ def test_many_rules_with_colliding_prefixes_or_without_broadcasts(spark, monkeyp
     assert ("Broadcast" in plan_of(judged)) == broadcast
 
 
+def test_a_broad_rule_that_agrees_with_the_default_shuffles_no_page(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(skew, "checkpoint_for_join", partial(workspace.checkpoint_for_join, limit=10_000))
+    rules = rules_of(session, [("org/", "allow"), ("7.org/", "block"), ("7.org/10", "allow")])
+    pages = session.range(2000).selectExpr("id", "IF(id > 0, concat('x://', id % 1000, '.org/', id), NULL) AS url")
+    kept = rules.drop_blocked(pages)
+    assert "hashpartitioning" in plan_of(rules.judge(pages)) and "hashpartitioning" not in plan_of(kept)
+    assert sorted(rows(kept.select("id"))) == [(at,) for at in range(2000) if at != 7]
+
+
 def test_odd_addresses(spark):
     urls = [None, "", "example.org/es/", "://", "x://org", "x://org/", "x://.org/?", "x://notorg/", "x://a.org:80/"]
     urls += ["HTTP://WWW.Example.ORG/en/12#/es/", "x://example.org/EN/1", "x://example.org?/es/", "x://É.İ.com/de/\n"]
@@ -81,5 +94,6 @@ def test_odd_rules_repeated_rows_and_clashing_columns(spark):
 
 def test_empty_tables(spark):
     assert rows(rules_of(spark, [("org/", "block")]).judge(pages_of(spark, []))) == []
+    assert rows(rules_of(spark, []).drop_blocked(pages_of(spark, []))) == []
     judged = rules_of(spark, []).judge(pages_of(spark, ["x://a.org/b"]))
     assert rows(judged.select("judgement.*")) == [("a.org", "/b", None, "allow")]
