@@ -17,8 +17,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-
-from shelfwing.llm.batches import Batches, covered, list_array, list_offsets, map_texts, offsets_of, text_chunks
+from pyspark.sql import functions as F
+
+from shelfwing.llm.batches import (
+    Batches,
+    covered,
+    flat_bytes,
+    list_array,
+    list_offsets,
+    map_texts,
+    offsets_of,
+    text_chunks,
+)
 from shelfwing.llm.documents import doc_id, valid_text
 from shelfwing.llm.suffixes import repeated_places, sorted_suffixes
 
@@ -28,6 +38,8 @@ RUNS = "array<struct<start: bigint, length: bigint, period: bigint>>"
 CHUNK_BYTES = 512 * 1024
 POSITIONS_PER_PAGE = 1024
 
+_IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+
 
 @dataclass(frozen=True)
 class LoopRule:
@@ -108,14 +120,48 @@ def _find_runs(symbols: np.ndarray, rule: LoopRule) -> np.ndarray:
     return runs[np.lexsort([runs[:, 2], runs[:, 0]])]
 
 
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The words of some texts in one array, where each text starts in it, and the text of each word."""
+    pieces = pc.ascii_split_whitespace(texts)
+    is_word = pc.binary_length(pieces.flatten()).to_numpy() > 0
+    offsets = offsets_of(is_word)[list_offsets(pieces)]
+    return pieces.flatten().filter(is_word), offsets, np.repeat(np.arange(len(texts)), np.diff(offsets))
+
+
+def _runs_and_kept(words: pa.Array, owners: np.ndarray, rule: LoopRule) -> tuple[np.ndarray, np.ndarray]:
+    """The starts, lengths and periods of all runs, and whether each word lies outside their repeats."""
+    runs = _find_runs(owners << 32 | words.dictionary_encode().indices.to_numpy(), rule).T
+    starts, lengths, periods = runs
+    return runs, ~covered(starts + periods, starts + lengths, len(words))
+
+
+def _without_words(texts: pa.Array, dropped: np.ndarray) -> pa.Array:
+    """The texts without some words, numbered through all, and the white space before each. None may be a first."""
+    data, offsets = flat_bytes(texts)
+    is_space = _IS_SPACE[data]
+    is_border = np.append(is_space, True)
+    is_border[offsets] = True
+    word_ends = np.flatnonzero(~is_space & is_border[1:]) + 1
+    stays = ~covered(word_ends[dropped - 1], word_ends[dropped], len(data))
+    buffers = pa.py_buffer(offsets_of(stays)[offsets]), pa.py_buffer(data[stays])
+    return pa.LargeStringArray.from_buffers(len(texts), *buffers).cast(texts.type)
+
+
+def _cut(batches: Batches, rule: LoopRule) -> Batches:
+    for batch in filter(len, batches):
+        shortened = []
+        for chunk in text_chunks([pa.record_batch({"text": batch["text"].fill_null("")})], limit=CHUNK_BYTES):
+            words, _, owners = _words(chunk["text"])
+            _, kept = _runs_and_kept(words, owners, rule)
+            shortened.append(chunk["text"] if kept.all() else _without_words(chunk["text"], np.flatnonzero(~kept)))
+        texts = pc.if_else(batch["text"].is_null(), batch["text"], pa.concat_arrays(shortened))
+        yield batch.set_column(batch.schema.get_field_index("text"), batch.schema.field("text"), texts)
+
+
 def _collapse(batches: Batches, rule: LoopRule) -> Batches:
     for chunk in text_chunks(batches, limit=CHUNK_BYTES):
-        pieces = pc.ascii_split_whitespace(chunk["text"])
-        is_word = pc.binary_length(pieces.flatten()).to_numpy() > 0
-        words, offsets = pieces.flatten().filter(is_word), offsets_of(is_word)[list_offsets(pieces)]
-        owners = np.repeat(np.arange(len(chunk)), np.diff(offsets))
-        starts, lengths, periods = _find_runs(owners << 32 | words.dictionary_encode().indices.to_numpy(), rule).T
-        kept = ~covered(starts + periods, starts + lengths, len(words))
+        words, offsets, owners = _words(chunk["text"])
+        (starts, lengths, periods), kept = _runs_and_kept(words, owners, rule)
         runs = pa.record_batch({"start": starts - offsets[owners[starts]], "length": lengths, "period": periods})
         yield pa.record_batch(
             {
@@ -140,3 +186,17 @@ def collapse_runs(documents: DataFrame, rule: LoopRule = LoopRule()) -> DataFram
     """
     schema = f"doc_id bigint, n_words bigint, n_dropped bigint, runs {RUNS}, collapsed string"
     return map_texts(documents.select(doc_id(), valid_text()), partial(_collapse, rule=rule), schema)
+
+
+def cut_loops(documents: DataFrame, rule: LoopRule = LoopRule()) -> DataFrame:
+    """All rows and columns of ``documents``, each ``text`` without the words that ``collapse_runs`` drops.
+
+    A word goes with the white space before it, and all other white space stays, so the result keeps its lines and
+    paragraphs and can feed later steps. Null and empty texts and those without a run are unchanged, except that bytes
+    which are not UTF-8 become U+FFFD. Texts may have any length, repeated rows stay, and so does an empty table.
+    Nothing is shuffled.
+    """
+    valid = documents.withColumn("text", F.make_valid_utf8("text"))
+    # Python gets the other columns under plain names, since Spark would take a dot for a field.
+    plain = valid.toDF(*(name if name == "text" else f"column{at}" for at, name in enumerate(valid.columns)))
+    return map_texts(plain, partial(_cut, rule=rule), plain.schema).toDF(*documents.columns)

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfwing.llm import periodic_runs, queries
-from shelfwing.llm.periodic_runs import LoopRule, collapse_runs
+from shelfwing.llm.periodic_runs import LoopRule, collapse_runs, cut_loops
 from tests.llm.support import prose, stored_rows, table_of
 from tests.support import assert_rows, plan_of, rows
 
@@ -35,6 +35,13 @@ def collapsed_plainly(doc_id, text, rule=LoopRule()):
     return doc_id, len(words), len(dropped), [dict(zip(("start", "length", "period"), run)) for run in runs], kept
 
 
+def cut_plainly(text):
+    runs = runs_plainly(words_of(text))
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    pieces = re.findall(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]*", text or "")
+    return text and "".join(piece for at, piece in enumerate(pieces) if at not in dropped)
+
+
 def reported_plainly(doc_id, text):
     _, n_words, n_dropped, runs, kept = collapsed_plainly(doc_id, text)
     runs = [tuple(run.values()) for run in runs]
@@ -65,6 +72,29 @@ def test_nested_loops_agree_with_trying_every_period(letters, min_words, min_rep
         assert collapsed_in_one_task(texts, rule) == [collapsed_plainly(*row, rule) for row in enumerate(texts)]
 
 
+@settings(deadline=None, max_examples=200)
+@given(st.lists(st.none() | LOOPS, min_size=1, max_size=4), st.integers(0, 99), st.sampled_from([9, 10_000]))
+def test_cutting_loops_keeps_all_other_white_space(letters, seed, chunk_bytes):
+    draw, gaps = random.Random(seed), [" ", " ", "\n", "\r\n\t", "\x0b\x0c"]
+    spaced = [text and "".join(f"{draw.choice(gaps)}{letter}é" for letter in text[:200]) for text in letters]
+    texts = [text and draw.choice([text, text.strip(), f"{text}\n"]) for text in spaced]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(periodic_runs, "CHUNK_BYTES", chunk_bytes)
+        (cut,) = periodic_runs._cut([pa.record_batch({"text": pa.array(texts, pa.string())})], LoopRule())
+    assert cut["text"].to_pylist() == [cut_plainly(text) for text in texts]
+
+
+def test_cut_documents_keep_their_rows_and_columns(spark):
+    looping = "Title\n\n" + "buy now\n" * 50_000 + "\n  The end.\n"
+    documents = [(1, None), (2, ""), (3, " \n"), (4, "a  a\ta"), (None, looping), (None, looping)]
+    frame = table_of(spark, "documents", documents).selectExpr("*", "array(doc_id) AS column0", "1.5 AS `x.y`")
+    cut, place = cut_loops(frame), frame.columns.index("text")
+    shortened = {looping: "Title\n\nbuy now\n\n  The end.\n"}
+    assert cut.dtypes == frame.dtypes
+    assert_rows(cut, [(*row[:place], shortened.get(row[place], row[place]), *row[place + 1 :]) for row in rows(frame)])
+    assert rows(cut_loops(table_of(spark, "documents", []))) == []
+
+
 def test_texts_that_are_dense_with_squares():
     fibonacci, draw = ["a", "ab"], random.Random(1)
     while len(fibonacci[-1]) < 900:
