@@ -62,7 +62,7 @@ def test_many_rules_with_colliding_prefixes_or_without_broadcasts(spark, monkeyp
 def test_a_broad_rule_that_agrees_with_the_default_shuffles_no_page(spark, monkeypatch):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    monkeypatch.setattr(skew, "checkpoint_for_join", partial(workspace.checkpoint_for_join, limit=10_000))
+    monkeypatch.setattr(skew, "broadcast_if_small", partial(workspace.broadcast_if_small, limit=10_000))
     rules = rules_of(session, [("org/", "allow"), ("7.org/", "block"), ("7.org/10", "allow")])
     pages = session.range(2000).selectExpr("id", "IF(id > 0, concat('x://', id % 1000, '.org/', id), NULL) AS url")
     kept = rules.drop_blocked(pages)
