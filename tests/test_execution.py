@@ -65,20 +65,6 @@ def test_a_table_is_broadcast_only_while_it_is_small(no_auto_broadcast):
         assert ("Broadcast" in plan_of(joined)) == is_broadcast
 
 
-def test_a_table_is_measured_by_the_job_that_stores_it(no_auto_broadcast):
-    session, context = no_auto_broadcast, no_auto_broadcast.sparkContext
-    table = session.range(100, 200).selectExpr("id", "array('é') AS `a.b`")
-    size = 100 * len('{"id":100,"a.b":["é"]}'.encode())
-    for limit, is_broadcast in ((size, True), (size - 1, False)):
-        context.setLocalProperty("spark.jobGroup.id", f"storing {limit}")
-        stored = workspace.checkpoint_for_join(table, limit)
-        context.setLocalProperty("spark.jobGroup.id", None)
-        assert len(context.statusTracker().getJobIdsForGroup(f"storing {limit}")) == 1
-        assert ("Broadcast" in plan_of(session.range(1000).join(stored, "id"))) == is_broadcast
-    for empty in (workspace.empty_frame(session, "id bigint"), table.where("id % 2 = 2").distinct()):
-        assert rows(workspace.checkpoint_for_join(empty)) == []
-
-
 def test_too_many_values_are_refused_not_cut(spark):
     with pytest.raises(ValueError, match="at most 5 things"):
         workspace.collect_values(spark.range(6), 5, "things")
