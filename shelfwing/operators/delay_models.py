@@ -1,6 +1,6 @@
 """Predicting delays for a year from the years before it."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfwing.functions.flights import percentage
 from shelfwing.operators.delays import added_counts, feed_flights, yearly_counts
-from shelfwing.workspace import checkpoint
+from shelfwing.workspace import checkpoint, scratch_path
 
 # What the risk model knows of a flight, all of it fixed before the flight leaves.
 RISK_FEATURES = {
@@ -48,8 +48,11 @@ def delay_risk(feed: DataFrame, year: int) -> DataFrame:
     regression = LogisticRegression(
         weightCol="count", regParam=PRIOR_PRECISION / n_flights, standardization=False, maxIter=30, tol=1e-3
     )
-    model = regression.fit(hasher.transform(cells.selectExpr("*", "double(delayed) AS label")))
-    scored = model.transform(hasher.transform(flights))
+    # A fresh model's training summary holds the session, which cannot be sent to tasks once it has observed
+    # metrics. A stored model has no summary.
+    path = scratch_path(feed.sparkSession, "delay-model")
+    regression.fit(hasher.transform(cells.selectExpr("*", "double(delayed) AS label"))).save(path)
+    scored = LogisticRegressionModel.load(path).transform(hasher.transform(flights))
     return scored.select("flight_id", "delayed", vector_to_array("probability")[1].alias("probability"))
 
 

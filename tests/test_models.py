@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from shelfwing.kernels import fitting
@@ -218,6 +219,12 @@ def test_predictions_ignore_the_outcomes_that_they_predict(spark, odd_dir):
     assert_rows(forecast(changed, 2008).drop("actual_pct"), rows(forecast(feed, 2008).drop("actual_pct")))
 
 
+def test_delay_risk_in_a_session_that_has_observed_metrics(spark, odd_dir):
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    assert len(rows(flight_feed.delay_risk_model(session, odd_dir))) == len(past_and_future(odd_dir)[1])
+
+
 def test_delay_risk_without_anything_to_learn_from(spark):
     flights = [(1, at(), at(), None, None, "A", None, 5), (2, at(9000), at(), None, None, "B", None, 0)]
     feed = frame_of(spark, "flights", flights)
