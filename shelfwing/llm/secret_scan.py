@@ -46,7 +46,7 @@ MIN_DISTINCT_CHARACTERS = 6
 
 @dataclass(frozen=True)
 class Shape:
-    """A kind of secret: group ``group`` of ``pattern``, which ends the match, if it is long enough."""
+    """A kind of secret: a match of ``pattern`` whose group ``group``, the secret itself, is long enough."""
 
     kind: str
     pattern: str
@@ -137,18 +137,21 @@ def labelled_samples(documents: DataFrame, max_documents: int = SAMPLE_DOCUMENTS
 
 
 def _matches(text: Column, shape: Shape, order: int) -> Column:
-    """A shape's matches, each with the ``advance`` in code points from the end of the one before."""
+    """A shape's matches, each with its ``size`` and the ``advance`` in code points from the end of the one before."""
+
+    def extent(match: Column, gap: Column) -> Column:
+        return F.struct(F.length(match).alias("size"), (F.length(gap) + F.length(match)).alias("advance"))
 
     def described(secrets: Column) -> Column:
         whole = F.regexp_extract_all(text, F.lit(shape.pattern), 0) if shape.group else secrets
-        advances = F.zip_with(
-            F.split(text, shape.pattern), whole, lambda gap, match: F.length(gap) + F.length(match)
-        )
+        gaps = F.slice(F.split(text, shape.pattern), 1, F.size(secrets))
         found = F.zip_with(
             secrets,
-            F.array_compact(advances),
-            lambda secret, advance: F.struct(
-                F.lit(order).alias("order"), secret.alias("secret"), advance.alias("advance")
+            F.zip_with(whole, gaps, extent),
+            lambda secret, match: F.struct(
+                F.lit(order).alias("order"),
+                secret.alias("secret"),
+                *(match[name].alias(name) for name in ("size", "advance")),
             ),
         )
         return F.when(F.size(secrets) > 0, found).otherwise(F.array())
@@ -165,6 +168,7 @@ def find_secrets(
     """``doc_id`` and ``spans`` for every row of ``documents``, repeated rows and null ids included.
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and the model's ``bits``.
+    It covers its whole match, so an assignment's starts at the keyword; ``bits`` judges the secret alone.
     Spans of the known shapes are leftmost and do not overlap within their kind. Kind ``random`` marks every
     long token that reaches ``min_bits``, whether or not a known shape covers it. Spans are ordered by
     start, then by kind as listed. Null and empty texts have none. Other columns are ignored.
@@ -180,7 +184,7 @@ def find_secrets(
         .select("doc_key", F.posexplode(all_matches).alias("no", "match"))
         .select("doc_key", "no", "match.*")
         .withColumn("bits", model.bits(secret))
-        .withColumns({"size": F.length(secret), "kept": long_enough & ((order < len(known_shapes)) | looks_random)})
+        .withColumn("kept", long_enough & ((order < len(known_shapes)) | looks_random))
         .drop("secret")
         .distinct()
     )
