@@ -5,53 +5,89 @@ from pyspark.sql import functions as F
 
 from shelfwing.functions import text
 from shelfwing.operators.ranking import top_per_group
-from shelfwing.operators.skew import look_up
-from shelfwing.workspace import checkpoint
+from shelfwing.operators.skew import look_up, tasks_for
+from shelfwing.operators.tokens import whole_documents
+from shelfwing.workspace import checkpoint, write_scratch
+
+WORDS_PER_PIECE = 4
 
 
 def word_positions(corpus: DataFrame) -> DataFrame:
     """For each split ``word`` of each file: its ``file_path``, ``book`` and ascending ``positions`` from 0."""
-    words = corpus.select("file_path", "book", F.posexplode(text.words("text")).alias("position", "word"))
+    texts = whole_documents(corpus, "file_path")
+    words = texts.select("file_path", "book", F.posexplode(text.words("text")).alias("position", "word"))
     return words.groupBy("word", "file_path", "book").agg(F.expr("sort_array(collect_list(position)) AS positions"))
 
 
+def _pieces(phrases: DataFrame) -> DataFrame:
+    """Each phrase as ``n_pieces`` runs of words, each ``piece`` at an ``offset``. The last two may overlap."""
+    last = f"greatest(size(words) - {WORDS_PER_PIECE}, 0)"
+    cut = phrases.selectExpr("*", f"array_union(sequence(0, {last}, {WORDS_PER_PIECE}), array({last})) AS offsets")
+    piece = f"struct(offset, array_join(slice(words, offset + 1, {WORDS_PER_PIECE}), ' '))"
+    pieces = f"inline(transform(offsets, offset -> {piece})) AS (offset, piece)"
+    return cut.selectExpr("phrase_id", "size(offsets) AS n_pieces", pieces)
+
+
+def _piece_positions(index: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Like the index, for each ``piece`` of several words.
+
+    The pieces' words are put back in order file by file, and each position looks up the few runs that start at it.
+    So the work follows the size of the index, however many pieces share a word.
+    """
+    lists = look_up(index, pieces.selectExpr("explode(split(piece, ' ')) AS word").distinct(), ["word"], "left_semi")
+    n_tasks = tasks_for(lists.selectExpr(f"sum(size(positions)) * {WORDS_PER_PIECE}").first()[0], index)
+    words = lists.repartition(n_tasks, "file_path").withColumn("at", F.explode(F.array_distinct("positions")))
+    in_order, steps = Window.partitionBy("file_path").orderBy("at"), range(1, WORDS_PER_PIECE)
+    ahead = {f"{name}{step}": F.lead(name, step).over(in_order) for name in ("word", "at") for step in steps}
+    names = ["word", *(f"word{step}" for step in steps)]
+    runs = [F.when(F.expr(f"at{step} = at + {step}"), F.concat_ws(" ", *names[: step + 1])) for step in steps]
+    starts = words.withColumns(ahead).select("file_path", "book", "at", F.explode(F.array(*runs)).alias("piece"))
+    found = look_up(starts, pieces, ["piece"], "left_semi").groupBy("piece", "file_path", "book")
+    return write_scratch(found.agg(F.collect_list("at").alias("positions")))
+
+
 def _continued(matches: DataFrame, terms: DataFrame, index: DataFrame, first: int, last: str) -> DataFrame:
-    """The ``starts`` at which the words of ``rarity`` ``first`` to ``last`` also stand in their places."""
+    """The ``starts`` at which the pieces of ``rarity`` ``first`` to ``last`` also stand in their places."""
     matches = checkpoint(matches)
-    wanted = terms.where(f"rarity BETWEEN {first} AND {last}").select("phrase_id", "word", "offset")
-    lists = look_up(index.drop("book"), wanted.select("word").distinct(), ["word"], "left_semi")
+    wanted = terms.where(f"rarity BETWEEN {first} AND {last}").select("phrase_id", "piece", "offset")
+    lists = look_up(index.drop("book"), wanted.select("piece").distinct(), ["piece"], "left_semi")
     fitting = (
         look_up(matches, wanted, ["phrase_id"])
-        .join(lists, ["word", "file_path"])
+        .join(lists.hint("merge"), ["piece", "file_path"])
         .withColumn("starts", F.expr("array_intersect(starts, transform(positions, at -> at - offset))"))
         .groupBy(matches.drop("starts").columns)
         .agg(F.expr("collect_list(starts) AS each"))
         .where(f"size(each) = {last} - {first} + 1")
     )
     common = fitting.selectExpr("* EXCEPT (each)", "reduce(each, each[0], (a, b) -> array_intersect(a, b)) AS starts")
-    return common.where("size(starts) > 0").unionByName(matches.where(f"n_words < {first}"))
+    return common.where("size(starts) > 0").unionByName(matches.where(f"n_pieces < {first}"))
 
 
 def phrase_books(requests: DataFrame, index: DataFrame, k: int = 10) -> DataFrame:
     """Each request's ``k`` books with the most matches of its words as a phrase, and the ``n_books`` with any.
 
-    ``index`` is stored ``word_positions``. A phrase is answered once however often it is asked. It starts
-    from the list of its rarest word, so a common word is looked up only in the files that are left.
+    ``index`` is stored ``word_positions``. A phrase is answered once however often it is asked. One of up to
+    ``WORDS_PER_PIECE`` words meets only the files that it stands in. A longer one starts from the files with its
+    rarest piece of that length, and its other pieces are looked up only in the files that are left.
     """
     parsed = requests.select("request_id", text.words("search_text").alias("words")).where("size(words) > 0")
     asked = checkpoint(parsed.distinct().withColumn("phrase_id", F.expr("unhex(md5(array_join(words, ' ')))")))
-    phrases = asked.select("phrase_id", "words").distinct()
-    terms = phrases.selectExpr("phrase_id", "size(words) AS n_words", "posexplode(words) AS (offset, word)")
-    counted = terms.join(index.groupBy("word").count(), "word", "left")
+    terms = checkpoint(_pieces(asked.select("phrase_id", "words").distinct()))
+    lists = _piece_positions(index, terms.where("contains(piece, ' ')").select("piece").distinct())
+    with_words = lists.unionByName(index.withColumnRenamed("word", "piece"))
+    short = look_up(with_words, terms.where("n_pieces = 1").select("piece", "phrase_id"), ["piece"])
+
+    counted = terms.where("n_pieces > 1").join(lists.groupBy("piece").count(), "piece", "left")
     rarity = F.row_number().over(Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset"))
     terms = checkpoint(counted.withColumn("rarity", rarity))
-
-    matches = look_up(index, terms.where("rarity = 1"), ["word"]).selectExpr(
-        "phrase_id", "n_words", "file_path", "book", "transform(positions, at -> at - offset) AS starts"
+    long = look_up(lists, terms.where("rarity = 1"), ["piece"]).selectExpr(
+        "phrase_id", "n_pieces", "file_path", "book", "transform(positions, at -> at - offset) AS starts"
     )
-    # Few files survive the second word, so all further words are looked up in one step.
-    matches = _continued(_continued(matches, terms, index, 2, "2"), terms, index, 3, "n_words")
-    books = checkpoint(matches.groupBy("phrase_id", "book").agg(F.expr("sum(size(starts)) AS n_matches")))
+    # Few files survive the second piece, so all further pieces are looked up in one step.
+    long = _continued(_continued(long, terms, lists, 2, "2"), terms, lists, 3, "n_pieces")
+
+    matches = long.select("phrase_id", "book", "starts").union(short.select("phrase_id", "book", "positions"))
+    books = write_scratch(matches.groupBy("phrase_id", "book").agg(F.expr("sum(size(starts)) AS n_matches")))
     best = top_per_group(books, "phrase_id", [F.desc("n_matches"), "book"], k)
     answers = best.join(books.groupBy("phrase_id").agg(F.count("*").alias("n_books")), "phrase_id")
     return look_up(asked, answers, ["phrase_id"]).select("request_id", "rank", "book", "n_matches", "n_books")

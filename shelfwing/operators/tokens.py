@@ -8,6 +8,7 @@ is the word's count. Tallies are meant to be aggregated, which Spark starts insi
 tokenise. A text without words leaves one tally of 0 for the null word, so that it is not lost.
 """
 
+import math
 from collections.abc import Collection, Mapping
 from functools import reduce
 
@@ -15,9 +16,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwing.functions import text
+from shelfwing.operators.skew import MAX_TASKS
+from shelfwing.workspace import core_count
 
 STOP_MODES = ("first_per_line", "all")
 
+TEXT_BYTES_PER_TASK = 8 * 1024**2
+MAX_GATHERED_BYTES = 64 * 1024**2
+
+
+def whole_documents(texts: DataFrame, key: str, max_bytes: int = MAX_GATHERED_BYTES) -> DataFrame:
+    """The texts in small tasks of whole documents, so that grouping by key and word neither shuffles nor spills.
+
+    If the rows of some document add up to more than ``max_bytes``, all rows are dealt out singly instead.
+    ``texts`` is read twice.
+    """
+    sizes = texts.groupBy(key).agg(F.sum(F.octet_length("text")).alias("_bytes"), F.count("*").alias("_rows"))
+    total, is_uneven = sizes.selectExpr("coalesce(sum(_bytes), 0)", f"any(_rows > 1 AND _bytes > {max_bytes})").first()
+    n_tasks = min(max(math.ceil(total / TEXT_BYTES_PER_TASK), core_count(texts)), MAX_TASKS)
+    return texts.repartition(n_tasks) if is_uneven else texts.repartition(n_tasks, key)
+
 
 def numbered_lines(texts: DataFrame, key: str = "file_path") -> DataFrame:
     """Each text's ``line`` and ``line_no`` from 1. A break at the very end starts no further line."""
