@@ -51,10 +51,14 @@ def _best_first(tile: Tile, scores: np.ndarray, cells: Cells) -> Cells:
     return _subset(cells, np.lexsort((np.maximum(a, b), np.minimum(a, b), -tile.residues(cells), -scores[cells])))
 
 
-def _best_of_each_row(scores: np.ndarray, k: int, tie_break: Callable[[Cells], np.ndarray]) -> Cells:
-    """Each row's ``k`` highest cells above 0; ties go to the higher ``tie_break``, then by name."""
+def best_of_each_row(
+    scores: np.ndarray, k: int, tie_break: Callable[[Cells], np.ndarray], floors: np.ndarray | float = 0.0
+) -> Cells:
+    """Each row's ``k`` highest cells above 0 that reach its floor; ties go by higher ``tie_break``, then name."""
     cut = max(scores.shape[1] - k, 0)
-    lowest = np.maximum(np.partition(scores, cut, axis=1)[:, cut], np.finfo(scores.dtype).tiny)
+    lowest = np.maximum(np.full(len(scores), np.finfo(scores.dtype).tiny), floors)
+    crowded = np.count_nonzero(scores >= lowest[:, None], axis=1) > k
+    lowest[crowded] = np.partition(scores[crowded], cut, axis=1)[:, cut]
     cells = np.nonzero(scores >= lowest[:, None])
     cells = _subset(cells, np.lexsort((-tie_break(cells), -scores[cells], cells[0])))
     place = np.arange(len(cells[0])) - np.searchsorted(cells[0], cells[0])
@@ -114,8 +118,7 @@ def best_matches(tile: Tile, fields: Sequence[str], k: int) -> Batches:
     """Each row's ``k`` best columns among those that score above 0 and at least the row's ``floor``."""
     scores = tile.scores()
     _clear_skipped(tile, scores)
-    cells = _best_of_each_row(scores, k, tile.residues)
-    cells = _subset(cells, scores[cells] >= tile.values("floor")[tile.rows[cells[0]]])
+    cells = best_of_each_row(scores, k, tile.residues, tile.values("floor")[tile.rows])
     return _scored(tile, scores, cells, fields, by_name=False)
 
 
@@ -181,5 +184,5 @@ def close_in_other_words(tile: Tile, fields: Sequence[str], k: int, max_overlap:
     overlap = shared / (tile.n_terms[tile.rows, None] + tile.n_terms[tile.columns] - shared)
     cosine[overlap > max_overlap] = 0
     _clear_skipped(tile, cosine)
-    cells = _best_of_each_row(cosine, k, lambda tied: -overlap[tied])
+    cells = best_of_each_row(cosine, k, lambda tied: -overlap[tied])
     return tile.describe(cells, fields, by_name=False, cosine=cosine[cells], word_overlap=overlap[cells])

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwing.kernels import pairs
+from shelfwing.kernels import leaders, pairs
 from shelfwing.operators import tiles
 from shelfwing.operators.copies import first_copies
 from shelfwing.operators.ranking import top_per_group
@@ -19,8 +19,8 @@ class Matcher:
     """Finds the ``k`` best-scoring books of a fixed set, for any number of batches of queries.
 
     Every query first meets the strongest block of books. The k-th score found there is its floor,
-    and it goes on only to the blocks that are strong enough to reach that floor. A tile hands on
-    at most ``k`` matches per query.
+    and it goes on only to the blocks that are strong enough to reach that floor. A task hands on
+    at most ``k`` matches per query, however many blocks it has met.
     """
 
     def __init__(self, books: DataFrame, k: int, block_size: int = BLOCK_SIZE):
@@ -58,7 +58,8 @@ class Matcher:
             # Measured in units of its own floor, every query needs a score of 1.
             scaled = floored.withColumn("strength", F.expr("strength / greatest(floor, 1e-100)"))
             rows = tiles.Blocks(checkpoint(scaled), self.block_size, cores // (self.books.count - 1))
-            rest = tiles.map_matches(rows, self.books, kernel, EXACT_SCORES, min_score=1, first_column=1)
+            sweep = partial(leaders.best_of_blocks, k=self.k)
+            rest = tiles.map_matches(rows, self.books, kernel, EXACT_SCORES, min_score=1, first_column=1, sweep=sweep)
             found = self._ranked(found.drop("rank").union(rest))
         return found.selectExpr("book_a AS query", "rank", "book_b AS book", "score")
 

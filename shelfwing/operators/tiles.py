@@ -10,6 +10,9 @@ vector to the tiles that its block takes part in, and a tile is one matrix produ
 * blocks run from strong to weak vectors, and a vector is not sent to tiles in which it cannot reach
   the score that is asked for.
 
+A copy of each vector per tile would grow with the square of the corpus. So where many blocks meet
+many others, they are stored once instead and the tasks read them from there; see ``sweeps``.
+
 A *placed* frame is a vector frame with each book's ``block`` and its ``reach``: the number of
 leading blocks on the other side that it has to meet.
 """
@@ -17,6 +20,7 @@ leading blocks on the other side that it has to meet.
 import math
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import accumulate
 
 import pyarrow as pa
@@ -24,9 +28,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfwing.kernels.blocks import Sweep, tile_by_tile
 from shelfwing.kernels.tile import BOTH, COLUMN, ROW, Kernel, Tile
 from shelfwing.operators.ranking import bigint_array
 from shelfwing.operators.skew import MAX_TASKS
+from shelfwing.operators.sweeps import map_stripes, stripe_count
 from shelfwing.workspace import broadcast_if_small, checkpoint, core_count
 
 # A full tile of 2048 x 2048 doubles takes 32 MB; a kernel holds a handful of such arrays.
@@ -34,6 +40,9 @@ BLOCK_SIZE = 2048
 # Where most cells leave the tile, writing them is the work, and smaller tiles share it more evenly.
 EMITTING_BLOCK_SIZE = 1024
 MIN_BLOCK_SIZE = 200
+# Up to so many copies per vector, one shuffle is quicker than storing the blocks.
+MAX_COPIES = 4
+TILES_PER_TASK = 8
 BANDS_PER_DOUBLING = 8
 # The first and the last band also hold all strengths beyond this and below its inverse.
 MAX_STRENGTH = 1e15
@@ -187,12 +196,28 @@ def map_pairs(blocks: Blocks, kernel: Kernel, schema: str, min_score: float = 0)
 
 
 def map_matches(
-    rows: Blocks, columns: Blocks, kernel: Kernel, schema: str, min_score: float = 0, first_column: int = 0
+    rows: Blocks,
+    columns: Blocks,
+    kernel: Kernel,
+    schema: str,
+    min_score: float = 0,
+    first_column: int = 0,
+    sweep: Sweep | None = None,
 ) -> DataFrame:
-    """Run ``kernel`` on the tiles that hold every row and column that can score ``min_score``."""
+    """Run ``kernel`` on the tiles that hold every row and column that can score ``min_score``.
+
+    ``sweep`` takes the kernel's place where a task meets many blocks, to reduce their results together.
+    """
     left, right = rows.placed(columns.reach(min_score)), columns.placed(rows.reach(min_score))
     right = right.where(F.col("strength") >= min_score / rows.strength_limits(0)[1])
-    return map_grid(left, right, kernel, schema, (rows.count, columns.count), first_column=first_column)
+    shape = (rows.count, columns.count)
+    if 2 * min(rows.count, columns.count - first_column) <= MAX_COPIES:
+        return map_grid(left, right, kernel, schema, shape, first_column=first_column)
+    left, right = left.where(f"reach > {first_column}"), right.where(f"block >= {first_column}")
+    if sweep:
+        return map_stripes(left, right, sweep, schema, shape)
+    n_stripes = stripe_count(left, shape, TILES_PER_TASK)
+    return map_stripes(left, right, partial(tile_by_tile, kernel=kernel), schema, shape, n_stripes)
 
 
 def map_pairs_involving(

@@ -96,3 +96,14 @@ def test_a_large_document_of_many_rows_is_not_gathered_in_one_task(spark):
     for max_bytes, n_tasks in ((1000, 1), (999, 4)):
         dealt = tokens.whole_documents(lines, "book", max_bytes)
         assert len(set(rows(dealt.selectExpr("spark_partition_id()")))) == n_tasks
+
+
+def test_cosine_neighbours_copy_no_vector_per_tile(vectors, assert_linear):
+    units = {size: tfidf_unit_vectors(books) for size, books in vectors.items()}
+    assert_linear(lambda size: neighbours.nearest_books(units[size], 2, block_size=BLOCK))
+
+
+def test_counts_are_matched_with_weights_across_stored_blocks(spark):
+    books = indexer_of(spark, WORDS).vectors(corpus_of(spark, texts_of(SMALL, 16)))
+    archive = weight_vectors(postings(books))
+    assert_rows(neighbours.Matcher(archive, 3, BLOCK).match(books), rows(neighbours.Matcher(archive, 3).match(books)))
