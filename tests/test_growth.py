@@ -107,3 +107,8 @@ def test_counts_are_matched_with_weights_across_stored_blocks(spark):
     books = indexer_of(spark, WORDS).vectors(corpus_of(spark, texts_of(SMALL, 16)))
     archive = weight_vectors(postings(books))
     assert_rows(neighbours.Matcher(archive, 3, BLOCK).match(books), rows(neighbours.Matcher(archive, 3).match(books)))
+
+
+def test_judging_rankings_shuffles_no_scores(vectors, assert_linear):
+    listed = {size: books.selectExpr("*", "right(book, 1) AS subject") for size, books in vectors.items()}
+    assert_linear(lambda size: evaluation.ranking_quality(listed[size], block_size=BLOCK))
