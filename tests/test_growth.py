@@ -112,3 +112,9 @@ def test_counts_are_matched_with_weights_across_stored_blocks(spark):
 def test_judging_rankings_shuffles_no_scores(vectors, assert_linear):
     listed = {size: books.selectExpr("*", "right(book, 1) AS subject") for size, books in vectors.items()}
     assert_linear(lambda size: evaluation.ranking_quality(listed[size], block_size=BLOCK))
+
+
+def test_nearest_books_of_equal_strength_copy_no_vector_per_tile(vectors, assert_linear):
+    assert_linear(lambda size: neighbours.nearest_books(vectors[size], 2, block_size=BLOCK))
+    scores = brute_force.pair_scores(brute_force.weights_of(brute_force.split_counts(texts_of(SMALL, 12)), WORDS))
+    assert_rows(neighbours.nearest_books(vectors[SMALL], 2, block_size=7), brute_force.nearest(scores, 2))
