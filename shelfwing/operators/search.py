@@ -5,20 +5,26 @@ terms are one *search*, which is answered once however popular it is.
 """
 
 import math
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwing.functions import text
+from shelfwing.kernels.blocks import Sweep
+from shelfwing.kernels.searches import best_books
+from shelfwing.operators import similarity
 from shelfwing.operators.ranking import top_per_group, with_ordinal
 from shelfwing.operators.skew import look_up
-from shelfwing.operators.tiles import SAFETY, band
+from shelfwing.operators.sweeps import map_stripes
+from shelfwing.operators.tiles import BLOCK_SIZE, SAFETY
 from shelfwing.operators.vectors import with_terms
 from shelfwing.sources.search_index import SearchIndex, best_first
 from shelfwing.workspace import checkpoint
 
 # The capacity of one of Spark's bitmaps.
 BOOKS_PER_BITMAP = 32_768
+TERMS_PER_BLOCK = 16_384
 
 
 def _parsed_requests(requests: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -48,33 +54,28 @@ def _floors(sums: DataFrame, k: int) -> DataFrame:
     return ranked.where(f"rank = {k}").selectExpr("search", "partial AS floor")
 
 
-def _cuts(terms: DataFrame, k: int) -> DataFrame:
-    """The ``lightest`` weight to read in each list of a search, and the most that its ``unread`` weights add up to."""
-    sums = terms.selectExpr("search", "inline(head)").groupBy("search", "book").agg(F.expr("sum(n / length) partial"))
-    kth = "element_at(head, -1).n / element_at(head, -1).length AS kth"
-    ends = terms.selectExpr("search", "word", "head[0].n / head[0].length AS heaviest", kth)
-    whole_search = Window.partitionBy("search")
-    lightest = F.coalesce("floor", F.lit(0)) * F.col("kth") / F.sum("kth").over(whole_search) * SAFETY
-    shared = ends.join(_floors(sums, k).hint("merge"), "search", "left").withColumn("lightest", lightest)
-    unread = F.sum(F.least("lightest", "heaviest")).over(whole_search)
-    return shared.withColumn("unread", unread).where("lightest <= heaviest")
-
-
-def search_candidates(terms: DataFrame, postings: DataFrame, k: int) -> DataFrame:
-    """For each ``search`` in ``terms``, which has its words' ``head``s, each ``book`` that may be in its top ``k``.
-
-    The heads give a search a floor that its k-th score cannot be under. The floor is shared out among the words, and
-    a book that reaches it must reach the share of one of them. So only the heavy ends of the lists are read, and
-    those are no longer in a large corpus than in a small one. Their sums raise the floor, and a book stays only if
-    its unread weights could lift it that high (Cao and Wang, 2004). That leaves few even of a long pasted text.
+def _map_shards(terms: DataFrame, postings: DataFrame, sweep: Sweep, schema: str, books_per_shard: int) -> DataFrame:
+    """Run ``sweep`` on blocks of whole searches against shards of whole books. Both sides are read twice."""
+    n_blocks = max(math.ceil(terms.count() / TERMS_PER_BLOCK), 1)
+    n_shards = max(math.ceil(postings.agg(F.approx_count_distinct("book")).first()[0] / books_per_shard), 1)
+    rows = terms.selectExpr("*", f"int(pmod(xxhash64(search), {n_blocks})) AS block", f"{n_shards} AS reach")
+    columns = postings.selectExpr("*", f"int(pmod(xxhash64(book), {n_shards})) AS block", f"{n_blocks} AS reach")
+    return map_stripes(rows, columns, sweep, schema, (n_blocks, n_shards))
+
+
+def search_candidates(terms: DataFrame, postings: DataFrame, k: int, books_per_shard: int = BLOCK_SIZE) -> DataFrame:
+    """For each ``search`` in ``terms``, which has its words' ``head``s, each ``book`` of its top ``k``.
+
+    The heads give a search a floor that its k-th score cannot be under. It then sums its words' lists in those shards
+    of books whose heaviest weights can reach the floor, which rises with what is found. Only a task's best ``k``
+    leave it, so what is shuffled grows with the searches plus the postings, not with their product.
     """
-    bands = f"explode(sequence({band('heaviest')}, {band('lightest')})) AS band"
-    cuts = _cuts(terms, k).selectExpr("search", "word", "lightest", "unread", bands)
-    banded = postings.selectExpr("word", "book", "n / length AS weight", f"{band('weight')} AS band")
-    met = look_up(banded, cuts, ["word", "band"]).where("weight >= lightest").groupBy("search", "book")
-    sums = checkpoint(met.agg(F.expr("sum(weight) AS partial"), F.expr("max(unread) + sum(weight - lightest) AS most")))
-    floored = look_up(sums, _floors(sums, k), ["search"], "left")
-    return floored.where(F.col("most") >= F.coalesce("floor", F.lit(0)) * SAFETY).select("search", "book")
+    sums = terms.selectExpr("search", "inline(head)").groupBy("search", "book").agg(F.expr("sum(n / length) partial"))
+    floored = terms.join(_floors(sums, k).hint("merge"), "search", "left")
+    asked = checkpoint(floored.selectExpr("search", "word", f"coalesce(floor, 0) * {SAFETY}D AS floor"))
+    schema = f"book_a {dict(asked.dtypes)['search']}, book_b string, score double, residue double"
+    found = _map_shards(asked, postings, partial(best_books, k=k), schema, books_per_shard)
+    return top_per_group(found, "book_a", similarity.best_first(), k).selectExpr("book_a AS search", "book_b AS book")
 
 
 def ranked_books(requests: DataFrame, index: SearchIndex, k: int = 10) -> DataFrame:

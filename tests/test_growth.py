@@ -118,3 +118,20 @@ def test_nearest_books_of_equal_strength_copy_no_vector_per_tile(vectors, assert
     assert_linear(lambda size: neighbours.nearest_books(vectors[size], 2, block_size=BLOCK))
     scores = brute_force.pair_scores(brute_force.weights_of(brute_force.split_counts(texts_of(SMALL, 12)), WORDS))
     assert_rows(neighbours.nearest_books(vectors[SMALL], 2, block_size=7), brute_force.nearest(scores, 2))
+
+
+def test_ranked_searches_shuffle_no_row_per_search_and_book(spark, tmp_path, vectors, assert_linear):
+    indexes = {size: SearchIndex.build(books, f"{tmp_path}/{size}") for size, books in vectors.items()}
+    assert_linear(lambda size: search.ranked_books(requests_of(spark, texts_of(size, 6).values()), indexes[size], 2))
+
+
+def test_ranked_searches_break_ties_by_name_across_shards(spark, vectors, monkeypatch):
+    monkeypatch.setattr(search, "TERMS_PER_BLOCK", 100)
+    asked = [set(text.split()) for n_words in (2, 3, 9, 30) for text in texts_of(6, n_words).values()]
+    terms = spark.createDataFrame([(number, word) for number, words in enumerate(asked) for word in words])
+    index, expected = vectors[SMALL].selectExpr("book", "length", "inline(terms)"), []
+    for number, words in enumerate(asked):
+        sums = [(-sum(word in words for word in text.split()), book) for book, text in texts_of(SMALL, 12).items()]
+        expected += [(number, book) for total, book in sorted(sums)[:3] if total]
+    with_heads = terms.toDF("search", "word").join(list_heads(index, 3), "word")
+    assert_rows(search.search_candidates(with_heads, index, 3, books_per_shard=7), expected)
