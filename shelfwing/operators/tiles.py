@@ -192,7 +192,11 @@ def triangle_blocks(vectors: DataFrame, block_size: int = BLOCK_SIZE) -> Blocks:
 
 def map_pairs(blocks: Blocks, kernel: Kernel, schema: str, min_score: float = 0) -> DataFrame:
     """Run ``kernel`` on the tiles that hold every pair of one corpus that can score ``min_score``."""
-    return map_triangle(blocks.placed(blocks.reach(min_score)), kernel, schema, math.comb(blocks.count + 1, 2))
+    placed, shape = blocks.placed(blocks.reach(min_score)), (blocks.count, blocks.count)
+    if blocks.count <= MAX_COPIES:
+        return map_triangle(placed, kernel, schema, math.comb(blocks.count + 1, 2))
+    sweep = partial(tile_by_tile, kernel=kernel, symmetric=True)
+    return map_stripes(placed, None, sweep, schema, shape, stripe_count(placed, shape, TILES_PER_TASK))
 
 
 def map_matches(

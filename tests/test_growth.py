@@ -135,3 +135,7 @@ def test_ranked_searches_break_ties_by_name_across_shards(spark, vectors, monkey
         expected += [(number, book) for total, book in sorted(sums)[:3] if total]
     with_heads = terms.toDF("search", "word").join(list_heads(index, 3), "word")
     assert_rows(search.search_candidates(with_heads, index, 3, books_per_shard=7), expected)
+
+
+def test_pairs_over_a_threshold_copy_no_vector_per_tile(vectors, assert_linear):
+    assert_linear(lambda size: similarity.pair_scores(vectors[size], 0.06, block_size=BLOCK))
