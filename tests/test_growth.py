@@ -139,3 +139,7 @@ def test_ranked_searches_break_ties_by_name_across_shards(spark, vectors, monkey
 
 def test_pairs_over_a_threshold_copy_no_vector_per_tile(vectors, assert_linear):
     assert_linear(lambda size: similarity.pair_scores(vectors[size], 0.06, block_size=BLOCK))
+
+
+def test_likely_nearest_books_copy_no_vector_per_tile(vectors, assert_linear):
+    assert_linear(lambda size: approximate.likely_nearest_books(vectors[size], 2, n_probes=BLOCK, block_size=BLOCK))
