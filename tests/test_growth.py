@@ -143,3 +143,12 @@ def test_pairs_over_a_threshold_copy_no_vector_per_tile(vectors, assert_linear):
 
 def test_likely_nearest_books_copy_no_vector_per_tile(vectors, assert_linear):
     assert_linear(lambda size: approximate.likely_nearest_books(vectors[size], 2, n_probes=BLOCK, block_size=BLOCK))
+
+
+def test_indexing_documents_shuffles_no_counts_of_words_outside_the_vocabulary(spark, tmp_path, shuffled):
+    texts = [(number, " ".join(["cat"] * 10 + WORDS)) for number in range(SMALL)]
+    documents = frame_of(spark, "documents", [*texts, (0, "cat " * 50)])
+    n_rows = shuffled(lambda: indexing.index_documents(documents, "doc_id", [], f"{tmp_path}/index", size=1))
+    assert n_rows < SMALL * len(WORDS) / 4
+    expected = [("cat", 0, 60, 0.6), *(("cat", number, 10, 0.2) for number in range(1, SMALL))]
+    assert_rows(spark.read.parquet(f"{tmp_path}/index/postings"), expected)
