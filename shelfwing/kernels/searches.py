@@ -71,3 +71,16 @@ def best_books(terms: pa.Table, shards: Iterator[pa.Table], fields: Sequence[str
             row, column, *measures = _best_sums(sums, lengths, leaders.floors[step], k)
             leaders.add([pa.record_batch([searches.names.take(step[row]), books.take(column), *measures], fields)])
     return leaders.best()
+
+
+def count_holders(terms: pa.Table, shards: Iterator[pa.Table], fields: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Each search with the number of books that hold all of its words, if there are any."""
+    searches = Searches(terms)
+    n_books = np.zeros(len(searches.names), np.int64)
+    for postings in shards:
+        (word, book), books = searches.cells(postings)
+        bitmaps = np.zeros((len(searches.words) + 1, len(books) // 64 + 1), np.uint64)
+        np.bitwise_or.at(bitmaps, (word, book // 64), np.uint64(1) << (book % 64).astype(np.uint64))
+        for step, common in searches.combine(bitmaps, np.bitwise_and, np.arange(len(n_books))):
+            n_books[step] += np.bitwise_count(common).sum(axis=1, dtype=np.int64)
+    yield pa.record_batch([searches.names, n_books], fields).filter(n_books > 0)

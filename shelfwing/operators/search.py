@@ -12,18 +12,17 @@ from pyspark.sql import functions as F
 
 from shelfwing.functions import text
 from shelfwing.kernels.blocks import Sweep
-from shelfwing.kernels.searches import best_books
+from shelfwing.kernels.searches import best_books, count_holders
 from shelfwing.operators import similarity
-from shelfwing.operators.ranking import top_per_group, with_ordinal
+from shelfwing.operators.ranking import top_per_group
 from shelfwing.operators.skew import look_up
 from shelfwing.operators.sweeps import map_stripes
 from shelfwing.operators.tiles import BLOCK_SIZE, SAFETY
-from shelfwing.operators.vectors import with_terms
 from shelfwing.sources.search_index import SearchIndex, best_first
 from shelfwing.workspace import checkpoint
 
-# The capacity of one of Spark's bitmaps.
-BOOKS_PER_BITMAP = 32_768
+# A task holds the postings and bitmaps of so many books at a time.
+BOOKS_PER_BITMAP = 4096
 TERMS_PER_BLOCK = 16_384
 
 
@@ -44,10 +43,6 @@ def _parsed_requests(requests: DataFrame, vocabulary: DataFrame) -> DataFrame:
     )
 
 
-def _searches(parsed: DataFrame) -> DataFrame:
-    return parsed.where("n_terms > 0").select("search", "n_terms").distinct()
-
-
 def _floors(sums: DataFrame, k: int) -> DataFrame:
     """Each ``search`` with a ``floor`` for its k-th score: the k-th best of its books' ``partial`` scores."""
     ranked = top_per_group(sums, "search", [F.desc("partial"), "book"], k)
@@ -107,24 +102,17 @@ def books_with_all_terms(
 ) -> DataFrame:
     """For each request, the number of books that hold every one of its terms; 0 without terms.
 
-    Posting lists become bitmaps, so a search costs one row per term and bitmap instead of one row
-    per posting.
+    Posting lists become bitmaps, one shard of books at a time. A task intersects them for a block of
+    searches and hands on only the counts, so no bitmap is copied per search.
     """
-    parsed = _parsed_requests(requests, vocabulary)
-    books, n_books = with_ordinal(with_terms(vectors).selectExpr("book", "terms.word AS words"), ["book"], "ord")
-    bits = books.selectExpr("explode(words) AS word", f"ord DIV {books_per_bitmap} AS shelf", "ord")
-    bitmaps = bits.groupBy("word", "shelf").agg(F.expr(f"bitmap_construct_agg(ord % {books_per_bitmap}) AS books"))
-
-    last_shelf = max(math.ceil(n_books / books_per_bitmap) - 1, 0)
-    visits = _searches(parsed).selectExpr("*", f"explode(sequence(0L, {last_shelf}L)) AS shelf")
-    terms = visits.repartition("search", "shelf").selectExpr("*", "explode(split(search, ' ')) AS word")
-    common = (
-        look_up(terms, bitmaps, ["word", "shelf"])
-        .groupBy("search", "shelf", "n_terms")
-        .agg(F.expr("IF(count(*) = n_terms, bitmap_count(bitmap_and_agg(books)), 0) AS n_books"))
-    )
-    answers = common.groupBy("search").agg(F.sum("n_books").alias("n_books"))
-    return look_up(parsed, answers, ["search"], "left").selectExpr(
+    # A pasted text makes a long search, so its terms know it by a digest.
+    parsed = _parsed_requests(requests, vocabulary).withColumn("digest", F.expr("unhex(sha2(search, 256))"))
+    searches = checkpoint(parsed.where("n_terms > 0").select("digest", "search").distinct())
+    terms = searches.selectExpr("digest", "explode(split(search, ' '))").toDF("search", "word")
+    postings = vectors.selectExpr("book", "explode(terms.word) AS word")
+    common = _map_shards(terms, postings, count_holders, "digest binary, n_books bigint", books_per_bitmap)
+    answers = common.groupBy("digest").agg(F.sum("n_books").alias("n_books"))
+    return look_up(parsed, answers, ["digest"], "left").selectExpr(
         "request_id", "n_terms", "n_unknown", "coalesce(n_books, 0) AS n_books"
     )
 

@@ -152,3 +152,11 @@ def test_indexing_documents_shuffles_no_counts_of_words_outside_the_vocabulary(s
     assert n_rows < SMALL * len(WORDS) / 4
     expected = [("cat", 0, 60, 0.6), *(("cat", number, 10, 0.2) for number in range(1, SMALL))]
     assert_rows(spark.read.parquet(f"{tmp_path}/index/postings"), expected)
+
+
+def test_searches_for_all_words_make_no_row_per_search_and_bitmap(spark, vectors, assert_linear):
+    def job(size):
+        requests, vocabulary = requests_of(spark, texts_of(size, 3).values()), indexer_of(spark, WORDS).vocabulary
+        return search.books_with_all_terms(requests, vectors[size], vocabulary, books_per_bitmap=10)
+
+    assert_linear(job)
