term_counts_two_corpora: count words in small tasks of whole documents

Symptom: A task held every (document, word) of its scan split, and the next stage a whole shuffle partition of them, so large splits and large tables overflow memory and spill.
Evidence: On 0.54 GB the scan tasks peaked at 319 MB and the summing tasks at 168 MB; 76 million count rows were shuffled and almost none of them merged.
Fix: Deal the texts by document into tasks of about 4 MB, whose number follows the measured text, and finish the counts there. Documents of many rows that would overfill a task are still summed across their scan tasks. Measuring costs one more scan.
Effect: at 1 GB of input CPU 1037 -> 734 s, shuffle 4.58 -> 3.32 GB, spill 1.88 -> 0.00 GB, read 1.24 -> 2.47 GB, longest task 46 -> 5 s, peak JVM execution memory of a task 839 -> 169 MB; at 6 GB of input CPU 5790 -> 3509 s, shuffle 18.56 -> 8.91 GB, spill 13.81 -> 0.00 GB, read 7.49 -> 14.97 GB, longest task 73 -> 4 s, peak JVM execution memory of a task 940 -> 237 MB; with hot keys, at 1 GB of input CPU 436 -> 456 s, shuffle 1.91 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.89 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 403 -> 101 MB.

@@ -17,12 +17,22 @@ from pyspark.sql import functions as F
 
 from shelfwing.functions import text
 from shelfwing.operators.skew import MAX_TASKS
-from shelfwing.workspace import core_count
+from shelfwing.workspace import broadcast_if_small, checkpoint, core_count
 
 STOP_MODES = ("first_per_line", "all")
 
 TEXT_BYTES_PER_TASK = 8 * 1024**2
 MAX_GATHERED_BYTES = 64 * 1024**2
+# A task that counts holds each document's distinct words twice, at about 100 bytes for a word of a few letters.
+COUNTED_BYTES_PER_TASK = 4 * 1024**2
+
+
+def _document_sizes(texts: DataFrame, key: str) -> DataFrame:
+    return texts.groupBy(key).agg(F.sum(F.octet_length("text")).alias("_bytes"), F.count("*").alias("_rows"))
+
+
+def _task_count(texts: DataFrame, n_bytes: int, bytes_per_task: int) -> int:
+    return min(max(math.ceil(n_bytes / bytes_per_task), core_count(texts)), MAX_TASKS)
 
 
 def whole_documents(texts: DataFrame, key: str, max_bytes: int = MAX_GATHERED_BYTES) -> DataFrame:
@@ -31,12 +41,31 @@ def whole_documents(texts: DataFrame, key: str, max_bytes: int = MAX_GATHERED_BY
     If the rows of some document add up to more than ``max_bytes``, all rows are dealt out singly instead.
     ``texts`` is read twice.
     """
-    sizes = texts.groupBy(key).agg(F.sum(F.octet_length("text")).alias("_bytes"), F.count("*").alias("_rows"))
+    sizes = _document_sizes(texts, key)
     total, is_uneven = sizes.selectExpr("coalesce(sum(_bytes), 0)", f"any(_rows > 1 AND _bytes > {max_bytes})").first()
-    n_tasks = min(max(math.ceil(total / TEXT_BYTES_PER_TASK), core_count(texts)), MAX_TASKS)
+    n_tasks = _task_count(texts, total, TEXT_BYTES_PER_TASK)
     return texts.repartition(n_tasks) if is_uneven else texts.repartition(n_tasks, key)
 
 
+def parts_to_count(texts: DataFrame, key: str, bytes_per_task: int = COUNTED_BYTES_PER_TASK) -> list[DataFrame]:
+    """The texts as one or two frames that share no document, each laid out for counting all of its words.
+
+    The first has whole documents in small tasks, which finish their counts without a further shuffle. Documents
+    of several rows that would overfill a task form a second frame, whose rows stay where they are. ``texts`` is
+    read twice, or four times if there are such documents.
+    """
+    is_large = f"_rows > 1 AND _bytes > {bytes_per_task}"
+    sizes = _document_sizes(texts, key)
+    total, has_large = sizes.selectExpr(f"coalesce(sum(IF({is_large}, 0, _bytes)), 0)", f"any({is_large})").first()
+    n_tasks = _task_count(texts, total, bytes_per_task)
+    if not has_large:
+        return [texts.repartition(n_tasks, key)]
+    large = broadcast_if_small(checkpoint(sizes.where(is_large).select(F.col(key).alias("_large"))))
+    is_listed = F.col(key).eqNullSafe(F.col("_large"))
+    others = texts.join(large, is_listed, "left_anti")
+    return [others.repartition(n_tasks, key), texts.join(large, is_listed, "left_semi")]
+
+
 def numbered_lines(texts: DataFrame, key: str = "file_path") -> DataFrame:
     """Each text's ``line`` and ``line_no`` from 1. A break at the very end starts no further line."""
     pieces = texts.select(key, text.lines("text").alias("lines")).withColumn("n_pieces", F.size("lines"))

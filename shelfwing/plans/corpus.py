@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,6 +80,12 @@ def describe_corpus(
     write_forward_index(corpus, f"{output}/forward_index", overwrite, words_per_record)
 
 
+def strip_counts(texts: DataFrame, key: str = "book", bytes_per_task: int = tokens.COUNTED_BYTES_PER_TASK) -> DataFrame:
+    """The count ``n`` of every strip token in each document, made in tasks that hold few documents each."""
+    parts = tokens.parts_to_count(texts, key, bytes_per_task)
+    return reduce(DataFrame.union, (tokens.term_counts(tokens.strip_tallies(part, key), key) for part in parts))
+
+
 def corpus_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the files with book name, matrix coordinate and size, and reveal names that clash."""
     return catalog.file_catalog(read_corpus_table(spark, data_dir))
@@ -110,8 +117,8 @@ def term_counts_two_corpora(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = spread(read_table(spark, data_dir, "documents"))
     return tokens.unite_counts(
         {
-            "books": tokens.term_counts(tokens.strip_tallies(read_corpus_table(spark, data_dir))),
-            "documents": tokens.term_counts(tokens.strip_tallies(documents, "doc_id"), "doc_id"),
+            "books": strip_counts(read_corpus_table(spark, data_dir)),
+            "documents": strip_counts(documents, "doc_id"),
         }
     )
 

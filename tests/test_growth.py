@@ -10,9 +10,10 @@ import pytest
 
 from shelfwing.operators import approximate, evaluation, neighbours, phrases, search, similarity, tokens
 from shelfwing.operators.vectors import postings, tfidf_unit_vectors, weight_vectors
-from shelfwing.plans import indexing, matching
+from shelfwing.plans import corpus, indexing, matching
 from shelfwing.sources.search_index import SearchIndex, list_heads
 from tests import brute_force
+from tests.odd_tables import write_tables
 from tests.support import assert_rows, corpus_of, frame_of, indexer_of, rows
 
 WORDS = [f"w{number}" for number in range(40)]
@@ -98,6 +99,32 @@ def test_a_large_document_of_many_rows_is_not_gathered_in_one_task(spark):
         assert len(set(rows(dealt.selectExpr("spark_partition_id()")))) == n_tasks
 
 
+def test_counting_two_corpora_shuffles_no_row_per_word(spark, tmp_path, shuffled):
+    texts = texts_of(SMALL, 60)
+    data_dir = write_tables(tmp_path, {"book_files": list(texts.items()), "documents": list(enumerate(texts.values()))})
+    assert shuffled(lambda: corpus.term_counts_two_corpora(spark, data_dir)) < 8 * SMALL
+
+
+def test_counting_tasks_stay_small_as_texts_grow_and_beside_a_large_document(spark):
+    for size in (500, 2000):
+        texts = spark.range(0, size, 1, 4).selectExpr("IF(id % 5 = 0, -1, id) AS book", "'ten bytes.' AS text")
+        parts = tokens.parts_to_count(texts, "book", bytes_per_task=500)
+        whole, large = (Counter(rows(part.selectExpr("spark_partition_id()"))) for part in parts)
+        assert whole.total() == 0.8 * size and max(whole.values()) < 100
+        assert list(large.values()) == [size / 20] * 4
+
+
+@pytest.mark.parametrize("bytes_per_task", [8, 1000])
+def test_counts_in_small_tasks_keep_null_and_repeated_ids(spark, bytes_per_task):
+    texts = [(None, "cat owl"), (None, "Cat --"), (1, "cat cat"), (1, "cat cat"), (1, None), (2, "a"), (2, "a b")]
+    texts += [(3, None), (3, None), (4, ""), (5, " "), (6, "one long row")]
+    documents = frame_of(spark, "documents", texts)
+    expected = [(None, "cat", 2), (None, "owl", 1), (None, "", 1), (1, "cat", 4), (2, "a", 2), (2, "b", 1)]
+    expected += [(6, word, 1) for word in ("one", "long", "row")]
+    assert_rows(corpus.strip_counts(documents, "doc_id", bytes_per_task), expected)
+    assert_rows(corpus.strip_counts(documents.limit(0), "doc_id", bytes_per_task), [])
+
+
 def test_cosine_neighbours_copy_no_vector_per_tile(vectors, assert_linear):
     units = {size: tfidf_unit_vectors(books) for size, books in vectors.items()}
     assert_linear(lambda size: neighbours.nearest_books(units[size], 2, block_size=BLOCK))
