tfidf_cosine_neighbours: store the first block of books once

Symptom: The search shuffled 221 MB for 0.03 GB of books.
Evidence: Its largest exchange, 54 MB, fed the first pass: the strongest block of 1,899 vectors was copied to each of six blocks of queries, and each further block of queries adds a copy.
Fix: When many blocks of rows meet one block of columns, map_grid stores that block once and the tasks read it from there. The tiles are the same as before, and nothing is broadcast.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1320 -> 1393 s, shuffle 2.70 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 28304 -> 28148 s, shuffle 14.26 -> 9.69 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.60 GB, longest task 33 -> 39 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1346 -> 1300 s, shuffle 2.70 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -203,7 +203,12 @@ def map_grid(
     group: Sequence[str] = (),
     first_column: int = 0,
 ) -> DataFrame:
-    """Run ``kernel`` on placed ``rows`` against placed ``columns``; ``shape`` counts their blocks."""
+    """Run ``kernel`` on placed ``rows`` against placed ``columns``; ``shape`` counts their blocks.
+
+    A lone block of columns that many blocks of rows meet is stored once instead of being copied to each.
+    """
+    if shape[0] > MAX_COPIES and shape[1] == 1 and not group and not first_column:
+        return map_stripes(rows, columns, partial(tile_by_tile, kernel=kernel), schema, shape)
     others = "* EXCEPT (block, partner)"
     left = _with_partners(rows, first_column).selectExpr(
         others, "block AS row_block", "partner AS column_block", f"{ROW} AS side"

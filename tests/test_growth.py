@@ -4,12 +4,14 @@ import json
 import random
 from collections import Counter
 from fractions import Fraction
+from functools import partial
 from itertools import count
 
 import pytest
 
-from shelfwing.operators import approximate, evaluation, neighbours, phrases, search, similarity, tokens
-from shelfwing.operators.vectors import postings, tfidf_unit_vectors, weight_vectors
+from shelfwing.kernels import pairs
+from shelfwing.operators import approximate, evaluation, neighbours, phrases, search, similarity, tiles, tokens
+from shelfwing.operators.vectors import TERMS, postings, tfidf_unit_vectors, weight_vectors
 from shelfwing.plans import corpus, indexing, matching
 from shelfwing.sources.search_index import SearchIndex, list_heads
 from tests import brute_force
@@ -130,6 +132,35 @@ def test_cosine_neighbours_copy_no_vector_per_tile(vectors, assert_linear):
     assert_linear(lambda size: neighbours.nearest_books(units[size], 2, block_size=BLOCK))
 
 
+def test_a_lone_block_is_not_copied_to_every_block_that_meets_it(vectors, shuffled):
+    books = tfidf_unit_vectors(vectors[SMALL])
+    many, lone = tiles.Blocks(books, 10), tiles.Blocks(books.where("int(book) < 10"), 10)
+
+    def job():
+        kernel = partial(pairs.pairs_reaching, threshold=Fraction(0))
+        return tiles.map_grid(many.placed(1), lone.placed(many.count), kernel, similarity.SCORES, (many.count, 1))
+
+    assert shuffled(job) == many.total + lone.total
+    units = {book: {term["word"]: term["n"] for term in terms} for book, terms in rows(books.select("book", "terms"))}
+    cells = [(a, b) for a in units for b in map(str, range(10))]
+    cosines = [(*sorted((a, b)), sum(n * units[b].get(word, 0) for word, n in units[a].items())) for a, b in cells]
+    assert_rows(job(), [row for row in cosines if row[2] > 0])
+
+
+@pytest.mark.parametrize("block_size", [1, 2, 3])
+def test_small_blocks_match_odd_queries_like_one_block(spark, block_size):
+    books = indexer_of(spark, ["cat", "owl"]).vectors(corpus_of(spark, {"a": "cat", "b": "cat owl", "c": "owl x"}))
+    asked = [(f"q{n}", n, [("cat", 1)], 1 / n) for n in range(1, 13)]
+    asked += [(None, 1, [("owl", 1)], 1.0), ("stranger", 1, [("elk", 1)], 1.0), *[("twice", 2, [("cat", 1)], 0.5)] * 2]
+    asked += [("empty", 0, [], 0.0), ("unknown", None, None, None)]
+    queries = spark.createDataFrame(asked, f"book string, length bigint, terms {TERMS}, strength double")
+    expected = [(f"q{n}", *match) for n in range(1, 13) for match in ((1, "a", 1 / n), (2, "b", 0.5 / n))]
+    expected += [(None, 1, "b", 0.5), (None, 2, "c", 0.5), ("twice", 1, "a", 0.5), ("twice", 2, "a", 0.5)]
+    matcher = neighbours.Matcher(books, 2, block_size)
+    assert_rows(matcher.match(queries), expected)
+    assert_rows(matcher.match(queries.limit(0)), [])
+
+
 def test_counts_are_matched_with_weights_across_stored_blocks(spark):
     books = indexer_of(spark, WORDS).vectors(corpus_of(spark, texts_of(SMALL, 16)))
     archive = weight_vectors(postings(books))
