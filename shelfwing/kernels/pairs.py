@@ -104,12 +104,25 @@ def best_pairs(tile: Tile, fields: Sequence[str], k: int) -> Batches:
     return _scored(tile, scores, (cells[0][:k], cells[1][:k]), fields)
 
 
+def _best_cells(tile: Tile, scores: np.ndarray, k: int) -> Cells:
+    _clear_skipped(tile, scores)
+    return best_of_each_row(scores, k, tile.residues, tile.values("floor")[tile.rows])
+
+
 def best_matches(tile: Tile, fields: Sequence[str], k: int) -> Batches:
     """Each row's ``k`` best columns among those that score above 0 and at least the row's ``floor``."""
     scores = tile.scores()
-    _clear_skipped(tile, scores)
-    cells = best_of_each_row(scores, k, tile.residues, tile.values("floor")[tile.rows])
-    return _scored(tile, scores, cells, fields, by_name=False)
+    return _scored(tile, scores, _best_cells(tile, scores, k), fields, by_name=False)
+
+
+def rows_with_matches(tile: Tile, fields: Sequence[str], k: int, schema: pa.Schema) -> Batches:
+    """Every row's book, with a list of its ``best_matches`` in ``matches``, in the types of ``schema``."""
+    scores = tile.scores()
+    cells = _best_cells(tile, scores, k)
+    found = [tile.books["book"].take(tile.columns[cells[1]]), scores[cells], tile.residues(cells)]
+    starts = np.searchsorted(cells[0], np.arange(len(tile.rows) + 1))
+    matches = pa.ListArray.from_arrays(starts, pa.StructArray.from_arrays(found, ["book_b", "score", "residue"]))
+    yield tile.books.take(tile.rows).append_column("matches", matches).select(fields).cast(schema)
 
 
 def strongest_links(tile: Tile, fields: Sequence[str], threshold: Fraction) -> Batches:

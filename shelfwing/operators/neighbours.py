@@ -4,6 +4,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shelfwing.kernels import leaders, pairs
 from shelfwing.operators import tiles
@@ -14,6 +16,8 @@ from shelfwing.operators.tiles import BLOCK_SIZE
 from shelfwing.operators.vectors import postings, with_terms
 from shelfwing.workspace import checkpoint, core_count, write_scratch
 
+MATCH_LIST = "array<struct<book_b: string, score: double, residue: double>>"
+
 
 class Matcher:
     """Finds the ``k`` best-scoring books of a fixed set, for any number of batches of queries.
@@ -37,6 +41,20 @@ class Matcher:
     def _ranked(self, found: DataFrame) -> DataFrame:
         return top_per_group(found, "book_a", best_first(), self.k)
 
+    def _with_first_matches(self, rows: tiles.Blocks, strongest: DataFrame) -> DataFrame:
+        """The queries with their ``matches`` in the strongest block, and the ``floor`` that these set.
+
+        A query meets that block in a single tile and leaves it with its matches, so nothing has to be joined.
+        """
+        columns = [f"{name} {kind}" for name, kind in rows.vectors.drop("strength", "floor").dtypes]
+        schema = ", ".join([*columns, f"matches {MATCH_LIST}"])
+        kernel = partial(pairs.rows_with_matches, k=self.k, schema=to_arrow_schema(StructType.fromDDL(schema)))
+        met = checkpoint(tiles.map_grid(rows.placed(1), strongest, kernel, schema, (rows.count, 1)))
+        # Blocks are filled by hash, so a tiny one can be empty, and then there are no tiles.
+        if met.isEmpty():
+            met = rows.vectors.withColumn("matches", F.array().cast(MATCH_LIST))
+        return met.withColumn("floor", F.expr(f"coalesce(get(matches, {self.k - 1}).score, 0)"))
+
     def match(self, queries: DataFrame, skip: str | None = None) -> DataFrame:
         """Each query vector's matches above 0: ``query``, ``rank``, ``book`` and ``score``.
 
@@ -47,21 +65,24 @@ class Matcher:
         queries = with_terms(queries).selectExpr(
             "book", "length", "terms", "strength", f"string({skip or 'NULL'}) AS skip"
         )
+        if self.books.count > 1:
+            # Tiles do not get ``strength``, but the second pass needs it back.
+            queries = queries.withColumn("own_strength", F.col("strength"))
         rows = tiles.Blocks(queries.withColumn("floor", F.lit(0.0)), self.block_size, cores)
         weakest, _ = self.books.strength_limits(0)
         strongest = self.books.placed(rows.count).where(f"block = 0 AND strength >= {weakest}D")
-        found = self._ranked(tiles.map_grid(rows.placed(1), strongest, kernel, EXACT_SCORES, (rows.count, 1)))
-        if self.books.count > 1:
-            found = checkpoint(found)
-            floors = found.where(f"rank = {self.k}").selectExpr("book_a AS book", "score AS floor")
-            floored = queries.join(floors, "book", "left").fillna({"floor": 0.0})
+        if self.books.count == 1:
+            found = tiles.map_grid(rows.placed(1), strongest, kernel, EXACT_SCORES, (rows.count, 1))
+        else:
+            floored = self._with_first_matches(rows, strongest)
             # Measured in units of its own floor, every query needs a score of 1.
-            scaled = floored.withColumn("strength", F.expr("strength / greatest(floor, 1e-100)"))
-            rows = tiles.Blocks(checkpoint(scaled), self.block_size, cores // (self.books.count - 1))
+            strength = F.expr("own_strength / greatest(floor, 1e-100)")
+            scaled = floored.withColumn("strength", strength).drop("own_strength", "matches")
+            rows = tiles.Blocks(scaled, self.block_size, cores // (self.books.count - 1))
             sweep = partial(leaders.best_of_blocks, k=self.k)
             rest = tiles.map_matches(rows, self.books, kernel, EXACT_SCORES, min_score=1, first_column=1, sweep=sweep)
-            found = self._ranked(found.drop("rank").union(rest))
-        return found.selectExpr("book_a AS query", "rank", "book_b AS book", "score")
+            found = floored.selectExpr("book AS book_a", "inline(matches)").union(rest)
+        return self._ranked(found).selectExpr("book_a AS query", "rank", "book_b AS book", "score")
 
 
 def nearest_books(

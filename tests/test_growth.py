@@ -161,6 +161,24 @@ def test_small_blocks_match_odd_queries_like_one_block(spark, block_size):
     assert_rows(matcher.match(queries.limit(0)), [])
 
 
+def test_a_query_is_shuffled_once_per_pass_and_not_joined_to_its_floor(spark, shuffled):
+    # Every book has a word of its own, so as a query it has one match: itself.
+    books = spark.range(LARGE).selectExpr(
+        "string(id) AS book", "1L AS length", "array(struct(string(id) AS word, 1L AS n)) AS terms", "1D AS strength"
+    )
+    matcher = neighbours.Matcher(books, 1, LARGE // 5)
+    # One row for each of the two passes, one as a book and one as a match.
+    assert shuffled(lambda: matcher.match(books)) < 4.2 * LARGE
+
+
+def test_no_query_is_lost_if_the_strongest_block_is_empty(spark):
+    names = rows(spark.range(50).selectExpr("string(id) AS book").where("pmod(xxhash64(book), 2) = 1").limit(2))
+    (a,), (b,) = names
+    books = indexer_of(spark, ["cat"]).vectors(corpus_of(spark, {a: "cat", b: "cat"}))
+    assert tiles.Blocks(books, 1).placed(1).where("block = 0").isEmpty()
+    assert_rows(neighbours.nearest_books(books, 2, block_size=1), [(a, 1, b, 1.0), (b, 1, a, 1.0)])
+
+
 def test_counts_are_matched_with_weights_across_stored_blocks(spark):
     books = indexer_of(spark, WORDS).vectors(corpus_of(spark, texts_of(SMALL, 16)))
     archive = weight_vectors(postings(books))
