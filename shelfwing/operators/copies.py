@@ -11,14 +11,27 @@ from shelfwing.workspace import checkpoint
 
 FINGERPRINT = "unhex(sha2(to_json(struct(length, terms.word, terms.n)), 256)) AS fingerprint"
 
+# Vectors are hashed to so many buckets. A list of buckets takes a few MB at most, whatever the size of the corpus.
+N_BUCKETS = 2**18
+
 
 def first_copies(vectors: DataFrame, k: int, within: Sequence[str] = ()) -> DataFrame:
     """The vectors with only the first ``k`` copies of each, by name, among those equal in ``within``.
 
     Ties go by name, so later copies cannot enter a list of the best ``k``.
+
+    Hashes are counted first, and only the buckets in which a hash occurs more than ``k`` times are shuffled and
+    compared. ``vectors`` is read several times, and is itself the result if there is no such bucket.
     """
-    first = top_per_group(vectors.selectExpr("*", FINGERPRINT), ["fingerprint", *within], ["book"], k)
-    return checkpoint(first.drop("fingerprint", "rank"))
+    digest = F.xxhash64("length", "terms", *within)
+    frequent = vectors.groupBy(digest.alias("digest")).count().where(f"count > {k}")
+    crowded = checkpoint(frequent.select(F.pmod("digest", N_BUCKETS).alias("_bucket")).distinct())
+    if crowded.isEmpty():
+        return vectors
+    is_crowded = F.pmod(digest, N_BUCKETS) == F.col("_bucket")
+    suspects, others = (vectors.join(F.broadcast(crowded), is_crowded, how) for how in ("left_semi", "left_anti"))
+    first = top_per_group(suspects.selectExpr("*", FINGERPRINT), ["fingerprint", *within], ["book"], k)
+    return checkpoint(others.union(first.drop("fingerprint", "rank")))
 
 
 def copied_books(vectors: DataFrame) -> DataFrame:

@@ -48,7 +48,8 @@ def top_pairs_by_folder(vectors: DataFrame, k: int = 10, block_size: int = BLOCK
     def stronger_than(band: str) -> str:
         return f"aggregate(bands, 0L, (total, other) -> total + IF(other.band < {band}, other.count, 0))"
 
-    books = first_copies(with_terms(vectors), k + 1, ["folder"]).withColumn("band", F.expr(tiles.band("strength")))
+    stored = checkpoint(with_terms(vectors))
+    books = first_copies(stored, k + 1, ["folder"]).withColumn("band", F.expr(tiles.band("strength")))
     histograms = books.groupBy("folder", "band").count().groupBy("folder")
     banded = look_up(books, histograms.agg(F.expr("collect_list(struct(band, count)) AS bands")), ["folder"])
     start, end = stronger_than("band"), stronger_than("band + 1")

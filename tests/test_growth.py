@@ -10,7 +10,7 @@ from itertools import count
 import pytest
 
 from shelfwing.kernels import pairs
-from shelfwing.operators import approximate, evaluation, neighbours, phrases, search, similarity, tiles, tokens
+from shelfwing.operators import approximate, copies, evaluation, neighbours, phrases, search, similarity, tiles, tokens
 from shelfwing.operators.vectors import TERMS, postings, tfidf_unit_vectors, weight_vectors
 from shelfwing.plans import corpus, indexing, matching
 from shelfwing.sources.search_index import SearchIndex, list_heads
@@ -179,6 +179,29 @@ def test_no_query_is_lost_if_the_strongest_block_is_empty(spark):
     assert_rows(neighbours.nearest_books(books, 2, block_size=1), [(a, 1, b, 1.0), (b, 1, a, 1.0)])
 
 
+def test_only_books_with_many_copies_are_ranked_to_drop_copies(spark, monkeypatch):
+    top_per_group, ranked = copies.top_per_group, []
+    monkeypatch.setattr(copies, "top_per_group", lambda *args: ranked.append(args[0].count()) or top_per_group(*args))
+    texts, copied = texts_of(SMALL, 12), {f"copy {number:02}": "w1 w2" for number in range(25)}
+    for extra, n_ranked in (({}, []), (copied, [25])):
+        books = indexer_of(spark, WORDS).vectors(corpus_of(spark, texts | extra))
+        assert_rows(copies.first_copies(books, 3).select("book"), [(book,) for book in [*texts, *list(extra)[:3]]])
+        assert ranked == n_ranked
+
+
+@pytest.mark.parametrize("n_buckets", [1, 1000])
+def test_dropping_copies_keeps_odd_rows_and_books_that_share_a_bucket(spark, monkeypatch, n_buckets):
+    monkeypatch.setattr(copies, "N_BUCKETS", n_buckets)
+    cat, owl = [("cat", 1)], [("owl", 1)]
+    kept = [(None, None, 1, cat), (None, "a", 1, cat), ("x", "b", 1, cat), ("x", "b", 1, cat), ("x", "c", 2, cat)]
+    kept += [("x", "d", 1, owl), ("x", "e", 0, []), ("x", "f", None, None), ("x", "g", None, None)]
+    dropped = [(None, "b", 1, cat), ("x", "b", 1, cat), ("x", "h", None, None)]
+    schema = f"folder string, book string, length bigint, terms {TERMS}"
+    books = spark.createDataFrame(dropped + kept, schema)
+    assert_rows(copies.first_copies(books, 2, ["folder"]), rows(spark.createDataFrame(kept, schema)))
+    assert_rows(copies.first_copies(books.limit(0), 2), [])
+
+
 def test_counts_are_matched_with_weights_across_stored_blocks(spark):
     books = indexer_of(spark, WORDS).vectors(corpus_of(spark, texts_of(SMALL, 16)))
     archive = weight_vectors(postings(books))
